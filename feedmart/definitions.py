@@ -1,41 +1,36 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect.
 
 Each package keeps them in a ``sql`` folder beside its code. They state what a query returns in
-the most direct way, with no regard for scale, and the tests hold the Spark jobs against them. A
-file may name other definitions in a ``-- uses:`` line and then select from them like tables.
+the most direct way, with no regard for scale, and the tests hold the Spark jobs against them.
+
+A file may list other definitions in a ``-- uses:`` line and then select from them like tables.
+``x as y`` lets the definition ``x`` stand in for the table ``y`` in everything listed after it.
 """
 
 import re
-from functools import cache
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-@cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
-
-
 def has_definition(name: str) -> bool:
     """Whether SQL states the result of the query ``name``."""
-    return name in _files()
+    return name in _FILES
 
 
 def definition(name: str) -> str:
     """One self-contained SELECT over the feed and staging tables."""
-    parts = _with_dependencies(name)
-    body = parts.pop(name)
-    if not parts:
-        return body
-    named = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH {named}\nSELECT * FROM (\n{body})"
+    text = _FILES[name].read_text(encoding="utf-8")
+    used = ",\n".join(f"{alias} AS (\n{part})" for alias, part in _used_by(text).items())
+    return f"WITH {used}\nSELECT * FROM (\n{text})" if used else text
 
 
-def _with_dependencies(name: str) -> dict[str, str]:
-    text = _files()[name].read_text(encoding="utf-8")
+def _used_by(text: str) -> dict[str, str]:
     parts: dict[str, str] = {}
     for line in _USES.findall(text):
-        for used in line.split(","):
-            parts |= _with_dependencies(used.strip())
-    return parts | {name: text}
+        for entry in line.split(", "):
+            name, _, alias = entry.partition(" as ")
+            part = _FILES[name].read_text(encoding="utf-8")
+            parts |= _used_by(part) | {alias or name: part}
+    return parts

@@ -7,9 +7,9 @@ _DECIMAL = r"\A *[+-]?(?:\d+\.?\d*|\.\d+) *\z"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_OFFSET = r"Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?|[+-]18(?::?00)?"
-# Group 1 is the local part. Only a date with a time of day may have an offset.
-_ISO_TIME = rf"\A({_DATE}(?:{_CLOCK}|\z))(?:{_OFFSET})?\z"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)\z"
+_TIME_IN_UTC = rf"\A{_DATE}(?:{_CLOCK}Z?)?\z"
+_TIME_WITH_OFFSET = rf"\A{_DATE}{_CLOCK}{_OFFSET}"
 
 
 def to_int(text: Column) -> Column:
@@ -22,17 +22,12 @@ def to_int(text: Column) -> Column:
 def to_utc_timestamp(text: Column) -> Column:
     """An ISO date or date-time as a zoneless UTC time; null if it is anything else.
 
-    A plain cast would not do: it accepts fragments such as ``2024``, and either drops the offset
+    A cast alone would not do: it accepts fragments such as ``2024``, and either drops the offset
     or assumes the session's zone where there is none.
     """
-    local_text = F.regexp_extract(text, _ISO_TIME, 1)
-    offset = F.substr(text, F.length(local_text) + 1)
-    local = local_text.try_cast("timestamp_ntz")
-    return (
-        F.when(local_text == "", None)
-        .when(offset.isin("", "Z"), local)
-        .otherwise(F.convert_timezone(offset, F.lit("UTC"), local))
-    )
+    wall_clock = text.try_cast("timestamp_ntz")
+    shifted = F.convert_timezone(F.regexp_extract(text, _OFFSET, 0), F.lit("UTC"), wall_clock)
+    return F.when(text.rlike(_TIME_IN_UTC), wall_clock).when(text.rlike(_TIME_WITH_OFFSET), shifted)
 
 
 def or_zero(value: Column | str) -> Column:

@@ -12,6 +12,7 @@ REACTION_SENTIMENTS = {
     "sad": "Sad / Empathetic",
     "angry": "Negative",
 }
+SENTIMENTS = tuple(dict.fromkeys(REACTION_SENTIMENTS.values()))
 # The labels for no reactions at all.
 NO_REACTION = "None"
 NO_SENTIMENT = "No Engagement"
@@ -23,6 +24,15 @@ LONG_POST = "Long (> 150 chars)"
 
 UNKNOWN_LOCATION = "Unknown"
 
+# The columns of a post that its score is made of.
+SCORED_COUNTERS = ("shares", "total_reactions", "comments_count")
+# The number of a group's posts, and the sums of those columns.
+POST_TOTALS = ("total_posts", "total_shares", "total_reactions", "total_comments")
+# The reaction counters of a post in the order that reports show them.
+REPORTED_REACTION_COLUMNS = tuple(
+    f"{kind}_reactions" for kind in ("love", "wow", "angry", "haha", "sad", "like")
+)
+
 
 def engagement_score(
     reactions: str = "total_reactions", shares: str = "shares", comments: str = "comments_count"
@@ -76,12 +86,14 @@ def dominant_sentiment(columns: str = "total_{}") -> Column:
 
 def post_totals() -> list[Column]:
     """Aggregates over posts: their number and their summed shares, reactions and comments."""
-    return [
-        F.count("*").alias("total_posts"),
-        F.sum("shares").alias("total_shares"),
-        F.sum("total_reactions").alias("total_reactions"),
-        F.sum("comments_count").alias("total_comments"),
-    ]
+    amounts = [F.count("*"), *map(F.sum, SCORED_COUNTERS)]
+    return [amount.alias(total) for amount, total in zip(amounts, POST_TOTALS)]
+
+
+def signed_post_totals(sign: int) -> list[Column]:
+    """What one post adds to :func:`post_totals` (sign +1), or takes out of them (sign -1)."""
+    amounts = [F.lit(1).cast("long"), *map(_long, SCORED_COUNTERS)]
+    return [(sign * amount).alias(total) for amount, total in zip(amounts, POST_TOTALS)]
 
 
 def reaction_totals() -> list[Column]:

@@ -32,6 +32,11 @@ def months_apart(earlier: Column, later: Column) -> Column:
     return 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)
 
 
+def minutes(count: int) -> Column:
+    """A duration to compare the difference of two times with."""
+    return F.make_dt_interval(mins=F.lit(count))
+
+
 def in_seconds(duration: Column) -> Column:
     """The difference of two times in seconds, microseconds kept."""
     return duration.cast("decimal(18,6)").cast("double")

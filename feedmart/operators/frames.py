@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -13,6 +13,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def named(**columns: Column | str) -> list[Column]:
+    """Expressions or existing columns under new names, for ``select``, ``agg`` or ``struct``."""
+    return [
+        (F.col(value) if isinstance(value, str) else value).alias(name)
+        for name, value in columns.items()
+    ]
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of bookkeeping rows as a frame. Unlike ``createDataFrame`` it needs no workers."""
     entries = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
@@ -21,10 +35,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     )
 
 
-def spread_small_input(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work on a table too small to be read in parallel.
-
-    A table of more than one wave of tasks is left alone, so the shuffle is always a small one.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn``, except that later filters reuse the value and do not compute it again."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -17,6 +17,11 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str]
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def sum_per_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sum all other columns under their own names."""
+    return rows.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in rows.columns if n not in keys))
+
+
 def upsert(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()
 ) -> DataFrame:
@@ -25,28 +30,29 @@ def upsert(
     A replaced row keeps its ``preserve`` columns. Which side a value comes from depends only on
     which rows exist, so a delivered null overwrites and a preserved null stays. Both sides need
     unique, non-null keys.
-    """
-    if not preserve:
-        return stored.join(batch, list(keys), "left_anti").unionByName(batch).select(stored.columns)
 
-    values = [name for name in stored.columns if name not in keys]
-    old, new = F.col("_old"), F.col("_new")
-    both = stored.select(*keys, F.struct(*values).alias("_old")).join(
-        batch.select(*keys, F.struct(*values).alias("_new")), list(keys), "full_outer"
-    )
-
-    def merged(name: str) -> Column:
-        winner, other = (old, new) if name in preserve else (new, old)
-        return F.when(winner.isNotNull(), winner[name]).otherwise(other[name]).alias(name)
-
-    return both.select(*(name if name in keys else merged(name) for name in stored.columns))
+    Unlike a full outer join, this leaves ``stored`` unshuffled when Spark finds the batch's keys
+    few enough to broadcast.
+    """
+    keys = list(keys)
+    delivered = batch.select(keys)
+    if preserve:
+        kept = F.col("_kept")
+        matched = stored.select(*keys, F.struct(*preserve).alias("_kept")).join(
+            delivered, keys, "left_semi"
+        )
+        batch = batch.join(matched, keys, "left").withColumns(
+            {name: F.when(kept.isNull(), F.col(name)).otherwise(kept[name]) for name in preserve}
+        )
+    untouched = stored.join(delivered, keys, "left_anti")
+    return untouched.unionByName(batch.drop("_kept")).select(stored.columns)
 
 
 def unseen_rows(
     stored: DataFrame,
     batch: DataFrame,
-    identity: Sequence[Column | str],
-    prefer: Sequence[Column | str] = (),
+    identity: Sequence[Column],
+    prefer: Sequence[Column] = (),
 ) -> DataFrame:
     """One row of ``batch`` for each identity that ``stored`` lacks, with the stored columns.
 
@@ -54,8 +60,7 @@ def unseen_rows(
     then by the columns in order is taken. Both sides are reduced to one row per identity before
     the shuffle, so any number of copies on either side is harmless.
     """
-    parts = [F.col(part) if isinstance(part, str) else part for part in identity]
-    key = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(parts))).alias("_identity")
+    key = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(identity))).alias("_identity")
     ranked_row = F.struct(*prefer, F.struct(*stored.columns).alias("row"))
     candidates = batch.groupBy(key).agg(F.max(ranked_row).alias("_winner"))
     known = stored.select(key).distinct()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.operators.skew import lookup_join
 from feedmart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -23,12 +24,13 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 
 
 def top_rows_per_group(rows: DataFrame, group: str, order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows of every group, numbered in ``rank_no``.
+    """The first ``limit`` rows of every group, led by the group and their ``rank_no``.
 
     Spark applies such a limit in every task before the shuffle, so a large group arrives small.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
+    ranked = rows.select(group, rank.alias("rank_no"), *rows.drop(group).columns)
+    return ranked.where(F.col("rank_no") <= limit)
 
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -55,19 +57,20 @@ def with_descending_rank(rows: DataFrame, group: str, score: str, name: str) ->
     """Add 1 plus the number of rows in the group with a higher integer ``score``.
 
     Only distinct scores are ranked, in bands of 65,536 consecutive values, and a band starts
-    where the higher ones end. ``rows`` is read several times, and neither column may be null.
+    where the higher ones end. Neither column may be null.
     """
 
     def higher(partition: list[str], value: str) -> Column:
         return F.sum("_n").over(Window.partitionBy(*partition).orderBy(F.desc(value))) - F.col("_n")
 
+    rows = materialize(rows)
     scores = rows.groupBy(group, score).agg(F.count("*").alias("_n"))
     scores = scores.withColumn("_band", F.shiftright(score, _BAND_BITS))
     bands = scores.groupBy(group, "_band").agg(F.sum("_n").alias("_n"))
     bands = bands.select(group, "_band", higher([group], "_band").alias("_above_band"))
     rank = 1 + F.col("_above_band") + higher([group, "_band"], score)
     ranks = scores.join(bands, [group, "_band"]).select(group, score, rank.alias(name))
-    return rows.join(ranks, [group, score]).select(*rows.columns, name)
+    return lookup_join(rows, materialize(ranks), [score, group]).select(*rows.columns, name)
 
 
 def with_trailing(

@@ -7,14 +7,15 @@ later step reuses its partitioning. Salting the hot keys works in every plan.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.frequent import frequent_values
-from feedmart.session import shuffle_partitions
+from feedmart.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 
@@ -33,27 +34,26 @@ class HotKeys:
     The list only steers the plan: any list, even an empty or outdated one, gives the same rows.
     """
 
-    pieces: dict[Any, int]
+    pieces: dict[Any, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
         """Scan the key column once. At most 20,000 values come back, however large the table."""
         share = 1 / (4 * shuffle_partitions(rows.sparkSession))
         share = min(max(share, _LEAST_HOT_SHARE), _GREATEST_COLD_SHARE)
-        pieces = {
-            value: math.ceil(count / max(share * total, _MIN_PIECE_ROWS))
+        needed = {
+            value: count / max(share * total, _MIN_PIECE_ROWS)
             for value, count, total in frequent_values(rows, key, share, share / 2).collect()
         }
-        return cls({value: count for value, count in pieces.items() if count > 1})
+        # Powers of two sort the values into a few sets, which keeps the test per row cheap.
+        return cls({value: 2 ** math.ceil(math.log2(n)) for value, n in needed.items() if n > 1})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def contains(self, key: str) -> Column:
         """Whether the column holds a hot value; never null."""
-        values = [value for value in self.pieces if value is not None]
-        column = F.col(key)
-        return F.when(column.isNull(), None in self.pieces).otherwise(column.isin(values))
+        return is_among(F.col(key), list(self.pieces))
 
     def scatter(self, facts: DataFrame, key: str) -> DataFrame:
         """Add a salt that deals the rows of each hot value out to its pieces.
@@ -68,26 +68,40 @@ class HotKeys:
         """Add a salt, repeating the row of each hot value once for each of its pieces."""
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
 
-    def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """An inner or left join of ``facts`` to ``lookup``, which has few rows per key."""
-        if not self:
-            return facts.join(lookup, key, how)
-        salted = self.scatter(facts, key).join(self.replicate(lookup, key), [key, SALT], how)
-        return salted.drop(SALT)
-
     def _pieces_of(self, key: str) -> Column:
-        column = F.col(key)
-        named = {value: count for value, count in self.pieces.items() if value is not None}
-        pieces = F.when(column.isNull(), self.pieces.get(None, 1))
-        if named:
-            by_value = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
-            pieces = pieces.when(column.isin(list(named)), F.element_at(by_value, column))
-        return pieces.otherwise(1)
+        pieces = F.lit(1)
+        for count in sorted(set(self.pieces.values())):
+            values = [value for value, its_count in self.pieces.items() if its_count == count]
+            pieces = F.when(is_among(F.col(key), values), count).otherwise(pieces)
+        return pieces
+
+
+def is_among(column: Column, values: Sequence[Any]) -> Column:
+    """Like ``isin``, except that None matches null and the result is never null."""
+    present = [value for value in values if value is not None]
+    return F.when(column.isNull(), None in values).otherwise(column.isin(present))
+
 
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join of many ``facts`` per key to few ``lookup`` rows per key.
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Find the hot keys of ``facts`` and join with them salted.
+    If either side is within the session's broadcast limit, skew cannot hurt. Otherwise the hot
+    values of the first key are found and salted. Finding them reads ``facts``; if those are costly
+    to compute, pass a stored table with the same hot values as ``skewed_like``.
 
-    Select and filter ``facts`` first: the optimizer moves no filter below the salt.
+    Select and filter ``facts`` first: the optimizer moves neither below the salt.
     """
-    return HotKeys.find(facts, key).join(facts, lookup, key, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(lookup) or fits_broadcast(facts):
+        return facts.join(lookup, keys, how)
+    hot = HotKeys.find(facts if skewed_like is None else skewed_like, keys[0])
+    if not hot:
+        return facts.join(lookup, keys, how)
+    salted = hot.scatter(facts, keys[0]).join(hot.replicate(lookup, keys[0]), [*keys, SALT], how)
+    return salted.drop(SALT)

@@ -24,17 +24,17 @@ STAGING_TABLES = (USERS, POSTS, POST_TAGS, COMMENTS)
 # The six kinds of reaction, in the order of their columns in the posts table.
 REACTIONS = ("love", "wow", "angry", "sad", "like", "haha")
 
+# A feed identifies its users and posts by numbers or by text. Ids are never converted.
+NUMERIC_IDS = LongType()
+TEXT_IDS = StringType()
+
 _TEXT = StringType()
 _INT = IntegerType()
 _LONG = LongType()
 _TIME = TimestampNTZType()
 
 
-def _struct(**fields: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
-
-
-def feed_schema(id_type: DataType = _LONG) -> StructType:
+def feed_schema(id_type: DataType = NUMERIC_IDS) -> StructType:
     """One exported user record.
 
     Ages, share counts and times are declared as text: the export writes them inconsistently, and
@@ -63,14 +63,11 @@ def feed_schema(id_type: DataType = _LONG) -> StructType:
     )
 
 
-def delivery_schema(id_type: DataType = _LONG) -> StructType:
-    """A user record together with the date of the delivery that brought it."""
-    return feed_schema(id_type).add("feed_date", DateType())
-
-
-def staging_schemas(id_type: DataType = _LONG) -> dict[str, StructType]:
-    """The four staging tables by name. Times carry no zone and mean UTC."""
+def table_schemas(id_type: DataType = NUMERIC_IDS) -> dict[str, StructType]:
+    """The two feed tables and the four staging tables. Times carry no zone and mean UTC."""
     return {
+        FEED_RECORDS: feed_schema(id_type).add("feed_date", DateType()),
+        FEED_FILES: _struct(file_id=_LONG, body=_TEXT),
         USERS: _struct(
             user_id=id_type,
             username=_TEXT,
@@ -99,3 +96,7 @@ def staging_schemas(id_type: DataType = _LONG) -> dict[str, StructType]:
             comment_timestamp=_TIME,
         ),
     }
+
+
+def _struct(**fields: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in fields.items()])

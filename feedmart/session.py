@@ -1,11 +1,11 @@
-"""The Spark session that the command line uses, and running independent jobs side by side."""
+"""Starting a Spark session, asking about it, and running independent jobs side by side."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,6 +33,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    if rows.isStreaming:
+        return False
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -43,3 +51,8 @@ def run_concurrently(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in running]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """:func:`run_concurrently` for actions that have nothing in common."""
+    run_concurrently(spark, lambda action: action(), actions)

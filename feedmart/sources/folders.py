@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from __future__ import annotations
+
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def create(self) -> Folder:
+        """Make sure that the folder exists."""
+        self._files.mkdirs(self._path)
+        return self
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
@@ -45,6 +52,11 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(self / name)
 
+    def move_in(self, source: str, name: str) -> None:
+        """Give a finished file or folder its place in this one."""
+        if not self._files.rename(self._new_path(source), self._new_path(self / name)):
+            raise OSError(f"cannot move {source} to {self / name}")
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder below ``parent``.
@@ -55,7 +67,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create()
         self._files.deleteOnExit(self._path)
 
     def __enter__(self):

@@ -14,6 +14,7 @@ nothing is ever overwritten or removed. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -27,6 +28,8 @@ from feedmart.session import run_concurrently
 from feedmart.sources.folders import Folder
 from feedmart.sources.scratch import Scratch
 
+_WRITE_NAME = re.compile(r"\d{8}-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -72,19 +75,18 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class TableStore:
-    """The committed tables at one location."""
+    """The committed tables at one location.
+
+    Without a location, this is a new store in the shared folder that lasts until the application
+    ends.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self._root = Folder(spark, location)
+        self._root = Scratch(spark, "tables") if location is None else Folder(spark, location)
         self._commits = Folder(spark, self._root / "_commits")
         self.location = self._root.location
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, purpose: str) -> TableStore:
-        """An empty store in the shared folder that lasts until the application ends."""
-        return cls(spark, Scratch(spark, purpose).location)
-
     def latest(self) -> Snapshot:
         """The newest commit; before the first one, version 0 without tables."""
         manifests = [name for name in self._commits.names() if name.endswith(".json")]
@@ -98,17 +100,39 @@ class TableStore:
         """Start a change on top of the newest commit."""
         return Transaction(self._root, self._commits, self.latest())
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+    def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> Snapshot:
         """Replace the given tables in one commit and leave the others as they are."""
         change = self.begin()
         run_concurrently(self.spark, lambda name: change.replace(name, tables[name]), tables)
-        return change.commit()
+        return change.commit(**notes)
+
+    def publish_one(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table and return it as stored."""
+        return self.publish({name: rows})[name]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded or abandoned writes, for a retention job to clear.
+
+        Those of a change that may still be running are left out.
+        """
+        latest = self.latest()
+        used = {folder for name in latest for folder in latest.folders(name)}
+        tables = [Folder(self.spark, self._root / name) for name in latest]
+        return [
+            table / write
+            for table in tables
+            for write in table.names()
+            if _WRITE_NAME.fullmatch(write)
+            and int(write.split("-")[0]) <= latest.version
+            and table / write not in used
+        ]
 
 
 class Transaction:
     """Table writes that stay invisible until :meth:`commit`.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. ``notes`` starts as those of the
+    previous commit and is committed along with the tables.
     """
 
     def __init__(self, root: Folder, commits: Folder, base: Snapshot):
@@ -117,14 +141,19 @@ class Transaction:
         self._tables = dict(base._tables)
         self.base = base
         self.version = base.version + 1
+        self.notes = dict(base.notes)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read from their files."""
-        self._tables[name] = self._write(name, rows)
+    def __getitem__(self, name: str) -> DataFrame:
+        """The table as it will be after the commit."""
         return self._tables[name].read(self._root)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without rewriting the table, and return them as read from their files."""
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table. Returns their number."""
+        self._tables[name] = self._write(name, rows)
+        return self._tables[name].rows
+
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Add ``rows`` without rewriting the table. Returns their number."""
         if name not in self._tables:
             return self.replace(name, rows)
         stored = self._tables[name]
@@ -136,14 +165,14 @@ class Transaction:
             self._tables[name] = _Table(
                 stored.folders + added.folders, stored.schema, stored.rows + added.rows
             )
-        return added.read(self._root)
+        return added.rows
 
     def commit(self, **notes: Any) -> Snapshot:
-        """Make all writes visible at once. ``notes`` are added to those of earlier commits.
+        """Make all writes visible at once, with some more notes.
 
         Raises ``FileExistsError`` if another writer has committed since this change began.
         """
-        notes = self.base.notes | notes
+        notes = self.notes | notes
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = {"version": self.version, "notes": notes, "tables": tables}
         self._commits.publish_text(f"{self.version:08d}.json", json.dumps(manifest))

@@ -1,33 +1,66 @@
 """Opening tables by name, wherever they are kept."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
+from feedmart import schemas
 from feedmart.sources.store import TableStore
 
 
+class TableSource(Protocol):
+    """Anything that gives tables by name: a dict, a commit, a staging area or :class:`Tables`."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 def table_path(location: str, name: str) -> str:
     """Where a plain data folder keeps a table, as one Parquet file or a folder of them."""
     return f"{location}/{name}.parquet"
 
 
-def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
-    """The named tables of a location.
+class Tables:
+    """The tables at a location.
 
-    That is either a :class:`TableStore`, whose tables all come from its newest commit, or a plain
-    folder that holds ``<name>.parquet``.
+    That is a :class:`TableStore`, a plain folder that holds ``<name>.parquet``, or both at once.
+    Committed tables all come from the commit that was newest when this object was made. Plain
+    ones are read with their declared schema, for which ``id_type`` gives the type of the ids.
     """
-    committed = TableStore(spark, location).latest()
-    return [
-        committed[name] if name in committed else spark.read.parquet(table_path(location, name))
-        for name in names
-    ]
 
+    def __init__(self, spark: SparkSession, location: str, id_type: DataType = schemas.NUMERIC_IDS):
+        self.spark = spark
+        self._location = location
+        self._declared = schemas.table_schemas(id_type)
+        self.committed = TableStore(spark, location).latest()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self.committed:
+            return self.committed[name]
+        reader = self.spark.read.schema(self._declared[name])
+        return reader.parquet(table_path(self._location, name))
+
+    @property
+    def records(self) -> DataFrame:
+        """The delivered user records, each with the ``feed_date`` of its delivery."""
+        return self[schemas.FEED_RECORDS]
+
+    @property
+    def users(self) -> DataFrame:
+        """One row per account."""
+        return self[schemas.USERS]
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One table of a location; see :func:`read_tables`."""
-    return read_tables(spark, location, name)[0]
+    @property
+    def posts(self) -> DataFrame:
+        """One row per post, with its latest counters."""
+        return self[schemas.POSTS]
 
+    @property
+    def post_tags(self) -> DataFrame:
+        """One row per post and tag."""
+        return self[schemas.POST_TAGS]
 
-def tables_by_name(spark: SparkSession, location: str, *names: str) -> dict[str, DataFrame]:
-    """Like :func:`read_tables`, keyed by name."""
-    return dict(zip(names, read_tables(spark, location, *names)))
+    @property
+    def comments(self) -> DataFrame:
+        """One row per comment."""
+        return self[schemas.COMMENTS]
