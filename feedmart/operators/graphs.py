@@ -17,6 +17,9 @@ from feedmart.operators.skew import SALT, HotKeys, lookup_join
 from feedmart.session import fits_broadcast
 from feedmart.sources.scratch import Scratch, materialize
 
+# Joins edges to a table with one row per ``source``; the second argument is the type of join.
+EdgeJoin = Callable[[DataFrame, str], DataFrame]
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse, with any other columns unchanged."""
@@ -25,6 +28,21 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(directions), *edges.drop("source", "target").columns)
 
 
+@contextmanager
+def outgoing(edges: DataFrame) -> Iterator[EdgeJoin]:
+    """A way to join stored edges to one row per ``source`` many times, shuffling them only once."""
+    if fits_broadcast(edges):
+        yield lambda values, how: edges.join(values, "source", how)
+        return
+    hot, keys = HotKeys.find(edges, "source"), ["source", SALT]
+    placed = hot.scatter(edges, "source").repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        placed.count()
+        yield lambda values, how: placed.join(hot.replicate(values, "source"), keys, how)
+    finally:
+        placed.unpersist()
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``vertex``, its ``weight_in`` and its ``rank``, for edges with a ``weight``.
 
@@ -46,7 +64,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
         received = senders.select("source", F.lit(0.0).alias("received"))
         rank = F.lit(1 / max(size, 1))
-        with _outgoing(scratch.save(shares)) as along_edges:
+        with outgoing(scratch.save(shares)) as along_edges:
             for _ in range(iterations if size else 0):
                 arriving = along_edges(received, "left").groupBy(F.col("target").alias("source"))
                 received, moved = scratch.save_measured(
@@ -66,7 +84,7 @@ def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession, "search") as scratch:
         frontier = starts.select(named(source="vertex", hops=F.lit(0), start="vertex"))
         reached = scratch.growing_table(frontier.schema)
-        with _outgoing(scratch.save(edges.select("source", "target"))) as along_edges:
+        with outgoing(scratch.save(edges.select("source", "target"))) as along_edges:
             while (frontier := reached.add(frontier)) is not None:
                 frontier = (
                     along_edges(frontier, "inner")
@@ -101,7 +119,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(lookup_join(labels, found, "label").drop("label"))
 
 
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge by their label, given ``vertex`` and ``label``."""
     labelled = edges
     for end in ("source", "target"):
@@ -124,19 +142,4 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    return relabel(edges, labels).where(F.col("source") != F.col("target")).distinct()
-
-
-@contextmanager
-def _outgoing(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """A way to join stored edges to one row per ``source`` many times, shuffling them only once."""
-    if fits_broadcast(edges):
-        yield lambda values, how: edges.join(values, "source", how)
-        return
-    hot, keys = HotKeys.find(edges, "source"), ["source", SALT]
-    placed = hot.scatter(edges, "source").repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        placed.count()
-        yield lambda values, how: placed.join(hot.replicate(values, "source"), keys, how)
-    finally:
-        placed.unpersist()
+    return _relabel(edges, labels).where(F.col("source") != F.col("target")).distinct()

@@ -18,20 +18,23 @@ _TILE_SIDE = 1024
 
 
 def repeated_pairs(rows: DataFrame, scratch: Scratch, small: int = SMALL_BASKET) -> DataFrame:
-    """The pairs of items ``a < b`` that share two or more baskets.
+    """The pairs of items ``a < b`` that share two or more baskets, saved in ``scratch``.
 
     ``rows`` has distinct ``basket`` and ``item`` and the basket's ``weight``, and is read more than
     once. The result has the number of ``shared`` baskets and their summed ``weight``.
     """
+    return scratch.save(related_pairs(rows, scratch, small).where(F.col("shared") >= 2))
+
+
+def related_pairs(rows: DataFrame, scratch: Scratch, small: int = SMALL_BASKET) -> DataFrame:
+    """:func:`repeated_pairs`, and also the pairs whose only shared basket is a small one."""
     sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
     large, large_baskets = scratch.save_measured(sizes.where(F.col("size") > small), F.count("*"))
-    if large_baskets:
-        in_small = lookup_join(rows, large, "basket", "left_anti")
-        in_large = scratch.save(lookup_join(rows, large, "basket"))
-        pairs = _with_large_baskets(_pair_directly(in_small), in_large, scratch)
-    else:
-        pairs = _total(_pair_directly(rows))
-    return scratch.save(pairs.where(F.col("shared") >= 2))
+    if not large_baskets:
+        return _total(_pair_directly(rows))
+    in_small = lookup_join(rows, large, "basket", "left_anti")
+    in_large = scratch.save(lookup_join(rows, large, "basket"))
+    return _with_large_baskets(_pair_directly(in_small), in_large, scratch)
 
 
 def _pair_directly(rows: DataFrame) -> DataFrame:
@@ -56,7 +59,10 @@ def _with_large_baskets(found: DataFrame, rows: DataFrame, scratch: Scratch) ->
     largest = F.max(F.struct("size", "basket"))["basket"].alias("basket")
     homes = scratch.save(rows.groupBy("item").agg(largest))
     guests = lookup_join(rows, homes, ["item", "basket"], "left_anti")
-    pairs = scratch.save(_total(found.unionByName(_pair_in_tiles(guests))))
+    sightings = found.withColumn("in_small", F.lit(True)).unionByName(
+        _pair_in_tiles(guests).withColumn("in_small", F.lit(False))
+    )
+    pairs = scratch.save(_total(sightings, F.bool_or("in_small").alias("in_small")))
 
     members = rows.select("basket", F.col("item").alias("partner"), "weight")
     orders = F.array(*(F.struct(named(item=x, partner=y)) for x, y in ("ab", "ba")))
@@ -67,11 +73,11 @@ def _with_large_baskets(found: DataFrame, rows: DataFrame, scratch: Scratch) ->
         .distinct()
     )
     extra = _total(at_home).toDF("a", "b", "home_baskets", "home_weight")
-    return pairs.join(extra, ["a", "b"], "left").select(
-        "a",
-        "b",
-        (F.col("shared") + or_zero("home_baskets")).alias("shared"),
-        (F.col("weight") + or_zero("home_weight")).alias("weight"),
+    return (
+        pairs.join(extra, ["a", "b"], "left")
+        .withColumn("shared", F.col("shared") + or_zero("home_baskets"))
+        .where(F.col("in_small") | (F.col("shared") >= 2))
+        .select("a", "b", "shared", (F.col("weight") + or_zero("home_weight")).alias("weight"))
     )
 
 
@@ -88,5 +94,5 @@ def _pair_in_tiles(rows: DataFrame) -> DataFrame:
     return matched.where(F.col("a") < F.col("b")).select("a", "b", "weight")
 
 
-def _total(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(*named(shared=F.count("*"), weight=F.sum("weight")))
+def _total(pairs: DataFrame, *more: Column) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(*named(shared=F.count("*"), weight=F.sum("weight")), *more)
