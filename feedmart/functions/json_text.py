@@ -19,6 +19,8 @@ _INTEGER = r"-?\d++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Skips strings, integers and punctuation up to the next number with a fraction or an exponent.
 _NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+# A number with several decimals, an exponent or eight whole digits may be printed differently.
+_NUMBER_AT_RISK = r"[.eE](?:(?<=\d[eE])|\d\d|(?<=\d{8}\.))[\d.eE+-]*+[\s,}\]]"
 
 
 def opening_character(text: Column) -> Column:
@@ -32,16 +34,21 @@ def is_json(text: Column) -> Column:
 
 
 def parse_strictly(text: Column, data_type: DataType) -> Column:
-    """The value of the text; null unless that is one valid JSON value that fits ``data_type``."""
+    """The value of the text; null unless that is one valid JSON value that fits ``data_type``.
+
+    A number in a text field keeps its spelling. ``data_type`` may not have fractional fields.
+    """
     return _parse_sealed(text, data_type)[0]
 
 
-def quote_fractions(text: Column) -> Column:
-    """The JSON text with its non-integer numbers quoted, so that ``1.50`` is not read as ``1.5``.
+def _quote_fractions(text: Column) -> Column:
+    """Quote non-integer numbers, so that ``1.50`` is not read as ``1.5``.
 
-    Valid text stays valid, and invalid text invalid.
+    Valid text stays valid, and invalid text invalid. Most texts have no number at risk, which is
+    far cheaper to see than to rewrite them.
     """
-    return F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    return F.when(text.rlike(_NUMBER_AT_RISK), quoted).otherwise(text)
 
 
 def _parse_sealed(text: Column, data_type: DataType) -> Column:
@@ -51,10 +58,13 @@ def _parse_sealed(text: Column, data_type: DataType) -> Column:
     whole value only if these two keys come back, and no others.
     """
     seal = F.xxhash64(text).cast("string")
+    before, after = F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal)
     sealed = F.concat(
-        F.lit('{"sealed":{"<'), seal, F.lit('":'), text, F.lit(',">'), seal, F.lit('":null}}')
+        *(F.lit('{"sealed":{"'), before, F.lit('":')),
+        _quote_fractions(text),
+        *(F.lit(',"'), after, F.lit('":null}}')),
     )
-    keys = F.array(F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal))
+    keys = F.array(before, after)
     schema = StructType().add("sealed", MapType(StringType(), data_type)).add("damaged", "string")
 
     def values_if_intact(parsed: Column) -> Column:

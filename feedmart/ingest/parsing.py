@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from feedmart.functions.conversions import entry_count, nested_entry_count
-from feedmart.functions.json_text import is_json, opening_character, parse_strictly, quote_fractions
+from feedmart.functions.json_text import is_json, opening_character, parse_strictly
 from feedmart.operators.frames import named, with_costly_column
 from feedmart.operators.skew import lookup_join
 from feedmart.schemas import NUMERIC_IDS, feed_schema
@@ -27,8 +27,8 @@ def parse_documents(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> Da
     which.
     """
     body = F.col("body")
-    records = _objects(opening_character(body), quote_fractions(body), feed_schema(id_type))
-    untyped = _objects(opening_character(body), body, MapType(StringType(), StringType()))
+    records = _objects(body, feed_schema(id_type))
+    untyped = _objects(body, MapType(StringType(), StringType()))
     accepted = _all_present(F.col("records"))
     verdict = (
         F.when(accepted, ACCEPTED)
@@ -83,8 +83,9 @@ def file_verdicts(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> Data
     )
 
 
-def _objects(opening: Column, text: Column, object_type: DataType) -> Column:
+def _objects(text: Column, object_type: DataType) -> Column:
     """The objects of a document. If it is anything else, the list or an entry is null."""
+    opening = opening_character(text)
     lone = F.array(parse_strictly(text, object_type))
     several = parse_strictly(text, ArrayType(object_type))
     return F.when(opening == "[", several).when(opening == "{", lone)

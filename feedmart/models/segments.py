@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.engagement import REACTION_SENTIMENTS, reaction_totals
-from feedmart.sources.scratch import materialize
+from feedmart.sources.scratch import Scratch
 
 
 def reaction_mixes(posts: DataFrame) -> DataFrame:
@@ -27,9 +27,11 @@ def reaction_mixes(posts: DataFrame) -> DataFrame:
 
 def with_segments(mixes: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Add each author's k-means ``segment``, counted from 0. Every author weighs the same."""
-    shares = array_to_vector(F.array(mixes.drop("user_id").columns))
-    points = materialize(mixes).withColumn("features", shares)
-    if points.isEmpty():
+    shares = F.array(mixes.drop("user_id").columns)
+    scratch = Scratch(mixes.sparkSession, "segments")
+    mixes, any_differ = scratch.save_measured(mixes, F.min(shares) != F.max(shares))
+    if not any_differ:
         return mixes.withColumn("segment", F.lit(0))
+    points = mixes.withColumn("features", array_to_vector(shares))
     model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -10,6 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep their windows for good, which is more than an executor's heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session.
@@ -17,9 +29,7 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     No result of this library depends on the session's time zone or ANSI mode, so a session that
     the caller already has serves just as well.
     """
-    builder = SparkSession.builder.appName("feedmart").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(config or {})}
-    )
+    builder = SparkSession.builder.appName("feedmart").config(map=_DEFAULTS | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
