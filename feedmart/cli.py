@@ -8,11 +8,12 @@ from argparse import Namespace
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import catalog, schemas
 from feedmart.ingest import accounting, parsing
-from feedmart.ingest.staging import StagingArea
+from feedmart.ingest.staging import StagingArea, WrongSeed, load_files
 from feedmart.marts.catalog import MARTS, control_totals, rebuild
 from feedmart.plans import daily, warehouse
 from feedmart.quality import checks
@@ -67,8 +68,10 @@ def validate(args: Namespace) -> None:
 
 def load(args: Namespace) -> None:
     """Merge a JSON delivery into the four staging tables in one commit."""
-    area = _staging_area(args)
-    _describe(area.load_documents(read_documents(area.spark, args.feed, args.lines)))
+    merged = load_files(
+        _session(args), args.feed, args.staging, args.output, lines=args.lines, id_type=args.id_type
+    )
+    _describe(merged)
 
 
 def catch_up(args: Namespace) -> None:
@@ -100,6 +103,12 @@ def stream(args: Namespace) -> None:
         _deliver(job.catch_up(area.store), args)
 
 
+def import_staging(args: Namespace) -> None:
+    """Take over the four staging tables of a relational warehouse, to carry on loading here."""
+    store = TableStore(_session(args), args.output)
+    _describe(warehouse.import_staging(_database(args), store, args.id_type))
+
+
 def export(args: Namespace) -> None:
     """Copy the marts and the posts to a relational warehouse, for a dashboard to query."""
     data = Tables(_session(args), args.data, args.id_type)
@@ -139,7 +148,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         args.run(args)
-    except (daily.StageFailed, checks.QualityError) as failure:
+    except (daily.StageFailed, checks.QualityError, WrongSeed, AnalysisException) as failure:
         print(f"feedmart: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -171,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         "job --inbox --output",
         "--staging --format --every --text-ids --save --rows",
     )
+    command("import", import_staging, "--url --output", "--properties --text-ids")
     command("export", export, "--data --url", "--properties --text-ids")
     command("query", query, "query --data", "--output --url --properties --save --rows")
     command("list", list_queries)

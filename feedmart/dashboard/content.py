@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import engagement
 from feedmart.functions.conversions import or_zero
+from feedmart.functions.times import weekday_name
 from feedmart.operators.frames import named
 from feedmart.operators.ordering import top_rows
 
@@ -30,6 +31,18 @@ def top_posts(content_mart: DataFrame, limit: int = 10) -> DataFrame:
     return top_rows(content_mart, [F.desc("engagement_score"), "post_id"], limit)
 
 
+def scorecards(content_mart: DataFrame) -> DataFrame:
+    """Both scores of every post and all its labels, to trace a figure back to single posts."""
+    labels = named(
+        slot_score=engagement.slot_score(),
+        day_of_week=weekday_name(F.col("post_timestamp")),
+        dominant_reaction_type=engagement.dominant_reaction("{}_reactions"),
+        dominant_sentiment=engagement.dominant_sentiment("{}_reactions"),
+    )
+    known = ("post_id", *engagement.SCORED_COUNTERS, "post_length_category", "engagement_score")
+    return content_mart.select(*known, *labels)
+
+
 def by_hour(posts: DataFrame) -> DataFrame:
     """Totals and mean score per hour of the day, in order, with undated posts last.
 

@@ -82,6 +82,11 @@ def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.top_posts(CONTENT_MART.read(Tables(spark, data_dir)))
 
 
+def post_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each post is scored and labelled: both scores, length, weekday and sentiment."""
+    return content.scorecards(CONTENT_MART.read(Tables(spark, data_dir)))
+
+
 def hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow volume and mean score through the hours of the day."""
     return content.by_hour(Tables(spark, data_dir).posts)

@@ -43,6 +43,7 @@ def figures(inputs: TableSource, user_filter: users.UserFilter = users.DEFAULT_F
 
     chosen = user_filter.apply(inputs[USER_MART.name])
     posts, tags = inputs[CONTENT_MART.name], inputs[TAG_MART.name]
+    hours = content.by_hour(inputs[POSTS])
     mean = "avg_engagement_per_post"
     panels = {
         "user_kpis": users.kpis(chosen).unpivot([], None, "kpi", "value"),
@@ -55,7 +56,7 @@ def figures(inputs: TableSource, user_filter: users.UserFilter = users.DEFAULT_F
         "top_tags_by_volume": rankings.most_used_tags(tags).select("tag", "total_posts"),
         "top_tags_by_engagement": rankings.most_engaging_tags(tags).select("tag", mean),
         "location_leaderboard": inputs[LOCATION_MART.name].select("location", "total_posts"),
-        "hourly_engagement": content.by_hour(inputs[POSTS]).select("posting_hour", "avg_engagement"),
+        "hourly_engagement": hours.select("posting_hour", "avg_engagement"),
     }
     return union_all(_as_figures(panel, rows) for panel, rows in panels.items())
 

@@ -29,7 +29,7 @@ def opening_character(text: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON value."""
+    """Whether the text is exactly one valid JSON value, in valid UTF-8."""
     return _parse_sealed(text, StringType()).isNotNull()
 
 
@@ -72,4 +72,5 @@ def _parse_sealed(text: Column, data_type: DataType) -> Column:
         return F.when(intact, F.map_values(parsed["sealed"]))
 
     # As the argument of a lambda, the text is parsed once however often the result is used.
-    return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), values_if_intact)[0]
+    values = F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), values_if_intact)[0]
+    return F.when(F.is_valid_utf8(text), values)

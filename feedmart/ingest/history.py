@@ -11,6 +11,7 @@ from feedmart.functions.conversions import or_zero
 from feedmart.ingest import flatten
 from feedmart.ingest.merge import FIXED_POST_COLUMNS
 from feedmart.operators.frames import named
+from feedmart.operators.prefilter import possible_matches
 
 
 def post_changes(stored_posts: DataFrame, records: DataFrame) -> DataFrame:
@@ -24,8 +25,8 @@ def post_changes(stored_posts: DataFrame, records: DataFrame) -> DataFrame:
     delivered = flatten.posts(records).select(
         "feed_date", "post_id", *named(fixed=fixed, values=values)
     )
-    stored = stored_posts.select("post_id", *named(stored_fixed=fixed, stored_values=values)).join(
-        flatten.post_entries(records).select("post_id").distinct(), "post_id", "left_semi"
+    stored = possible_matches(stored_posts, flatten.post_entries(records), ["post_id"]).select(
+        "post_id", *named(stored_fixed=fixed, stored_values=values)
     )
     so_far = Window.partitionBy("post_id").orderBy("feed_date")
     compared = delivered.join(stored, "post_id", "left").withColumns(

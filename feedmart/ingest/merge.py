@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmart.ingest import flatten
 from feedmart.operators.keyed import greatest_per_key, unseen_rows, upsert
+from feedmart.operators.prefilter import possible_matches
 
 # What a post keeps from the day it was first stored.
 FIXED_POST_COLUMNS = ("post_timestamp", "user_id")
@@ -47,8 +48,9 @@ def merged_comments(stored: DataFrame, records: DataFrame) -> DataFrame:
 
 def new_post_tags(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs of post and tag to add."""
-    delivered = flatten.tag_copies(records).select(stored.columns).distinct()
-    return delivered.join(stored, stored.columns, "left_anti")
+    delivered = flatten.tag_copies(records).select(stored.columns)
+    known = possible_matches(stored, delivered, stored.columns)
+    return delivered.distinct().join(known, stored.columns, "left_anti")
 
 
 def new_comments(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def post_versions(records: DataFrame) -> DataFrame:
     others = [name for name in copies.columns if name not in ("post_id", *leading)]
     return copies.select(
         "post_id",
-        F.struct(_earliness(), *FIXED_POST_COLUMNS).alias("earliest"),
+        F.struct(_earliness(), *leading).alias("earliest"),
         F.struct(*leading, *others).alias("latest"),
     )
 

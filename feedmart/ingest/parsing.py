@@ -41,13 +41,14 @@ def parse_documents(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> Da
         *documents.drop("body").columns,
         verdict.alias("verdict"),
         F.when(accepted, F.col("records")).alias("records"),
-        F.when(~accepted, body).alias("body"),
+        F.when(~accepted, F.make_valid_utf8(body)).alias("body"),
     )
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The user records of the accepted documents as one undated delivery, with their file ids."""
-    return parsed.select("file_id", F.inline("records"), F.lit(None).cast("date").alias("feed_date"))
+    undated = F.lit(None).cast("date").alias("feed_date")
+    return parsed.select("file_id", F.inline("records"), undated)
 
 
 def refused_documents(parsed: DataFrame) -> DataFrame:

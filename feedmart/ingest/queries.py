@@ -7,7 +7,7 @@ shared folder. The tables in ``data_dir`` are only ever read.
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.ingest import accounting, flatten, history, inference, parsing
-from feedmart.ingest.staging import StagingArea, set_aside
+from feedmart.ingest.staging import StagingArea, load_files, set_aside
 from feedmart.schemas import COMMENTS, FEED_FILES, POST_TAGS, POSTS, USERS
 from feedmart.sources.documents import read_documents
 from feedmart.sources.scratch import materialize
@@ -76,8 +76,8 @@ def merge_comments(spark: SparkSession, data_dir: str, output: str | None = None
 
 def load_feed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the JSON files into all four tables in one commit, and describe every post."""
-    area = StagingArea(spark, output, seed=data_dir)
-    return accounting.post_overview(area.load_documents(_documents(spark, data_dir)))
+    merged = load_files(spark, table_path(data_dir, FEED_FILES), data_dir, output)
+    return accounting.post_overview(merged)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,10 +1,6 @@
--- uses: readable_numbers, readable_times
-SELECT feed_date, user_id, username, email, number AS age, gender, name, utc AS date_created
-FROM feed_records r
-LEFT JOIN readable_numbers n ON n.text = r.age
-LEFT JOIN readable_times t ON t.text = r.date_created
-WHERE user_id IS NOT NULL
+-- uses: user_copies
+SELECT * FROM user_copies
 QUALIFY row_number() OVER (
     PARTITION BY feed_date, user_id
-    ORDER BY utc DESC, username DESC, email DESC, number DESC, gender DESC, name DESC
+    ORDER BY date_created DESC, username DESC, email DESC, age DESC, gender DESC, name DESC
 ) = 1

@@ -12,7 +12,8 @@ from feedmart import schemas
 from feedmart.ingest import merge, parsing
 from feedmart.ingest.deliveries import pending_dates, progress
 from feedmart.operators.frames import no_rows
-from feedmart.session import run_concurrently
+from feedmart.session import run_concurrently, run_together
+from feedmart.sources.documents import read_documents
 from feedmart.sources.folders import Folder
 from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import Snapshot, TableStore, Transaction
@@ -32,6 +33,10 @@ _ADDITIONS = {schemas.POST_TAGS: merge.new_post_tags, schemas.COMMENTS: merge.ne
 log = logging.getLogger(__name__)
 
 
+class WrongSeed(ValueError):
+    """The tables to start from would be ignored, because the output grew from others."""
+
+
 class StagingArea:
     """The staging tables that loads accumulate at ``location``, or in a temporary store.
 
@@ -59,7 +64,7 @@ class StagingArea:
         return self._as_of(self.store.latest(), name)
 
     def opening_balance(self) -> Snapshot:
-        """The last commit. If no load has run yet, the starting tables are committed as they are."""
+        """The last commit. Before any load, the starting tables are committed as they are."""
         latest = self.store.latest()
         missing = {name: self._as_of(latest, name) for name in self.tables if name not in latest}
         return self.store.publish(missing, seed=self.seed) if missing else latest
@@ -85,9 +90,15 @@ class StagingArea:
         They are parsed once, into a scratch table that is gone when this returns.
         """
         with Scratch(self.spark, "delivery") as scratch:
-            parsed = scratch.save(parsing.parse_documents(documents, self.id_type))
-            set_aside(change, parsing.refused_documents(parsed))
-            self.merge(change, parsing.accepted_records(parsed))
+            parsed = parsing.parse_documents(documents, self.id_type)
+            parsed, delivered = scratch.save_measured(parsed, F.count("*"))
+            if not delivered:
+                log.warning("the delivery holds no documents")
+            run_together(
+                self.spark,
+                lambda: self.merge(change, parsing.accepted_records(parsed)),
+                lambda: set_aside(change, parsing.refused_documents(parsed)),
+            )
 
     def load(self, records: DataFrame, through: date | None = None) -> Snapshot:
         """Merge ``records`` in one commit. ``through`` marks deliveries up to that date as done."""
@@ -116,16 +127,32 @@ class StagingArea:
         return no_rows(self.spark, schemas.table_schemas(self.id_type)[name])
 
     def _checked_seed(self, seed: str | None) -> str | None:
-        """Refuse a seed that would be ignored because the tables grew from another."""
         seed = seed and Folder(self.spark, seed).location
         if not seed or seed == self.store.location:
             return None
         latest = self.store.latest()
         if any(name in latest for name in self.tables) and latest.notes.get("seed") != seed:
-            raise ValueError(f"{self.store.location} holds tables that did not start from {seed}")
+            raise WrongSeed(f"{self.store.location} holds tables that did not start from {seed}")
         return seed
 
 
+def load_files(
+    spark: SparkSession,
+    feed: str,
+    staging: str | None,
+    output: str | None,
+    *,
+    lines: bool = False,
+    id_type: DataType = schemas.NUMERIC_IDS,
+) -> Snapshot:
+    """Merge the JSON delivery at ``feed`` into the four tables at ``output``, in one commit.
+
+    The first load starts from the tables at ``staging``, or from nothing.
+    """
+    area = StagingArea(spark, output, seed=staging, id_type=id_type)
+    return area.load_documents(read_documents(spark, feed, lines))
+
+
 def set_aside(change: Transaction, refused: DataFrame) -> None:
     """Keep refused documents under the number of the commit, and warn if there are any."""
     added = change.append(REFUSED_FILES, refused.withColumn("commit_no", F.lit(change.version)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.engagement import engagement_score, rounded_mean
 from feedmart.functions.times import month_start
 from feedmart.operators.frames import named
-from feedmart.operators.ordering import with_descending_rank, with_trailing
+from feedmart.operators.ordering import with_descending_rank, with_position, with_trailing
 
 # The levels of a cube over gender and age band, in the order of Spark's grouping ids.
 _CUBE_LEVELS = ["gender_age", "gender", "age", "all"]
@@ -74,6 +74,25 @@ def breakouts(posts: DataFrame, factor: int = 5, span: int = 20, min_posts: int
     return compared.where(stands_out).select("post_id", "user_id", score, *baseline)
 
 
+def concentration(posts: DataFrame) -> DataFrame:
+    """Authors in a hundred equal groups from the best down, with the running share of all score."""
+    score = F.col("total_engagement_score")
+    authors = posts.where(F.isnotnull("user_id")).groupBy("user_id")
+    totals = authors.agg(F.sum(engagement_score()).alias("total_engagement_score"))
+    ranked = with_position(totals, [score.desc(), "user_id"], "place")
+    size = ranked.agg(F.count("*")).scalar()
+    groups = (
+        ranked.withColumn("top_percent", F.ceil(100 * F.col("place") / size).cast("int"))
+        .groupBy("top_percent")
+        .agg(*named(creators=F.count("*"), total_engagement_score=F.sum(score)))
+    )
+    # These windows see at most a hundred rows.
+    so_far = Window.orderBy("top_percent")
+    everyone = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.try_divide(F.sum(score).over(so_far), F.sum(score).over(everyone))
+    return groups.withColumn("cumulative_share", share)
+
+
 def signed_and_dated(posts: DataFrame) -> DataFrame:
     """The posts that have both an author and a time."""
     return posts.where(F.isnotnull("user_id") & F.isnotnull("post_timestamp"))

@@ -58,6 +58,11 @@ def breakout_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return creators.breakouts(Tables(spark, data_dir).posts)
 
 
+def engagement_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of all engagement goes to the top 1%, 2% and so on of creators."""
+    return creators.concentration(Tables(spark, data_dir).posts)
+
+
 def comment_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time each post's first, median and last comment."""
     data = Tables(spark, data_dir)

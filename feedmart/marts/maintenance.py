@@ -47,7 +47,7 @@ def start_tag_mart(store: TableStore, post_tags: DataFrame, posts: DataFrame) ->
 
 
 def apply_delivery(store: TableStore, records: DataFrame, day: date | None = None) -> Snapshot:
-    """Update the mart from one delivery. A replay finds no differences, and so counts for nothing."""
+    """Update the mart from one delivery. A replay finds no differences and adds nothing."""
     change = store.begin()
     with Scratch(store.spark, "tag-changes") as scratch:
         changes = scratch.save(_changed_contributions(change.base, records))
@@ -66,10 +66,10 @@ def _changed_contributions(stored: Snapshot, records: DataFrame) -> DataFrame:
     """All old and new tags of the delivered posts, where the totals so far differ from ``now``."""
     post_ids = flatten.post_entries(records).select("post_id")
     listed = flatten.tag_copies(records).drop("feed_date")
-    known = _CONTRIBUTIONS.read_matching(stored, post_ids)
+    known = _CONTRIBUTIONS.read_near(stored, post_ids)
     so_far = sum_per_key(known.unionByName(listed, allowMissingColumns=True), "post_id", "tag")
     now = flatten.posts(records).select("post_id", F.struct(signed_post_totals(+1)).alias("now"))
-    compared = lookup_join(so_far, now, "post_id", skewed_like=stored[_CONTRIBUTIONS.name])
+    compared = lookup_join(so_far, now, "post_id", skewed_like=listed)
     return compared.where(F.struct(*POST_TOTALS) != F.col("now"))
 
 

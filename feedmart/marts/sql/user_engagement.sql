@@ -3,7 +3,8 @@ WITH totals AS (
     SELECT user_id,
            count(post_id) AS total_posts,
            ifnull(sum(shares), 0)::BIGINT AS total_shares,
-           ifnull(sum(COLUMNS('(like|love|haha|wow|sad|angry)_reactions')), 0)::BIGINT AS 'total_\1',
+           ifnull(sum(COLUMNS('(like|love|haha|wow|sad|angry)_reactions')), 0)::BIGINT
+               AS 'total_\1',
            ifnull(sum(total_reactions), 0)::BIGINT AS total_reactions,
            ifnull(sum(comments_count), 0)::BIGINT AS total_comments,
            ifnull(sum(score), 0) AS score

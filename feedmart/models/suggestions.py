@@ -62,11 +62,12 @@ def _popular_tags(habits: DataFrame, limit: int) -> DataFrame:
     """
     ranking = with_position(habits.groupBy("tag").count(), [F.desc("count"), "tag"], "place")
     first, last = F.col("first"), F.col("count") + limit
+    piece = F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))
     places = (
         habits.groupBy("user_id")
         .count()
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
         .repartition("user_id", "first")
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))))
+        .withColumn("place", F.explode(piece))
     )
     return lookup_join(places.select("user_id", "place"), ranking.drop("count"), "place")

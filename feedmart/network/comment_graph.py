@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.engagement import engagement_score
 from feedmart.operators import graphs
 from feedmart.operators.frames import named
+from feedmart.operators.page_rank import page_rank
 from feedmart.operators.skew import lookup_join
 from feedmart.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def influence(comments: DataFrame, posts: DataFrame, iterations: int = 20) -> Da
         .groupBy(named(source="commenter", target="author"))
         .agg(F.count("*").alias("weight"))
     )
-    return graphs.page_rank(links, iterations).select(
+    return page_rank(links, iterations).select(
         named(user_id="vertex", comments_received="weight_in", influence="rank")
     )
 

@@ -25,8 +25,8 @@ def find_communities(
     members, total = scratch.save_measured(
         strengths.withColumn("label", F.col("source")), F.sum("strength")
     )
-    edges = lookup_join(edges, members.select(F.col("source").alias("target"), "strength"), "target")
-    with outgoing(scratch.save(edges)) as along_edges:
+    targets = members.select(F.col("source").alias("target"), "strength")
+    with outgoing(scratch.save(lookup_join(edges, targets, "target"))) as along_edges:
         modularity = -1.0
         for sweep in range(max_sweeps if total else 0):
             previous = modularity
@@ -43,7 +43,7 @@ def _sweep(members: DataFrame, along_edges: EdgeJoin, total: float, sweep: int)
     volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
     members = lookup_join(members, volumes, "label")
 
-    offers = along_edges(members.drop("strength"), "inner").drop("source")
+    offers = along_edges(members.drop("strength")).drop("source")
     staying = members.withColumnRenamed("source", "target").withColumn("own", F.lit(True))
     options = (
         offers.unionByName(staying, allowMissingColumns=True)

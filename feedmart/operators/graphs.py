@@ -11,14 +11,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.conversions import or_zero
 from feedmart.operators.frames import named
 from feedmart.operators.skew import SALT, HotKeys, lookup_join
 from feedmart.session import fits_broadcast
 from feedmart.sources.scratch import Scratch, materialize
 
-# Joins edges to a table with one row per ``source``; the second argument is the type of join.
-EdgeJoin = Callable[[DataFrame, str], DataFrame]
+# Joins edges to a table with one row per ``source``.
+EdgeJoin = Callable[[DataFrame], DataFrame]
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -32,49 +31,17 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def outgoing(edges: DataFrame) -> Iterator[EdgeJoin]:
     """A way to join stored edges to one row per ``source`` many times, shuffling them only once."""
     if fits_broadcast(edges):
-        yield lambda values, how: edges.join(values, "source", how)
+        yield lambda values: edges.join(values, "source")
         return
     hot, keys = HotKeys.find(edges, "source"), ["source", SALT]
     placed = hot.scatter(edges, "source").repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
         placed.count()
-        yield lambda values, how: placed.join(hot.replicate(values, "source"), keys, how)
+        yield lambda values: placed.join(hot.replicate(values, "source"), keys)
     finally:
         placed.unpersist()
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``vertex``, its ``weight_in`` and its ``rank``, for edges with a ``weight``.
-
-    Ranks start equal and always add up to 1. A vertex without outgoing edges gives to all alike.
-    Only what arrives along edges is stored; the rest is one number, the same for every vertex.
-    """
-    with Scratch(edges.sparkSession, "page-rank") as scratch:
-        edges = scratch.save(edges)
-        leaving = edges.select(named(vertex="source", weight_out="weight", weight_in=F.lit(0)))
-        entering = edges.select(named(vertex="target", weight_out=F.lit(0), weight_in="weight"))
-        totals = named(weight_out=F.sum("weight_out"), weight_in=F.sum("weight_in"))
-        vertices, size = scratch.save_measured(
-            leaving.unionByName(entering).groupBy("vertex").agg(*totals), F.count("*")
-        )
-        senders = vertices.select(F.col("vertex").alias("source"), "weight_out")
-        shares = lookup_join(edges, senders, "source").select(
-            "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
-        )
-
-        received = senders.select("source", F.lit(0.0).alias("received"))
-        rank = F.lit(1 / max(size, 1))
-        with outgoing(scratch.save(shares)) as along_edges:
-            for _ in range(iterations if size else 0):
-                arriving = along_edges(received, "left").groupBy(F.col("target").alias("source"))
-                received, moved = scratch.save_measured(
-                    arriving.agg(F.sum(rank * F.col("share")).alias("received")), F.sum("received")
-                )
-                rank = or_zero("received") + (1 - moved) / size
-        ranked = vertices.join(received.withColumnRenamed("source", "vertex"), "vertex", "left")
-        return materialize(ranked.select("vertex", "weight_in", rank.alias("rank")))
-
-
 def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``vertex`` that can be reached from ``starts``, in how few ``hops``, and from which.
 
@@ -87,7 +54,7 @@ def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
         with outgoing(scratch.save(edges.select("source", "target"))) as along_edges:
             while (frontier := reached.add(frontier)) is not None:
                 frontier = (
-                    along_edges(frontier, "inner")
+                    along_edges(frontier)
                     .groupBy(F.col("target").alias("source"))
                     .agg(*named(hops=F.min("hops") + 1, start=F.min("start")))
                     .join(reached.rows(), "source", "left_anti")
@@ -98,20 +65,20 @@ def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` with the lowest vertex of its ``component`` and that component's ``size``.
 
-    ``edges`` must be stored, with both directions of every edge and no loops. The graph is
-    contracted at random until no edge is left. That takes a logarithmic number of ever smaller
+    ``edges`` must be stored, with both directions of every edge and no loops. Neighbours are
+    merged at random until no edge is left. That takes a logarithmic number of ever smaller
     steps, however long the chains are, and does not affect the result.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
-        contractions = []
+        levels = []
         for step in count():
-            contractions.append(scratch.save(_choose_labels(edges, step)))
-            edges, left = scratch.save_measured(_contract(edges, contractions[-1]), F.count("*"))
+            levels.append(scratch.save(_choose_labels(edges, step)))
+            edges, left = scratch.save_measured(_coarsen(edges, levels[-1]), F.count("*"))
             if not left:
                 break
 
-        labels = contractions.pop()
-        for finer in reversed(contractions):
+        labels = levels.pop()
+        for finer in reversed(levels):
             merged = lookup_join(finer, labels.toDF("label", "merged_into"), "label", "left")
             final = F.coalesce("merged_into", "label").alias("label")
             labels = scratch.save(merged.select("vertex", final))
@@ -141,5 +108,5 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     return two_steps.select(named(vertex="source", label=label))
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _coarsen(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return _relabel(edges, labels).where(F.col("source") != F.col("target")).distinct()

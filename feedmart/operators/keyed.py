@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.prefilter import certain_misses, possible_matches
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
     """Keep one whole row per key: the greatest by ``first``, then by the other columns in order.
@@ -31,21 +33,18 @@ def upsert(
     which rows exist, so a delivered null overwrites and a preserved null stays. Both sides need
     unique, non-null keys.
 
-    Unlike a full outer join, this leaves ``stored`` unshuffled when Spark finds the batch's keys
-    few enough to broadcast.
+    Most stored rows pass straight through, and only those near the batch's keys are shuffled.
     """
-    keys = list(keys)
-    delivered = batch.select(keys)
-    if preserve:
-        kept = F.col("_kept")
-        matched = stored.select(*keys, F.struct(*preserve).alias("_kept")).join(
-            delivered, keys, "left_semi"
-        )
-        batch = batch.join(matched, keys, "left").withColumns(
-            {name: F.when(kept.isNull(), F.col(name)).otherwise(kept[name]) for name in preserve}
-        )
-    untouched = stored.join(delivered, keys, "left_anti")
-    return untouched.unionByName(batch.drop("_kept")).select(stored.columns)
+    values = [name for name in stored.columns if name not in keys]
+    old, new = F.col("_old"), F.col("_new")
+    both = (
+        possible_matches(stored, batch, keys)
+        .select(*keys, F.struct(values).alias("_old"))
+        .join(batch.select(*keys, F.struct(values).alias("_new")), list(keys), "full_outer")
+    )
+    old_first, new_first = F.coalesce(old, new), F.coalesce(new, old)
+    merged = [(old_first if name in preserve else new_first)[name].alias(name) for name in values]
+    return certain_misses(stored, batch, keys).unionByName(both.select(*keys, *merged))
 
 
 def unseen_rows(
@@ -57,11 +56,11 @@ def unseen_rows(
     """One row of ``batch`` for each identity that ``stored`` lacks, with the stored columns.
 
     In an identity null equals null. Among rows that share one, the greatest by ``prefer`` and
-    then by the columns in order is taken. Both sides are reduced to one row per identity before
-    the shuffle, so any number of copies on either side is harmless.
+    then by the columns in order is taken. Only the stored rows near the batch are shuffled, and
+    both sides are first reduced to one row per identity, so any number of copies is harmless.
     """
     key = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(identity))).alias("_identity")
     ranked_row = F.struct(*prefer, F.struct(*stored.columns).alias("row"))
     candidates = batch.groupBy(key).agg(F.max(ranked_row).alias("_winner"))
-    known = stored.select(key).distinct()
+    known = possible_matches(stored.select(key), batch.select(key), ["_identity"]).distinct()
     return candidates.join(known, "_identity", "left_anti").select("_winner.row.*")

@@ -1,11 +1,16 @@
 """Where the stored tables disagree with one another or with the source."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.conversions import or_zero
+from feedmart.functions.engagement import REPORTED_REACTION_COLUMNS
 from feedmart.ingest import flatten
 from feedmart.operators.frames import named, union_all
+from feedmart.operators.prefilter import possible_matches
 from feedmart.operators.skew import lookup_join
 from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, USERS
 from feedmart.sources.tables import TableSource
@@ -63,14 +68,44 @@ def miscounted_posts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
+def implausible_values(staging: TableSource, ages: tuple[int, int] = (13, 120)) -> DataFrame:
+    """Per rule of common sense, the stored rows that it can be applied to and those that fail."""
+    signups = staging[USERS].select("user_id", "date_created")
+    posts, time = staging[POSTS], F.col("post_timestamp")
+    reactions = reduce(operator.add, map(F.col, REPORTED_REACTION_COLUMNS))
+    written = F.col("comment_timestamp")
+    by_post = staging[COMMENTS].select("post_id", written)
+    by_writer = staging[COMMENTS].select(F.col("comment_user_id").alias("user_id"), written)
+    rules = {
+        "age_is_credible": (staging[USERS], F.col("age").between(*ages)),
+        "shares_not_negative": (posts, F.col("shares") >= 0),
+        "reactions_add_up": (posts, F.col("total_reactions") == reactions),
+        "post_follows_signup": (
+            lookup_join(posts.select("user_id", time), signups, "user_id"),
+            time >= F.col("date_created"),
+        ),
+        "comment_follows_signup": (
+            lookup_join(by_writer, signups, "user_id"),
+            written >= F.col("date_created"),
+        ),
+        "comment_follows_post": (
+            lookup_join(by_post, posts.select("post_id", time), "post_id"),
+            written >= time,
+        ),
+    }
+    return union_all(
+        rows.agg(*named(rule=F.lit(rule), rows_checked=F.count(holds), failures=F.count_if(~holds)))
+        for rule, (rows, holds) in rules.items()
+    )
+
+
 def stale_tags(stored_tags: DataFrame, records: DataFrame) -> DataFrame:
     """The tags that a post once had but that its latest delivery no longer lists."""
-    last_delivery = (
-        flatten.post_entries(records)
-        .groupBy("post_id")
-        .agg(F.max("feed_date").alias("last_feed_date"))
+    delivered = flatten.post_entries(records)
+    last_delivery = delivered.groupBy("post_id").agg(F.max("feed_date").alias("last_feed_date"))
+    sightings = possible_matches(stored_tags, delivered, ["post_id"]).unionByName(
+        flatten.tag_copies(records), allowMissingColumns=True
     )
-    sightings = stored_tags.unionByName(flatten.tag_copies(records), allowMissingColumns=True)
     return (
         lookup_join(sightings, last_delivery, "post_id")
         .groupBy("post_id", "tag", "last_feed_date")

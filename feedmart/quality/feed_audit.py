@@ -1,13 +1,15 @@
-"""What the load passes over in silence: repeated ids, missing ids and unreadable values."""
+"""What the load passes over in silence: repeats, missing ids, unreadable values and delays."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.functions.conversions import entry_count, to_int, to_utc_timestamp
-from feedmart.ingest.flatten import post_entries
+from feedmart.functions.conversions import to_int, to_utc_timestamp
+from feedmart.ingest.flatten import post_copies, post_entries, user_copies
+from feedmart.ingest.merge import earliest_and_latest, post_versions
 from feedmart.operators.frames import named, union_all
+from feedmart.operators.prefilter import possible_matches
 from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, USERS
 
 # The id without which a row cannot enter its table.
@@ -42,6 +44,44 @@ def repeated_ids(records: DataFrame) -> DataFrame:
     return ids.groupBy(ids.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
+def conflicting_copies(records: DataFrame) -> DataFrame:
+    """The columns in which copies of a user or post disagree within a delivery, after conversion.
+
+    These are the values where the load has to pick a winner without knowing which is newer.
+    """
+
+    def conflicts(table: str, copies: DataFrame) -> DataFrame:
+        key = _REQUIRED_IDS[table]
+        differ = [
+            (F.min(F.struct(name)) != F.max(F.struct(name))).alias(name)
+            for name in copies.drop("feed_date", key).columns
+        ]
+        identity = ["feed_date", *named(table_name=F.lit(table), repeated_id=key)]
+        return (
+            copies.groupBy(identity)
+            .agg(*differ)
+            .unpivot(["feed_date", "table_name", "repeated_id"], None, "column_name", "differs")
+        )
+
+    both = [conflicts(USERS, user_copies(records)), conflicts(POSTS, post_copies(records))]
+    return union_all(both).where("differs").drop("differs")
+
+
+def lateness(stored_posts: DataFrame, records: DataFrame) -> DataFrame:
+    """Per delivery, its ``new_posts`` by how many days before it they were written, if known."""
+    first_seen = (
+        earliest_and_latest(post_versions(records))
+        .select("post_id", "earliest.feed_date", "earliest.post_timestamp")
+        .join(
+            possible_matches(stored_posts, post_entries(records), ["post_id"]),
+            "post_id",
+            "left_anti",
+        )
+    )
+    days_late = F.datediff("feed_date", F.to_date("post_timestamp")).alias("days_late")
+    return first_seen.groupBy("feed_date", days_late).agg(F.count("*").alias("new_posts"))
+
+
 def dropped_rows(records: DataFrame) -> DataFrame:
     """Every entry that lacks the id its table needs, with enough to trace it to its record."""
     return union_all(
@@ -54,10 +94,7 @@ def dropped_rows(records: DataFrame) -> DataFrame:
 
 
 def conversion_losses(records: DataFrame) -> DataFrame:
-    """Per delivery and converted field: its entries, and how many are missing or unreadable.
-
-    Each record is tallied within its own lists, so the feed is read once and never flattened.
-    """
+    """Per delivery and converted field: its entries, and how many are missing or unreadable."""
     comments = F.flatten(F.array_compact("posts.comments"))
     fields = {
         "age": (F.array("age"), to_int),
@@ -66,18 +103,22 @@ def conversion_losses(records: DataFrame) -> DataFrame:
         "posts[].timestamp": (F.col("posts.timestamp"), to_utc_timestamp),
         "posts[].comments[].timestamp": (comments["timestamp"], to_utc_timestamp),
     }
-    tallies = F.array(*(_tally(path, *field) for path, field in fields.items()))
-    sums = [F.sum(name).alias(name) for name in ("entries", "missing", "unreadable")]
-    return records.select("feed_date", F.inline(tallies)).groupBy("feed_date", "field_path").agg(*sums)
-
-
-def _tally(path: str, texts: Column, convert: Callable[[Column], Column]) -> Column:
-    lost = F.filter(texts, lambda text: text.isNotNull() & convert(text).isNull())
-    return F.struct(
-        named(
+    tallies = union_all(_tally(records, path, *field) for path, field in fields.items())
+    counts = [F.count_if(name).alias(name) for name in ("entries", "missing", "unreadable")]
+    return tallies.groupBy("feed_date", "field_path").agg(*counts)
+
+
+def _tally(
+    records: DataFrame, path: str, texts: Column, convert: Callable[[Column], Column]
+) -> DataFrame:
+    """A row of flags per text. A record without any still gives a row, so no date goes missing."""
+    text, is_entry = F.col("text"), F.isnotnull("place")
+    return records.select("feed_date", F.posexplode_outer(texts).alias("place", "text")).select(
+        "feed_date",
+        *named(
             field_path=F.lit(path),
-            entries=entry_count(texts),
-            missing=entry_count(F.filter(texts, F.isnull)),
-            unreadable=entry_count(lost),
-        )
+            entries=is_entry,
+            missing=is_entry & text.isNull(),
+            unreadable=text.isNotNull() & convert(text).isNull(),
+        ),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.quality import checks, consistency, feed_audit
+from feedmart.quality import checks, consistency, duplicates, feed_audit
 from feedmart.sources.store import TableStore
 from feedmart.sources.tables import Tables
 
@@ -48,3 +48,31 @@ def stale_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tags that authors have taken off their posts but that the marts still count."""
     data = Tables(spark, data_dir)
     return consistency.stale_tags(data.post_tags, data.records)
+
+
+def conflicting_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the columns in which a delivery contradicts itself about a user or a post."""
+    return feed_audit.conflicting_copies(Tables(spark, data_dir).records)
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivery's new posts by their age, to see how long past figures keep changing."""
+    data = Tables(spark, data_dir)
+    return feed_audit.lateness(data.posts, data.records)
+
+
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count stored rows that cannot be true, such as absurd ages or comments before their post."""
+    return consistency.implausible_values(Tables(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hashtags and cities whose figures are split over several spellings."""
+    data = Tables(spark, data_dir)
+    tags = duplicates.spelling_variants(data.post_tags, "tag")
+    return tags.unionByName(duplicates.spelling_variants(data.posts, "location"))
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the accounts that share an address or a handle, and may inflate the user count."""
+    return duplicates.linked_accounts(Tables(spark, data_dir).users)

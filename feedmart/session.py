@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and iterations repeat the same steps, of which there are more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# These give way to whatever the cluster or the caller has set.
+_PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Join without sorting wherever the measured partitions of one side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams keep their windows for good, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,13 +31,18 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session.
+    """Get or create a session that is tuned for these jobs.
 
-    No result of this library depends on the session's time zone or ANSI mode, so a session that
-    the caller already has serves just as well.
+    No result depends on the tuning, the time zone or ANSI mode, so a session that the caller
+    already has serves as well.
     """
-    builder = SparkSession.builder.appName("feedmart").config(map=_DEFAULTS | (config or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("feedmart").config(map=_STARTUP_SETTINGS)
+    builder = builder.config(map=config or {})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -38,6 +50,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks even run in the process that started the application."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.operators.frames import no_rows
-from feedmart.operators.skew import lookup_join
+from feedmart.operators.prefilter import possible_matches
 from feedmart.sources.store import Snapshot, Transaction
 
 
@@ -33,16 +33,18 @@ class RevisedTable:
         """The current rows."""
         return self._latest(snapshot[self.name]).drop("commit_no")
 
-    def read_matching(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which has some key columns."""
-        matching = lookup_join(snapshot[self.name], wanted.distinct(), wanted.columns, "left_semi")
-        return self._latest(matching).drop("commit_no")
+    def read_near(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted``, which has some key columns, and a few more."""
+        near = possible_matches(snapshot[self.name], wanted, wanted.columns)
+        return self._latest(near).drop("commit_no")
 
     def predecessors(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """The current rows that ``rows`` would stand in for; none before the first revision."""
         if self.name not in snapshot:
             return no_rows(rows.sparkSession, rows.schema)
-        return self.read_matching(snapshot, rows.select(*self.keys)).select(rows.columns)
+        wanted = rows.select(*self.keys)
+        near = self.read_near(snapshot, wanted)
+        return near.join(wanted.distinct(), wanted.columns, "left_semi").select(rows.columns)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit_no")))

@@ -64,35 +64,30 @@ def bursts(comments: DataFrame, gap_minutes: int = 30, min_comments: int = 3) ->
     """
 
     def write(change: Transaction, batch: DataFrame, _: Scratch) -> None:
-        time = F.col("comment_timestamp")
-        slots = (
-            batch.groupBy("post_id", F.window(time, f"{gap_minutes} minutes"))
-            .agg(*named(burst_start=F.min(time), burst_end=F.max(time), total_comments=F.count("*")))
-            .drop("window")
-        )
+        slots = _united(batch, F.window("burst_start", f"{gap_minutes} minutes"))
         pieces = slots.unionByName(COMMENT_RUNS.predecessors(change.base, slots))
         COMMENT_RUNS.revise(change, _join_pieces(pieces, minutes(gap_minutes)))
 
     def read(snapshot: Snapshot) -> DataFrame:
         return COMMENT_RUNS.read(snapshot).where(F.col("total_comments") >= min_comments)
 
-    return StreamJob(comments.select("post_id", "comment_timestamp").dropna(), write, read)
+    time = F.col("comment_timestamp")
+    as_runs = named(burst_start=time, burst_end=time, total_comments=F.lit(1))
+    return StreamJob(comments.where(time.isNotNull()).select("post_id", *as_runs), write, read)
 
 
 def _join_pieces(pieces: DataFrame, gap: Column) -> DataFrame:
     """Unite the runs of a post that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("post_id").orderBy("burst_start", "burst_end")
     talk_ended = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("pause", F.col("burst_start") - talk_ended)
-        .withColumn("run", F.count_if(F.col("pause") > gap).over(in_order))
-        .groupBy("post_id", "run")
-        .agg(
-            *named(
-                burst_start=F.min("burst_start"),
-                burst_end=F.max("burst_end"),
-                total_comments=F.sum("total_comments"),
-            )
-        )
-        .drop("run")
+    paused = pieces.withColumn("starts_run", F.col("burst_start") - talk_ended > gap)
+    return _united(paused, F.count_if("starts_run").over(in_order))
+
+
+def _united(runs: DataFrame, group: Column) -> DataFrame:
+    extent = named(
+        burst_start=F.min("burst_start"),
+        burst_end=F.max("burst_end"),
+        total_comments=F.sum("total_comments"),
     )
+    return runs.withColumn("group", group).groupBy("post_id", "group").agg(*extent).drop("group")

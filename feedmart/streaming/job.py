@@ -35,24 +35,25 @@ class StreamJob:
     """A stream of ``rows``, how to ``write`` a micro-batch of them, and how to ``read`` the result.
 
     The checkpoint lives inside the store, so the two cannot drift apart. A batch that Spark offers
-    again after a crash is recognised by the number committed with it, and skipped.
+    again after a crash is recognised by the number committed with it, and skipped. Unless
+    ``write`` reads its batch only once, the batch is first saved to scratch space.
     """
 
     rows: DataFrame
     write: Callable[[Transaction, DataFrame, Scratch], object]
     read: Callable[[Snapshot], DataFrame]
+    rereads_batch: bool = True
 
     def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
         """Run at intervals such as ``"1 minute"``, or until the files there now are done."""
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
-            with Scratch(store.spark, "batch") as scratch:
-                # Saved even if it is then skipped, because only this advances the stream's state.
-                batch = scratch.save(batch)
-                change = store.begin()
-                if batch_id > change.notes.get(_LAST_BATCH, -1):
-                    self.write(change, batch, scratch)
-                    change.commit(**{_LAST_BATCH: batch_id})
+            change = store.begin()
+            if batch_id > change.notes.get(_LAST_BATCH, -1):
+                self._commit(change, batch, batch_id, store.spark)
+            else:
+                # The stream's own state advances only if the batch is computed.
+                batch.write.save(format="noop", mode="overwrite")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -69,6 +70,12 @@ class StreamJob:
         change = store.begin()
         if _LAST_BATCH in change.notes:
             return self.read(change.base)
-        with Scratch(store.spark, "batch") as scratch:
-            self.write(change, no_rows(store.spark, self.rows.schema), scratch)
-        return self.read(change.commit(**{_LAST_BATCH: -1}))
+        nothing_yet = no_rows(store.spark, self.rows.schema)
+        return self.read(self._commit(change, nothing_yet, -1, store.spark))
+
+    def _commit(
+        self, change: Transaction, batch: DataFrame, batch_id: int, spark: SparkSession
+    ) -> Snapshot:
+        with Scratch(spark, "batch") as scratch:
+            self.write(change, scratch.save(batch) if self.rereads_batch else batch, scratch)
+        return change.commit(**{_LAST_BATCH: batch_id})

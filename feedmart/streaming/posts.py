@@ -50,4 +50,9 @@ def busy_tags(posts: DataFrame, post_tags: DataFrame, min_posts: int = 3) -> Str
 
 
 def _publishing(updates: DataFrame, table: RevisedTable) -> StreamJob:
-    return StreamJob(updates, lambda change, batch, _: table.revise(change, batch), table.read)
+    return StreamJob(
+        updates,
+        write=lambda change, batch, _: table.revise(change, batch),
+        read=table.read,
+        rereads_batch=False,
+    )

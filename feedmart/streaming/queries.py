@@ -28,7 +28,7 @@ def stream_creator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each comment that the warehouse lacks the first time it is delivered, and never again."""
+    """Emit each comment that the warehouse lacks when it is first delivered, and never again."""
     data = Tables(spark, data_dir)
     with Replay(spark) as replay:
         return replay.run(feed.new_comments(_deliveries(replay, data), data.comments))

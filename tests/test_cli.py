@@ -6,8 +6,10 @@ import pytest
 
 from feedmart import cli
 from feedmart.catalog import all_queries
+from feedmart.schemas import STAGING_TABLES
 from feedmart.sources.database import embedded_database
 from feedmart.sources.tables import Tables
+from tests.awkward_tables import AwkwardTables
 from tests.helpers import DAY_2, post, record, rows, write_tables
 
 
@@ -75,11 +77,25 @@ def test_a_failed_refresh_names_its_stage(feedmart):
 
 
 def test_catch_up(spark, feedmart, tmp_path):
-    write_tables(tmp_path, stg_users=[{"user_id": 9}], feed_records=[record(1), record(2, day=DAY_2)])
+    records = [record(1), record(2, day=DAY_2)]
+    write_tables(tmp_path, stg_users=[{"user_id": 9}], feed_records=records)
     feedmart("catch-up --records ~/feed_records.parquet --staging ~ --output ~/store")
     assert rows(Tables(spark, str(tmp_path / "store")).users, "user_id") == [(1,), (2,), (9,)]
 
 
+def test_staging_tables_can_be_taken_over_from_a_warehouse(spark, feedmart, tmp_path):
+    original = Tables(spark, write_tables(tmp_path, **AwkwardTables(seed=3).build()))
+    renamed = {"post_timestamp": "timestamp", "comment_timestamp": "timestamp"}
+    with embedded_database(spark) as database:
+        for name in STAGING_TABLES:
+            database.overwrite(name, original[name].withColumnsRenamed(renamed))
+        feedmart(f"import --url {database.url} --output ~/store")
+    imported = Tables(spark, str(tmp_path / "store"))
+    for name in STAGING_TABLES:
+        assert imported[name].dtypes == original[name].dtypes
+        assert rows(imported[name]) == rows(original[name])
+
+
 def test_stream(spark, feedmart, feed, tmp_path):
     feedmart("stream load-documents --inbox ~/inbox --output ~/store")
     assert rows(Tables(spark, str(tmp_path / "store")).post_tags) == [(7, "sunrise")]

@@ -48,7 +48,9 @@ def test_user_filters(spark, user_filter, chosen):
 
 @pytest.mark.parametrize(("posts", "mean"), [(5, 0.2), (7, 0.4)])
 def test_posts_per_user_takes_halves_to_even(spark, posts, mean):
-    mart = spark.range(20).selectExpr(f"bigint(id < {posts}) total_posts", "0 total_engagement_score")
+    mart = spark.range(20).selectExpr(
+        f"bigint(id < {posts}) AS total_posts", "0 AS total_engagement_score"
+    )
     assert users.kpis(mart).first().avg_posts_per_user == mean
 
 

@@ -52,14 +52,15 @@ def test_every_kind_of_fault_gets_its_verdict(spark):
 
 
 def test_random_damage_is_malformed_exactly_when_python_rejects_it(spark):
-    intact = '[{"user_id": 1, "age": 2.50, "name": "a\\"b: 1.50,", "posts": [{"tags": [1e3, "x"]}]}]'
+    intact = '[{"user_id":1, "age":2.50, "name": "a\\"b: 1.50,", "posts": [{"tags": [1e3, "x"]}]}]'
     dice = random.Random(7)
     bodies = set()
     for _ in range(4000):
         body = intact
         for _ in range(dice.randint(1, 2)):
             spot = dice.randrange(len(body) + 1)
-            body = body[:spot] + dice.choice(["", *'{}[]",:\\.e-0 ']) + body[spot + dice.randint(0, 2) :]
+            stray = dice.choice(["", *'{}[]",:\\.e-0 '])
+            body = body[:spot] + stray + body[spot + dice.randint(0, 2) :]
         bodies.add(body)
 
     def rejected(body):
@@ -74,7 +75,8 @@ def test_random_damage_is_malformed_exactly_when_python_rejects_it(spark):
 
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
-    numbers = ["30", "-1", "25.7", "25.0", "25.70", "1e3", "1.5E-2", "12345678.9", "0.0001", "9" * 30]
+    numbers = ["30", "-1", "9" * 30, "25.7", "25.0"]
+    numbers += ["25.70", "1e3", "1.5E-2", "12345678.9", "0.0001"]
     name = 'quoted \\" 1.50, "age": 2.50}'
     bodies = [f'{{"name": {json.dumps(name)}, "age": {number}}}' for number in numbers]
     records = parsing.accepted_records(parsing.parse_documents(documents(spark, bodies)))
@@ -106,8 +108,10 @@ def test_loose_files_are_all_judged_even_empty_ones(spark, tmp_path):
     (tmp_path / "part two" / "marked é.json").write_text('{"user_id": 3}', encoding="utf-8-sig")
     (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b'{"user_id": 4}'))
     (tmp_path / "part two" / "empty.json").touch()
+    (tmp_path / "latin.json").write_text('{"name": "Zoë"}', encoding="latin-1")
     judged = rows(parsing.file_verdicts(read_documents(spark, str(tmp_path))))
     assert [(path.rsplit("/")[-1], verdict, n) for path, verdict, n, _ in judged] == [
+        ("latin.json", "malformed", None),
         ("packed.json.gz", "ok", 1),
         ("empty.json", "blank", None),
         ("marked%20é.json", "ok", 1),

@@ -14,11 +14,15 @@ LARGE_TABLES = {
         SELECT n AS post_id, (hash(n) % 90000)::BIGINT AS user_id,
                TIMESTAMP '2024-01-01' + to_minutes(n // 2) AS post_timestamp,
                ['Oslo', 'Oslo', NULL, 'Lima', 'town ' || n % 40][n % 5 + 1] AS location,
-               (n % 7)::INTEGER AS shares, (1e6 / (1 + hash(-n) % 50000))::BIGINT AS total_reactions,
-               0 AS comments_count
+               (n % 7)::INTEGER AS shares, 0 AS comments_count,
+               (1e6 / (1 + hash(-n) % 50000))::BIGINT AS total_reactions
+    """,
+    "stg_post_tags": """
+        SELECT n AS post_id, (1e3 / (1 + hash(n) % 900))::INT || if(n % 2, '', '-' || n) AS tag
+    """,
+    "stg_comments": """
+        SELECT n // 3 AS post_id, nullif(hash(n) % 70000, 1)::BIGINT AS comment_user_id
     """,
-    "stg_post_tags": "SELECT n AS post_id, (1e3 / (1 + hash(n) % 900))::INT || if(n % 2, '', '-' || n) AS tag",
-    "stg_comments": "SELECT n // 3 AS post_id, nullif(hash(n) % 70000, 1)::BIGINT AS comment_user_id",
 }
 
 
@@ -48,7 +52,8 @@ def assert_close_counts(estimated, true):
 def test_active_authors_come_from_stored_sketches_of_bounded_size(spark, data_dir, tmp_path):
     estimated = rows(queries.approx_location_active_users(spark, data_dir, str(tmp_path)))
     sql = """
-        SELECT ifnull(location, 'Unknown') AS place, date_trunc('month', post_timestamp)::DATE AS month,
+        SELECT ifnull(location, 'Unknown') AS place,
+               date_trunc('month', post_timestamp)::DATE AS month,
                count(*), count(DISTINCT user_id)
         FROM stg_posts WHERE user_id IS NOT NULL AND post_timestamp IS NOT NULL
         GROUP BY place, ROLLUP (month)
@@ -79,7 +84,8 @@ def test_percentiles_are_real_scores_of_nearly_the_right_rank(spark, data_dir):
     assert {row[:2] for row in estimated} == {(place, len(v)) for place, v in scores.items()}
     for place, size, *percentiles in estimated:
         for share, score in zip((0.5, 0.9, 0.99), percentiles):
-            lower, not_higher = bisect_left(scores[place], score), bisect_right(scores[place], score)
+            lower = bisect_left(scores[place], score)
+            not_higher = bisect_right(scores[place], score)
             assert lower < not_higher
             assert lower <= (share + 0.002) * size
             assert not_higher >= (share - 0.002) * size

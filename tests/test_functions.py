@@ -56,7 +56,8 @@ def test_means_are_rounded_once_with_halves_away_from_zero(spark):
         (0, 0): 0.0,
         (2**63 - 1, 1): float(2**63),
     }
-    means = applied(spark, lambda v: engagement.rounded_mean(v.a, v.b), expected, "struct<a long, b long>")
+    layout = "struct<total long, size long>"
+    means = applied(spark, lambda of: engagement.rounded_mean(of.total, of.size), expected, layout)
     assert means == expected
 
 

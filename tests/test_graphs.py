@@ -8,6 +8,7 @@ import pytest
 
 from feedmart.operators import graphs
 from feedmart.operators.communities import find_communities
+from feedmart.operators.page_rank import page_rank
 from feedmart.sources.scratch import Scratch, materialize
 from tests.helpers import plan_of, rows
 
@@ -31,18 +32,18 @@ def test_page_rank_matches_the_matrix_form_with_a_hot_source(spark, as_if_large)
     totals = weights.sum(axis=1, keepdims=True)
     moves = np.where(totals > 0, weights / np.maximum(totals, 1), 1 / size)
     expected = np.full(size, 1 / size)
-    for _ in range(4):
+    for _ in range(7):
         expected = 0.85 * expected @ moves + 0.15 / size
 
     edges = [(int(s), int(t), int(weights[s, t])) for s, t in zip(*weights.nonzero())]
-    ranked = rows(graphs.page_rank(edge_table(spark, edges), iterations=4))
+    ranked = rows(page_rank(edge_table(spark, edges), iterations=7))
     assert [weight_in for _, weight_in, _ in ranked] == weights.sum(axis=0).tolist()
     assert [rank for _, _, rank in ranked] == pytest.approx(expected.tolist(), rel=1e-10)
 
 
 def test_large_edge_tables_are_not_shuffled_again_in_each_iteration(spark, as_if_large):
     with graphs.outgoing(undirected(spark, [(0, n) for n in range(1, 2000)])) as along_edges:
-        joined = along_edges(spark.range(5).toDF("source"), "inner")
+        joined = along_edges(spark.range(5).toDF("source"))
         assert len(joined.collect()) == 1999 + 4
         above_edges = plan_of(joined).split("InMemoryTableScan")[0]
     assert "Exchange" not in above_edges

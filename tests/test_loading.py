@@ -16,7 +16,18 @@ from feedmart.schemas import COMMENTS, FEED_RECORDS, POST_TAGS, POSTS, STAGING_T
 from feedmart.sources.store import TableStore
 from feedmart.sources.tables import Tables
 from tests.awkward_tables import AwkwardTables
-from tests.helpers import DAY_1, DAY_2, DAY_3, frame, plan_of, post, record, rows, tags, write_tables
+from tests.helpers import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    frame,
+    plan_of,
+    post,
+    record,
+    rows,
+    tags,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")

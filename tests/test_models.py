@@ -21,7 +21,7 @@ def sql(sample_dir):
         yield lambda text: database.sql(text).fetchall()
 
 
-def test_engagement_beats_the_mean_without_seeing_held_out_counters(spark, sample_dir, sql, tmp_path):
+def test_engagement_beats_the_mean_without_peeking(spark, sample_dir, sql, tmp_path):
     predictions = rows(queries.predict_post_engagement(spark, sample_dir))
     outcome = "ln(1 + greatest(0, 2 * total_reactions + 3 * shares::BIGINT + comments_count))"
     held_out = sql(f"SELECT post_id, {outcome} FROM stg_posts WHERE NOT {TRAINING}")
@@ -48,7 +48,8 @@ def test_engagement_beats_the_mean_without_seeing_held_out_counters(spark, sampl
 def test_engagement_with_little_or_nothing_to_learn_from(spark, tmp_path, training, expected):
     posts = [*training, post(2, None, AFTER, shares=-1), post(3, 1, None)]
     data_dir = write_tables(tmp_path, stg_posts=posts, stg_post_tags=tags({2: ["new"]}))
-    assert rows(queries.predict_post_engagement(spark, data_dir)) == [(2, 0, pytest.approx(expected))]
+    predictions = rows(queries.predict_post_engagement(spark, data_dir))
+    assert predictions == [(2, 0, pytest.approx(expected))]
 
 
 def test_sentiment_recalls_rare_classes_too(spark, sample_dir, sql):
@@ -102,7 +103,8 @@ def test_segments_explain_most_of_the_variation(spark, sample_dir):
 
 
 def test_equal_mixes_share_a_segment(spark, tmp_path):
-    posts = [post(1, 1, love=1, sad=3), post(2, 2, love=2), post(3, 2, sad=6), post(4, 3), post(5, wow=1)]
+    posts = [post(1, 1, love=1, sad=3), post(2, 2, love=2), post(3, 2, sad=6)]
+    posts += [post(4, 3), post(5, None, wow=1)]
     segmented = queries.segment_creators(spark, write_tables(tmp_path, stg_posts=posts))
     assert rows(segmented) == [(author, 0.25, 0, 0, 0, 0.75, 0, 0) for author in (1, 2)]
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from feedmart.operators import keyed, ordering, pairs
+from feedmart.operators import keyed, ordering, pairs, prefilter
 from feedmart.operators.frequent import frequent_values
 from feedmart.operators.skew import HotKeys, lookup_join
 from feedmart.sources.scratch import Scratch
@@ -63,8 +63,8 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
 
 
 def test_the_greatest_row_wins_whole(spark):
-    copies = [(1, "z", None), (1, None, 2), (1, "a", 2), (2, "～", 0), (2, "😀", 0), (None, None, None)]
-    table = spark.createDataFrame(copies, "key int, text string, time int")
+    copies = [(1, "z", None), (1, None, 2), (1, "a", 2), (2, "～", 0), (2, "😀", 0)]
+    table = spark.createDataFrame([*copies, (None, None, None)], "key int, text string, time int")
     winners = keyed.greatest_per_key(table, ["key"], first=["time"])
     assert rows(winners) == [(1, "a", 2), (2, "😀", 0), (None, None, None)]
 
@@ -81,6 +81,26 @@ def test_an_upsert_goes_by_presence_and_not_by_nulls(spark):
     ]
 
 
+@pytest.mark.parametrize(("words", "most_passed"), [(2**21, 1010), (256, 3000), (1, 100_001)])
+def test_the_prefilter_never_loses_a_match(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(prefilter, "_WORDS", words)
+    stored = spark.range(-1, 100_000).selectExpr("nullif(id, -1) AS key")
+    batch = spark.range(-1, 1000).selectExpr("int(nullif(id, -1)) AS key")
+    near = prefilter.possible_matches(stored, batch, ["key"])
+    assert batch.subtract(near).isEmpty()
+    assert near.count() <= most_passed
+    assert rows(near.union(prefilter.certain_misses(stored, batch, ["key"]))) == rows(stored)
+
+
+def test_merges_stay_exact_when_the_prefilter_is_overfull(spark, monkeypatch):
+    monkeypatch.setattr(prefilter, "_WORDS", 4)
+    stored = spark.range(1000).selectExpr("id", "'stored' AS origin")
+    batch = spark.range(900, 1100).selectExpr("id", "'batch' AS origin")
+    expected = [(n, "stored" if n < 900 else "batch") for n in range(1100)]
+    assert rows(keyed.upsert(stored, batch, ["id"])) == expected
+    assert rows(keyed.unseen_rows(stored, batch, [F.col("id")])) == expected[1000:]
+
+
 @pytest.fixture
 def grouped_values():
     """``(group, serial, value)``, with half of the rows in one group and many equal values."""
@@ -113,7 +133,8 @@ def test_positions_run_through_all_partitions(grouped, grouped_values):
 def test_equal_scores_share_a_rank(grouped, grouped_values):
     best_first = {g: sorted(v, reverse=True) for g, v in values_by_group(grouped_values).items()}
     expected = [(g, n, value, 1 + best_first[g].index(value)) for g, n, value in grouped_values]
-    assert rows(ordering.with_descending_rank(grouped, "group", "value", "rank")) == sorted(expected)
+    ranked = ordering.with_descending_rank(grouped, "group", "value", "rank")
+    assert rows(ranked) == sorted(expected)
 
 
 def test_trailing_windows_cross_block_borders(grouped, grouped_values):
@@ -163,4 +184,5 @@ def test_pairs_are_exact_however_baskets_are_classed(spark, monkeypatch, small):
 def test_a_giant_basket_counts_without_being_paired_up(spark):
     baskets = basket_rows(spark, [range(200_000), [1, 2, -1], range(199_998, 200_100)])
     with Scratch(spark, "test") as scratch:
-        assert rows(pairs.repeated_pairs(baskets, scratch)) == [(1, 2, 2, 1), (199_998, 199_999, 2, 2)]
+        found = rows(pairs.repeated_pairs(baskets, scratch))
+    assert found == [(1, 2, 2, 1), (199_998, 199_999, 2, 2)]

@@ -74,15 +74,20 @@ def test_unused_folders_are_named_but_not_removed(spark, store):
 
 def test_a_revised_table_shows_the_latest_rows_of_each_key(spark, store):
     table = RevisedTable("t", ("key",), max_revisions=2)
-    revisions = [[(1, "a"), (1, "b"), (2, "c")], [(2, "d"), (3, "e")], [(1, "f")], [(3, "g"), (3, "h")]]
+    revisions = [
+        [(1, "a"), (1, "b"), (2, "c")],
+        [(2, "d"), (3, "e")],
+        [(1, "f")],
+        [(3, "g"), (3, "h")],
+    ]
     for revision in revisions:
         change = store.begin()
         table.revise(change, spark.createDataFrame(revision, "key int, value string"))
         latest = change.commit()
         assert len(latest.folders("t")) <= 2
     assert rows(table.read(latest)) == [(1, "f"), (2, "d"), (3, "g"), (3, "h")]
-    wanted = spark.createDataFrame([(2,), (2,), (9,)], "key int")
-    assert rows(table.read_matching(latest, wanted)) == [(2, "d")]
+    wanted = spark.createDataFrame([(2, "x"), (2, "y"), (9, "z")], "key int, value string")
+    assert rows(table.predecessors(latest, wanted)) == [(2, "d")]
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark, shared_folder):

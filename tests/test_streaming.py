@@ -1,6 +1,5 @@
 """Stream jobs under late data, restarts and crashes."""
 
-import json
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -74,7 +73,7 @@ def test_a_restart_loads_only_new_deliveries(site):
 
 
 def test_arriving_documents_are_loaded_or_set_aside(site):
-    (site.folder / FEED_FILES / "1.json").write_text(json.dumps([{"user_id": 1, "age": 40}], indent=1))
+    (site.folder / FEED_FILES / "1.json").write_text('[\n{"user_id": 1, "age": 40}\n]')
     site.run("load-documents")
     (site.folder / FEED_FILES / "2.json").write_text('{"user_id": 1, "age": 30}')
     # A made-up error page in place of an export.
@@ -133,12 +132,14 @@ def test_a_very_late_post_still_counts_in_its_hour(site):
     assert site.run("hourly-engagement") == []
     site.deliver(POSTS, post(1, time=on_day("02:00"), shares=1), post(2, time="2030-01-01T00:00"))
     site.run("hourly-engagement")
-    site.deliver(POSTS, post(3, time=on_day("02:59:59.999999"), location="Unknown", like=1), post(4))
+    late = post(3, time=on_day("02:59:59.999999"), location="Unknown", like=1)
+    site.deliver(POSTS, late, post(4, time=None))
     assert site.run("hourly-engagement")[0] == (on_day("02:00"), "Unknown", 2, 1, 1, 5)
 
 
 def test_a_tag_is_published_once_it_is_busy(site):
-    site.seed = write_tables(site.folder / "seed", stg_post_tags=tags(dict.fromkeys((1, 2, 3), "a")))
+    fixed_tags = tags({1: ["a"], 2: ["a"], 3: ["a"]})
+    site.seed = write_tables(site.folder / "seed", stg_post_tags=fixed_tags)
     site.deliver(POSTS, post(1, time=on_day("06:00")), post(2, time=on_day("23:59")))
     assert site.run("busy-tags") == []
     site.deliver(POSTS, post(3, time=on_day("00:00"), shares=1))
@@ -167,25 +168,27 @@ def test_a_late_comment_unites_two_bursts(site):
     assert bursts_after("02:00") == [("01:00", "02:40", 7)]
 
 
-@pytest.mark.parametrize("crash_after_commit", [False, True])
+@pytest.mark.parametrize("after_commit", [False, True])
 @pytest.mark.parametrize(
-    ("name", "counter"), [("hourly-engagement", "total_posts"), ("comment-bursts", "total_comments")]
+    ("name", "counter"),
+    [("hourly-engagement", "total_posts"), ("comment-bursts", "total_comments")],
 )
-def test_a_crash_neither_loses_nor_repeats_a_batch(site, monkeypatch, name, counter, crash_after_commit):
+def test_a_crash_neither_loses_nor_repeats_a_batch(site, monkeypatch, name, counter, after_commit):
     def deliver_three(first_id):
         ids = range(first_id, first_id + 3)
         site.deliver(POSTS, *(post(n, time=on_day("02:00")) for n in ids))
         site.deliver(COMMENTS, *(comment(7, n, on_day("02:00")) for n in ids))
 
     def crash(change, commit=Transaction.commit, **notes):
-        if crash_after_commit:
+        if after_commit:
             commit(change, **notes)
         raise OSError("power cut")
 
     deliver_three(0)
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+    with monkeypatch.context() as patched:
         patched.setattr(Transaction, "commit", crash)
-        site.run(name)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            site.run(name)
     deliver_three(3)
     assert site.run(name, counter) == [(6,)]
 

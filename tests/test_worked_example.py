@@ -93,7 +93,13 @@ def test_staging_after_the_first_delivery(first):
         (103, 2, 0, 0),
         (104, None, 4, 0),
     ]
-    assert rows(first["stg_post_tags"]) == [(101, "B"), (101, "a"), (102, "a"), (102, "b"), (104, "a")]
+    assert rows(first["stg_post_tags"]) == [
+        (101, "B"),
+        (101, "a"),
+        (102, "a"),
+        (102, "b"),
+        (104, "a"),
+    ]
     assert rows(first["stg_comments"], "comment_text") == [("y",), ("z",)]
 
 
@@ -104,7 +110,8 @@ def test_marts_after_the_first_delivery(first):
         (2, 1, 3, 3.0, "None"),
         (3, 0, 0, 0.0, "None"),
     ]
-    assert rows(first["content_performance"], "post_id", "post_length_chars", "engagement_score") == [
+    content = first["content_performance"]
+    assert rows(content, "post_id", "post_length_chars", "engagement_score") == [
         (101, 5, 29),
         (102, None, 4),
         (103, 0, 3),
@@ -145,7 +152,8 @@ def test_a_known_user_is_overwritten_even_by_nulls(second):
 
 
 def test_a_known_post_keeps_its_author_and_time_even_if_null(second):
-    assert rows(second["stg_posts"], "post_id", "user_id", "post_timestamp", "location", "shares") == [
+    posts = second["stg_posts"]
+    assert rows(posts, "post_id", "user_id", "post_timestamp", "location", "shares") == [
         (101, 1, at("2024-03-04T10:15"), None, 9),
         (102, 1, at("2024-03-06T10:45"), None, 0),
         (103, 2, None, None, 0),
