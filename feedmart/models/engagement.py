@@ -19,14 +19,18 @@ from feedmart.functions.conversions import or_zero
 from feedmart.marts.build import tagged_posts
 from feedmart.operators.frames import named
 from feedmart.operators.skew import lookup_join
-from feedmart.session import run_concurrently
-from feedmart.sources.scratch import Scratch
+from feedmart.session import run_together
+from feedmart.sources.scratch import Scratch, materialize
+from feedmart.sources.store import Snapshot, TableStore
 
 # A track record is pulled toward the average as if it held this many more, average, posts.
 _AUTHOR_PRIOR_POSTS = 2
 _TAG_PRIOR_POSTS = 20
 _RIDGE = 0.001
 
+_AUTHORS = "author_track_records"
+_TAGS = "tag_track_records"
+
 
 def log_score() -> Column:
     """The scale on which engagement is predicted, so that viral posts do not swamp the others."""
@@ -41,15 +45,14 @@ class TrackRecords:
     tags: DataFrame
     mean: float
 
-    def with_features(self, posts: DataFrame, post_tags: DataFrame) -> DataFrame:
-        """Add ``features``. A post's own ``outcome``, if it has one, is left out of the records.
+    def with_features(self, posts: DataFrame, tagged: DataFrame) -> DataFrame:
+        """Add ``features`` to posts, given also a row for each of their tags.
 
-        Without that a training post would see its own score, and the records would be overrated.
+        A post's own ``outcome``, if it has one, is left out of the records. Otherwise a training
+        post would see its own score, and the records would be overrated.
         """
         tag_effects = (
-            lookup_join(
-                tagged_posts(post_tags, posts, "outcome"), self.tags, "tag", "left", post_tags
-            )
+            lookup_join(tagged, self.tags, "tag", "left")
             .groupBy("post_id")
             .agg(*named(tag_effect=F.avg(self._effect(_TAG_PRIOR_POSTS)), tags=F.count("*")))
         )
@@ -87,35 +90,50 @@ class EngagementModel:
     intercept: float
 
     @classmethod
-    def fit(cls, posts: DataFrame, post_tags: DataFrame) -> EngagementModel:
-        """Learn from dated posts. With none, the model predicts 0."""
-        scratch = Scratch(posts.sparkSession, "engagement-model")
-        examples, mean = scratch.save_measured(_as_published(posts, log_score()), F.avg("outcome"))
-        totals = named(posts=F.count("*"), total=F.sum("outcome"))
-        by_author = examples.groupBy("user_id").agg(*totals)
-        by_tag = tagged_posts(post_tags, examples, "outcome").groupBy("tag").agg(*totals)
-        tables = run_concurrently(posts.sparkSession, scratch.save, [by_author, by_tag])
-        records = TrackRecords(*tables, mean or 0.0)
-        if mean is None:
-            return cls(records, [], 0.0)
-
-        training = records.with_features(examples, post_tags).select(
-            array_to_vector(F.col("features")).alias("features"), F.col("outcome").alias("label")
-        )
-        with Scratch(posts.sparkSession, "features") as space:
-            line = LinearRegression(solver="normal", regParam=_RIDGE).fit(space.save(training))
-        return cls(records, line.coefficients.toArray().tolist(), line.intercept)
+    def fit(cls, posts: DataFrame, post_tags: DataFrame, store: TableStore) -> EngagementModel:
+        """Learn from dated posts, and keep the model in ``store``. With none, it predicts 0."""
+        change = store.begin()
+        with Scratch(store.spark, "training") as scratch:
+            examples = _as_published(posts, log_score())
+            examples, mean = scratch.save_measured(examples, F.avg("outcome"))
+            tagged = scratch.save(tagged_posts(post_tags, examples, "outcome"))
+            totals = named(posts=F.count("*"), total=F.sum("outcome"))
+            run_together(
+                store.spark,
+                lambda: change.replace(_AUTHORS, examples.groupBy("user_id").agg(*totals)),
+                lambda: change.replace(_TAGS, tagged.groupBy("tag").agg(*totals)),
+            )
+            numbers = {"mean": 0.0, "weights": [], "intercept": 0.0}
+            if mean is not None:
+                records = TrackRecords(change[_AUTHORS], change[_TAGS], mean)
+                training = records.with_features(examples, tagged).select("features", "outcome")
+                numbers = {"mean": mean, **_regression(scratch.save(training))}
+        return cls.load(change.commit(engagement_model=numbers))
+
+    @classmethod
+    def load(cls, stored: Snapshot) -> EngagementModel:
+        """The model that :meth:`fit` committed."""
+        numbers = stored.notes["engagement_model"]
+        records = TrackRecords(stored[_AUTHORS], stored[_TAGS], numbers["mean"])
+        return cls(records, numbers["weights"], numbers["intercept"])
 
     def predict(self, posts: DataFrame, post_tags: DataFrame, *carried: Column) -> DataFrame:
         """``post_id``, the ``carried`` columns and ``predicted_log_score`` of dated posts."""
         unscored = _as_published(posts, F.lit(None).cast("double"), *carried)
+        tagged = tagged_posts(post_tags, unscored, "outcome")
         terms = (weight * F.col("features")[n] for n, weight in enumerate(self.weights))
-        return self.records.with_features(unscored, post_tags).select(
+        return self.records.with_features(unscored, materialize(tagged)).select(
             *posts.select("post_id", *carried).columns,
             sum(terms, F.lit(self.intercept)).alias("predicted_log_score"),
         )
 
 
+def _regression(training: DataFrame) -> dict:
+    vectors = training.withColumn("features", array_to_vector(F.col("features")))
+    line = LinearRegression(labelCol="outcome", solver="normal", regParam=_RIDGE).fit(vectors)
+    return {"weights": line.coefficients.toArray().tolist(), "intercept": line.intercept}
+
+
 def _as_published(posts: DataFrame, outcome: Column, *carried: Column) -> DataFrame:
     known = named(length=or_zero(F.length("post_text")), outcome=outcome)
     return posts.select("post_id", "user_id", "post_timestamp", *known, *carried)

@@ -1,7 +1,8 @@
 """The models over the staging tables of a data folder.
 
 Those that predict learn only from posts before ``cutoff``. Later posts are held out, so that the
-predictions can be judged against what really happened. Undated posts are in neither part.
+predictions can be judged against what really happened. Undated posts are in neither part. Given
+an ``output``, the fitted model stays there and can be loaded to score new posts.
 """
 
 from datetime import date
@@ -12,30 +13,31 @@ from pyspark.sql import functions as F
 from feedmart.models import segments, suggestions, topics
 from feedmart.models.engagement import EngagementModel, log_score
 from feedmart.models.sentiment import SentimentModel, received_sentiment
+from feedmart.sources.store import TableStore
 from feedmart.sources.tables import Tables
 
 DEFAULT_CUTOFF = date(2024, 3, 1)
 
 
 def predict_post_engagement(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Set each held-out post's log score beside what its author, tags, length and time promised."""
     data = Tables(spark, data_dir)
     training, held_out = _split(data.posts, cutoff)
-    model = EngagementModel.fit(training, data.post_tags)
+    model = EngagementModel.fit(training, data.post_tags, TableStore(spark, output))
     return model.predict(held_out, data.post_tags, log_score().alias("actual_log_score"))
 
 
 def predict_post_sentiment(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Set the mood that each held-out post met beside the one that its words suggested."""
     reacted_to = Tables(spark, data_dir).posts.where(F.col("total_reactions") > 0)
     training, held_out = _split(reacted_to, cutoff)
     actual = received_sentiment().alias("actual_sentiment")
-    labelled = SentimentModel.fit(training).predict(held_out)
-    return labelled.select("post_id", actual, "predicted_sentiment")
+    model = SentimentModel.fit(training, TableStore(spark, output))
+    return model.predict(held_out.select("post_id", actual, "post_text"))
 
 
 def segment_creators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,31 @@
 """Foreseeing how an audience will mostly react to a post, from its text alone.
 
-This is naive Bayes over the words and emoji of the whole text. Every sentiment is given the same
-weight in training: most posts are well received, and the others are the ones worth spotting.
+This is naive Bayes over the distinct words and emoji of the whole text, with all sentiments equally
+likely beforehand: most posts are well received, and the others are the ones worth spotting.
+
+The counts are grouped by word. MLlib's version groups them by class, which leaves five tasks to add
+up a dense vector from every input partition.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.engagement import SENTIMENTS, dominant_sentiment
+from feedmart.sources.store import Snapshot, TableStore
 
 # An ideograph, a symbol such as an emoji, or a run of other letters and digits.
 _TOKEN = r"[\p{IsHan}\p{So}]|[\p{L}\p{M}\p{N}&&\P{IsHan}]+"
-# Words are hashed into this many features, which bounds the model whatever the vocabulary.
-_FEATURES = 2**18
-_SMOOTHING = 1.0
+# Words are hashed into this many buckets, which bounds the model whatever the vocabulary.
+_BUCKETS = 2**18
+# Every word is treated as if it had also been seen this often without saying anything.
+_PRIOR_SIGHTINGS = 20
+# Evidence is summed in whole millionths, so that equal texts get exactly equal sums.
+_EVIDENCE_UNITS = 1_000_000
+_TABLE = "sentiment_word_counts"
 
 
 def received_sentiment() -> Column:
@@ -29,38 +35,53 @@ def received_sentiment() -> Column:
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """The sentiments seen in training, and the classifier that picks among them if need be."""
+    """Each word's ``counts`` under the five sentiments, and the totals of those that occurred."""
 
-    sentiments: list[str]
-    classifier: NaiveBayesModel | None
+    words: DataFrame
+    totals: dict[str, int]
 
     @classmethod
-    def fit(cls, posts: DataFrame) -> SentimentModel:
-        """Learn from posts that have reactions. With none, the model always says ``Positive``."""
-        labelled = posts.select("post_text", received_sentiment().alias("sentiment"))
-        sizes = dict(labelled.groupBy("sentiment").count().collect())
-        seen = [sentiment for sentiment in SENTIMENTS if sentiment in sizes]
-        if len(seen) < 2:
-            return cls(seen or [SENTIMENTS[0]], None)
-
-        label = (F.array_position(F.lit(seen), F.col("sentiment")) - 1).cast("int")
-        weights = F.lit([sum(sizes.values()) / len(seen) / sizes[sentiment] for sentiment in seen])
-        examples = _with_features(labelled).select(
-            "features", label.alias("label"), F.get(weights, label).alias("weight")
-        )
-        return cls(seen, NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(examples))
+    def fit(cls, posts: DataFrame, store: TableStore) -> SentimentModel:
+        """Learn from posts that have reactions, and keep the model in ``store``."""
+        sentiment = F.col("sentiment")
+        counts = F.array([F.count_if(sentiment == name) for name in SENTIMENTS]).alias("counts")
+        sightings = posts.withColumn("sentiment", received_sentiment()).select(sentiment, _word())
+        return cls.load(store.publish({_TABLE: sightings.groupBy("word").agg(counts)}))
+
+    @classmethod
+    def load(cls, stored: Snapshot) -> SentimentModel:
+        """The model that :meth:`fit` committed."""
+        sums = [F.sum(F.col("counts")[n]) for n in range(len(SENTIMENTS))]
+        totals = zip(SENTIMENTS, stored[_TABLE].agg(*sums).first())
+        return cls(stored[_TABLE], {name: total for name, total in totals if total})
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Add ``predicted_sentiment``, which depends on nothing of a post but its text."""
-        if self.classifier is None:
-            return posts.withColumn("predicted_sentiment", F.lit(self.sentiments[0]))
-        sentiment = F.get(F.lit(self.sentiments), F.col("prediction").cast("int"))
-        classified = self.classifier.transform(_with_features(posts))
-        return classified.select(*posts.columns, sentiment.alias("predicted_sentiment"))
+        """Replace the ``post_text`` of distinct rows by its ``predicted_sentiment``.
+
+        A model that had nothing to learn from says ``Positive``.
+        """
+        others = posts.drop("post_text").columns
+        if not self.totals:
+            return posts.select(*others, F.lit(SENTIMENTS[0]).alias("predicted_sentiment"))
+        evidence = F.array([self._evidence(name) for name in self.totals]).alias("evidence")
+        sums = F.array([F.sum(F.col("evidence")[n]) for n in range(len(self.totals))])
+        best = F.array_position(sums, F.array_max(sums)).cast("int")
+        return (
+            posts.select(*others, _word())
+            .join(F.broadcast(self.words.select("word", evidence)), "word")
+            .groupBy(others)
+            .agg(F.element_at(F.lit(list(self.totals)), best).alias("predicted_sentiment"))
+        )
+
+    def _evidence(self, sentiment: str) -> Column:
+        frequency = F.col("counts")[SENTIMENTS.index(sentiment)] / self.totals[sentiment]
+        smoothed = frequency + _PRIOR_SIGHTINGS / sum(self.totals.values())
+        return F.floor(F.log(smoothed) * _EVIDENCE_UNITS)
 
 
-def _with_features(posts: DataFrame) -> DataFrame:
+def _word() -> Column:
+    """A row per distinct word of the text. The empty word is in every text, so none is lost."""
     text = F.lower(F.coalesce("post_text", F.lit("")))
-    tokens = posts.withColumn("tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(tokens)
+    words = F.array_union(F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.lit([""]))
+    buckets = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(_BUCKETS)))
+    return F.explode(buckets).alias("word")

@@ -56,9 +56,10 @@ def conflicting_copies(records: DataFrame) -> DataFrame:
             (F.min(F.struct(name)) != F.max(F.struct(name))).alias(name)
             for name in copies.drop("feed_date", key).columns
         ]
-        identity = ["feed_date", *named(table_name=F.lit(table), repeated_id=key)]
+        repeated = copies.groupBy("feed_date", key).count().where(F.col("count") > 1)
         return (
-            copies.groupBy(identity)
+            possible_matches(copies, repeated, ["feed_date", key])
+            .groupBy("feed_date", *named(table_name=F.lit(table), repeated_id=key))
             .agg(*differ)
             .unpivot(["feed_date", "table_name", "repeated_id"], None, "column_name", "differs")
         )

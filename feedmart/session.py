@@ -1,7 +1,8 @@
 """Starting a Spark session, asking about it, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,11 +23,6 @@ _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Join without sorting wherever the measured partitions of one side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams keep their windows for good, which is more than an executor's heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -39,12 +35,21 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     builder = SparkSession.builder.appName("feedmart").config(map=_STARTUP_SETTINGS)
     builder = builder.config(map=config or {})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, _PREFERRED_SETTINGS)
     return spark
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session leaves open."""
+    applied = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on the machine that started the application."""
     return spark.sparkContext.master.startswith("local")
@@ -83,3 +88,10 @@ def run_concurrently(
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """:func:`run_concurrently` for actions that have nothing in common."""
     run_concurrently(spark, lambda action: action(), actions)
+
+
+def _fill_in(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

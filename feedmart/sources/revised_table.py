@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.operators.frames import no_rows
+from feedmart.operators.keyed import sum_per_key
 from feedmart.operators.prefilter import possible_matches
 from feedmart.sources.store import Snapshot, Transaction
 
@@ -29,22 +30,26 @@ class RevisedTable:
         else:
             change.append(self.name, rows)
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current rows."""
-        return self._latest(snapshot[self.name]).drop("commit_no")
+    def read(self, snapshot: Snapshot, lasting: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition which no revision ever undoes."""
+        rows = snapshot[self.name] if lasting is None else snapshot[self.name].where(lasting)
+        return self._latest(rows).drop("commit_no")
 
-    def read_near(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, which has some key columns, and a few more."""
-        near = possible_matches(snapshot[self.name], wanted, wanted.columns)
-        return self._latest(near).drop("commit_no")
+    def read_near(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+        """The current rows that agree with ``batch`` in the key columns it has, and a few more.
 
-    def predecessors(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-        """The current rows that ``rows`` would stand in for; none before the first revision."""
+        A key comes with all its rows or none, so revising the extra keys with what was read leaves
+        them as they were. Before the first revision this is ``batch`` without rows.
+        """
         if self.name not in snapshot:
-            return no_rows(rows.sparkSession, rows.schema)
-        wanted = rows.select(*self.keys)
-        near = self.read_near(snapshot, wanted)
-        return near.join(wanted.distinct(), wanted.columns, "left_semi").select(rows.columns)
+            return no_rows(batch.sparkSession, batch.schema)
+        keys = [key for key in self.keys if key in batch.columns]
+        return self._latest(possible_matches(snapshot[self.name], batch, keys)).drop("commit_no")
+
+    def add(self, change: Transaction, amounts: DataFrame) -> None:
+        """Add to a table of totals. ``amounts`` has the table's columns and is read twice."""
+        terms = amounts.unionByName(self.read_near(change.base, amounts))
+        self.revise(change, sum_per_key(terms, *self.keys))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit_no")))

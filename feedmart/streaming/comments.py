@@ -65,7 +65,7 @@ def bursts(comments: DataFrame, gap_minutes: int = 30, min_comments: int = 3) ->
 
     def write(change: Transaction, batch: DataFrame, _: Scratch) -> None:
         slots = _united(batch, F.window("burst_start", f"{gap_minutes} minutes"))
-        pieces = slots.unionByName(COMMENT_RUNS.predecessors(change.base, slots))
+        pieces = slots.unionByName(COMMENT_RUNS.read_near(change.base, batch))
         COMMENT_RUNS.revise(change, _join_pieces(pieces, minutes(gap_minutes)))
 
     def read(snapshot: Snapshot) -> DataFrame:

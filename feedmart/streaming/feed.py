@@ -8,7 +8,8 @@ from feedmart.ingest import flatten
 from feedmart.ingest.accounting import post_overview
 from feedmart.ingest.merge import COMMENT_KEY, earliest_and_latest, post_versions
 from feedmart.ingest.staging import StagingArea
-from feedmart.operators.keyed import sum_per_key, unseen_rows
+from feedmart.operators.keyed import unseen_rows
+from feedmart.session import run_together
 from feedmart.sources.revised_table import RevisedTable
 from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import Snapshot, Transaction
@@ -43,12 +44,14 @@ def creator_totals(records: DataFrame) -> StreamJob:
     """
 
     def write(change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        before = scratch.save(_POST_VERSIONS.predecessors(change.base, batch))
+        before = scratch.save(_POST_VERSIONS.read_near(change.base, batch))
         after = scratch.save(earliest_and_latest(batch.unionByName(before)))
-        _POST_VERSIONS.revise(change, after)
         moves = _credit(after, +1).unionByName(_credit(before, -1))
-        totals = CREATOR_TOTALS.predecessors(change.base, moves).unionByName(moves)
-        CREATOR_TOTALS.revise(change, sum_per_key(totals, "user_id"))
+        run_together(
+            scratch.spark,
+            lambda: _POST_VERSIONS.revise(change, after),
+            lambda: CREATOR_TOTALS.add(change, moves),
+        )
 
     def read(snapshot: Snapshot) -> DataFrame:
         totals = CREATOR_TOTALS.read(snapshot).where(F.col("total_posts") > 0)

@@ -8,11 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedmart.operators.frames import no_rows
+from feedmart.session import unless_configured
 from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import Snapshot, TableStore, Transaction
 
 _LAST_BATCH = "last_batch"
 
+# Without a watermark Spark keeps every window, which is more than an executor's heap should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_rows(
     spark: SparkSession,
@@ -56,13 +65,14 @@ class StreamJob:
                 batch.write.save(format="noop", mode="overwrite")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{store.location}/_checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(commit_once)
-            .start()
-        )
+        with unless_configured(self.rows.sparkSession, _STATE_ON_DISK):
+            return (
+                self.rows.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{store.location}/_checkpoint")
+                .trigger(**trigger)
+                .foreachBatch(commit_once)
+                .start()
+            )
 
     def catch_up(self, store: TableStore) -> DataFrame:
         """Process the files that came since the last run, stop, and return the result so far."""

@@ -1,8 +1,4 @@
-"""Windowed totals over the stream of posts.
-
-Without a watermark Spark keeps every window, so on a cluster these jobs need the RocksDB state
-store, which :func:`feedmart.session.build_session` selects.
-"""
+"""Windowed totals over the stream of posts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +6,20 @@ from pyspark.sql import functions as F
 from feedmart.functions import engagement
 from feedmart.marts.build import tagged_posts
 from feedmart.operators.frames import named
+from feedmart.operators.keyed import sum_per_key
+from feedmart.operators.prefilter import possible_matches
 from feedmart.sources.revised_table import RevisedTable
+from feedmart.sources.scratch import Scratch
+from feedmart.sources.store import Snapshot, Transaction
 from feedmart.streaming.job import StreamJob
 
 HOURLY_ENGAGEMENT = RevisedTable("hourly_engagement", ("hour_start", "location"))
-BUSY_TAGS = RevisedTable("busy_tags", ("period_start", "tag"))
+TAG_PERIODS = RevisedTable("tag_periods", ("period_start", "tag"))
 
 
 def hourly_engagement(posts: DataFrame) -> StreamJob:
     """Keep posts, shares, reactions and score per clock hour and location."""
-    hours = (
+    updated_hours = (
         posts.groupBy(F.window("post_timestamp", "1 hour"), engagement.reported_location())
         .agg(*engagement.post_totals())
         .select(
@@ -28,31 +28,32 @@ def hourly_engagement(posts: DataFrame) -> StreamJob:
             engagement.total_score().alias("total_engagement_score"),
         )
     )
-    return _publishing(hours, HOURLY_ENGAGEMENT)
+    return StreamJob(
+        updated_hours,
+        write=lambda change, batch, _: HOURLY_ENGAGEMENT.revise(change, batch),
+        read=HOURLY_ENGAGEMENT.read,
+        rereads_batch=False,
+    )
 
 
 def busy_tags(posts: DataFrame, post_tags: DataFrame, min_posts: int = 3) -> StreamJob:
     """Keep posts and score per tag over 24-hour periods that start every six hours.
 
-    ``post_tags`` is a fixed table. Counts only grow, so a tag is published from the moment it
-    reaches ``min_posts`` and never has to be withdrawn.
+    ``post_tags`` is a fixed table. Joined to the stream itself it would be shuffled whole for every
+    micro-batch, so each batch picks out its own tags. It totals them per six hours, and only these
+    totals are copied to their four periods.
     """
-    score = engagement.engagement_score().alias("score")
-    periods = (
-        tagged_posts(post_tags, posts, "post_timestamp", score)
-        .groupBy(F.window("post_timestamp", "24 hours", "6 hours"), "tag")
-        .agg(*named(total_posts=F.count("*"), total_engagement_score=F.sum("score")))
-        .where(F.col("total_posts") >= min_posts)
-        .select(F.col("window.start").alias("period_start"), "*")
-        .drop("window")
-    )
-    return _publishing(periods, BUSY_TAGS)
+    amounts = {"total_posts": F.lit(1), "total_engagement_score": engagement.engagement_score()}
 
+    def write(change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
+        its_tags = possible_matches(post_tags, batch, ["post_id"])
+        tagged = tagged_posts(its_tags, batch, "step", *amounts).drop("post_id")
+        steps = scratch.save(sum_per_key(tagged, "step", "tag"))
+        period_start = F.window("step", "24 hours", "6 hours")["start"].alias("period_start")
+        TAG_PERIODS.add(change, steps.select(period_start, "tag", *amounts))
 
-def _publishing(updates: DataFrame, table: RevisedTable) -> StreamJob:
-    return StreamJob(
-        updates,
-        write=lambda change, batch, _: table.revise(change, batch),
-        read=table.read,
-        rereads_batch=False,
-    )
+    def read(snapshot: Snapshot) -> DataFrame:
+        return TAG_PERIODS.read(snapshot, lasting=F.col("total_posts") >= min_posts)
+
+    step = F.window("post_timestamp", "6 hours")["start"]
+    return StreamJob(posts.select("post_id", *named(step=step, **amounts)), write, read)

@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from feedmart.models import queries, suggestions
+from feedmart.models.engagement import EngagementModel
+from feedmart.models.sentiment import SentimentModel
 from feedmart.schemas import POST_TAGS, POSTS
+from feedmart.sources.tables import Tables
 from tests.helpers import assert_same_rows, frame, post, rows, sql_over, tags, write_tables
 
 TRAINING = "post_timestamp < DATE '2024-03-01'"
@@ -90,6 +93,21 @@ def test_sentiment_with_nothing_to_tell_apart(spark, tmp_path, training, expecte
     assert rows(queries.predict_post_sentiment(spark, data_dir)) == [(2, "Positive", expected)]
 
 
+def test_stored_models_score_new_posts(spark, sample_dir, tmp_path):
+    engagement = queries.predict_post_engagement(spark, sample_dir, str(tmp_path))
+    sentiment = queries.predict_post_sentiment(spark, sample_dir, str(tmp_path))
+    post_id, _, label = sentiment.first()
+    expected = engagement.where(f"post_id = {post_id}").first().predicted_log_score
+
+    data, stored = Tables(spark, sample_dir), Tables(spark, str(tmp_path)).committed
+    draft = data.posts.where(f"post_id = {post_id}").select(
+        "post_id", "user_id", "post_timestamp", "post_text"
+    )
+    assert SentimentModel.load(stored).predict(draft).first().predicted_sentiment == label
+    scored = EngagementModel.load(stored).predict(draft, data.post_tags)
+    assert rows(scored) == [(post_id, pytest.approx(expected))]
+
+
 def test_segments_explain_most_of_the_variation(spark, sample_dir):
     authors = np.array(rows(queries.segment_creators(spark, sample_dir)))
     shares, segment = authors[:, 1:7], authors[:, 7]

@@ -87,7 +87,7 @@ def test_a_revised_table_shows_the_latest_rows_of_each_key(spark, store):
         assert len(latest.folders("t")) <= 2
     assert rows(table.read(latest)) == [(1, "f"), (2, "d"), (3, "g"), (3, "h")]
     wanted = spark.createDataFrame([(2, "x"), (2, "y"), (9, "z")], "key int, value string")
-    assert rows(table.predecessors(latest, wanted)) == [(2, "d")]
+    assert rows(table.read_near(latest, wanted)) == [(2, "d")]
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark, shared_folder):
