@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.dashboard import content, rankings, snapshot, users
 from feedmart.dashboard.users import DEFAULT_FILTER, UserFilter
 from feedmart.marts.catalog import CONTENT_MART, LOCATION_MART, SLOT_MART, TAG_MART, USER_MART
+from feedmart.schemas import POSTS
 from feedmart.sources.tables import Tables
 
 CORE_AUDIENCE = UserFilter(genders=("female", "other", None), ages=(25, 44))
@@ -23,7 +24,9 @@ def dashboard_snapshot(
 
 def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which of the five tables behind the dashboard have no rows."""
-    return snapshot.input_status(snapshot.stored_inputs(Tables(spark, data_dir)))
+    data = Tables(spark, data_dir)
+    marts = {mart.name: mart.read(data) for mart in snapshot.MARTS_SHOWN}
+    return snapshot.input_status(marts | {POSTS: data.posts})
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

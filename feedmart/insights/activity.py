@@ -29,6 +29,7 @@ def response_times(comments: DataFrame, posts: DataFrame) -> DataFrame:
 
     summary = order_statistics(delays(comments.where(~viral), posts), "post_id", "delay")
     if hot:
+        # One post per hot key is broadcast, and their number is bounded.
         crowded = delays(comments.where(viral), F.broadcast(posts.where(viral)))
         summary = summary.unionByName(order_statistics_of_few_groups(crowded, "post_id", "delay"))
     return summary.select(

@@ -19,7 +19,7 @@ from feedmart.sources.store import Snapshot, TableStore
 
 # An ideograph, a symbol such as an emoji, or a run of other letters and digits.
 _TOKEN = r"[\p{IsHan}\p{So}]|[\p{L}\p{M}\p{N}&&\P{IsHan}]+"
-# Words are hashed into this many buckets, which bounds the model whatever the vocabulary.
+# Words are hashed into this many buckets, which keeps the model small enough to broadcast.
 _BUCKETS = 2**18
 # Every word is treated as if it had also been seen this often without saying anything.
 _PRIOR_SIGHTINGS = 20

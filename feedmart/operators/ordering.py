@@ -107,7 +107,10 @@ def order_statistics(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def order_statistics_of_few_groups(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """:func:`order_statistics` for the groups of some hot keys, each sorted by many tasks."""
+    """:func:`order_statistics` with each group sorted by many tasks.
+
+    A row per group is broadcast, so pass only the groups of a bounded list such as ``HotKeys``.
+    """
     # The input partition breaks ties, so that equal values can fall into different ranges.
     rows = rows.select(group, value, F.spark_partition_id().alias("_origin"))
     numbered = with_position(rows, rows.columns, "_position")

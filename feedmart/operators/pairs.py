@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.conversions import or_zero
 from feedmart.operators.frames import named
 from feedmart.operators.skew import lookup_join
+from feedmart.session import shuffle_partitions
 from feedmart.sources.scratch import Scratch
 
 SMALL_BASKET = 64
@@ -58,7 +59,7 @@ def _with_large_baskets(found: DataFrame, rows: DataFrame, scratch: Scratch) ->
     """
     largest = F.max(F.struct("size", "basket"))["basket"].alias("basket")
     homes = scratch.save(rows.groupBy("item").agg(largest))
-    guests = lookup_join(rows, homes, ["item", "basket"], "left_anti")
+    guests = scratch.save(lookup_join(rows, homes, ["item", "basket"], "left_anti"))
     sightings = found.withColumn("in_small", F.lit(True)).unionByName(
         _pair_in_tiles(guests).withColumn("in_small", F.lit(False))
     )
@@ -83,13 +84,16 @@ def _with_large_baskets(found: DataFrame, rows: DataFrame, scratch: Scratch) ->
 
 def _pair_in_tiles(rows: DataFrame) -> DataFrame:
     """Pair within each basket such that no join key has much more than a tile's side of rows."""
-    strips = F.ceil(F.col("size") / _TILE_SIDE)
+    counts = rows.groupBy("basket").agg(F.ceil(F.count("*") / _TILE_SIDE).alias("strips"))
+    rows, strips = lookup_join(rows, counts, "basket"), F.col("strips")
     own, every = F.pmod(F.xxhash64("item"), strips), F.explode(F.sequence(F.lit(0), strips - 1))
+    tile = ["basket", "weight", "row", "column"]
 
     def side(item: str, row: Column, column: Column) -> DataFrame:
-        return rows.select("basket", "weight", *named(**{item: "item"}, row=row, column=column))
+        placed = rows.select("basket", "weight", *named(**{item: "item"}, row=row, column=column))
+        # A tile is little data but much work, so Spark may not merge these partitions by size.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    tile = ["basket", "weight", "row", "column"]
     matched = side("a", own, every).join(side("b", every, own), tile)
     return matched.where(F.col("a") < F.col("b")).select("a", "b", "weight")
 

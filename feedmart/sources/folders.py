@@ -26,6 +26,10 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._new_path(self / name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):

@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -28,14 +30,22 @@ from feedmart.session import run_concurrently
 from feedmart.sources.folders import Folder
 from feedmart.sources.scratch import Scratch
 
+_MANIFEST = "{:08d}.json"
 _WRITE_NAME = re.compile(r"\d{8}-[0-9a-f]{32}")
+# When appends have spread a table over more folders than this, the smaller half is merged.
+_MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
 class _Table:
-    folders: list[str]
+    """The folders of a table, each with its number of rows, and the table's schema as JSON."""
+
+    folders: dict[str, int]
     schema: dict[str, Any]
-    rows: int
+
+    @property
+    def rows(self) -> int:
+        return sum(self.folders.values())
 
     def read(self, root: Folder) -> DataFrame:
         reader = root.spark.read.schema(StructType.fromJson(self.schema))
@@ -89,12 +99,12 @@ class TableStore:
 
     def latest(self) -> Snapshot:
         """The newest commit; before the first one, version 0 without tables."""
-        manifests = [name for name in self._commits.names() if name.endswith(".json")]
-        if not manifests:
+        version = self._last_version()
+        if not version:
             return Snapshot(self._root, 0, {}, {})
-        manifest = json.loads(self._commits.read_text(manifests[-1]))
+        manifest = json.loads(self._commits.read_text(_MANIFEST.format(version)))
         tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
-        return Snapshot(self._root, manifest["version"], tables, manifest["notes"])
+        return Snapshot(self._root, version, tables, manifest["notes"])
 
     def begin(self) -> Transaction:
         """Start a change on top of the newest commit."""
@@ -127,6 +137,15 @@ class TableStore:
             and table / write not in used
         ]
 
+    def _last_version(self) -> int:
+        """Found by bisection, since a stream leaves too many commits to list them every time."""
+
+        def is_free(version: int) -> bool:
+            return not self._commits.has(_MANIFEST.format(version))
+
+        beyond = next(2**n for n in count() if is_free(2**n))
+        return bisect_left(range(1, beyond), True, key=is_free)
+
 
 class Transaction:
     """Table writes that stay invisible until :meth:`commit`.
@@ -161,10 +180,12 @@ class Transaction:
         if rows.schema.simpleString() != expected:
             raise ValueError(f"{name} holds {expected}, not {rows.schema.simpleString()}")
         added = self._write(name, rows)
-        if added.rows:
-            self._tables[name] = _Table(
-                stored.folders + added.folders, stored.schema, stored.rows + added.rows
-            )
+        folders = stored.folders | (added.folders if added.rows else {})
+        if len(folders) > _MAX_FOLDERS:
+            smallest = sorted(folders, key=folders.get)[: _MAX_FOLDERS // 2]
+            crumbs = _Table({folder: folders.pop(folder) for folder in smallest}, stored.schema)
+            folders |= self._write(name, crumbs.read(self._root)).folders
+        self._tables[name] = _Table(folders, stored.schema)
         return added.rows
 
     def commit(self, **notes: Any) -> Snapshot:
@@ -174,12 +195,12 @@ class Transaction:
         """
         notes = self.notes | notes
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = {"version": self.version, "notes": notes, "tables": tables}
-        self._commits.publish_text(f"{self.version:08d}.json", json.dumps(manifest))
+        manifest = json.dumps({"notes": notes, "tables": tables})
+        self._commits.publish_text(_MANIFEST.format(self.version), manifest)
         return Snapshot(self._root, self.version, dict(self._tables), notes)
 
     def _write(self, name: str, rows: DataFrame) -> _Table:
         folder = f"{name}/{self.version:08d}-{uuid4().hex}"
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self._root / folder)
-        return _Table([folder], rows.schema.jsonValue(), written.get["rows"])
+        return _Table({folder: written.get["rows"]}, rows.schema.jsonValue())

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.times import in_seconds, minutes
 from feedmart.operators.frames import named
+from feedmart.operators.prefilter import possible_matches
 from feedmart.operators.skew import lookup_join
+from feedmart.session import run_together
 from feedmart.sources.revised_table import RevisedTable
 from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import Snapshot, Transaction
@@ -41,18 +43,20 @@ def early_comments(posts: DataFrame, comments: DataFrame, within_minutes: int =
         unsettled = batch.where(no_post).select(comments.columns)
         if _WAITING_COMMENTS in change.base:
             unsettled = unsettled.unionByName(change.base[_WAITING_COMMENTS])
-        matched = lookup_join(unsettled, change[_SEEN_POSTS], "post_id", "left")
+        their_posts = possible_matches(change[_SEEN_POSTS], unsettled, ["post_id"])
+        matched = lookup_join(unsettled, their_posts, "post_id", "left")
         kept = scratch.save(matched.where(no_post | early))
-        change.replace(_WAITING_COMMENTS, kept.where(no_post).select(comments.columns))
-        change.append(
-            EARLY_COMMENTS,
-            kept.where("has_post").select(
-                *("post_id", "author_id", "comment_user_id", "comment_timestamp"),
-                in_seconds(delay).alias("delay_seconds"),
-            ),
+        reported = kept.where("has_post").select(
+            *("post_id", "author_id", "comment_user_id", "comment_timestamp"),
+            in_seconds(delay).alias("delay_seconds"),
+        )
+        run_together(
+            scratch.spark,
+            lambda: change.append(EARLY_COMMENTS, reported),
+            lambda: change.replace(_WAITING_COMMENTS, kept.where(no_post).select(comments.columns)),
         )
 
-    return StreamJob(arrivals, write, lambda snapshot: snapshot[EARLY_COMMENTS])
+    return StreamJob("early_comments", arrivals, write, lambda snapshot: snapshot[EARLY_COMMENTS])
 
 
 def bursts(comments: DataFrame, gap_minutes: int = 30, min_comments: int = 3) -> StreamJob:
@@ -73,7 +77,8 @@ def bursts(comments: DataFrame, gap_minutes: int = 30, min_comments: int = 3) ->
 
     time = F.col("comment_timestamp")
     as_runs = named(burst_start=time, burst_end=time, total_comments=F.lit(1))
-    return StreamJob(comments.where(time.isNotNull()).select("post_id", *as_runs), write, read)
+    arrivals = comments.where(time.isNotNull()).select("post_id", *as_runs)
+    return StreamJob("comment_bursts", arrivals, write, read)
 
 
 def _join_pieces(pieces: DataFrame, gap: Column) -> DataFrame:

@@ -26,13 +26,21 @@ def load_records(records: DataFrame, area: StagingArea) -> StreamJob:
     A micro-batch may hold several deliveries, but a delivery must not be split between two: let it
     land as a whole, by moving its folder into place, and set no limit on the batch size.
     """
-    return StreamJob(records, lambda change, batch, _: area.merge(change, batch), post_overview)
+    return StreamJob(
+        "load_records",
+        records,
+        write=lambda change, batch, _: area.merge(change, batch),
+        read=post_overview,
+    )
 
 
 def load_documents(documents: DataFrame, area: StagingArea) -> StreamJob:
     """Like :func:`load_records` for JSON documents. Those that arrive together are one delivery."""
     return StreamJob(
-        documents, lambda change, batch, _: area.merge_documents(change, batch), post_overview
+        "load_documents",
+        documents,
+        write=lambda change, batch, _: area.merge_documents(change, batch),
+        read=post_overview,
     )
 
 
@@ -57,7 +65,7 @@ def creator_totals(records: DataFrame) -> StreamJob:
         totals = CREATOR_TOTALS.read(snapshot).where(F.col("total_posts") > 0)
         return totals.withColumn("total_engagement_score", total_score())
 
-    return StreamJob(post_versions(records), write, read)
+    return StreamJob("creator_totals", post_versions(records), write, read)
 
 
 def new_comments(records: DataFrame, stored: DataFrame) -> StreamJob:
@@ -72,7 +80,7 @@ def new_comments(records: DataFrame, stored: DataFrame) -> StreamJob:
         change.append(NEW_COMMENTS, unseen_rows(known, batch, [*map(F.col, COMMENT_KEY)]))
 
     delivered = flatten.comments(records).drop("feed_date").dropna(subset=COMMENT_KEY)
-    return StreamJob(delivered, write, lambda snapshot: snapshot[NEW_COMMENTS])
+    return StreamJob("new_comments", delivered, write, lambda snapshot: snapshot[NEW_COMMENTS])
 
 
 def _credit(versions: DataFrame, sign: int) -> DataFrame:

@@ -12,8 +12,6 @@ from feedmart.session import unless_configured
 from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import Snapshot, TableStore, Transaction
 
-_LAST_BATCH = "last_batch"
-
 # Without a watermark Spark keeps every window, which is more than an executor's heap should hold.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,6 +46,7 @@ class StreamJob:
     ``write`` reads its batch only once, the batch is first saved to scratch space.
     """
 
+    name: str
     rows: DataFrame
     write: Callable[[Transaction, DataFrame, Scratch], object]
     read: Callable[[Snapshot], DataFrame]
@@ -58,7 +57,7 @@ class StreamJob:
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
             change = store.begin()
-            if batch_id > change.notes.get(_LAST_BATCH, -1):
+            if batch_id > change.notes.get(self._last_batch, -1):
                 self._commit(change, batch, batch_id, store.spark)
             else:
                 # The stream's own state advances only if the batch is computed.
@@ -68,7 +67,7 @@ class StreamJob:
         with unless_configured(self.rows.sparkSession, _STATE_ON_DISK):
             return (
                 self.rows.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{store.location}/_checkpoint")
+                .option("checkpointLocation", f"{store.location}/_checkpoints/{self.name}")
                 .trigger(**trigger)
                 .foreachBatch(commit_once)
                 .start()
@@ -78,14 +77,18 @@ class StreamJob:
         """Process the files that came since the last run, stop, and return the result so far."""
         self.start(store).awaitTermination()
         change = store.begin()
-        if _LAST_BATCH in change.notes:
+        if self._last_batch in change.notes:
             return self.read(change.base)
         nothing_yet = no_rows(store.spark, self.rows.schema)
         return self.read(self._commit(change, nothing_yet, -1, store.spark))
 
+    @property
+    def _last_batch(self) -> str:
+        return f"last_batch_of_{self.name}"
+
     def _commit(
         self, change: Transaction, batch: DataFrame, batch_id: int, spark: SparkSession
     ) -> Snapshot:
         with Scratch(spark, "batch") as scratch:
             self.write(change, scratch.save(batch) if self.rereads_batch else batch, scratch)
-        return change.commit(**{_LAST_BATCH: batch_id})
+        return change.commit(**{self._last_batch: batch_id})

@@ -29,6 +29,7 @@ def hourly_engagement(posts: DataFrame) -> StreamJob:
         )
     )
     return StreamJob(
+        "hourly_engagement",
         updated_hours,
         write=lambda change, batch, _: HOURLY_ENGAGEMENT.revise(change, batch),
         read=HOURLY_ENGAGEMENT.read,
@@ -56,4 +57,5 @@ def busy_tags(posts: DataFrame, post_tags: DataFrame, min_posts: int = 3) -> Str
         return TAG_PERIODS.read(snapshot, lasting=F.col("total_posts") >= min_posts)
 
     step = F.window("post_timestamp", "6 hours")["start"]
-    return StreamJob(posts.select("post_id", *named(step=step, **amounts)), write, read)
+    arrivals = posts.select("post_id", *named(step=step, **amounts))
+    return StreamJob("busy_tags", arrivals, write, read)

@@ -1,6 +1,7 @@
 """The command line, run on the tests' own session."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -106,6 +107,11 @@ def test_list_describes_every_query(feedmart):
     assert described == list(all_queries())
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []
+
+
 def test_an_option_that_a_query_would_ignore_is_refused(feedmart):
     with pytest.raises(SystemExit, match="top_posts takes no output"):
         feedmart("query top_posts --data ~ --output ~/store")

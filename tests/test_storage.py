@@ -63,6 +63,20 @@ def test_appending_other_columns_is_refused(spark, store):
         store.begin().append("a", spark.range(1).toDF("other"))
 
 
+def test_many_appends_are_merged_without_rewriting_the_bulk(spark, store, monkeypatch):
+    monkeypatch.setattr("feedmart.sources.store._MAX_FOLDERS", 4)
+    (bulk,) = store.publish({"a": spark.range(100)}).folders("a")
+    for version, value in enumerate(range(100, 109), start=2):
+        change = store.begin()
+        change.append("a", spark.range(value, value + 1))
+        change.commit()
+        assert store.latest().version == version
+    latest = store.latest()
+    assert bulk in latest.folders("a")
+    assert len(latest.folders("a")) <= 4
+    assert (latest.row_count("a"), rows(latest["a"])) == (109, [(n,) for n in range(109)])
+
+
 def test_unused_folders_are_named_but_not_removed(spark, store):
     superseded = store.publish({"a": spark.range(1), "b": spark.range(1)}).folders("a")
     store.publish({"a": spark.range(2)})

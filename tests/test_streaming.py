@@ -193,6 +193,13 @@ def test_a_crash_neither_loses_nor_repeats_a_batch(site, monkeypatch, name, coun
     assert site.run(name, counter) == [(6,)]
 
 
+def test_jobs_that_take_turns_on_one_store_keep_their_own_progress(site):
+    site.deliver(POSTS, post(7, 1, on_day("02:00")))
+    site.deliver(COMMENTS, *[comment(7, 2, on_day("02:10"))] * 3)
+    assert site.run("hourly-engagement", "total_posts") == [(1,)]
+    assert site.run("comment-bursts", "total_comments") == [(3,)]
+
+
 def test_a_running_job_publishes_as_files_arrive(site):
     job, store = site.job("hourly-engagement"), site.area().store
     running = job.start(store, every="100 milliseconds")
