@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.conversions import or_zero
 from feedmart.functions.engagement import SCORED_COUNTERS
 from feedmart.ingest import flatten
-from feedmart.ingest.deliveries import delivered_on, pending_dates
+from feedmart.ingest.deliveries import delivered_on
 from feedmart.ingest.staging import StagingArea
 from feedmart.operators.frames import literal_rows, named, union_all
 from feedmart.operators.skew import lookup_join
@@ -22,7 +22,7 @@ def load_one_by_one(area: StagingArea, records: DataFrame) -> DataFrame:
     """
     after = area.opening_balance()
     growth = []
-    for day in pending_dates(area.store, records):
+    for day in area.pending_dates(records):
         before, after = after, area.load(delivered_on(records, day), through=day)
         growth += [
             (day, name, after.row_count(name) - before.row_count(name), after.row_count(name))

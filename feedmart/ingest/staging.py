@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from feedmart import schemas
 from feedmart.ingest import merge, parsing
-from feedmart.ingest.deliveries import pending_dates, progress
+from feedmart.ingest.deliveries import Bookmark
 from feedmart.operators.frames import no_rows
 from feedmart.session import run_concurrently, run_together
 from feedmart.sources.documents import read_documents
@@ -20,6 +20,7 @@ from feedmart.sources.store import Snapshot, TableStore, Transaction
 from feedmart.sources.tables import Tables
 
 REFUSED_FILES = "refused_files"
+_LOADED = Bookmark("loaded_through")
 
 _MERGES = {
     schemas.USERS: merge.merged_users,
@@ -63,6 +64,10 @@ class StagingArea:
         """The table as a reader sees it now."""
         return self._as_of(self.store.latest(), name)
 
+    def pending_dates(self, records: DataFrame) -> list[date]:
+        """The dates of the deliveries after the last committed one, oldest first."""
+        return _LOADED.pending_dates(self.store, records)
+
     def opening_balance(self) -> Snapshot:
         """The last commit. Before any load, the starting tables are committed as they are."""
         latest = self.store.latest()
@@ -104,11 +109,11 @@ class StagingArea:
         """Merge ``records`` in one commit. ``through`` marks deliveries up to that date as done."""
         change = self.store.begin()
         self.merge(change, records)
-        return change.commit(**progress(through))
+        return change.commit(**_LOADED.moved_to(through))
 
     def catch_up(self, records: DataFrame) -> Snapshot:
         """Merge all pending deliveries in one commit. Does nothing if there are none."""
-        days = pending_dates(self.store, records)
+        days = self.pending_dates(records)
         if not days:
             return self.store.latest()
         return self.load(records.where(F.col("feed_date") >= days[0]), through=days[-1])
@@ -155,6 +160,6 @@ def load_files(
 
 def set_aside(change: Transaction, refused: DataFrame) -> None:
     """Keep refused documents under the number of the commit, and warn if there are any."""
-    added = change.append(REFUSED_FILES, refused.withColumn("commit_no", F.lit(change.version)))
-    if added:
+    labels = {"file_id": F.col("file_id").cast("string"), "commit_no": F.lit(change.version)}
+    if added := change.append(REFUSED_FILES, refused.withColumns(labels)):
         log.warning("%d delivered files were refused and are kept in %s", added, REFUSED_FILES)

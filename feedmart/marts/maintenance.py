@@ -1,7 +1,8 @@
 """Keeping the tag mart current from what each delivery changes.
 
 A rebuild joins all tags to all posts. But the mart's totals are sums, so it is enough to remember
-what each post has contributed to each of its tags, and to apply the differences.
+what each post has contributed to each of its tags, and to apply the differences. Nothing else may
+write the tag mart of a store that is kept this way.
 """
 
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.conversions import or_zero
 from feedmart.functions.engagement import POST_TOTALS, signed_post_totals
 from feedmart.ingest import flatten
-from feedmart.ingest.deliveries import delivered_on, pending_dates, progress
+from feedmart.ingest.deliveries import Bookmark, delivered_on
 from feedmart.marts.build import with_mean_score
 from feedmart.marts.catalog import TAG_MART
 from feedmart.operators.keyed import sum_per_key
@@ -25,6 +26,7 @@ from feedmart.sources.tables import Tables
 
 # A tag whose post is not stored is kept with null totals, since the post may yet be delivered.
 _CONTRIBUTIONS = RevisedTable("tag_contributions", ("post_id", "tag"))
+_APPLIED = Bookmark("tag_mart_through")
 
 
 def follow_deliveries(store: TableStore, data: Tables) -> DataFrame:
@@ -32,7 +34,7 @@ def follow_deliveries(store: TableStore, data: Tables) -> DataFrame:
     if _CONTRIBUTIONS.name not in store.latest():
         start_tag_mart(store, data.post_tags, data.posts)
     records = data.records
-    for day in pending_dates(store, records):
+    for day in _APPLIED.pending_dates(store, records):
         apply_delivery(store, delivered_on(records, day), day)
     return store.latest()[TAG_MART.name]
 
@@ -59,7 +61,7 @@ def apply_delivery(store: TableStore, records: DataFrame, day: date | None = Non
             lambda: change.replace(TAG_MART.name, updated),
             lambda: _CONTRIBUTIONS.revise(change, changes.select("post_id", "tag", "now.*")),
         )
-    return change.commit(**progress(day))
+    return change.commit(**_APPLIED.moved_to(day))
 
 
 def _changed_contributions(stored: Snapshot, records: DataFrame) -> DataFrame:

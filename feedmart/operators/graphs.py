@@ -15,6 +15,7 @@ from feedmart.operators.frames import named
 from feedmart.operators.skew import SALT, HotKeys, lookup_join
 from feedmart.session import fits_broadcast
 from feedmart.sources.scratch import Scratch, materialize
+from feedmart.sources.store import TableStore
 
 # Joins edges to a table with one row per ``source``.
 EdgeJoin = Callable[[DataFrame], DataFrame]
@@ -49,17 +50,21 @@ def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
     until it finds nothing new.
     """
     with Scratch(edges.sparkSession, "search") as scratch:
-        frontier = starts.select(named(source="vertex", hops=F.lit(0), start="vertex"))
-        reached = scratch.growing_table(frontier.schema)
+        search = TableStore(scratch.spark, scratch.location).begin()
+        found = starts.select(named(source="vertex", start="vertex"))
         with outgoing(scratch.save(edges.select("source", "target"))) as along_edges:
-            while (frontier := reached.add(frontier)) is not None:
-                frontier = (
-                    along_edges(frontier)
+            for hops in count():
+                if not search.append("reached", found.withColumn("hops", F.lit(hops))):
+                    break
+                reached = search["reached"]
+                found = (
+                    along_edges(reached.where(F.col("hops") == hops))
                     .groupBy(F.col("target").alias("source"))
-                    .agg(*named(hops=F.min("hops") + 1, start=F.min("start")))
-                    .join(reached.rows(), "source", "left_anti")
+                    .agg(F.min("start").alias("start"))
+                    .join(reached, "source", "left_anti")
                 )
-        return materialize(reached.rows().withColumnRenamed("source", "vertex"))
+        vertex = F.col("source").alias("vertex")
+        return materialize(search["reached"].select(vertex, "hops", "start"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -67,8 +67,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    if rows.isStreaming:
-        return False
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 

@@ -26,16 +26,17 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
-    def has(self, name: str) -> bool:
-        """Whether the folder has an entry of that name."""
-        return self._files.exists(self._new_path(self / name))
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, suffix: str) -> str | None:
+        """The greatest name with this ending, without fetching all the others from the JVM."""
+        by_name = self._files.globStatus(self._new_path(self / f"*{suffix}"))
+        return by_name[-1].getPath().getName() if by_name else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._new_path(self / name))

@@ -4,15 +4,11 @@ Writing a result there computes it once and cuts its lineage, and unlike cached
 outlive any executor.
 """
 
-from __future__ import annotations
-
 import tempfile
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedmart.session import runs_on_one_machine
 from feedmart.sources.folders import TemporaryFolder
@@ -47,28 +43,6 @@ class Scratch(TemporaryFolder):
         saved = self.save(rows.observe(observation, measure.alias("measure")))
         return saved, observation.get["measure"]
 
-    def growing_table(self, schema: StructType) -> GrowingTable:
-        """A new, empty table to add rows to."""
-        return GrowingTable(self, schema)
-
-
-class GrowingTable:
-    """Rows saved in many steps, but read in one scan."""
-
-    def __init__(self, scratch: Scratch, schema: StructType):
-        self._reader = scratch.spark.read.schema(schema).option("recursiveFileLookup", True)
-        self._location = scratch / uuid4().hex
-
-    def add(self, rows: DataFrame) -> DataFrame | None:
-        """Save ``rows`` and return them as read from their files, or None if there are none."""
-        location, added = f"{self._location}/{uuid4().hex}", Observation()
-        rows.observe(added, F.count("*").alias("rows")).write.parquet(location)
-        return self._reader.parquet(location) if added.get["rows"] else None
-
-    def rows(self) -> DataFrame:
-        """Everything added so far."""
-        return self._reader.parquet(self._location)
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them until the application ends."""

@@ -15,10 +15,8 @@ from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
-from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -30,7 +28,6 @@ from feedmart.session import run_concurrently
 from feedmart.sources.folders import Folder
 from feedmart.sources.scratch import Scratch
 
-_MANIFEST = "{:08d}.json"
 _WRITE_NAME = re.compile(r"\d{8}-[0-9a-f]{32}")
 # When appends have spread a table over more folders than this, the smaller half is merged.
 _MAX_FOLDERS = 32
@@ -99,12 +96,12 @@ class TableStore:
 
     def latest(self) -> Snapshot:
         """The newest commit; before the first one, version 0 without tables."""
-        version = self._last_version()
-        if not version:
+        newest = self._commits.last_name(suffix=".json")
+        if newest is None:
             return Snapshot(self._root, 0, {}, {})
-        manifest = json.loads(self._commits.read_text(_MANIFEST.format(version)))
+        manifest = json.loads(self._commits.read_text(newest))
         tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
-        return Snapshot(self._root, version, tables, manifest["notes"])
+        return Snapshot(self._root, manifest["version"], tables, manifest["notes"])
 
     def begin(self) -> Transaction:
         """Start a change on top of the newest commit."""
@@ -123,7 +120,8 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """The folders of superseded or abandoned writes, for a retention job to clear.
 
-        Those of a change that may still be running are left out.
+        Those of a change that may still be running are left out. All manifests but the newest can
+        go as well.
         """
         latest = self.latest()
         used = {folder for name in latest for folder in latest.folders(name)}
@@ -137,15 +135,6 @@ class TableStore:
             and table / write not in used
         ]
 
-    def _last_version(self) -> int:
-        """Found by bisection, since a stream leaves too many commits to list them every time."""
-
-        def is_free(version: int) -> bool:
-            return not self._commits.has(_MANIFEST.format(version))
-
-        beyond = next(2**n for n in count() if is_free(2**n))
-        return bisect_left(range(1, beyond), True, key=is_free)
-
 
 class Transaction:
     """Table writes that stay invisible until :meth:`commit`.
@@ -195,8 +184,8 @@ class Transaction:
         """
         notes = self.notes | notes
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = json.dumps({"notes": notes, "tables": tables})
-        self._commits.publish_text(_MANIFEST.format(self.version), manifest)
+        manifest = json.dumps({"version": self.version, "notes": notes, "tables": tables})
+        self._commits.publish_text(f"{self.version:08d}.json", manifest)
         return Snapshot(self._root, self.version, dict(self._tables), notes)
 
     def _write(self, name: str, rows: DataFrame) -> _Table:

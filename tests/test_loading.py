@@ -8,7 +8,7 @@ import pytest
 from feedmart import schemas
 from feedmart.ingest import accounting, flatten
 from feedmart.ingest.deliveries import delivered_on
-from feedmart.ingest.staging import REFUSED_FILES, StagingArea
+from feedmart.ingest.staging import REFUSED_FILES, StagingArea, load_files
 from feedmart.marts import maintenance
 from feedmart.marts.catalog import MARTS, headline_rows
 from feedmart.plans import daily
@@ -115,6 +115,13 @@ def test_the_daily_run_can_be_repeated_on_its_own_output(spark, data_dir, tmp_pa
     assert contents(again) == contents(first)
 
 
+def test_loose_files_and_archives_can_feed_the_same_store(spark, feed, tmp_path):
+    archive = write_tables(tmp_path / "archive", feed_files=[{"file_id": 9, "body": ""}])
+    load_files(spark, feed, None, str(tmp_path / "store"))
+    merged = load_files(spark, f"{archive}/feed_files.parquet", None, str(tmp_path / "store"))
+    assert rows(merged[REFUSED_FILES], "commit_no", "verdict") == [(1, "malformed"), (2, "blank")]
+
+
 def test_a_stage_that_fails_once_is_retried(spark, feed, monkeypatch):
     rebuild, mishaps = daily.rebuild, [OSError("storage hiccup")]
 

@@ -86,6 +86,13 @@ def test_unused_folders_are_named_but_not_removed(spark, store):
     assert local(superseded[0]).exists()
 
 
+def test_a_store_survives_the_removal_of_old_manifests(spark, store):
+    for size in (1, 2, 3):
+        store.publish({"a": spark.range(size)})
+    (local(store.location) / "_commits" / "00000001.json").unlink()
+    assert (store.latest().version, store.latest().row_count("a")) == (3, 3)
+
+
 def test_a_revised_table_shows_the_latest_rows_of_each_key(spark, store):
     table = RevisedTable("t", ("key",), max_revisions=2)
     revisions = [
