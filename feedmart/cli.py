@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart import catalog, schemas
 from feedmart.ingest import accounting, parsing
 from feedmart.ingest.staging import StagingArea, WrongSeed, load_files
-from feedmart.marts.catalog import MARTS, control_totals, rebuild
+from feedmart.marts.catalog import MARTS, control_totals, rebuild, register_views
 from feedmart.plans import daily, warehouse
 from feedmart.quality import checks
 from feedmart.session import build_session
@@ -26,6 +26,7 @@ from feedmart.streaming.inbox import JOBS, Inbox
 
 _OPTIONS = {
     "query": {"choices": catalog.all_queries(), "metavar": "QUERY", "help": "see 'feedmart list'"},
+    "statement": {"help": "such as 'SELECT * FROM tag_analysis'"},
     "job": {"choices": JOBS},
     "--feed": {"help": "a JSON file, a folder of them, or a .parquet table of file_id and body"},
     "--lines": {"action": "store_true", "help": "the feed is JSON Lines"},
@@ -126,6 +127,13 @@ def query(args: Namespace) -> None:
     _deliver(function(_session(args), args.data, **given), args)
 
 
+def sql(args: Namespace) -> None:
+    """Run a Spark SQL statement over the staging tables and the marts."""
+    data = Tables(_session(args), args.data, args.id_type)
+    register_views(data)
+    _deliver(data.spark.sql(args.statement), args)
+
+
 def list_queries(_: Namespace) -> None:
     """Name the ready-made queries and say what each is for."""
     for area in catalog.AREAS:
@@ -183,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command("import", import_staging, "--url --output", "--properties --text-ids")
     command("export", export, "--data --url", "--properties --text-ids")
     command("query", query, "query --data", "--output --url --properties --save --rows")
+    command("sql", sql, "statement --data", "--text-ids --save --rows")
     command("list", list_queries)
     command("status", status, "--data")
     return parser

@@ -33,7 +33,8 @@ def merged_posts(stored: DataFrame, records: DataFrame) -> DataFrame:
         *(f"earliest.{name}" for name in FIXED_POST_COLUMNS),
         *(f"latest.{name}" for name in revised),
     )
-    return upsert(stored, batch, ["post_id"], preserve=FIXED_POST_COLUMNS)
+    post_ids = flatten.post_entries(records)
+    return upsert(stored, batch, ["post_id"], preserve=FIXED_POST_COLUMNS, batch_keys=post_ids)
 
 
 def merged_post_tags(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def new_comments(stored: DataFrame, records: DataFrame) -> DataFrame:
     """
     incomplete = F.isnull("comment_user_id") | F.isnull("comment_timestamp")
     identity = [*map(F.col, COMMENT_KEY), F.when(incomplete, F.col("comment_text"))]
-    return unseen_rows(stored, flatten.comments(records), identity, prefer=[_earliness()])
+    return unseen_rows(stored, flatten.comments(records), identity, prefer=[earliness()])
 
 
 def post_versions(records: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def post_versions(records: DataFrame) -> DataFrame:
     others = [name for name in copies.columns if name not in ("post_id", *leading)]
     return copies.select(
         "post_id",
-        F.struct(_earliness(), *leading).alias("earliest"),
+        F.struct(earliness(), *FIXED_POST_COLUMNS).alias("earliest"),
         F.struct(*leading, *others).alias("latest"),
     )
 
@@ -86,5 +87,6 @@ def earliest_and_latest(versions: DataFrame) -> DataFrame:
     )
 
 
-def _earliness() -> Column:
+def earliness() -> Column:
+    """A value that is greater the earlier the row was delivered."""
     return (-F.unix_date("feed_date")).alias("earliness")

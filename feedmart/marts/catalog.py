@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.conversions import or_zero
 from feedmart.marts import build
 from feedmart.operators.frames import named, union_all
-from feedmart.schemas import POST_TAGS, POSTS, USERS
+from feedmart.schemas import POST_TAGS, POSTS, STAGING_TABLES, USERS
 from feedmart.session import run_concurrently
 from feedmart.sources.store import Snapshot, TableStore
 from feedmart.sources.tables import Tables, TableSource
@@ -55,6 +55,13 @@ def rebuild(staging: TableSource, store: TableStore, marts: Iterable[Mart] = MAR
     return change.commit()
 
 
+def register_views(data: Tables) -> None:
+    """Let Spark SQL see the staging tables and the marts under their names."""
+    marts = {mart.name: mart.read(data) for mart in MARTS}
+    for name, rows in ({name: data[name] for name in STAGING_TABLES} | marts).items():
+        rows.createOrReplaceTempView(name)
+
+
 def headline_rows(stored: TableSource) -> DataFrame:
     """Every row of every mart in one layout: its entity, number of posts and headline figure."""
 

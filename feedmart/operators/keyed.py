@@ -25,7 +25,11 @@ def sum_per_key(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def upsert(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], preserve: Sequence[str] = ()
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    preserve: Sequence[str] = (),
+    batch_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Insert the rows of ``batch`` with new keys, and let the others replace their stored row.
 
@@ -33,18 +37,20 @@ def upsert(
     which rows exist, so a delivered null overwrites and a preserved null stays. Both sides need
     unique, non-null keys.
 
-    Most stored rows pass straight through, and only those near the batch's keys are shuffled.
+    Most stored rows pass straight through, and only those near the batch's keys are shuffled. If
+    there is a cheaper source of all those keys than ``batch``, pass it as ``batch_keys``.
     """
+    batch_keys = batch if batch_keys is None else batch_keys
     values = [name for name in stored.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
     both = (
-        possible_matches(stored, batch, keys)
+        possible_matches(stored, batch_keys, keys)
         .select(*keys, F.struct(values).alias("_old"))
         .join(batch.select(*keys, F.struct(values).alias("_new")), list(keys), "full_outer")
     )
     old_first, new_first = F.coalesce(old, new), F.coalesce(new, old)
     merged = [(old_first if name in preserve else new_first)[name].alias(name) for name in values]
-    return certain_misses(stored, batch, keys).unionByName(both.select(*keys, *merged))
+    return certain_misses(stored, batch_keys, keys).unionByName(both.select(*keys, *merged))
 
 
 def unseen_rows(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.conversions import to_int, to_utc_timestamp
 from feedmart.ingest.flatten import post_copies, post_entries, user_copies
-from feedmart.ingest.merge import earliest_and_latest, post_versions
+from feedmart.ingest.merge import earliness
 from feedmart.operators.frames import named, union_all
+from feedmart.operators.keyed import greatest_per_key
 from feedmart.operators.prefilter import possible_matches
 from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, USERS
 
@@ -16,11 +17,11 @@ from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, USERS
 _REQUIRED_IDS = {USERS: "user_id", POSTS: "post_id", POST_TAGS: "post_id", COMMENTS: "post_id"}
 
 
-def raw_tables(records: DataFrame) -> dict[str, DataFrame]:
+def raw_tables(records: DataFrame, post_text: bool = False) -> dict[str, DataFrame]:
     """Every entry bound for each staging table, null and repeated ones included.
 
     A row has the ``feed_date`` and ``user_id`` of its record, the ``post_id`` of its post if it
-    lies in one, and its own ``text``.
+    lies in one, and its own ``text``. That of posts is read only on request.
     """
 
     def in_posts(field: str, text: Column) -> DataFrame:
@@ -28,7 +29,7 @@ def raw_tables(records: DataFrame) -> dict[str, DataFrame]:
 
     return {
         USERS: records.select("feed_date", "user_id", F.col("username").alias("text")),
-        POSTS: in_posts("post_text", F.col("post_text")),
+        POSTS: in_posts("post_text", F.col("post_text")) if post_text else post_entries(records),
         POST_TAGS: in_posts("tags", F.explode("tags")),
         COMMENTS: in_posts("comments", F.explode("comments.comment")),
     }
@@ -70,16 +71,13 @@ def conflicting_copies(records: DataFrame) -> DataFrame:
 
 def lateness(stored_posts: DataFrame, records: DataFrame) -> DataFrame:
     """Per delivery, its ``new_posts`` by how many days before it they were written, if known."""
-    first_seen = (
-        earliest_and_latest(post_versions(records))
-        .select("post_id", "earliest.feed_date", "earliest.post_timestamp")
-        .join(
-            possible_matches(stored_posts, post_entries(records), ["post_id"]),
-            "post_id",
-            "left_anti",
-        )
-    )
-    days_late = F.datediff("feed_date", F.to_date("post_timestamp")).alias("days_late")
+    written = to_utc_timestamp(F.col("timestamp")).alias("written")
+    copies = post_entries(records, "timestamp").where(F.isnotnull("post_id"))
+    known = possible_matches(stored_posts, post_entries(records), ["post_id"])
+    first_seen = greatest_per_key(
+        copies.select("post_id", earliness(), "feed_date", written), ["post_id"]
+    ).join(known, "post_id", "left_anti")
+    days_late = F.datediff("feed_date", F.to_date("written")).alias("days_late")
     return first_seen.groupBy("feed_date", days_late).agg(F.count("*").alias("new_posts"))
 
 
@@ -90,7 +88,7 @@ def dropped_rows(records: DataFrame) -> DataFrame:
             "feed_date",
             *named(table_name=F.lit(table), record_user_id="user_id", dropped_text="text"),
         )
-        for table, rows in raw_tables(records).items()
+        for table, rows in raw_tables(records, post_text=True).items()
     )
 
 

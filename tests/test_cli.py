@@ -1,6 +1,7 @@
 """The command line, run on the tests' own session."""
 
 import json
+import shlex
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ def feedmart(spark, tmp_path, capsys):
     """Run a command line in which ``~`` is the test's folder. Gives the exit code and output."""
 
     def run(line: str) -> tuple[int, str]:
-        code = cli.main([word.replace("~", str(tmp_path)) for word in line.split()])
+        code = cli.main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
         return code, "".join(capsys.readouterr())
 
     return run
@@ -39,6 +40,7 @@ def test_refresh_then_query_and_export(spark, feedmart, feed, tmp_path):
     assert code == 0
     assert "6 checks passed" in printed
     assert "sunrise" in feedmart("query top_tags_by_volume --data ~/store")[1]
+    assert "sunrise" in feedmart("sql 'SELECT tag FROM tag_analysis' --data ~/store")[1]
 
     feedmart("query user_kpis --data ~/store --save ~/kpis")
     assert rows(spark.read.parquet(str(tmp_path / "kpis"))) == [(1, 1, 6, 1.0)]

@@ -6,7 +6,7 @@ import logging
 import pytest
 
 from feedmart import schemas
-from feedmart.ingest import accounting, flatten
+from feedmart.ingest import accounting, flatten, merge
 from feedmart.ingest.deliveries import delivered_on
 from feedmart.ingest.staging import REFUSED_FILES, StagingArea, load_files
 from feedmart.marts import maintenance
@@ -94,6 +94,14 @@ def test_flattening_reads_only_the_fields_it_needs(spark, settings, data_dir):
     assert "posts:array<struct<post_id:bigint,tags:array<string>>>" in plan
 
 
+def test_an_upsert_converts_the_feed_once_and_passes_most_posts_through(spark, settings, data_dir):
+    data = Tables(spark, data_dir)
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(merge.merged_posts(data.posts, data.records))
+    assert plan.count("posts:array<struct<post_id:bigint,post_text") == 1
+    assert "Exchange" not in plan.split("FileScan")[0]
+
+
 def test_the_daily_run_sets_bad_files_aside_and_leaves_no_scratch(
     spark, feed, tmp_path, shared_folder, caplog
 ):
