@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from feedmart import schemas
 from feedmart.ingest import merge, parsing
-from feedmart.ingest.deliveries import Bookmark
+from feedmart.ingest.deliveries import Bookmark, delivery_dates
 from feedmart.operators.frames import no_rows
 from feedmart.session import run_concurrently, run_together
 from feedmart.sources.documents import read_documents
@@ -89,6 +89,15 @@ class StagingArea:
         change.notes.setdefault("seed", self.seed)
         run_concurrently(self.spark, merge_table, self.tables if tables is None else tables)
 
+    def merge_arrivals(self, change: Transaction, records: DataFrame) -> None:
+        """Merge deliveries whatever their dates, and mark them as loaded."""
+        days, done = delivery_dates(records), _LOADED.position(change.base) or date.min
+        if days and days[0] < done:
+            log.warning("the delivery of %s came after that of %s and overwrites it", days[0], done)
+        self.merge(change, records)
+        if days:
+            change.notes |= _LOADED.moved_to(max(days[-1], done))
+
     def merge_documents(self, change: Transaction, documents: DataFrame) -> None:
         """Merge JSON documents as one delivery, and add the refused ones to ``refused_files``.
 

@@ -29,7 +29,7 @@ def load_records(records: DataFrame, area: StagingArea) -> StreamJob:
     return StreamJob(
         "load_records",
         records,
-        write=lambda change, batch, _: area.merge(change, batch),
+        write=lambda change, batch, _: area.merge_arrivals(change, batch),
         read=post_overview,
     )
 

@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 
 from feedmart.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +37,7 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def settings(spark):
     """Change session settings for the length of a ``with`` block."""
 
@@ -59,10 +58,5 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(settings):
     """Plan as for tables that are too large to broadcast or to merge into one partition."""
-    with settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    ):
+    with settings(AS_IF_LARGE):
         yield

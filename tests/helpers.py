@@ -14,6 +14,11 @@ from feedmart import schemas
 
 DAY_1, DAY_2, DAY_3 = (date(2024, 4, day) for day in (1, 2, 3))
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -96,7 +101,7 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal but for order and for the last digits of floating-point sums."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
     for got, wanted in zip(in_order(actual), in_order(expected)):
         assert all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
 

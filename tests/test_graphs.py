@@ -49,6 +49,16 @@ def test_large_edge_tables_are_not_shuffled_again_in_each_iteration(spark, as_if
     assert "Exchange" not in above_edges
 
 
+def test_salted_edges_are_rebuilt_when_cache_and_shuffle_files_are_lost(spark, as_if_large):
+    environment = spark.sparkContext._jsc.sc().env()
+    with graphs.outgoing(undirected(spark, [(0, n) for n in range(1, 2000)])) as along_edges:
+        before = rows(along_edges(spark.range(5).toDF("source")))
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+            environment.blockManager().removeRdd(cached)
+        assert rows(along_edges(spark.range(5).toDF("source"))) == before
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, as_if_large):
     chain = list(range(3000))
     star = [(9999, leaf) for leaf in range(5000, 7000)]

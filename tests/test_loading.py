@@ -6,6 +6,8 @@ import logging
 import pytest
 
 from feedmart import schemas
+from feedmart.catalog import all_queries
+from feedmart.definitions import definition
 from feedmart.ingest import accounting, flatten, merge
 from feedmart.ingest.deliveries import delivered_on
 from feedmart.ingest.staging import REFUSED_FILES, StagingArea, load_files
@@ -20,11 +22,13 @@ from tests.helpers import (
     DAY_1,
     DAY_2,
     DAY_3,
+    assert_same_rows,
     frame,
     plan_of,
     post,
     record,
     rows,
+    sql_over,
     tags,
     write_tables,
 )
@@ -166,6 +170,19 @@ def test_ids_may_be_text(spark, tmp_path):
     assert rows(run.tables[COMMENTS], "post_id", "comment_user_id") == [("p-1", "u-2")]
 
 
+@pytest.mark.parametrize(
+    "name", ["upsert_posts", "merge_comments", "breakout_posts", "mutual_comment_groups"]
+)
+def test_queries_work_on_a_store_with_text_ids(spark, tmp_path, name):
+    content = AwkwardTables(seed=4, as_id="id-{}".format).build()
+    folder = write_tables(tmp_path, schemas.TEXT_IDS, **content)
+    plain = Tables(spark, folder, schemas.TEXT_IDS)
+    TableStore(spark, folder).publish({table: plain[table] for table in content})
+    with sql_over(folder) as database:
+        expected = database.sql(definition(name)).fetchall()
+    assert_same_rows(all_queries()[name](spark, folder).collect(), expected)
+
+
 def test_the_maintained_tag_mart_follows_posts_and_counts_a_replay_once(spark):
     store = TableStore(spark)
     maintenance.start_tag_mart(

@@ -19,6 +19,7 @@ from tests.helpers import (
     arrow_table,
     at,
     comment,
+    frame,
     in_order,
     post,
     record,
@@ -72,6 +73,15 @@ def test_a_restart_loads_only_new_deliveries(site):
     assert site.run("load-records", "user_id", "shares", "stored_tags") == [(1, 1, 2)]
 
 
+def test_a_delivery_out_of_turn_is_reported_and_a_later_catch_up_skips_both(spark, site, caplog):
+    for day in (DAY_2, DAY_1):
+        site.deliver(FEED_RECORDS, record(1, day=day))
+        site.run("load-records")
+    assert "the delivery of 2024-04-01 came after that of 2024-04-02" in caplog.text
+    backlog = frame(spark, FEED_RECORDS, [record(1, day=day) for day in (DAY_1, DAY_2, DAY_3)])
+    assert site.area().pending_dates(backlog) == [DAY_3]
+
+
 def test_arriving_documents_are_loaded_or_set_aside(site):
     (site.folder / FEED_FILES / "1.json").write_text('[\n{"user_id": 1, "age": 40}\n]')
     site.run("load-documents")
