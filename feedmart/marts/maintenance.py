@@ -43,7 +43,7 @@ def start_tag_mart(store: TableStore, post_tags: DataFrame, posts: DataFrame) ->
     """Store the tag mart of the given tables together with what it is made of."""
     counters = posts.select("post_id", *signed_post_totals(+1))
     change = store.begin()
-    _CONTRIBUTIONS.revise(change, lookup_join(post_tags.distinct(), counters, "post_id", "left"))
+    _CONTRIBUTIONS.revise(change, lookup_join(post_tags, counters, "post_id", "left").distinct())
     change.replace(TAG_MART.name, _summed(change[_CONTRIBUTIONS.name]))
     return change.commit()
 

@@ -12,7 +12,7 @@ from feedmart.operators.frames import named
 from feedmart.operators.graphs import both_directions
 from feedmart.operators.ordering import top_rows_per_group, with_position
 from feedmart.operators.pairs import repeated_pairs
-from feedmart.operators.skew import lookup_join
+from feedmart.operators.skew import SALT, HotKeys, lookup_join
 from feedmart.sources.scratch import Scratch
 
 # A share is taken as if A had this many more posts without B, which discounts rare tags.
@@ -32,15 +32,18 @@ def suggest_tags(posts: DataFrame, post_tags: DataFrame, limit: int = 10) -> Dat
     votes = lookup_join(habits, scratch.save(_rules(uses, scratch)), "tag").select(
         "user_id", *named(tag="suggested", votes=F.col("uses") * F.col("vote"))
     )
+    candidates = votes.unionByName(_popular_tags(habits, limit), allowMissingColumns=True)
+    # With an author's candidates in one place, all but the best are gone before the next shuffle.
     unused = (
-        votes.unionByName(_popular_tags(habits, limit), allowMissingColumns=True)
-        .unionByName(habits, allowMissingColumns=True)
-        .groupBy("user_id", "tag")
+        HotKeys.find(habits, "user_id")
+        .gather(candidates.unionByName(habits, allowMissingColumns=True), "user_id", "tag")
+        .groupBy("user_id", SALT, "tag")
         .agg(*named(votes=F.sum("votes"), place=F.min("place"), uses=F.sum("uses")))
         .where(F.isnull("uses"))
     )
     best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("place"), "tag"]
-    return top_rows_per_group(unused, "user_id", best_first, limit).drop("votes", "place", "uses")
+    best = top_rows_per_group(unused, "user_id", best_first, limit)
+    return best.select("user_id", "rank_no", "tag")
 
 
 def _rules(uses: DataFrame, scratch: Scratch) -> DataFrame:

@@ -64,6 +64,11 @@ class HotKeys:
         fingerprint = F.xxhash64(*facts.columns, F.spark_partition_id())
         return facts.withColumn(SALT, F.pmod(fingerprint, self._pieces_of(key)).cast("int"))
 
+    def gather(self, rows: DataFrame, key: str, detail: str) -> DataFrame:
+        """Add a salt and shuffle each value's rows together; hot values are split by ``detail``."""
+        salt = F.pmod(F.xxhash64(detail), self._pieces_of(key))
+        return rows.withColumn(SALT, salt).repartition(key, SALT)
+
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Add a salt, repeating the row of each hot value once for each of its pieces."""
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
