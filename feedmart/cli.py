@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import catalog, schemas
-from feedmart.ingest import accounting, parsing
+from feedmart.ingest import accounting, inference, parsing
 from feedmart.ingest.staging import StagingArea, WrongSeed, load_files
 from feedmart.marts.catalog import MARTS, control_totals, rebuild, register_views
 from feedmart.plans import daily, warehouse
@@ -67,6 +67,12 @@ def validate(args: Namespace) -> None:
     _deliver(verdicts.orderBy(verdicts["verdict"] == parsing.ACCEPTED, "file_id"), args)
 
 
+def schema(args: Namespace) -> None:
+    """List the fields that a JSON delivery really has, those unknown to the load first."""
+    fields = inference.observed_schema(read_documents(_session(args), args.feed, args.lines))
+    _deliver(fields.orderBy("declared", "field_path"), args)
+
+
 def load(args: Namespace) -> None:
     """Merge a JSON delivery into the four staging tables in one commit."""
     merged = load_files(
@@ -178,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh", refresh, "--feed --output", "--staging --lines --text-ids")
     command("validate", validate, "--feed", "--lines --text-ids --save --rows")
+    command("schema", schema, "--feed", "--lines --save --rows")
     command("load", load, "--feed --output", "--staging --lines --text-ids")
     command("catch-up", catch_up, "--records --output", "--staging --text-ids --save --rows")
     command("marts", marts, "--staging --output", "--text-ids")

@@ -19,8 +19,9 @@ _INTEGER = r"-?\d++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # Skips strings, integers and punctuation up to the next number with a fraction or an exponent.
 _NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})(?!\s*+:)'
-# A number with several decimals, an exponent or eight whole digits may be printed differently.
-_NUMBER_AT_RISK = r"[.eE](?:(?<=\d[eE])|\d\d|(?<=\d{8}\.))[\d.eE+-]*+[\s,}\]]"
+# Spark may respell a number that has an exponent, decimals that end in 0 or start with 000, or
+# eight digits on either side of the point.
+_NUMBER_AT_RISK = r"\d[.eE](?:(?<=[eE])|\d+0\b|000|\d{8}|(?<=\d{8}\.))[\d.eE+-]*+[\s,}\]]"
 
 
 def opening_character(text: Column) -> Column:

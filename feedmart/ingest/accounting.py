@@ -21,8 +21,9 @@ def load_one_by_one(area: StagingArea, records: DataFrame) -> DataFrame:
     ``rows_after`` the commit. Deliveries that an earlier run committed are skipped.
     """
     after = area.opening_balance()
+    days = area.pending_dates(records)
     growth = []
-    for day in area.pending_dates(records):
+    for day in days:
         before, after = after, area.load(delivered_on(records, day), through=day)
         growth += [
             (day, name, after.row_count(name) - before.row_count(name), after.row_count(name))
@@ -30,8 +31,9 @@ def load_one_by_one(area: StagingArea, records: DataFrame) -> DataFrame:
         ]
 
     layout = "feed_date date, table_name string, inserted_rows bigint, rows_after bigint"
+    loaded = records.where(F.col("feed_date").isin(days))
     flattened = union_all(
-        flatten.BY_TABLE[name](records).select("feed_date", F.lit(name).alias("table_name"))
+        flatten.BY_TABLE[name](loaded).select("feed_date", F.lit(name).alias("table_name"))
         for name in area.tables
     )
     keys = ["feed_date", "table_name"]

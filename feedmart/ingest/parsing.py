@@ -18,7 +18,7 @@ from feedmart.sources.scratch import materialize
 ACCEPTED = "ok"
 
 
-def parse_documents(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> DataFrame:
+def with_verdicts(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> DataFrame:
     """Add a ``verdict``. An accepted document gets ``records``; only a refused one keeps its body.
 
     The verdict is ``ok`` for a user object or an array of them. Otherwise it is ``blank``,
@@ -45,15 +45,24 @@ def parse_documents(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> Da
     )
 
 
+def parse_documents(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> DataFrame:
+    """A row for each ``record`` of an accepted document, and one for each refused document.
+
+    This is the form to store: rows stay small, and readers can skip the fields they do not need.
+    """
+    checked = with_verdicts(documents, id_type).withColumn("has_record", entry_count("records") > 0)
+    return checked.withColumn("record", F.explode_outer("records")).drop("records")
+
+
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The user records of the accepted documents as one undated delivery, with their file ids."""
     undated = F.lit(None).cast("date").alias("feed_date")
-    return parsed.select("file_id", F.inline("records"), undated)
+    return parsed.where("has_record").select("file_id", "record.*", undated)
 
 
 def refused_documents(parsed: DataFrame) -> DataFrame:
     """The documents to send back: ``file_id``, ``verdict`` and ``body``."""
-    return parsed.where(F.col("verdict") != ACCEPTED).drop("records")
+    return parsed.where(F.col("verdict") != ACCEPTED).select("file_id", "verdict", "body")
 
 
 def record_summaries(records: DataFrame) -> DataFrame:
@@ -71,7 +80,7 @@ def file_verdicts(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> Data
 
     Copies are matched by SHA-256, so no body is ever shuffled.
     """
-    parsed = parse_documents(documents.withColumn("digest", F.sha2("body", 256)), id_type)
+    parsed = with_verdicts(documents.withColumn("digest", F.sha2("body", 256)), id_type)
     user_records = F.array_size("records").cast("long").alias("user_records")
     files = materialize(parsed.select("file_id", "digest", "verdict", user_records))
     originals = (

@@ -49,8 +49,13 @@ def start_tag_mart(store: TableStore, post_tags: DataFrame, posts: DataFrame) ->
 
 
 def apply_delivery(store: TableStore, records: DataFrame, day: date | None = None) -> Snapshot:
-    """Update the mart from one delivery. A replay finds no differences and adds nothing."""
+    """Update the mart from one delivery.
+
+    A replay counts once. It is skipped by its ``day``, or without one it finds no differences.
+    """
     change = store.begin()
+    if day and day <= (_APPLIED.position(change.base) or date.min):
+        return change.base
     with Scratch(store.spark, "tag-changes") as scratch:
         changes = scratch.save(_changed_contributions(change.base, records))
         gains = [(F.col(f"now.{total}") - or_zero(total)).alias(total) for total in POST_TOTALS]

@@ -1,4 +1,4 @@
-"""What engagement a post can expect, judged by what is known when it is published.
+"""What engagement a post can expect, going by what is known when it is published.
 
 A ridge regression weighs the track records of the post's author and tags against its length and
 its time. Track records stay in tables, so the regression has a dozen inputs at any scale.

@@ -1,7 +1,7 @@
 """The models over the staging tables of a data folder.
 
 Those that predict learn only from posts before ``cutoff``. Later posts are held out, so that the
-predictions can be judged against what really happened. Undated posts are in neither part. Given
+predictions can be compared with what really happened. Undated posts are in neither part. Given
 an ``output``, the fitted model stays there and can be loaded to score new posts.
 """
 

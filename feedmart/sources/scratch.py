@@ -31,10 +31,10 @@ class Scratch(TemporaryFolder):
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, shared_folder(spark), f"feedmart-{purpose}")
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and return them as read from the files."""
         location = self / uuid4().hex
-        rows.write.parquet(location)
+        rows.write.parquet(location, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def save_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -54,6 +54,7 @@ def test_refresh_then_query_and_export(spark, feedmart, feed, tmp_path):
 def test_the_stages_one_by_one(feedmart, feed):
     (feed / "empty.json").touch()
     assert "blank" in feedmart(f"validate --feed {feed} --rows 1")[1]
+    assert "posts[].tags[]" in feedmart(f"schema --feed {feed}")[1]
     for _ in range(2):
         assert "refused_files" in feedmart(f"load --feed {feed} --output ~/store")[1]
     assert "time_of_day_activity" in feedmart("marts --staging ~/store --output ~/store")[1]

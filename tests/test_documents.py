@@ -1,4 +1,4 @@
-"""Reading, judging and describing JSON documents. The damaged ones are made up for the tests."""
+"""Reading, checking and describing JSON documents. The damaged ones are made up for the tests."""
 
 import gzip
 import json
@@ -42,8 +42,8 @@ def documents(spark, bodies):
 
 
 def verdicts(spark, bodies) -> dict[str, str]:
-    judged = rows(parsing.parse_documents(documents(spark, bodies)), "file_id", "verdict")
-    return {bodies[n]: verdict for n, verdict in judged}
+    checked = rows(parsing.with_verdicts(documents(spark, bodies)), "file_id", "verdict")
+    return {bodies[n]: verdict for n, verdict in checked}
 
 
 def test_every_kind_of_fault_gets_its_verdict(spark):
@@ -70,13 +70,19 @@ def test_random_damage_is_malformed_exactly_when_python_rejects_it(spark):
             return True
         return False
 
-    judged = verdicts(spark, sorted(bodies))
-    assert {body for body in bodies if judged[body] == "malformed"} == set(filter(rejected, bodies))
+    checked = verdicts(spark, sorted(bodies))
+    malformed = {body for body in bodies if checked[body] == "malformed"}
+    assert malformed == set(filter(rejected, bodies))
 
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
     numbers = ["30", "-1", "9" * 30, "25.7", "25.0"]
     numbers += ["25.70", "1e3", "1.5E-2", "12345678.9", "0.0001"]
+    dice = random.Random(8)
+    numbers += [
+        f"{dice.uniform(-1, 1) * 10 ** dice.randint(-4, 9):.{dice.randint(1, 10)}f}"
+        for _ in range(5000)
+    ]
     name = 'quoted \\" 1.50, "age": 2.50}'
     bodies = [f'{{"name": {json.dumps(name)}, "age": {number}}}' for number in numbers]
     records = parsing.accepted_records(parsing.parse_documents(documents(spark, bodies)))
@@ -91,8 +97,8 @@ def test_a_refused_document_gives_no_records_and_keeps_its_body(spark):
 
 
 def test_copies_point_to_the_first_file(spark):
-    judged = parsing.file_verdicts(documents(spark, ["", "[{}]", "", "[{}] ", "[{}]", ""]))
-    assert rows(judged, "file_id", "user_records", "copy_of") == [
+    checked = parsing.file_verdicts(documents(spark, ["", "[{}]", "", "[{}] ", "[{}]", ""]))
+    assert rows(checked, "file_id", "user_records", "copy_of") == [
         (0, None, None),
         (1, 1, None),
         (2, None, 0),
@@ -102,15 +108,15 @@ def test_copies_point_to_the_first_file(spark):
     ]
 
 
-def test_loose_files_are_all_judged_even_empty_ones(spark, tmp_path):
+def test_loose_files_are_all_checked_even_empty_ones(spark, tmp_path):
     (tmp_path / "part two").mkdir()
     (tmp_path / "pretty.json").write_text(json.dumps([{"user_id": 1}, {"user_id": 2}], indent=2))
     (tmp_path / "part two" / "marked é.json").write_text('{"user_id": 3}', encoding="utf-8-sig")
     (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b'{"user_id": 4}'))
     (tmp_path / "part two" / "empty.json").touch()
     (tmp_path / "latin.json").write_text('{"name": "Zoë"}', encoding="latin-1")
-    judged = rows(parsing.file_verdicts(read_documents(spark, str(tmp_path))))
-    assert [(path.rsplit("/")[-1], verdict, n) for path, verdict, n, _ in judged] == [
+    checked = rows(parsing.file_verdicts(read_documents(spark, str(tmp_path))))
+    assert [(path.rsplit("/")[-1], verdict, n) for path, verdict, n, _ in checked] == [
         ("latin.json", "malformed", None),
         ("packed.json.gz", "ok", 1),
         ("empty.json", "blank", None),
@@ -119,12 +125,22 @@ def test_loose_files_are_all_judged_even_empty_ones(spark, tmp_path):
     ]
 
 
-def test_json_lines_are_judged_line_by_line(spark, tmp_path):
+def test_json_lines_are_checked_line_by_line(spark, tmp_path):
     (tmp_path / "feed.jsonl").write_text('{"user_id": 1}\n\n{"user_id": 2}\n{"user_')
     parsed = parsing.parse_documents(read_documents(spark, str(tmp_path), lines=True))
     assert rows(parsed, "verdict") == [("malformed",), ("ok",), ("ok",)]
 
 
+def test_hostile_documents_do_not_stop_a_job(spark):
+    bodies = [
+        '{"\\ud800": "\\ud800"}',
+        '{"deep":' + "[" * 200_000,
+        '{"age": 1.50, "endless": "' + "\\n" * 200_000,
+    ]
+    assert list(verdicts(spark, bodies).values()) == ["ok", "malformed", "malformed"]
+    assert rows(inference.observed_schema(documents(spark, bodies))) == [("?", "string", False)]
+
+
 def test_the_observed_schema_unites_all_documents(spark):
     bodies = [
         '{"user_id": 1, "age": 30, "a": null, "size": 1, "mixed": {"inner": [1]}, "none": []}',

@@ -183,6 +183,15 @@ def test_queries_work_on_a_store_with_text_ids(spark, tmp_path, name):
     assert_same_rows(all_queries()[name](spark, folder).collect(), expected)
 
 
+def test_an_old_delivery_sent_again_does_not_turn_the_tag_mart_back(spark):
+    store = TableStore(spark)
+    maintenance.start_tag_mart(store, frame(spark, POST_TAGS, []), frame(spark, POSTS, []))
+    for day, shares in ((DAY_1, "1"), (DAY_2, "2"), (DAY_1, "1")):
+        delivered = record(1, {"post_id": 7, "shares": shares, "tags": ["a"]}, day=day)
+        stored = maintenance.apply_delivery(store, frame(spark, FEED_RECORDS, [delivered]), day)
+    assert rows(stored["tag_analysis"], "tag", "total_shares") == [("a", 2)]
+
+
 def test_the_maintained_tag_mart_follows_posts_and_counts_a_replay_once(spark):
     store = TableStore(spark)
     maintenance.start_tag_mart(
