@@ -50,14 +50,14 @@ def parse_documents(documents: DataFrame, id_type: DataType = NUMERIC_IDS) -> Da
 
     This is the form to store: rows stay small, and readers can skip the fields they do not need.
     """
-    checked = with_verdicts(documents, id_type).withColumn("has_record", entry_count("records") > 0)
+    checked = with_verdicts(documents, id_type)
     return checked.withColumn("record", F.explode_outer("records")).drop("records")
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The user records of the accepted documents as one undated delivery, with their file ids."""
     undated = F.lit(None).cast("date").alias("feed_date")
-    return parsed.where("has_record").select("file_id", "record.*", undated)
+    return parsed.where(F.isnotnull("record")).select("file_id", "record.*", undated)
 
 
 def refused_documents(parsed: DataFrame) -> DataFrame:

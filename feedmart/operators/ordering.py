@@ -26,7 +26,8 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 def top_rows_per_group(rows: DataFrame, group: str, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of every group, led by the group and their ``rank_no``.
 
-    Spark applies such a limit in every task before the shuffle, so a large group arrives small.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a large group arrives
+    small.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     ranked = rows.select(group, rank.alias("rank_no"), *rows.drop(group).columns)

@@ -7,7 +7,8 @@ import random
 from feedmart.ingest import inference, parsing
 from feedmart.schemas import FEED_FILES
 from feedmart.sources.documents import read_documents
-from tests.helpers import frame, rows
+from feedmart.sources.scratch import materialize
+from tests.helpers import frame, plan_of, rows
 
 VERDICTS = {
     "ok": [
@@ -96,6 +97,14 @@ def test_a_refused_document_gives_no_records_and_keeps_its_body(spark):
     assert rows(parsing.refused_documents(parsed)) == [(0, "wrong_type", half_good)]
 
 
+def test_stored_records_can_be_read_field_by_field(spark, settings):
+    parsed = materialize(parsing.parse_documents(documents(spark, ["[]", "[{}, {}]", ""])))
+    ids = parsing.accepted_records(parsed).select("user_id")
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "ReadSchema: struct<record:struct<user_id:bigint>>" in plan_of(ids)
+    assert rows(ids) == [(None,), (None,)]
+
+
 def test_copies_point_to_the_first_file(spark):
     checked = parsing.file_verdicts(documents(spark, ["", "[{}]", "", "[{}] ", "[{}]", ""]))
     assert rows(checked, "file_id", "user_records", "copy_of") == [

@@ -53,6 +53,13 @@ def test_evenly_spread_keys_are_not_hot(spark):
     assert not HotKeys.find(spark.range(200_000).selectExpr("id % 300 AS key"), "key")
 
 
+def test_a_large_cluster_splits_more_keys_into_more_pieces(spark, settings):
+    keys = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
+    with settings({"spark.sql.shuffle.partitions": "20000"}):
+        pieces = HotKeys.find(keys, "key").pieces
+    assert pieces == {-1: 2048} | dict.fromkeys(range(1000), 4)
+
+
 def test_frequent_values_are_found_among_many_rare_ones(spark):
     values = spark.range(400_000, numPartitions=70).selectExpr(
         "CASE WHEN id % 10 = 0 THEN 'a' WHEN id % 100 = 1 THEN NULL "
