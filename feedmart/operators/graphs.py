@@ -15,11 +15,14 @@ from feedmart.operators.frames import named
 from feedmart.operators.skew import SALT, HotKeys, lookup_join
 from feedmart.session import fits_broadcast
 from feedmart.sources.scratch import Scratch, materialize
-from feedmart.sources.store import TableStore
+from feedmart.sources.store import TableStore, Transaction
 
 # Joins edges to a table with one row per ``source``.
 EdgeJoin = Callable[[DataFrame], DataFrame]
 
+_REACHED = "reached"
+_FIRST_LAP_HOPS = 6
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse, with any other columns unchanged."""
@@ -47,24 +50,18 @@ def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each ``vertex`` that can be reached from ``starts``, in how few ``hops``, and from which.
 
     ``start`` is the lowest of those at that distance. The search is breadth-first and goes on
-    until it finds nothing new.
+    until it finds nothing new. Most of a social graph is reached in a few hops, so edges into
+    reached vertices are dropped now and then, which makes the long tail cheap.
     """
     with Scratch(edges.sparkSession, "search") as scratch:
         search = TableStore(scratch.spark, scratch.location).begin()
-        found = starts.select(named(source="vertex", start="vertex"))
-        with outgoing(scratch.save(edges.select("source", "target"))) as along_edges:
-            for hops in count():
-                if not search.append("reached", found.withColumn("hops", F.lit(hops))):
-                    break
-                reached = search["reached"]
-                found = (
-                    along_edges(reached.where(F.col("hops") == hops))
-                    .groupBy(F.col("target").alias("source"))
-                    .agg(F.min("start").alias("start"))
-                    .join(reached, "source", "left_anti")
-                )
-        vertex = F.col("source").alias("vertex")
-        return materialize(search["reached"].select(vertex, "hops", "start"))
+        search.append(_REACHED, starts.select("vertex", *named(hops=F.lit(0), start="vertex")))
+        edges, lap = scratch.save(edges.select("source", "target")), range(_FIRST_LAP_HOPS)
+        while _advance(search, edges, lap):
+            reached = search[_REACHED].select(F.col("vertex").alias("target"))
+            edges = scratch.save(lookup_join(edges, reached, "target", "left_anti"))
+            lap = range(lap.stop, 2 * lap.stop)
+        return materialize(search[_REACHED])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -91,6 +88,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(lookup_join(labels, found, "label").drop("label"))
 
 
+def _advance(search: Transaction, edges: DataFrame, lap: range) -> bool:
+    """Go one hop further from each distance in ``lap``. False once nothing new is found."""
+    with outgoing(edges) as along_edges:
+        for hops in lap:
+            # No edge is left that leads to a vertex of an earlier lap.
+            recent = search[_REACHED].where(F.col("hops") >= lap.start)
+            frontier = recent.where(F.col("hops") == hops).withColumnRenamed("vertex", "source")
+            found = (
+                along_edges(frontier)
+                .groupBy(F.col("target").alias("vertex"))
+                .agg(*named(hops=F.lit(hops + 1), start=F.min("start")))
+                .join(recent, "vertex", "left_anti")
+            )
+            if not search.append(_REACHED, found):
+                return False
+    return True
+
+
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge by their label, given ``vertex`` and ``label``."""
     labelled = edges

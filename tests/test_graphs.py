@@ -80,6 +80,19 @@ def test_the_search_follows_direction_to_any_depth_and_prefers_the_lower_start(s
     ]
 
 
+def test_the_search_matches_brute_force_on_a_long_thin_graph(spark, as_if_large):
+    dice = random.Random(2)
+    edges = {(n, n + dice.choice([-25, -9, -1, 4, 11, 20])) for n in range(250) for _ in range(5)}
+    frontier, expected = {0: 0, 3: 3}, {}
+    for hops in range(len(edges)):
+        expected |= {vertex: (vertex, hops, start) for vertex, start in frontier.items()}
+        offers = [(frontier[s], t) for s, t in edges if s in frontier and t not in expected]
+        frontier = {vertex: start for start, vertex in sorted(offers, reverse=True)}
+    assert max(hops for _, hops, _ in expected.values()) > 12
+    starts = spark.createDataFrame([(0,), (3,)], "vertex long")
+    assert rows(graphs.nearest_start(edge_table(spark, edges), starts)) == sorted(expected.values())
+
+
 def test_communities_are_the_cliques_of_a_ring(spark):
     cliques = [list(range(start, start + 8)) for start in range(0, 48, 8)]
     edges = [edge for clique in cliques for edge in combinations(clique, 2)]
