@@ -25,6 +25,8 @@ _SHINGLE_BITS = 63 - (PORTION_ROWS - 1).bit_length()
 # Times are whole ticks, so a point has the same time however the gaps before it were added up.
 _TICKS = 2**40
 _NEVER = np.iinfo(np.int64).max
+# Even the shortest text draws about eight points for every place.
+_TEXTS_AT_ONCE = 64
 
 
 class Bags(NamedTuple):
@@ -81,13 +83,14 @@ def signatures(bags: Bags, places: int) -> np.ndarray:
     earliest = np.full((len(weight), places), _NEVER)
     # By this time, 19 texts in 20 have a point in every place. The others try again for longer.
     horizon = (_TICKS * places * (math.log(places) + 3) / np.maximum(weight, 1)).astype(np.int64)
-    unfinished = np.flatnonzero(weight)
-    while len(unfinished):
-        which, at = arrays.ranges(bags.offsets[unfinished], np.diff(bags.offsets)[unfinished])
-        levels = _early_levels(unfinished[which], bags.shingle[at], bags.count[at], horizon)
-        _record_points(earliest, *levels, horizon)
-        unfinished = unfinished[earliest[unfinished].max(axis=1) > horizon[unfinished]]
-        horizon[unfinished] += horizon[unfinished] // 2
+    for start in range(0, len(weight), _TEXTS_AT_ONCE):
+        unfinished = start + np.flatnonzero(weight[start : start + _TEXTS_AT_ONCE])
+        while len(unfinished):
+            which, at = arrays.ranges(bags.offsets[unfinished], np.diff(bags.offsets)[unfinished])
+            levels = _early_levels(unfinished[which], bags.shingle[at], bags.count[at], horizon)
+            _record_points(earliest, *levels, horizon)
+            unfinished = unfinished[earliest[unfinished].max(axis=1) > horizon[unfinished]]
+            horizon[unfinished] += horizon[unfinished] // 2
     return (arrays.mix(earliest) >> np.uint64(48)).astype("<u2")
 
 

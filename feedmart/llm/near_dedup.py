@@ -175,7 +175,10 @@ class _Linker:
             yield tiles.filter(has_partner).columns
 
         def verify_links(tiles):
-            yield _verified_links(tiles, banding)
+            starts = arrays.run_offsets(tiles["tile"].to_numpy())
+            shingles = arrays.offsets_of(tiles["weight"].to_numpy())[starts]
+            for part in arrays.portions(shingles, banding.tile_shingles):
+                yield _verified_links(tiles[starts[part.start] : starts[part.stop]], banding)
 
         signed = tiled.drop("weight").join(self._signed, _DOCUMENT).select(_TILED_COLUMNS)
         plausible = self._scratch.save(map_groups(signed, "tile", keep_plausible, _TILED))
