@@ -7,6 +7,7 @@ training code maps them into memory, and Spark can measure, join and hash it wit
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 2**19
 # The last but one byte of every white space character beyond ASCII, in UTF-8, is one of these.
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_ASCII_LETTERS = tuple(ascii_letters.encode())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -40,9 +42,10 @@ def id_array(ids: Column | str) -> Column:
 class TextEncoder:
     """Encodes whole texts with a function that encodes a list of short ones.
 
-    Texts are cut where white space follows anything else. That is right for the usual byte-level
-    split pattern, none of whose matches reaches or looks across such a place. A bounded number of
-    words are remembered, so a broadcast encoder gets faster as a worker goes on using it.
+    Texts are cut where white space follows anything else, or a comma or full stop a letter. That is
+    right for the usual byte-level split pattern, none of whose matches reaches or looks across such
+    a place. A bounded number of words are remembered, so a broadcast encoder gets faster as a
+    worker goes on using it.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
@@ -60,15 +63,14 @@ class TextEncoder:
         return arrays.from_bytes(packed, word_offsets[np.searchsorted(cuts, offsets)])
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode_words(new)))
-        ids = [self._known[word] for word in words]
+        ids = list(map(self._known.get, words))
+        missing = [place for place, known in enumerate(ids) if known is None]
+        for place, encoded in zip(missing, self._encode_words([words[x] for x in missing])):
+            ids[place] = encoded
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known = dict(zip(words, ids))
+            self._known, missing = {}, range(len(words))
         # Long words seldom come again, and would make the memory's size in bytes unbounded.
-        for word in new:
-            if len(word) > 32:
-                del self._known[word]
+        self._known.update((words[x], ids[x]) for x in missing if len(words[x]) <= 32)
         return ids
 
 
@@ -76,6 +78,9 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     before = data[spaces - 1]
     maybe_space = (before >= 0x80) & np.isin(data[spaces - 2], _INSIDE_WIDE_SPACE)
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(before > ord(" ")) & ~maybe_space]] = is_cut[offsets] = True
+    is_cut[spaces[(before > ord(" ")) & ~maybe_space]] = True
+    is_cut[marks[np.isin(data[marks - 1], _ASCII_LETTERS)]] = True
+    is_cut[offsets] = True
     return np.flatnonzero(is_cut)
