@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from feedmart.llm import arrays
 from feedmart.llm.numbering import numbered_within
-from feedmart.llm.tasks import map_texts, readable, share
+from feedmart.llm.tasks import map_texts, readable, share, workspace
 from feedmart.llm.tokens import ID, TextEncoder
 from feedmart.operators.frames import named
 from feedmart.sources.scratch import materialize
@@ -139,7 +139,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     not shuffled, and take a number from their place in the input, so ids are not consecutive.
     """
     fields = named(serial=F.monotonically_increasing_id(), row=F.struct("*"))
-    stored = materialize(pieces.select("doc_id", "piece", "length", *fields))
+    with workspace(pieces.sparkSession, "packing"):
+        stored = materialize(pieces.select("doc_id", "piece", "length", *fields))
     is_full = F.col("length").eqNullSafe(capacity)
     partial = stored.where(~is_full)
     # Valid lengths are fewer than the capacity, so this limit only cuts an error short.

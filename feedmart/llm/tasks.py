@@ -19,13 +19,18 @@ from feedmart.sources.scratch import Scratch
 PORTION_BYTES = 2**21
 PORTION_ROWS = 2**12
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LEAN_SETTINGS = {
+    # Each step frees its shuffle files as soon as its result is saved.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both ends of the pipe to Python hold several batches, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
-    """Room for a job of several steps, each of which frees its shuffle files once it is saved."""
-    with unless_configured(spark, _RELEASE_SHUFFLES), Scratch(spark, purpose) as scratch:
+    """Room for a job of several steps, with settings that spare disk and memory meanwhile."""
+    with unless_configured(spark, _LEAN_SETTINGS), Scratch(spark, purpose) as scratch:
         yield scratch
 
 
