@@ -6,22 +6,24 @@ the readable part of a damaged one, and respells numbers that it reads as text.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    # By default the parser calls long texts, long numbers and deep nesting malformed.
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_INTEGER = r"-?\d++(?![.eE])"
+_INTEGER = r"(?!-0\b)-?\d++(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-# Skips strings, integers and punctuation up to the next number with a fraction or an exponent.
-_NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})(?!\s*+:)'
-# Spark may respell a number that has an exponent, decimals that end in 0 or start with 000, or
-# eight digits on either side of the point.
-_NUMBER_AT_RISK = r"\d[.eE](?:(?<=[eE])|\d+0\b|000|\d{8}|(?<=\d{8}\.))[\d.eE+-]*+[\s,}\]]"
+# Spark may respell -0, and a number that has an exponent, decimals that end in 0 or start with 000,
+# or eight digits on either side of the point.
+_NUMBER_AT_RISK = (
+    r"\d(?:[.eE](?:(?<=[eE])|\d+0\b|000|\d{8}|(?<=\d{8}\.))[\d.eE+-]*+|(?<=-0))[\s,}\]]"
+)
 
 
 def opening_character(text: Column) -> Column:
@@ -42,16 +44,28 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
     return _parse_sealed(text, data_type)[0]
 
 
-def _quote_fractions(text: Column) -> Column:
-    """Quote non-integer numbers, so that ``1.50`` is not read as ``1.5``.
+def _quote_fractions(text: Column, data_type: DataType) -> Column:
+    """Quote non-integer numbers, so that ``1.50`` is not read as ``1.5``, and ``-0`` in text.
 
     Valid text stays valid, and invalid text invalid. Most texts have no number at risk, which is
     far cheaper to see than to rewrite them.
     """
-    quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    text_names = "|".join(sorted(_text_fields(data_type)))
+    other_zero = rf'(?!"(?:{text_names})"){_STRING}\s*+:\s*+-0(?![\d.eE])'
+    # Skips strings, integers and punctuation up to the next number to quote.
+    next_number = rf'\G((?:{other_zero}|{_STRING}|[^"\d-]++|{_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+    quoted = F.regexp_replace(text, next_number, '$1"$2"')
     return F.when(text.rlike(_NUMBER_AT_RISK), quoted).otherwise(text)
 
 
+def _text_fields(data_type: DataType) -> set[str]:
+    if isinstance(data_type, ArrayType):
+        return _text_fields(data_type.elementType)
+    fields = data_type.fields if isinstance(data_type, StructType) else []
+    own = {field.name for field in fields if isinstance(field.dataType, StringType)}
+    return own.union(*(_text_fields(field.dataType) for field in fields))
+
+
 def _parse_sealed(text: Column, data_type: DataType) -> Column:
     """A list that starts with the text's value, or null.
 
@@ -62,7 +76,7 @@ def _parse_sealed(text: Column, data_type: DataType) -> Column:
     before, after = F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal)
     sealed = F.concat(
         *(F.lit('{"sealed":{"'), before, F.lit('":')),
-        _quote_fractions(text),
+        _quote_fractions(text, data_type),
         *(F.lit(',"'), after, F.lit('":null}}')),
     )
     keys = F.array(before, after)

@@ -77,7 +77,7 @@ def test_random_damage_is_malformed_exactly_when_python_rejects_it(spark):
 
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
-    numbers = ["30", "-1", "9" * 30, "25.7", "25.0"]
+    numbers = ["30", "-1", "-0", "-0.0", "9" * 30, "25.7", "25.0"]
     numbers += ["25.70", "1e3", "1.5E-2", "12345678.9", "0.0001"]
     dice = random.Random(8)
     numbers += [
@@ -90,6 +90,25 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     assert rows(records, "file_id", "age", "name") == [(n, x, name) for n, x in enumerate(numbers)]
 
 
+def test_minus_zero_is_a_number_where_one_belongs(spark):
+    body = '{"user_id": -0, "age": -0, "posts": [{"post_id" : -0, "tags": [-0, -0e1]}]}'
+    records = parsing.accepted_records(parsing.parse_documents(documents(spark, [body])))
+    assert rows(records, "user_id", "age", "posts.post_id", "posts.tags") == [
+        (0, "-0", [0], [["-0", "-0e1"]])
+    ]
+
+
+def test_size_alone_makes_no_document_malformed(spark):
+    bodies = [
+        '{"name": "' + "x" * 21_000_000 + '"}',
+        '{"age": ' + "7" * 5000 + "}",
+        '{"deep": ' + "[" * 1200 + "]" * 1200 + "}",
+    ]
+    assert list(verdicts(spark, bodies).values()) == ["ok"] * 3
+    observed = inference.observed_schema(documents(spark, bodies[:2]))
+    assert rows(observed) == [("age", "bigint", True), ("name", "string", True)]
+
+
 def test_a_refused_document_gives_no_records_and_keeps_its_body(spark):
     half_good = '[{"user_id": 1}, {"user_id": "two"}]'
     parsed = parsing.parse_documents(documents(spark, [half_good, '{"user_id": 3}']))
