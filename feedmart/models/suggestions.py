@@ -1,76 +1,74 @@
-"""Hashtags that a creator has not used yet, but that others put beside the ones they do use.
+"""Hashtags that a creator has not used yet, but that are popular in the topics they post about.
 
-The model is a set of association rules: of the posts tagged A, such a share is also tagged B. Every
-use of A then votes for B with that share. Widely used tags fill any places that are left.
+Tags are grouped into topics by the posts they share. Every use of a topic votes for its tags in
+proportion to their numbers of authors. The model is thus one row per tag, however many tags a post
+has. Widely used tags fill any places that are left.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.marts.build import tagged_posts
+from feedmart.operators.communities import find_communities
 from feedmart.operators.frames import named
-from feedmart.operators.graphs import both_directions
 from feedmart.operators.ordering import top_rows_per_group, with_position
-from feedmart.operators.pairs import repeated_pairs
 from feedmart.operators.skew import SALT, HotKeys, lookup_join
 from feedmart.sources.scratch import Scratch
 
-# A share is taken as if A had this many more posts without B, which discounts rare tags.
-_PRIOR_POSTS = 20
-_MIN_SHARE = 0.02
-# Votes are whole millionths, so that their sums do not depend on the order of addition.
-_VOTE_UNITS = 1_000_000
 _PLACES_PER_ROW = 4096
 
 
-def suggest_tags(posts: DataFrame, post_tags: DataFrame, limit: int = 10) -> DataFrame:
-    """For each author of a tagged post, ``limit`` tags of other posts, or all there are."""
+def suggest_tags(
+    posts: DataFrame, post_tags: DataFrame, limit: int = 10, prior_authors: int = 100
+) -> DataFrame:
+    """For each author of a tagged post, ``limit`` tags of other posts, or all there are.
+
+    A tag's share of its topic is taken as if the topic had ``prior_authors`` more, which discounts
+    topics that rest on a few posts.
+    """
     scratch = Scratch(posts.sparkSession, "suggestions")
     uses = scratch.save(tagged_posts(post_tags, posts.where(F.isnotnull("user_id")), "user_id"))
+    topics = find_communities(uses.select(named(basket="post_id", item="tag")), scratch)
+    topics = topics.select(named(tag="item", topic=F.concat(F.lit("topic "), "label")))
     habits = scratch.save(uses.groupBy("user_id", "tag").agg(F.count("*").alias("uses")))
 
-    votes = lookup_join(habits, scratch.save(_rules(uses, scratch)), "tag").select(
-        "user_id", *named(tag="suggested", votes=F.col("uses") * F.col("vote"))
-    )
-    candidates = votes.unionByName(_popular_tags(habits, limit), allowMissingColumns=True)
+    # All tags together are one more topic, whose suggestions have no votes and so come last.
+    overall = habits.withColumns({"topic": F.lit("all"), "uses": F.lit(0)})
+    by_topic = scratch.save(lookup_join(habits, topics, "tag").unionByName(overall))
+    candidates = _leading_tags(by_topic, limit, prior_authors)
     # With an author's candidates in one place, all but the best are gone before the next shuffle.
     unused = (
         HotKeys.find(habits, "user_id")
         .gather(candidates.unionByName(habits, allowMissingColumns=True), "user_id", "tag")
         .groupBy("user_id", SALT, "tag")
-        .agg(*named(votes=F.sum("votes"), place=F.min("place"), uses=F.sum("uses")))
+        .agg(*named(votes=F.max("votes"), authors=F.max("authors"), uses=F.sum("uses")))
         .where(F.isnull("uses"))
     )
-    best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("place"), "tag"]
-    best = top_rows_per_group(unused, "user_id", best_first, limit)
+    best = top_rows_per_group(unused, "user_id", [F.desc("votes"), F.desc("authors"), "tag"], limit)
     return best.select("user_id", "rank_no", "tag")
 
 
-def _rules(uses: DataFrame, scratch: Scratch) -> DataFrame:
-    baskets = uses.select(named(basket="post_id", item="tag", weight=F.lit(1)))
-    pairs = repeated_pairs(baskets, scratch).select(*named(source="a", target="b"), "shared")
-    posts_per_tag = uses.groupBy(F.col("tag").alias("source")).count()
-    share = F.col("shared") / (F.col("count") + _PRIOR_POSTS)
-    return (
-        lookup_join(both_directions(pairs), posts_per_tag, "source")
-        .where(share >= _MIN_SHARE)
-        .select(named(tag="source", suggested="target", vote=F.floor(share * _VOTE_UNITS)))
-    )
-
-
-def _popular_tags(habits: DataFrame, limit: int) -> DataFrame:
-    """For each author, enough of the most widely used tags to hold ``limit`` that are new to them.
+def _leading_tags(habits: DataFrame, limit: int, prior_authors: int) -> DataFrame:
+    """From each topic of each author, enough leading tags to hold ``limit`` that are new to them.
 
     That is ``limit`` more than they have used. A long list is made in pieces by many tasks.
     """
-    ranking = with_position(habits.groupBy("tag").count(), [F.desc("count"), "tag"], "place")
-    first, last = F.col("first"), F.col("count") + limit
-    piece = F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))
+    tags = habits.groupBy("topic", "tag").agg(F.count("*").alias("authors"))
+    ranking = with_position(tags, ["topic", F.desc("authors"), "tag"], "place")
+    topics = ranking.groupBy("topic").agg(
+        *named(start=F.min("place"), end=F.max("place"), all_authors=F.sum("authors"))
+    )
+    interests = habits.groupBy("user_id", "topic").agg(*named(n=F.count("*"), uses=F.sum("uses")))
+    first, last = F.col("first"), F.least(F.col("start") + F.col("n") + limit - 1, "end")
     places = (
-        habits.groupBy("user_id")
-        .count()
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        lookup_join(interests, topics, "topic", skewed_like=habits)
+        .withColumn("first", F.explode(F.sequence("start", last, F.lit(_PLACES_PER_ROW))))
         .repartition("user_id", "first")
-        .withColumn("place", F.explode(piece))
+        .select(
+            "user_id",
+            (F.col("uses") / (F.col("all_authors") + prior_authors)).alias("vote"),
+            F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))).alias("place"),
+        )
     )
-    return lookup_join(places.select("user_id", "place"), ranking.drop("count"), "place")
+    votes = (F.col("vote") * F.col("authors")).alias("votes")
+    return lookup_join(places, ranking, "place").select("user_id", "tag", "authors", votes)

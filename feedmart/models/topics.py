@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.communities import find_communities
 from feedmart.operators.frames import named
-from feedmart.operators.graphs import both_directions
-from feedmart.operators.pairs import related_pairs
 from feedmart.operators.skew import lookup_join
 from feedmart.sources.scratch import Scratch
 
@@ -14,19 +12,17 @@ from feedmart.sources.scratch import Scratch
 def tag_topics(post_tags: DataFrame, min_posts: int = 5) -> DataFrame:
     """Each tag with at least ``min_posts`` posts and its ``topic``, named after its busiest tag.
 
-    Two tags are related by the posts they share. Meeting just once, in a post stuffed with tags,
-    is not taken as a relation. A tag without relations is a topic of its own.
+    Two tags are related by every post that they share, however many other tags it has. A tag
+    without relations is a topic of its own.
     """
     scratch = Scratch(post_tags.sparkSession, "topics")
     counts = post_tags.groupBy("tag").agg(F.count("*").alias("total_posts"))
     tags = scratch.save(counts.where(F.col("total_posts") >= min_posts))
-    baskets = lookup_join(post_tags, tags.select("tag"), "tag", "left_semi").select(
-        named(basket="post_id", item="tag", weight=F.lit(1))
-    )
-    relations = related_pairs(baskets, scratch).select(*named(source="a", target="b"), "weight")
-    communities = find_communities(scratch.save(both_directions(relations)), scratch)
+    uses = lookup_join(post_tags, tags.select("tag"), "tag", "left_semi")
+    baskets = scratch.save(uses.select(named(basket="post_id", item="tag")))
+    communities = find_communities(baskets, scratch)
 
-    members = tags.join(communities.withColumnRenamed("vertex", "tag"), "tag", "left")
+    members = tags.join(communities.withColumnRenamed("item", "tag"), "tag", "left")
     busiest = F.min(F.struct(-F.col("total_posts"), "tag"))["tag"].alias("busiest")
     names = members.groupBy("label").agg(busiest)
     return lookup_join(members, scratch.save(names), "label", "left").select(

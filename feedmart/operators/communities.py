@@ -1,68 +1,86 @@
-"""Communities of a weighted graph, by local moves that raise its modularity.
+"""Communities of items that share baskets, by local moves that raise the modularity.
 
-This is the first phase of the Louvain method (Blondel et al., 2008) with all vertices deciding at
+Two items are linked once for every basket that they share, whatever its size. Those links are
+never listed. How often each community occurs in each basket gives their sums exactly, so the work
+stays in proportion to the rows.
+
+This is the first phase of the Louvain method (Blondel et al., 2008) with all items deciding at
 once. Two neighbours could then swap places for ever, so a random quarter sits out each sweep.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.frames import named
-from feedmart.operators.graphs import EdgeJoin, outgoing
-from feedmart.operators.skew import lookup_join
+from feedmart.operators.ordering import top_rows_per_group
+from feedmart.operators.skew import HotKeys, lookup_join
 from feedmart.sources.scratch import Scratch
 
 
 def find_communities(
-    edges: DataFrame, scratch: Scratch, min_gain: float = 0.01, max_sweeps: int = 20
+    rows: DataFrame, scratch: Scratch, min_gain: float = 0.01, proposals: int = 8
 ) -> DataFrame:
-    """Each ``vertex`` with a ``label`` that it shares with its community, saved in ``scratch``.
+    """Each ``item`` that shares a basket, with its community's ``label``, saved in ``scratch``.
 
-    ``edges`` must be stored, with a ``weight`` and both directions of every edge. The search ends
-    once a sweep has added less than ``min_gain`` to the modularity.
+    ``rows`` must be stored, with distinct ``basket`` and ``item``. In a sweep, every basket
+    proposes as many of its largest communities to its items as ``proposals`` says. The search ends
+    once a sweep has added less than ``min_gain`` to the modularity, and the best one counts.
     """
-    strengths = edges.groupBy("source").agg(F.sum("weight").cast("double").alias("strength"))
-    members, total = scratch.save_measured(
-        strengths.withColumn("label", F.col("source")), F.sum("strength")
-    )
-    targets = members.select(F.col("source").alias("target"), "strength")
-    with outgoing(scratch.save(lookup_join(edges, targets, "target"))) as along_edges:
-        modularity = -1.0
-        for sweep in range(max_sweeps if total else 0):
-            previous = modularity
-            moved = _sweep(members, along_edges, total, sweep)
-            members, modularity = scratch.save_measured(moved, F.sum("fit_before") / total)
-            if modularity - previous < min_gain:
-                break
-    return members.select(F.col("source").alias("vertex"), "label")
+    sizes = rows.groupBy("basket").count().where(F.col("count") > 1)
+    rows = scratch.save(lookup_join(rows.select("basket", "item"), sizes, "basket"))
+    strength = F.sum(F.col("count") - 1).cast("double")
+    alone = rows.groupBy("item").agg(*named(strength=strength, label="item"))
+    members, total = scratch.save_measured(alone, F.sum("strength"))
+    hot_items, hot_baskets = (HotKeys.find(rows, key) for key in ("item", "basket"))
 
+    best, best_modularity = members, -math.inf
+    for sweep in count() if total else ():
+        volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
+        placed = lookup_join(members.drop("fit_before"), volumes, "label")
+        labelled = scratch.save(hot_items.join(rows.drop("count"), placed, ["item"]))
+        moved = _move(_options(labelled, hot_baskets, proposals), total, sweep)
+        # A sweep measures the labels that it starts from.
+        moved, modularity = scratch.save_measured(moved, F.sum("fit_before") / total)
+        if modularity > best_modularity:
+            best = members
+        if modularity <= best_modularity + min_gain:
+            break
+        members, best_modularity = moved, modularity
+    return best.select("item", "label")
 
-def _sweep(members: DataFrame, along_edges: EdgeJoin, total: float, sweep: int) -> DataFrame:
-    """Move vertices to the neighbouring community that they fit best."""
-    members = members.select("source", "strength", "label")
-    volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
-    members = lookup_join(members, volumes, "label")
 
-    offers = along_edges(members.drop("strength")).drop("source")
-    staying = members.withColumnRenamed("source", "target").withColumn("own", F.lit(True))
-    options = (
-        offers.unionByName(staying, allowMissingColumns=True)
-        .fillna({"weight": 0, "own": False})
-        .groupBy("target", "strength", "label", "volume")
-        .agg(*named(weight=F.sum("weight"), own=F.bool_or("own")))
+def _options(labelled: DataFrame, hot: HotKeys, proposals: int) -> DataFrame:
+    """The ``weight`` of each item's links into its ``own`` community and into proposed ones."""
+    present = labelled.groupBy("basket", "label", "volume").count()
+    largest_first = [F.desc(name) for name in ("count", "volume", "label")]
+    proposed = top_rows_per_group(present, "basket", largest_first, proposals).drop("rank_no")
+    visitors = labelled.drop("volume").withColumnRenamed("label", "home")
+    elsewhere = hot.join(visitors, proposed, ["basket"]).where(F.col("label") != F.col("home"))
+    at_home = hot.join(labelled, present, ["basket", "label", "volume"])
+    own = F.isnull("home")
+    return (
+        elsewhere.unionByName(at_home, allowMissingColumns=True)
+        .groupBy("item", "strength", "label", "volume", own.alias("own"))
+        .agg(F.sum(F.col("count") - own.cast("int")).alias("weight"))
     )
 
+
+def _move(options: DataFrame, total: float, sweep: int) -> DataFrame:
+    """Move items to the community that they fit best."""
     own, strength, volume = F.col("own"), F.col("strength"), F.col("volume")
     expected = strength * F.when(own, volume - strength).otherwise(volume) / total
     if sweep == 0:
-        # Everyone is still alone, so joining only stronger vertices rules out swaps.
-        may_move = F.struct(volume, "label") > F.struct(strength, "target")
+        # Everyone is still alone, so joining only stronger items rules out swaps.
+        may_move = F.struct(volume, "label") > F.struct(strength, "item")
     else:
-        may_move = F.pmod(F.xxhash64("target", F.lit(sweep)), F.lit(4)) > 0
+        may_move = F.pmod(F.xxhash64("item", F.lit(sweep)), F.lit(4)) > 0
     return (
         options.where(own | may_move)
         .withColumn("fit", F.col("weight") - expected)
-        .groupBy(F.col("target").alias("source"), "strength")
+        .groupBy("item", "strength")
         .agg(
             F.max(F.struct("fit", "own", "label"))["label"].alias("label"),
             F.max(F.when(own, F.col("fit"))).alias("fit_before"),

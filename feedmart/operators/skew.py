@@ -73,6 +73,15 @@ class HotKeys:
         """Add a salt, repeating the row of each hot value once for each of its pieces."""
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
 
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join on ``keys``, salting the hot values of the first."""
+        if not self:
+            return facts.join(lookup, keys, how)
+        copies = self.replicate(lookup, keys[0])
+        return self.scatter(facts, keys[0]).join(copies, [*keys, SALT], how).drop(SALT)
+
     def _pieces_of(self, key: str) -> Column:
         pieces = F.lit(1)
         for count in sorted(set(self.pieces.values())):
@@ -106,7 +115,4 @@ def lookup_join(
     if fits_broadcast(lookup) or fits_broadcast(facts):
         return facts.join(lookup, keys, how)
     hot = HotKeys.find(facts if skewed_like is None else skewed_like, keys[0])
-    if not hot:
-        return facts.join(lookup, keys, how)
-    salted = hot.scatter(facts, keys[0]).join(hot.replicate(lookup, keys[0]), [*keys, SALT], how)
-    return salted.drop(SALT)
+    return hot.join(facts, lookup, keys, how)

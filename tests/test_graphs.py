@@ -97,8 +97,10 @@ def test_communities_are_the_cliques_of_a_ring(spark):
     cliques = [list(range(start, start + 8)) for start in range(0, 48, 8)]
     edges = [edge for clique in cliques for edge in combinations(clique, 2)]
     edges += [(one[0], other[1]) for one, other in pairwise([*cliques, cliques[0]])]
+    ends = [(number, end) for number, edge in enumerate([*edges, (90, 91)]) for end in edge[:2]]
+    baskets = materialize(spark.createDataFrame(ends, "basket long, item long"))
     with Scratch(spark, "test") as scratch:
         communities = {}
-        for vertex, label in rows(find_communities(undirected(spark, [*edges, (90, 91)]), scratch)):
+        for vertex, label in rows(find_communities(baskets, scratch)):
             communities.setdefault(label, []).append(vertex)
     assert sorted(communities.values()) == [*cliques, [90, 91]]

@@ -7,7 +7,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from feedmart.models import queries, suggestions
+from feedmart.models import queries, suggestions, topics
 from feedmart.models.engagement import EngagementModel
 from feedmart.models.sentiment import SentimentModel
 from feedmart.schemas import POST_TAGS, POSTS
@@ -175,3 +175,18 @@ def test_topics_are_well_separated_and_named_after_their_busiest_tag(spark, samp
     ends = [(topic[a], topic[b]) for a, b in meetings if a != b and a in topic and b in topic]
     by_chance = sum((n / len(ends)) ** 2 for n in Counter(a for a, _ in ends).values())
     assert np.mean([a == b for a, b in ends]) - by_chance >= 0.38
+
+
+def test_posts_of_any_size_hold_their_tags_together(spark):
+    stuffed = {size: [f"{size} {n}" for n in range(size)] for size in (2, 64, 65, 5000)}
+    assigned = topics.tag_topics(frame(spark, POST_TAGS, tags(stuffed)), min_posts=1)
+    assert dict(rows(assigned.groupBy("topic").count())) == {f"{size} 0": size for size in stuffed}
+
+
+def test_two_posts_with_the_same_20000_tags_need_no_pairs(spark):
+    shared = [f"shared {n}" for n in range(20_000)]
+    suggested = suggestions.suggest_tags(
+        frame(spark, POSTS, [post(1, 1), post(2, 2)]),
+        frame(spark, POST_TAGS, tags({1: shared, 2: [*shared, "extra"]})),
+    )
+    assert rows(suggested) == [(1, 1, "extra")]
