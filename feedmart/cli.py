@@ -12,15 +12,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart import catalog, schemas
+from feedmart.dashboard.users import UserFilter
 from feedmart.ingest import accounting, inference, parsing
-from feedmart.ingest.staging import StagingArea, WrongSeed, load_files
-from feedmart.marts.catalog import MARTS, control_totals, rebuild, register_views
-from feedmart.plans import daily, warehouse
+from feedmart.ingest.staging import StagingArea, load_files
+from feedmart.marts.catalog import control_totals, rebuild, register_views
+from feedmart.plans import daily, erasure, feed_export, warehouse
 from feedmart.quality import checks
 from feedmart.session import build_session
 from feedmart.sources.database import Database
 from feedmart.sources.documents import read_documents
-from feedmart.sources.store import Snapshot, TableStore
+from feedmart.sources.store import Snapshot, TableStore, UnsuitableStore
 from feedmart.sources.tables import Tables
 from feedmart.streaming.inbox import JOBS, Inbox
 
@@ -39,6 +40,11 @@ _OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--url": {"help": "the JDBC URL of the warehouse"},
     "--properties": {"type": Path, "help": "a file of key=value lines, such as user and password"},
+    "--with-posts": {"action": "store_true", "help": "also merge the posts into stg_posts there"},
+    "--accounts": {"help": "a Parquet table with the user_id of every account to erase"},
+    "--folder": {"help": "a new folder for the JSON files"},
+    "--genders": {"nargs": "*", "help": "of the users to show; 'null' stands for a missing one"},
+    "--ages": {"nargs": 2, "type": int, "metavar": ("FROM", "TO"), "help": "both included"},
     "--save": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print (default 20)"},
     "--text-ids": {
@@ -82,7 +88,7 @@ def load(args: Namespace) -> None:
 
 
 def catch_up(args: Namespace) -> None:
-    """Commit the dated deliveries that are still pending, oldest first."""
+    """Commit the dated deliveries that are still pending, including any that were missed."""
     _deliver(accounting.load_one_by_one(_staging_area(args), _records(args)), args)
 
 
@@ -117,16 +123,29 @@ def import_staging(args: Namespace) -> None:
 
 
 def export(args: Namespace) -> None:
-    """Copy the marts and the posts to a relational warehouse, for a dashboard to query."""
+    """Copy the marts to a relational warehouse, for a dashboard to query."""
     data = Tables(_session(args), args.data, args.id_type)
-    tables = {mart.name: mart.read(data) for mart in MARTS} | {schemas.POSTS: data.posts}
-    warehouse.export_tables(tables, _database(args))
+    warehouse.publish_marts(data, _database(args))
+    if args.with_posts:
+        warehouse.publish_posts(data.posts, _database(args))
+
+
+def export_feed(args: Namespace) -> None:
+    """Write the staging tables as a JSON delivery that another installation can load."""
+    feed_export.write_feed(Tables(_session(args), args.staging, args.id_type), args.folder)
+
+
+def erase(args: Namespace) -> None:
+    """Write a new store without some accounts and everything that they wrote."""
+    staging = Tables(_session(args), args.staging, args.id_type)
+    _describe(erasure.erase(staging.spark.read.parquet(args.accounts), staging, args.output))
 
 
 def query(args: Namespace) -> None:
     """Run one of the ready-made queries."""
     function = catalog.all_queries()[args.query]
-    given = {"output": args.output, "database": args.url and _database(args)}
+    database = args.url and _database(args)
+    given = {"output": args.output, "database": database, "user_filter": _user_filter(args)}
     given = {name: value for name, value in given.items() if value}
     if unused := given.keys() - inspect.signature(function).parameters.keys():
         raise SystemExit(f"feedmart: {args.query} takes no {' or '.join(sorted(unused))}")
@@ -162,7 +181,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         args.run(args)
-    except (daily.StageFailed, checks.QualityError, WrongSeed, AnalysisException) as failure:
+    except (daily.StageFailed, checks.QualityError, UnsuitableStore, AnalysisException) as failure:
         print(f"feedmart: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -196,8 +215,12 @@ def _parser() -> argparse.ArgumentParser:
         "--staging --format --every --text-ids --save --rows",
     )
     command("import", import_staging, "--url --output", "--properties --text-ids")
-    command("export", export, "--data --url", "--properties --text-ids")
-    command("query", query, "query --data", "--output --url --properties --save --rows")
+    command("export", export, "--data --url", "--with-posts --properties --text-ids")
+    command("export-feed", export_feed, "--staging --folder", "--text-ids")
+    command("erase", erase, "--accounts --staging --output", "--text-ids")
+    command(
+        "query", query, "query --data", "--genders --ages --output --url --properties --save --rows"
+    )
     command("sql", sql, "statement --data", "--text-ids --save --rows")
     command("list", list_queries)
     command("status", status, "--data")
@@ -222,6 +245,13 @@ def _records(args: Namespace) -> DataFrame:
     return _session(args).read.schema(schema).parquet(args.records)
 
 
+def _user_filter(args: Namespace) -> UserFilter | None:
+    if args.genders is None and args.ages is None:
+        return None
+    genders = args.genders and [None if name == "null" else name for name in args.genders]
+    return UserFilter(genders, args.ages and tuple(args.ages))
+
+
 def _database(args: Namespace) -> Database:
     lines = args.properties.read_text().splitlines() if args.properties else []
     return Database(args.url, _settings(lines))

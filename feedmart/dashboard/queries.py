@@ -24,9 +24,7 @@ def dashboard_snapshot(
 
 def empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which of the five tables behind the dashboard have no rows."""
-    data = Tables(spark, data_dir)
-    marts = {mart.name: mart.read(data) for mart in snapshot.MARTS_SHOWN}
-    return snapshot.input_status(marts | {POSTS: data.posts})
+    return snapshot.input_status(Tables(spark, data_dir))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,39 @@
 """All panels of the dashboard as one long table, for a front end that only has to draw."""
 
 import logging
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.dashboard import content, rankings, users
-from feedmart.marts.catalog import CONTENT_MART, LOCATION_MART, TAG_MART, USER_MART, rebuild
-from feedmart.operators.frames import named, union_all
+from feedmart.marts.catalog import CONTENT_MART, LOCATION_MART, TAG_MART, USER_MART, Mart, rebuild
+from feedmart.operators.frames import literal_rows, named, union_all
 from feedmart.schemas import POSTS
+from feedmart.session import run_concurrently
 from feedmart.sources.store import TableStore
 from feedmart.sources.tables import Tables, TableSource
 
 MARTS_SHOWN = (USER_MART, CONTENT_MART, TAG_MART, LOCATION_MART)
 INPUTS = (*(mart.name for mart in MARTS_SHOWN), POSTS)
 
+_PROBED_TAGS = 1000
+
 log = logging.getLogger(__name__)
 
 
 def stored_inputs(data: Tables) -> dict[str, DataFrame]:
-    """The five tables behind the tabs. Marts that the location lacks are stored temporarily."""
-    missing = [mart for mart in MARTS_SHOWN if mart.name not in data.committed]
+    """The five tables behind the tabs. Missing or outdated marts are stored temporarily."""
+    missing = [mart for mart in MARTS_SHOWN if not mart.is_current(data)]
     built = rebuild(data, TableStore(data.spark), missing) if missing else {}
     return {name: built[name] if name in built else data[name] for name in INPUTS}
 
 
-def input_status(inputs: TableSource) -> DataFrame:
-    """``table_name`` and ``is_empty`` for each input, found without reading any to its end."""
-    return union_all(
-        inputs[name].limit(1).agg(*named(table_name=F.lit(name), is_empty=F.count("*") == 0))
-        for name in INPUTS
-    )
+def input_status(data: Tables) -> DataFrame:
+    """``table_name`` and ``is_empty`` for each input, found without building a mart."""
+    empty = run_concurrently(data.spark, lambda mart: _is_empty(mart, data), MARTS_SHOWN)
+    flags = zip(INPUTS, [*empty, data.posts.isEmpty()])
+    return literal_rows(data.spark, flags, "table_name string, is_empty boolean")
 
 
 def figures(inputs: TableSource, user_filter: users.UserFilter = users.DEFAULT_FILTER) -> DataFrame:
@@ -38,8 +41,9 @@ def figures(inputs: TableSource, user_filter: users.UserFilter = users.DEFAULT_F
 
     An empty input would pass for a quiet day, so each one is logged as a warning.
     """
-    for table in input_status(inputs).where("is_empty").collect():
-        log.warning("%s has no rows; its dashboard panels are blank", table.table_name)
+    empty = run_concurrently(inputs[POSTS].sparkSession, lambda x: inputs[x].isEmpty(), INPUTS)
+    for name in compress(INPUTS, empty):
+        log.warning("%s has no rows; its dashboard panels are blank", name)
 
     chosen = user_filter.apply(inputs[USER_MART.name])
     posts, tags = inputs[CONTENT_MART.name], inputs[TAG_MART.name]
@@ -61,6 +65,18 @@ def figures(inputs: TableSource, user_filter: users.UserFilter = users.DEFAULT_F
     return union_all(_as_figures(panel, rows) for panel, rows in panels.items())
 
 
+def _is_empty(mart: Mart, data: Tables) -> bool:
+    if mart.is_current(data):
+        return not data.committed.row_count(mart.name)
+    if mart is not TAG_MART:
+        # The other marts have a row as soon as their first input has one.
+        return data[mart.inputs[0]].isEmpty()
+    # Nearly every tag has its post, so the first few almost always settle the matter.
+    probes = F.broadcast(data.post_tags.limit(_PROBED_TAGS))
+    found = data.posts.join(probes, "post_id", "left_semi")
+    return found.isEmpty() and mart.compute(data).isEmpty()
+
+
 def _as_figures(panel: str, rows: DataFrame) -> DataFrame:
     label, figure = map(F.col, rows.columns)
     return rows.select(

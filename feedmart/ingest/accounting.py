@@ -1,5 +1,7 @@
 """What a load brought and what it left behind, for the people who have to sign it off."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from feedmart.ingest.deliveries import delivered_on
 from feedmart.ingest.staging import StagingArea
 from feedmart.operators.frames import literal_rows, named, union_all
 from feedmart.operators.skew import lookup_join
-from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, USERS
+from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, STAGING_TABLES, USERS
+from feedmart.session import run_concurrently
+from feedmart.sources.scratch import Scratch
 from feedmart.sources.tables import TableSource
 
 
@@ -20,28 +24,50 @@ def load_one_by_one(area: StagingArea, records: DataFrame) -> DataFrame:
     Returns, per delivery and table, the flattened ``batch_rows``, the ``inserted_rows`` and the
     ``rows_after`` the commit. Deliveries that an earlier run committed are skipped.
     """
-    after = area.opening_balance()
-    days = area.pending_dates(records)
-    growth = []
-    for day in days:
-        before, after = after, area.load(delivered_on(records, day), through=day)
-        growth += [
-            (day, name, after.row_count(name) - before.row_count(name), after.row_count(name))
-            for name in area.tables
-        ]
-
-    layout = "feed_date date, table_name string, inserted_rows bigint, rows_after bigint"
-    loaded = records.where(F.col("feed_date").isin(days))
-    flattened = union_all(
-        flatten.BY_TABLE[name](loaded).select("feed_date", F.lit(name).alias("table_name"))
-        for name in area.tables
-    )
-    keys = ["feed_date", "table_name"]
-    return (
-        literal_rows(area.spark, growth, layout)
-        .join(flattened.groupBy(keys).count(), keys, "left")
-        .select(*keys, or_zero("count").alias("batch_rows"), "inserted_rows", "rows_after")
-    )
+    days, growth = area.pending_dates(records), []
+    pending = records.where(F.col("feed_date").isin(days))
+    with Scratch(area.spark, "deliveries") as scratch:
+
+        def prepare(name: str) -> tuple:
+            rows = scratch.save(flatten.BY_TABLE[name](pending), "feed_date")
+            return rows, dict(rows.groupBy("feed_date").count().collect()), area.row_count(name)
+
+        prepared = zip(*run_concurrently(area.spark, prepare, area.tables))
+        flattened, brought, before = (dict(zip(area.tables, values)) for values in prepared)
+        for day in days:
+            change = area.store.begin()
+            its_rows = {name: delivered_on(rows, day) for name, rows in flattened.items()}
+            area.merge(change, delivered_on(records, day), days=[day], flattened=its_rows)
+            after = dict(zip(area.tables, map(change.commit().row_count, area.tables)))
+            growth += [
+                (day, name, brought[name].get(day, 0), after[name] - before[name], after[name])
+                for name in area.tables
+            ]
+            before = after
+    counts = "batch_rows bigint, inserted_rows bigint, rows_after bigint"
+    return literal_rows(area.spark, growth, f"feed_date date, table_name string, {counts}")
+
+
+def all_rows(staging: TableSource) -> DataFrame:
+    """The rows of all four tables: ``table_name``, their own columns, and null in the others."""
+    tables = (staging[name].select(F.lit(name).alias("table_name"), "*") for name in STAGING_TABLES)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def changed_rows(before: TableSource, after: TableSource, flag: str) -> DataFrame:
+    """:func:`all_rows` of ``after``, with a ``flag`` on those to which ``before`` had no equal."""
+
+    def flagged(name: str) -> DataFrame:
+        now, earlier = (
+            side[name].select(named(digest=F.xxhash64("*"), row=F.struct("*")))
+            for side in (after, before)
+        )
+        known = earlier.distinct().withColumn("known", F.lit(True))
+        compared = lookup_join(now, known, ["digest", "row"], "left")
+        return compared.select("row.*", F.isnull("known").alias(flag))
+
+    rows = all_rows({name: flagged(name) for name in STAGING_TABLES})
+    return rows.select(*rows.drop(flag).columns, flag)
 
 
 def post_overview(staging: TableSource) -> DataFrame:

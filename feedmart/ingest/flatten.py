@@ -6,6 +6,8 @@ contributes its tags and comments.
 """
 
 import operator
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -102,6 +104,22 @@ def comments(records: DataFrame) -> DataFrame:
 
 
 BY_TABLE = {USERS: users, POSTS: posts, POST_TAGS: post_tags, COMMENTS: comments}
+_COPIES = {USERS: user_copies, POSTS: post_copies, POST_TAGS: tag_copies, COMMENTS: comments}
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Delivered ``records`` as typed rows for each table, which may be ``flattened`` already."""
+
+    records: DataFrame
+    flattened: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.flattened[name] if name in self.flattened else _COPIES[name](self.records)
+
+    def post_ids(self) -> DataFrame:
+        """The delivered posts, without converting their other fields."""
+        return self.flattened[POSTS] if POSTS in self.flattened else post_entries(self.records)
 
 
 def _identified_posts(records: DataFrame, *fields: str) -> DataFrame:

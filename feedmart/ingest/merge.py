@@ -1,76 +1,87 @@
 """What delivered records do to each staging table.
 
 Every rule takes any number of deliveries and gives the result of applying them oldest first, so
-catching up on a week costs one pass over the stored table and not seven. Nothing is ever deleted,
-and applying the latest delivery again changes nothing.
+catching up on a week costs one pass over the stored table and not seven. Nothing is ever deleted.
+
+Stored rows may carry the dates of the deliveries that added and last revised them. Then the order
+in which deliveries are offered does not matter, and offering any of them again changes nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.ingest import flatten
-from feedmart.operators.keyed import greatest_per_key, unseen_rows, upsert
+from feedmart.ingest.flatten import Batch
+from feedmart.operators.keyed import ADDED_ON, REVISED_ON, greatest_per_key, unseen_rows, upsert
 from feedmart.operators.prefilter import possible_matches
+from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, USERS
 
 # What a post keeps from the day it was first stored.
 FIXED_POST_COLUMNS = ("post_timestamp", "user_id")
 COMMENT_KEY = ("post_id", "comment_user_id", "comment_timestamp")
+DATE_COLUMNS = {
+    USERS: (REVISED_ON,),
+    POSTS: (ADDED_ON, REVISED_ON),
+    POST_TAGS: (),
+    COMMENTS: (ADDED_ON,),
+}
 
 
-def merged_users(stored: DataFrame, records: DataFrame) -> DataFrame:
+def merged_users(stored: DataFrame, batch: Batch) -> DataFrame:
     """All users afterwards. The latest profile replaces the stored one, nulls and all."""
-    latest = greatest_per_key(
-        flatten.user_copies(records), ["user_id"], first=["feed_date", "date_created"]
-    )
-    return upsert(stored, latest.drop("feed_date"), ["user_id"])
+    latest = greatest_per_key(batch[USERS], ["user_id"], first=["feed_date", "date_created"])
+    return upsert(stored, latest.withColumnRenamed("feed_date", REVISED_ON), ["user_id"])
 
 
-def merged_posts(stored: DataFrame, records: DataFrame) -> DataFrame:
+def merged_posts(stored: DataFrame, batch: Batch) -> DataFrame:
     """All posts afterwards: the latest text, location and counters, the first author and time."""
-    revised = [name for name in stored.columns if name not in ("post_id", *FIXED_POST_COLUMNS)]
-    batch = earliest_and_latest(post_versions(records)).select(
+    copies = batch[POSTS]
+    revised = copies.drop("feed_date", "post_id", *FIXED_POST_COLUMNS).columns
+    posts = earliest_and_latest(post_versions(copies)).select(
         "post_id",
         *(f"earliest.{name}" for name in FIXED_POST_COLUMNS),
         *(f"latest.{name}" for name in revised),
+        F.date_from_unix_date(-F.col("earliest.earliness")).alias(ADDED_ON),
+        F.col("latest.feed_date").alias(REVISED_ON),
     )
-    post_ids = flatten.post_entries(records)
-    return upsert(stored, batch, ["post_id"], preserve=FIXED_POST_COLUMNS, batch_keys=post_ids)
+    return upsert(stored, posts, ["post_id"], FIXED_POST_COLUMNS, batch_keys=batch.post_ids())
 
 
-def merged_post_tags(stored: DataFrame, records: DataFrame) -> DataFrame:
+def merged_post_tags(stored: DataFrame, batch: Batch) -> DataFrame:
     """All pairs of post and tag afterwards, each once. A tag that a post no longer lists stays."""
-    return stored.unionByName(flatten.tag_copies(records).select(stored.columns)).distinct()
-
+    return stored.unionByName(batch[POST_TAGS].select(stored.columns)).distinct()
 
-def merged_comments(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """All comments afterwards. Stored ones stay as they are, repeats included."""
-    return stored.unionByName(new_comments(stored, records))
 
-
-def new_post_tags(stored: DataFrame, records: DataFrame) -> DataFrame:
+def new_post_tags(stored: DataFrame, batch: Batch) -> DataFrame:
     """The pairs of post and tag to add."""
-    delivered = flatten.tag_copies(records).select(stored.columns)
+    delivered = batch[POST_TAGS].select(stored.columns)
     known = possible_matches(stored, delivered, stored.columns)
     return delivered.distinct().join(known, stored.columns, "left_anti")
 
 
-def new_comments(stored: DataFrame, records: DataFrame) -> DataFrame:
+def new_comments(stored: DataFrame, batch: Batch) -> DataFrame:
     """The comments to add, each with the greatest text of the first delivery that brought it.
 
     A comment is known by its post, commenter and time. If one of these is missing, its text has to
     match too: that keeps different anonymous comments apart, and still adds nothing on a replay.
     """
-    incomplete = F.isnull("comment_user_id") | F.isnull("comment_timestamp")
-    identity = [*map(F.col, COMMENT_KEY), F.when(incomplete, F.col("comment_text"))]
-    return unseen_rows(stored, flatten.comments(records), identity, prefer=[earliness()])
+    return _unseen_comments(stored, batch[COMMENTS])
 
 
-def post_versions(records: DataFrame) -> DataFrame:
+def backfilled_comments(stored: DataFrame, batch: Batch, first_day: date) -> DataFrame:
+    """All comments afterwards, where those added after ``first_day`` may yield to an older text."""
+    contested = F.coalesce(F.col(ADDED_ON) > first_day, F.lit(False))
+    settled = stored.where(~contested)
+    reopened = stored.where(contested).withColumnRenamed(ADDED_ON, "feed_date")
+    return settled.unionByName(_unseen_comments(settled, batch[COMMENTS].unionByName(reopened)))
+
+
+def post_versions(copies: DataFrame) -> DataFrame:
     """Every copy of a post as two structs that sort by its claim to be ``earliest`` or ``latest``.
 
     Within a delivery both agree with the winner of :func:`feedmart.ingest.flatten.posts`.
     """
-    copies = flatten.post_copies(records)
     leading = ("feed_date", *FIXED_POST_COLUMNS)
     others = [name for name in copies.columns if name not in ("post_id", *leading)]
     return copies.select(
@@ -90,3 +101,10 @@ def earliest_and_latest(versions: DataFrame) -> DataFrame:
 def earliness() -> Column:
     """A value that is greater the earlier the row was delivered."""
     return (-F.unix_date("feed_date")).alias("earliness")
+
+
+def _unseen_comments(stored: DataFrame, copies: DataFrame) -> DataFrame:
+    incomplete = F.isnull("comment_user_id") | F.isnull("comment_timestamp")
+    identity = [*map(F.col, COMMENT_KEY), F.when(incomplete, F.col("comment_text"))]
+    dated = copies.withColumn(ADDED_ON, F.col("feed_date"))
+    return unseen_rows(stored, dated, identity, prefer=[earliness()])

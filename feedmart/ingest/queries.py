@@ -82,7 +82,7 @@ def load_feed_files(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Commit the daily deliveries one by one, and count what each brought and added."""
-    area = StagingArea(spark, output, seed=data_dir)
+    area = StagingArea(spark, output, seed=data_dir, keep_seed_repeats=True)
     return accounting.load_one_by_one(area, Tables(spark, data_dir).records)
 
 

@@ -1,7 +1,7 @@
 """The staging tables in storage, and the loads that change all of them or none."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,31 +10,22 @@ from pyspark.sql.types import DataType
 
 from feedmart import schemas
 from feedmart.ingest import merge, parsing
-from feedmart.ingest.deliveries import Bookmark, delivery_dates
+from feedmart.ingest.deliveries import Ledger, delivery_dates
+from feedmart.ingest.flatten import Batch
 from feedmart.operators.frames import no_rows
 from feedmart.session import run_concurrently, run_together
 from feedmart.sources.documents import read_documents
 from feedmart.sources.folders import Folder
 from feedmart.sources.scratch import Scratch
-from feedmart.sources.store import Snapshot, TableStore, Transaction
+from feedmart.sources.store import Snapshot, TableStore, Transaction, UnsuitableStore
 from feedmart.sources.tables import Tables
 
 REFUSED_FILES = "refused_files"
-_LOADED = Bookmark("loaded_through")
-
-_MERGES = {
-    schemas.USERS: merge.merged_users,
-    schemas.POSTS: merge.merged_posts,
-    schemas.POST_TAGS: merge.merged_post_tags,
-    schemas.COMMENTS: merge.merged_comments,
-}
-# Tags and comments, the bulk of the data, only grow. Once stored they are never written again.
-_ADDITIONS = {schemas.POST_TAGS: merge.new_post_tags, schemas.COMMENTS: merge.new_comments}
 
 log = logging.getLogger(__name__)
 
 
-class WrongSeed(ValueError):
+class WrongSeed(UnsuitableStore):
     """The tables to start from would be ignored, because the output grew from others."""
 
 
@@ -44,6 +35,11 @@ class StagingArea:
     The first load starts from the tables at ``seed``, which are only read, or else from empty
     ones. Every later load starts from the last commit. All state is in storage, so a new object
     carries on where a failed run stopped. ``tables`` names those to keep, by default all four.
+
+    Each table remembers its deliveries, and each row those that wrote it. So deliveries may come
+    in any order, and the tables end up as if they had come by date. One without a date counts as
+    the newest so far. Should the seed list a post's tag twice, the first load keeps it once, unless
+    ``keep_seed_repeats`` spares it that shuffle.
     """
 
     def __init__(
@@ -53,51 +49,58 @@ class StagingArea:
         seed: str | None = None,
         tables: Sequence[str] = schemas.STAGING_TABLES,
         id_type: DataType = schemas.NUMERIC_IDS,
+        keep_seed_repeats: bool = False,
     ):
         self.spark = spark
         self.store = TableStore(spark, location)
         self.tables = tuple(tables)
         self.id_type = id_type
         self.seed = self._checked_seed(seed)
+        self._keep_seed_repeats = keep_seed_repeats
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as a reader sees it now."""
         return self._as_of(self.store.latest(), name)
 
-    def pending_dates(self, records: DataFrame) -> list[date]:
-        """The dates of the deliveries after the last committed one, oldest first."""
-        return _LOADED.pending_dates(self.store, records)
+    def row_count(self, name: str) -> int:
+        """The table's number of rows now, for which only a seed table has to be opened."""
+        latest = self.store.latest()
+        return latest.row_count(name) if name in latest else self._as_of(latest, name).count()
 
-    def opening_balance(self) -> Snapshot:
-        """The last commit. Before any load, the starting tables are committed as they are."""
+    def pending_dates(self, records: DataFrame) -> list[date]:
+        """The dates of the deliveries that some table still lacks, oldest first."""
         latest = self.store.latest()
-        missing = {name: self._as_of(latest, name) for name in self.tables if name not in latest}
-        return self.store.publish(missing, seed=self.seed) if missing else latest
+        loaded = set.intersection(*(set(Ledger(name).dates(latest)) for name in self.tables))
+        return [day for day in delivery_dates(records) if day not in loaded]
+
+    def last_day(self, state: Snapshot) -> date | None:
+        """The date of the newest delivery in any of the tables, as of a commit."""
+        return max((day for name in self.tables for day in Ledger(name).dates(state)), default=None)
 
     def merge(
-        self, change: Transaction, records: DataFrame, tables: Iterable[str] | None = None
+        self,
+        change: Transaction,
+        records: DataFrame,
+        tables: Iterable[str] | None = None,
+        days: Sequence[date] | None = None,
+        flattened: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        """Write what ``records`` do to the given tables, by default to all, side by side."""
+        """Write what ``records`` do to the given tables, by default to all, side by side.
+
+        A caller who has the records' ``days`` or their ``flattened`` rows at hand can pass them.
+        """
+        days = delivery_dates(records) if days is None else days
+        if newest := self.last_day(change.base):
+            records = records.withColumn("feed_date", F.coalesce("feed_date", F.lit(newest)))
+        batch = Batch(records, flattened or {})
 
         def merge_table(name: str) -> None:
-            stored = self._as_of(change.base, name)
-            if name in _ADDITIONS and name in change.base:
-                change.append(name, _ADDITIONS[name](stored, records))
-            else:
-                change.replace(name, _MERGES[name](stored, records))
+            self._merge_table(change, name, batch, min(days, default=date.max))
+            Ledger(name).record(change, days)
 
         change.notes.setdefault("seed", self.seed)
         run_concurrently(self.spark, merge_table, self.tables if tables is None else tables)
 
-    def merge_arrivals(self, change: Transaction, records: DataFrame) -> None:
-        """Merge deliveries whatever their dates, and mark them as loaded."""
-        days, done = delivery_dates(records), _LOADED.position(change.base) or date.min
-        if days and days[0] < done:
-            log.warning("the delivery of %s came after that of %s and overwrites it", days[0], done)
-        self.merge(change, records)
-        if days:
-            change.notes |= _LOADED.moved_to(max(days[-1], done))
-
     def merge_documents(self, change: Transaction, documents: DataFrame) -> None:
         """Merge JSON documents as one delivery, and add the refused ones to ``refused_files``.
 
@@ -110,22 +113,21 @@ class StagingArea:
                 log.warning("the delivery holds no documents")
             run_together(
                 self.spark,
-                lambda: self.merge(change, parsing.accepted_records(parsed)),
+                lambda: self.merge(change, parsing.accepted_records(parsed), days=[]),
                 lambda: set_aside(change, parsing.refused_documents(parsed)),
             )
 
-    def load(self, records: DataFrame, through: date | None = None) -> Snapshot:
-        """Merge ``records`` in one commit. ``through`` marks deliveries up to that date as done."""
+    def load(self, records: DataFrame, days: Sequence[date] | None = None) -> Snapshot:
+        """Merge ``records`` in one commit, whether or not their deliveries are loaded already."""
         change = self.store.begin()
-        self.merge(change, records)
-        return change.commit(**_LOADED.moved_to(through))
+        self.merge(change, records, days=days)
+        return change.commit()
 
     def catch_up(self, records: DataFrame) -> Snapshot:
-        """Merge all pending deliveries in one commit. Does nothing if there are none."""
-        days = self.pending_dates(records)
-        if not days:
-            return self.store.latest()
-        return self.load(records.where(F.col("feed_date") >= days[0]), through=days[-1])
+        """Merge all pending deliveries, old or new, in one commit. Without any, do nothing."""
+        if days := self.pending_dates(records):
+            return self.load(records.where(F.col("feed_date").isin(days)), days)
+        return self.store.latest()
 
     def load_documents(self, documents: DataFrame) -> Snapshot:
         """Merge JSON documents as one delivery, in one commit."""
@@ -133,6 +135,30 @@ class StagingArea:
         self.merge_documents(change, documents)
         return change.commit()
 
+    def _merge_table(self, change: Transaction, name: str, batch: Batch, first_day: date) -> None:
+        base = change.base
+        stored = base.with_bookkeeping(name) if name in base else self._as_of(base, name)
+        undated = [column for column in merge.DATE_COLUMNS[name] if column not in stored.columns]
+        stored = stored.withColumns(dict.fromkeys(undated, F.lit(None).cast("date")))
+
+        if name == schemas.USERS:
+            change.replace(name, merge.merged_users(stored, batch))
+        elif name == schemas.POSTS:
+            change.replace(name, merge.merged_posts(stored, batch))
+        elif name == schemas.POST_TAGS and not (name in base or self._keep_seed_repeats):
+            change.replace(name, _by_post(merge.merged_post_tags(stored, batch)))
+        elif name == schemas.COMMENTS and any(day > first_day for day in Ledger(name).dates(base)):
+            log.warning("the delivery of %s came after later ones and is backfilled", first_day)
+            change.replace(name, merge.backfilled_comments(stored, batch, first_day))
+        else:
+            # Tags and comments, the bulk of the data, only grow and need not be written again.
+            find_new = merge.new_comments if name == schemas.COMMENTS else merge.new_post_tags
+            added = _by_post(find_new(stored, batch))
+            if name in base and not undated:
+                change.append(name, added)
+            else:
+                change.replace(name, stored.unionByName(added))
+
     def _as_of(self, snapshot: Snapshot, name: str) -> DataFrame:
         if name in snapshot:
             return snapshot[name]
@@ -172,3 +198,8 @@ def set_aside(change: Transaction, refused: DataFrame) -> None:
     labels = {"file_id": F.col("file_id").cast("string"), "commit_no": F.lit(change.version)}
     if added := change.append(REFUSED_FILES, refused.withColumns(labels)):
         log.warning("%d delivered files were refused and are kept in %s", added, REFUSED_FILES)
+
+
+def _by_post(rows: DataFrame) -> DataFrame:
+    """Sorted so that whoever looks for a few posts can skip most of each file."""
+    return rows.sortWithinPartitions("post_id")

@@ -11,7 +11,7 @@ from feedmart.marts import build
 from feedmart.operators.frames import named, union_all
 from feedmart.schemas import POST_TAGS, POSTS, STAGING_TABLES, USERS
 from feedmart.session import run_concurrently
-from feedmart.sources.store import Snapshot, TableStore
+from feedmart.sources.store import Snapshot, TableStore, Transaction
 from feedmart.sources.tables import Tables, TableSource
 
 
@@ -33,9 +33,14 @@ class Mart:
         """The mart's rows, from the staging tables."""
         return self.definition(*(staging[name] for name in self.inputs))
 
+    def is_current(self, data: Tables) -> bool:
+        """Whether the location stores the mart, and has not changed any of its inputs since."""
+        written_in = data.committed.written_in
+        return written_in(self.name) >= max(1, *map(written_in, self.inputs))
+
     def read(self, data: Tables) -> DataFrame:
-        """The stored mart if the location has one, and otherwise its computed rows."""
-        return data[self.name] if self.name in data.committed else self.compute(data)
+        """The stored mart if it is current, and otherwise its computed rows."""
+        return data[self.name] if self.is_current(data) else self.compute(data)
 
 
 USER_MART = Mart(build.user_engagement, (USERS, POSTS), "user_id")
@@ -49,10 +54,15 @@ MARTS = (USER_MART, CONTENT_MART, TAG_MART, LOCATION_MART, SLOT_MART)
 def rebuild(staging: TableSource, store: TableStore, marts: Iterable[Mart] = MARTS) -> Snapshot:
     """Build the marts side by side and replace their earlier contents in one commit."""
     change = store.begin()
+    write_marts(staging, change, marts)
+    return change.commit()
+
+
+def write_marts(staging: TableSource, change: Transaction, marts: Iterable[Mart] = MARTS) -> None:
+    """Make the marts part of a larger change."""
     run_concurrently(
-        store.spark, lambda mart: change.replace(mart.name, mart.compute(staging)), marts
+        change.spark, lambda mart: change.replace(mart.name, mart.compute(staging)), marts
     )
-    return change.commit()
 
 
 def register_views(data: Tables) -> None:

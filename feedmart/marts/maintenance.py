@@ -1,8 +1,7 @@
 """Keeping the tag mart current from what each delivery changes.
 
 A rebuild joins all tags to all posts. But the mart's totals are sums, so it is enough to remember
-what each post has contributed to each of its tags, and to apply the differences. Nothing else may
-write the tag mart of a store that is kept this way.
+what each post has contributed to each of its tags, and to apply the differences.
 """
 
 from datetime import date
@@ -13,29 +12,34 @@ from pyspark.sql import functions as F
 from feedmart.functions.conversions import or_zero
 from feedmart.functions.engagement import POST_TOTALS, signed_post_totals
 from feedmart.ingest import flatten
-from feedmart.ingest.deliveries import Bookmark, delivered_on
+from feedmart.ingest.deliveries import Ledger, delivered_on, delivery_dates
 from feedmart.marts.build import with_mean_score
 from feedmart.marts.catalog import TAG_MART
-from feedmart.operators.keyed import sum_per_key
+from feedmart.operators.keyed import greatest_per_key, sum_per_key
 from feedmart.operators.skew import lookup_join
 from feedmart.session import run_together
 from feedmart.sources.revised_table import RevisedTable
 from feedmart.sources.scratch import Scratch
-from feedmart.sources.store import Snapshot, TableStore
+from feedmart.sources.store import Snapshot, TableStore, Transaction
 from feedmart.sources.tables import Tables
 
 # A tag whose post is not stored is kept with null totals, since the post may yet be delivered.
 _CONTRIBUTIONS = RevisedTable("tag_contributions", ("post_id", "tag"))
-_APPLIED = Bookmark("tag_mart_through")
+_DELIVERED_POSTS = RevisedTable("delivered_post_totals", ("post_id",))
+_APPLIED = Ledger(_CONTRIBUTIONS.name)
 
 
 def follow_deliveries(store: TableStore, data: Tables) -> DataFrame:
-    """Bring the store's tag mart up to date, delivery by delivery, starting one if need be."""
+    """Apply the deliveries that the store's tag mart lacks, one by one, starting one if need be."""
     if _CONTRIBUTIONS.name not in store.latest():
         start_tag_mart(store, data.post_tags, data.posts)
     records = data.records
-    for day in _APPLIED.pending_dates(store, records):
+    for day in delivery_dates(records):
         apply_delivery(store, delivered_on(records, day), day)
+    change = store.begin()
+    if _was_overwritten(change.base):
+        _write_mart(change, _totals(change.base))
+        change.commit()
     return store.latest()[TAG_MART.name]
 
 
@@ -44,42 +48,68 @@ def start_tag_mart(store: TableStore, post_tags: DataFrame, posts: DataFrame) ->
     counters = posts.select("post_id", *signed_post_totals(+1))
     change = store.begin()
     _CONTRIBUTIONS.revise(change, lookup_join(post_tags, counters, "post_id", "left").distinct())
-    change.replace(TAG_MART.name, _summed(change[_CONTRIBUTIONS.name]))
+    _write_mart(change, change[_CONTRIBUTIONS.name])
     return change.commit()
 
 
 def apply_delivery(store: TableStore, records: DataFrame, day: date | None = None) -> Snapshot:
-    """Update the mart from one delivery.
+    """Update the mart from one delivery. A late one adds its tags, but newer counters stay.
 
     A replay counts once. It is skipped by its ``day``, or without one it finds no differences.
     """
     change = store.begin()
-    if day and day <= (_APPLIED.position(change.base) or date.min):
+    applied = _APPLIED.dates(change)
+    if day in applied:
         return change.base
     with Scratch(store.spark, "tag-changes") as scratch:
-        changes = scratch.save(_changed_contributions(change.base, records))
+        as_of = F.lit(day or max(applied, default=None)).cast("date").alias("as_of")
+        totals = F.struct(signed_post_totals(+1)).alias("now")
+        delivered = scratch.save(flatten.posts(records).select("post_id", as_of, totals))
+        posts = scratch.save(_newest_totals(change.base, delivered))
+        changes = scratch.save(_changed_contributions(change.base, records, posts))
         gains = [(F.col(f"now.{total}") - or_zero(total)).alias(total) for total in POST_TOTALS]
-        stored = change.base[TAG_MART.name].select("tag", *POST_TOTALS)
-        updated = _summed(stored.unionByName(changes.select("tag", *gains)))
+        terms = _totals(change.base).unionByName(changes.select("tag", *gains))
         run_together(
             store.spark,
-            lambda: change.replace(TAG_MART.name, updated),
+            lambda: _write_mart(change, terms),
             lambda: _CONTRIBUTIONS.revise(change, changes.select("post_id", "tag", "now.*")),
+            lambda: _DELIVERED_POSTS.revise(change, posts),
         )
-    return change.commit(**_APPLIED.moved_to(day))
+    _APPLIED.record(change, [day] if day else [])
+    return change.commit()
+
 
+def _newest_totals(stored: Snapshot, delivered: DataFrame) -> DataFrame:
+    """The totals of the delivered posts, unless a later delivery has brought others."""
+    known = _DELIVERED_POSTS.read_near(stored, delivered)
+    versions = delivered.withColumn("is_new", F.lit(True)).unionByName(known, True)
+    return greatest_per_key(versions, ["post_id"], first=["as_of", "is_new"]).drop("is_new")
 
-def _changed_contributions(stored: Snapshot, records: DataFrame) -> DataFrame:
+
+def _changed_contributions(stored: Snapshot, records: DataFrame, posts: DataFrame) -> DataFrame:
     """All old and new tags of the delivered posts, where the totals so far differ from ``now``."""
-    post_ids = flatten.post_entries(records).select("post_id")
     listed = flatten.tag_copies(records).drop("feed_date")
-    known = _CONTRIBUTIONS.read_near(stored, post_ids)
+    known = _CONTRIBUTIONS.read_near(stored, posts)
     so_far = sum_per_key(known.unionByName(listed, allowMissingColumns=True), "post_id", "tag")
-    now = flatten.posts(records).select("post_id", F.struct(signed_post_totals(+1)).alias("now"))
-    compared = lookup_join(so_far, now, "post_id", skewed_like=listed)
+    compared = lookup_join(so_far, posts.drop("as_of"), "post_id", skewed_like=listed)
     return compared.where(F.struct(*POST_TOTALS) != F.col("now"))
 
 
+def _was_overwritten(stored: Snapshot) -> bool:
+    return stored.written_in(TAG_MART.name) != stored.notes.get("tag_mart_summed_in")
+
+
+def _totals(stored: Snapshot) -> DataFrame:
+    """Terms that add up to the mart. If another job has rebuilt that, they are its parts."""
+    terms = _CONTRIBUTIONS.read(stored) if _was_overwritten(stored) else stored[TAG_MART.name]
+    return terms.select("tag", *POST_TOTALS)
+
+
+def _write_mart(change: Transaction, terms: DataFrame) -> None:
+    change.replace(TAG_MART.name, _summed(terms))
+    change.notes["tag_mart_summed_in"] = change.version
+
+
 def _summed(terms: DataFrame) -> DataFrame:
     totals = sum_per_key(terms.select("tag", *POST_TOTALS), "tag")
     return with_mean_score(totals.where(F.col("total_posts") > 0))

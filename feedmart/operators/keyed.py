@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.prefilter import certain_misses, possible_matches
+from feedmart.operators.prefilter import possible_matches, sift
+from feedmart.session import fits_broadcast
+
+# Optional columns with the dates of a row's first and latest version. Null is before all dates.
+ADDED_ON = "_added_on"
+REVISED_ON = "_revised_on"
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
@@ -37,20 +42,29 @@ def upsert(
     which rows exist, so a delivered null overwrites and a preserved null stays. Both sides need
     unique, non-null keys.
 
-    Most stored rows pass straight through, and only those near the batch's keys are shuffled. If
-    there is a cheaper source of all those keys than ``batch``, pass it as ``batch_keys``.
+    If the tables have ``ADDED_ON`` or ``REVISED_ON``, those dates and not the order of arrival
+    say which row is the older and which the newer.
+
+    Where that pays, most stored rows pass straight through, and only those near the batch's keys
+    are shuffled. If there is a cheaper source of those keys than ``batch``, pass ``batch_keys``.
     """
-    batch_keys = batch if batch_keys is None else batch_keys
+    near, far = stored, stored.where(F.lit(False))
+    if not fits_broadcast(stored):
+        near, far = sift(stored, batch if batch_keys is None else batch_keys, keys)
     values = [name for name in stored.columns if name not in keys]
-    old, new = F.col("_old"), F.col("_new")
-    both = (
-        possible_matches(stored, batch_keys, keys)
-        .select(*keys, F.struct(values).alias("_old"))
-        .join(batch.select(*keys, F.struct(values).alias("_new")), list(keys), "full_outer")
+    both = near.select(*keys, F.struct(values).alias("_old")).join(
+        batch.select(*keys, F.struct(values).alias("_new")), list(keys), "full_outer"
     )
-    old_first, new_first = F.coalesce(old, new), F.coalesce(new, old)
-    merged = [(old_first if name in preserve else new_first)[name].alias(name) for name in values]
-    return certain_misses(stored, batch_keys, keys).unionByName(both.select(*keys, *merged))
+
+    old, new = F.col("_old"), F.col("_new")
+    older, newer = F.coalesce(old, new), F.coalesce(new, old)
+    if ADDED_ON in values:
+        older = F.when(new[ADDED_ON] < old[ADDED_ON], new).otherwise(older)
+    if REVISED_ON in values:
+        newer = F.when(new[REVISED_ON] < old[REVISED_ON], old).otherwise(newer)
+    chosen = both.select(*keys, older.alias("older"), newer.alias("newer"))
+    merged = [f"{'older' if name in (*preserve, ADDED_ON) else 'newer'}.{name}" for name in values]
+    return far.unionByName(chosen.select(*keys, *merged))
 
 
 def unseen_rows(

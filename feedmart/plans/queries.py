@@ -8,12 +8,15 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.dashboard.queries import CORE_AUDIENCE
+from feedmart.dashboard.users import UserFilter
+from feedmart.ingest.accounting import all_rows
 from feedmart.ingest.staging import StagingArea
 from feedmart.marts.catalog import headline_rows
-from feedmart.plans import daily, recovery, warehouse
-from feedmart.schemas import FEED_FILES, POSTS
+from feedmart.plans import daily, erasure, feed_export, figure_history, recovery, warehouse
+from feedmart.schemas import FEED_FILES, POST_TAGS, POSTS, USERS
 from feedmart.sources.database import Database, embedded_database
-from feedmart.sources.scratch import materialize
+from feedmart.sources.scratch import Scratch, materialize
 from feedmart.sources.store import TableStore
 from feedmart.sources.tables import Tables, table_path
 
@@ -32,6 +35,52 @@ def resume_failed_load(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def backfill_missed_delivery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load one delivery after the later ones, and list all rows, flagging those that it changed."""
+    location = TableStore(spark, output).location
+    return recovery.backfill_drill(
+        lambda: StagingArea(spark, location, seed=data_dir), Tables(spark, data_dir).records
+    )
+
+
+def dashboard_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    user_filter: UserFilter = CORE_AUDIENCE,
+) -> DataFrame:
+    """Load each delivery and record the dashboard's figures after it, beside those before."""
+    area = StagingArea(spark, output, seed=data_dir, tables=[USERS, POSTS, POST_TAGS])
+    figure_history.record_deliveries(area, Tables(spark, data_dir).records, user_filter)
+    return figure_history.figures_by_day(area.store)
+
+
+def erase_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the tables and marts without the accounts of minors, and list the remaining rows."""
+    data = Tables(spark, data_dir)
+    return all_rows(erasure.erase(erasure.minors(data.users), data, output))
+
+
+def export_nested_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the staging tables as nested JSON files, and total what those hold for each user."""
+    data, folder = Tables(spark, data_dir), output or Scratch(spark, "feed") / "files"
+    feed_export.write_feed(data, folder)
+    return feed_export.account_totals(spark, folder, data.users.schema["user_id"].dataType)
+
+
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Publish the marts and the posts to the warehouse, and total each column that it then has."""
+    data = Tables(spark, data_dir)
+    with _connection(spark, database) as target:
+        warehouse.publish_marts(data, target)
+        warehouse.publish_posts(data.posts, target)
+        return materialize(warehouse.published_columns(spark, target))
+
+
 def warehouse_write_batch(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

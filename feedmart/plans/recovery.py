@@ -1,6 +1,6 @@
-"""A drill that shows, on real deliveries, that a load can be interrupted and repeated safely.
+"""Drills that show, on real deliveries, that a load can be interrupted, repeated or late.
 
-Run it against a new file system or object store before trusting that with the daily load.
+Run them against a new file system or object store before trusting that with the daily load.
 """
 
 from collections.abc import Callable
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.conversions import or_zero
+from feedmart.ingest.accounting import changed_rows
 from feedmart.ingest.deliveries import delivered_on, delivery_dates
 from feedmart.ingest.staging import StagingArea
 from feedmart.operators.frames import named, union_all
 from feedmart.schemas import POSTS, USERS
+from feedmart.sources.store import UnsuitableStore
 
 
 def recovery_drill(open_area: Callable[[], StagingArea], records: DataFrame) -> DataFrame:
@@ -20,6 +22,7 @@ def recovery_drill(open_area: Callable[[], StagingArea], records: DataFrame) ->
 
     Every step opens the area anew, as a restarted job would, and so knows only what is in storage.
     """
+    _require_unused(open_area())
     days = delivery_dates(records)
     last_day = days[-1] if days else None
     last = delivered_on(records, last_day)
@@ -36,6 +39,28 @@ def recovery_drill(open_area: Callable[[], StagingArea], records: DataFrame) ->
     return union_all([after_stop, after_retry, _as_readers_see(open_area(), "after_replay")])
 
 
+def backfill_drill(open_area: Callable[[], StagingArea], records: DataFrame) -> DataFrame:
+    """Hold a delivery back until the others are committed, then offer it to a run of its own.
+
+    That is the second delivery, or the first if there are fewer than three. Returns all rows of the
+    final tables, flagged as ``backfilled`` if that run added or changed them.
+    """
+    _require_unused(open_area())
+    days = delivery_dates(records)
+    is_missed = F.col("feed_date").isin(days[1:2] if len(days) >= 3 else days[:1])
+    on_time = open_area()
+    on_time.catch_up(records.where(~is_missed))
+    before = {name: on_time[name] for name in on_time.tables}
+
+    open_area().catch_up(records.where(is_missed))
+    return changed_rows(before, open_area(), "backfilled")
+
+
+def _require_unused(area: StagingArea) -> None:
+    if any(name in area.store.latest() for name in area.tables):
+        raise UnsuitableStore(f"a drill needs a new store, but {area.store.location} holds loads")
+
+
 def _as_readers_see(area: StagingArea, stage: str) -> DataFrame:
     """Totals over the files committed right now, which later commits leave untouched."""
 

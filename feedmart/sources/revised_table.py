@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.frames import no_rows
 from feedmart.operators.keyed import sum_per_key
-from feedmart.operators.prefilter import possible_matches
+from feedmart.operators.prefilter import stored_near
 from feedmart.sources.store import Snapshot, Transaction
 
+# Looking up one key costs a page and a dictionary of every column, so both are kept small.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500", "parquet.dictionary.page.size": "16384"}
+
 
 @dataclass(frozen=True)
 class RevisedTable:
     """Revisions are appended under their commit's number, and a key's latest ones are its rows.
 
-    Superseded rows are cleared out whenever ``max_revisions`` appends have piled up.
+    Files are sorted by the first key, which may not be null, so a batch reads only the pages near
+    its own keys. Superseded rows are cleared out once ``max_revisions`` appends have piled up and
+    the table has doubled, which costs no more than writing those appends did.
     """
 
     name: str
@@ -25,10 +30,17 @@ class RevisedTable:
     def revise(self, change: Transaction, rows: DataFrame) -> None:
         """Let ``rows`` stand in for all earlier rows with their keys."""
         rows, base = rows.withColumn("commit_no", F.lit(change.version)), change.base
-        if self.name in base and len(base.folders(self.name)) >= self.max_revisions:
-            change.replace(self.name, self._latest(base[self.name].unionByName(rows)))
+        note = f"compact_rows_of_{self.name}"
+        in_order = rows.sortWithinPartitions(self.keys[0])
+        if self.name not in base:
+            change.notes[note] = change.replace(self.name, in_order, **_SMALL_PAGES)
+            return
+        doubled = base.row_count(self.name) >= 2 * base.notes.get(note, 0)
+        if doubled and len(base.folders(self.name)) >= self.max_revisions:
+            current = self._latest(base[self.name].unionByName(rows)).orderBy(self.keys[0])
+            change.notes[note] = change.replace(self.name, current, **_SMALL_PAGES)
         else:
-            change.append(self.name, rows)
+            change.append(self.name, in_order, **_SMALL_PAGES)
 
     def read(self, snapshot: Snapshot, lasting: Column | None = None) -> DataFrame:
         """The current rows, or those that meet a condition which no revision ever undoes."""
@@ -44,7 +56,7 @@ class RevisedTable:
         if self.name not in snapshot:
             return no_rows(batch.sparkSession, batch.schema)
         keys = [key for key in self.keys if key in batch.columns]
-        return self._latest(possible_matches(snapshot[self.name], batch, keys)).drop("commit_no")
+        return self._latest(stored_near(snapshot[self.name], batch, keys)).drop("commit_no")
 
     def add(self, change: Transaction, amounts: DataFrame) -> None:
         """Add to a table of totals. ``amounts`` has the table's columns and is read twice."""

@@ -9,6 +9,8 @@ make up each table::
 
 Readers follow the newest manifest. A job that dies before its manifest leaves nothing visible, and
 nothing is ever overwritten or removed. A store has one writer at a time.
+
+Columns whose names start with an underscore are the writer's bookkeeping, and hidden from readers.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ _WRITE_NAME = re.compile(r"\d{8}-[0-9a-f]{32}")
 _MAX_FOLDERS = 32
 
 
+class UnsuitableStore(ValueError):
+    """What a store already holds would make a job's result wrong."""
+
+
 @dataclass(frozen=True)
 class _Table:
     """The folders of a table, each with its number of rows, and the table's schema as JSON."""
@@ -44,8 +50,10 @@ class _Table:
     def rows(self) -> int:
         return sum(self.folders.values())
 
-    def read(self, root: Folder) -> DataFrame:
-        reader = root.spark.read.schema(StructType.fromJson(self.schema))
+    def read(self, root: Folder, bookkeeping: bool = False) -> DataFrame:
+        fields = StructType.fromJson(self.schema)
+        shown = [field for field in fields if bookkeeping or not field.name.startswith("_")]
+        reader = root.spark.read.schema(StructType(shown))
         return reader.parquet(*(root / folder for folder in self.folders))
 
 
@@ -72,6 +80,15 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def with_bookkeeping(self, name: str) -> DataFrame:
+        """The table with its hidden columns."""
+        return self._tables[name].read(self._root, bookkeeping=True)
+
+    def written_in(self, name: str) -> int:
+        """The number of the commit that last wrote to the table; 0 if there is no such table."""
+        folders = self._tables[name].folders if name in self else ()
+        return max((int(folder.rpartition("/")[2][:8]) for folder in folders), default=0)
+
     def row_count(self, name: str) -> int:
         """The table's number of rows, as counted while they were written."""
         return self._tables[name].rows
@@ -147,6 +164,7 @@ class Transaction:
         self._root = root
         self._commits = commits
         self._tables = dict(base._tables)
+        self.spark = root.spark
         self.base = base
         self.version = base.version + 1
         self.notes = dict(base.notes)
@@ -155,25 +173,25 @@ class Transaction:
         """The table as it will be after the commit."""
         return self._tables[name].read(self._root)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table. Returns their number."""
-        self._tables[name] = self._write(name, rows)
+    def replace(self, name: str, rows: DataFrame, **options: str) -> int:
+        """Make ``rows`` the whole table, with ``options`` for the writer. Returns their number."""
+        self._tables[name] = self._write(name, rows, options)
         return self._tables[name].rows
 
-    def append(self, name: str, rows: DataFrame) -> int:
+    def append(self, name: str, rows: DataFrame, **options: str) -> int:
         """Add ``rows`` without rewriting the table. Returns their number."""
         if name not in self._tables:
-            return self.replace(name, rows)
+            return self.replace(name, rows, **options)
         stored = self._tables[name]
         expected = StructType.fromJson(stored.schema).simpleString()
         if rows.schema.simpleString() != expected:
             raise ValueError(f"{name} holds {expected}, not {rows.schema.simpleString()}")
-        added = self._write(name, rows)
+        added = self._write(name, rows, options)
         folders = stored.folders | (added.folders if added.rows else {})
         if len(folders) > _MAX_FOLDERS:
             smallest = sorted(folders, key=folders.get)[: _MAX_FOLDERS // 2]
             crumbs = _Table({folder: folders.pop(folder) for folder in smallest}, stored.schema)
-            folders |= self._write(name, crumbs.read(self._root)).folders
+            folders |= self._write(name, crumbs.read(self._root, bookkeeping=True), options).folders
         self._tables[name] = _Table(folders, stored.schema)
         return added.rows
 
@@ -188,8 +206,9 @@ class Transaction:
         self._commits.publish_text(f"{self.version:08d}.json", manifest)
         return Snapshot(self._root, self.version, dict(self._tables), notes)
 
-    def _write(self, name: str, rows: DataFrame) -> _Table:
+    def _write(self, name: str, rows: DataFrame, options: dict[str, str]) -> _Table:
         folder = f"{name}/{self.version:08d}-{uuid4().hex}"
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._root / folder)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.options(**options).parquet(self._root / folder)
         return _Table({folder: written.get["rows"]}, rows.schema.jsonValue())

@@ -40,6 +40,10 @@ class Tables:
         reader = self.spark.read.schema(self._declared[name])
         return reader.parquet(table_path(self._location, name))
 
+    def with_bookkeeping(self, name: str) -> DataFrame:
+        """The table with whatever hidden columns a store keeps in it."""
+        return self.committed.with_bookkeeping(name) if name in self.committed else self[name]
+
     @property
     def records(self) -> DataFrame:
         """The delivered user records, each with the ``feed_date`` of its delivery."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.times import in_seconds, minutes
 from feedmart.operators.frames import named
-from feedmart.operators.prefilter import possible_matches
+from feedmart.operators.prefilter import stored_near
 from feedmart.operators.skew import lookup_join
 from feedmart.session import run_together
 from feedmart.sources.revised_table import RevisedTable
@@ -26,8 +26,8 @@ _WAITING_COMMENTS = "waiting_comments"
 def early_comments(posts: DataFrame, comments: DataFrame, within_minutes: int = 60) -> StreamJob:
     """Append each comment made soon after its post, whichever of the two arrives first.
 
-    A post comes only once, so a comment is settled as soon as its post is known. Only those that
-    are still waiting for their post are kept.
+    A post comes only once, so a comment is settled as soon as its post is known. The others wait,
+    and are not looked at again until their post arrives.
     """
     posts = posts.select("post_id", F.col("user_id").alias("author_id"), "post_timestamp")
     comments = comments.select("post_id", "comment_user_id", "comment_timestamp")
@@ -39,21 +39,25 @@ def early_comments(posts: DataFrame, comments: DataFrame, within_minutes: int =
     early = delay.between(minutes(0), minutes(within_minutes))
 
     def write(change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        change.append(_SEEN_POSTS, batch.where("has_post").select(*posts.columns, "has_post"))
-        unsettled = batch.where(no_post).select(comments.columns)
+        new_posts = batch.where("has_post").select(*posts.columns, "has_post")
+        new_comments = batch.where(no_post).select(comments.columns)
+        change.append(_SEEN_POSTS, new_posts.sortWithinPartitions("post_id"))
+        their_posts = stored_near(change[_SEEN_POSTS], new_comments, ["post_id"])
+        matched = lookup_join(new_comments, their_posts, "post_id", "left")
+        kept, released = scratch.save(matched.where(no_post | early)), 0
         if _WAITING_COMMENTS in change.base:
-            unsettled = unsettled.unionByName(change.base[_WAITING_COMMENTS])
-        their_posts = possible_matches(change[_SEEN_POSTS], unsettled, ["post_id"])
-        matched = lookup_join(unsettled, their_posts, "post_id", "left")
-        kept = scratch.save(matched.where(no_post | early))
-        reported = kept.where("has_post").select(
+            waited = stored_near(change.base[_WAITING_COMMENTS], new_posts, ["post_id"])
+            waited = lookup_join(waited, new_posts, "post_id")
+            waited, released = scratch.save_measured(waited, F.count("*"))
+            kept = kept.unionByName(waited)
+        reported = kept.where(early).select(
             *("post_id", "author_id", "comment_user_id", "comment_timestamp"),
             in_seconds(delay).alias("delay_seconds"),
         )
         run_together(
             scratch.spark,
             lambda: change.append(EARLY_COMMENTS, reported),
-            lambda: change.replace(_WAITING_COMMENTS, kept.where(no_post).select(comments.columns)),
+            lambda: _keep_waiting(change, kept.where(no_post).select(comments.columns), released),
         )
 
     return StreamJob("early_comments", arrivals, write, lambda snapshot: snapshot[EARLY_COMMENTS])
@@ -81,6 +85,18 @@ def bursts(comments: DataFrame, gap_minutes: int = 30, min_comments: int = 3) ->
     return StreamJob("comment_bursts", arrivals, write, read)
 
 
+def _keep_waiting(change: Transaction, orphans: DataFrame, released: int) -> None:
+    """Add to the waiting comments. Settled ones do no harm, and go once they are half of all."""
+    change.append(_WAITING_COMMENTS, orphans.sortWithinPartitions("post_id"))
+    settled = change.notes.get("settled_comments", 0) + released
+    if settled and 2 * settled >= change.base.row_count(_WAITING_COMMENTS):
+        waiting, settled = change[_WAITING_COMMENTS], 0
+        arrived = stored_near(change[_SEEN_POSTS], waiting, ["post_id"])
+        waiting = lookup_join(waiting, arrived, "post_id", "left_anti")
+        change.replace(_WAITING_COMMENTS, waiting.sortWithinPartitions("post_id"))
+    change.notes["settled_comments"] = settled
+
+
 def _join_pieces(pieces: DataFrame, gap: Column) -> DataFrame:
     """Unite the runs of a post that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("post_id").orderBy("burst_start", "burst_end")

@@ -9,6 +9,7 @@ from feedmart.ingest.accounting import post_overview
 from feedmart.ingest.merge import COMMENT_KEY, earliest_and_latest, post_versions
 from feedmart.ingest.staging import StagingArea
 from feedmart.operators.keyed import unseen_rows
+from feedmart.operators.prefilter import within_key_ranges
 from feedmart.session import run_together
 from feedmart.sources.revised_table import RevisedTable
 from feedmart.sources.scratch import Scratch
@@ -23,13 +24,13 @@ _POST_VERSIONS = RevisedTable("post_versions", ("post_id",))
 def load_records(records: DataFrame, area: StagingArea) -> StreamJob:
     """Merge arriving deliveries into the staging tables. Run it on the area's own store.
 
-    A micro-batch may hold several deliveries, but a delivery must not be split between two: let it
-    land as a whole, by moving its folder into place, and set no limit on the batch size.
+    Deliveries may come in any order and several at once, but none must be split between two
+    micro-batches: move its folder into place whole, and set no limit on the batch size.
     """
     return StreamJob(
         "load_records",
         records,
-        write=lambda change, batch, _: area.merge_arrivals(change, batch),
+        write=lambda change, batch, _: area.merge(change, batch),
         read=post_overview,
     )
 
@@ -65,7 +66,7 @@ def creator_totals(records: DataFrame) -> StreamJob:
         totals = CREATOR_TOTALS.read(snapshot).where(F.col("total_posts") > 0)
         return totals.withColumn("total_engagement_score", total_score())
 
-    return StreamJob("creator_totals", post_versions(records), write, read)
+    return StreamJob("creator_totals", post_versions(flatten.post_copies(records)), write, read)
 
 
 def new_comments(records: DataFrame, stored: DataFrame) -> StreamJob:
@@ -77,7 +78,9 @@ def new_comments(records: DataFrame, stored: DataFrame) -> StreamJob:
 
     def write(change: Transaction, batch: DataFrame, _: Scratch) -> None:
         known = stored.unionByName(change.base.get(NEW_COMMENTS, stored.limit(0)))
-        change.append(NEW_COMMENTS, unseen_rows(known, batch, [*map(F.col, COMMENT_KEY)]))
+        nearby = within_key_ranges(known, batch, "post_id")
+        unseen = unseen_rows(nearby, batch, [*map(F.col, COMMENT_KEY)])
+        change.append(NEW_COMMENTS, unseen.sortWithinPartitions("post_id"))
 
     delivered = flatten.comments(records).drop("feed_date").dropna(subset=COMMENT_KEY)
     return StreamJob("new_comments", delivered, write, lambda snapshot: snapshot[NEW_COMMENTS])

@@ -7,14 +7,15 @@ from feedmart.functions import engagement
 from feedmart.marts.build import tagged_posts
 from feedmart.operators.frames import named
 from feedmart.operators.keyed import sum_per_key
-from feedmart.operators.prefilter import possible_matches
+from feedmart.operators.prefilter import stored_near
 from feedmart.sources.revised_table import RevisedTable
 from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import Snapshot, Transaction
 from feedmart.streaming.job import StreamJob
 
 HOURLY_ENGAGEMENT = RevisedTable("hourly_engagement", ("hour_start", "location"))
-TAG_PERIODS = RevisedTable("tag_periods", ("period_start", "tag"))
+# The day's number leads the key because Spark cannot skip Parquet pages by a zoneless time.
+TAG_PERIODS = RevisedTable("tag_periods", ("day_no", "period_start", "tag"))
 
 
 def hourly_engagement(posts: DataFrame) -> StreamJob:
@@ -47,14 +48,16 @@ def busy_tags(posts: DataFrame, post_tags: DataFrame, min_posts: int = 3) -> Str
     amounts = {"total_posts": F.lit(1), "total_engagement_score": engagement.engagement_score()}
 
     def write(change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        its_tags = possible_matches(post_tags, batch, ["post_id"])
+        its_tags = stored_near(post_tags, batch, ["post_id"])
         tagged = tagged_posts(its_tags, batch, "step", *amounts).drop("post_id")
         steps = scratch.save(sum_per_key(tagged, "step", "tag"))
         period_start = F.window("step", "24 hours", "6 hours")["start"].alias("period_start")
-        TAG_PERIODS.add(change, steps.select(period_start, "tag", *amounts))
+        periods = steps.select(period_start, "tag", *amounts)
+        day_no = F.unix_date(F.col("period_start").cast("date")).alias("day_no")
+        TAG_PERIODS.add(change, periods.select(day_no, "*"))
 
     def read(snapshot: Snapshot) -> DataFrame:
-        return TAG_PERIODS.read(snapshot, lasting=F.col("total_posts") >= min_posts)
+        return TAG_PERIODS.read(snapshot, lasting=F.col("total_posts") >= min_posts).drop("day_no")
 
     step = F.window("post_timestamp", "6 hours")["start"]
     arrivals = posts.select("post_id", *named(step=step, **amounts))

@@ -49,6 +49,26 @@ def test_refresh_then_query_and_export(spark, feedmart, feed, tmp_path):
     with embedded_database(spark) as database:
         feedmart(f"export --data ~/store --url {database.url} --properties ~/jdbc.properties")
         assert rows(database.table(spark, "tag_analysis", "tag")) == [("sunrise", 1, 2, 0, 0, 6.0)]
+        posts_table = "SELECT tablename FROM sys.systables WHERE tablename = 'STG_POSTS'"
+        assert database.query(spark, posts_table).count() == 0
+        feedmart(f"export --data ~/store --url {database.url} --with-posts")
+        assert rows(database.table(spark, "stg_posts", "post_id"), "timestamp") == [(None,)]
+
+
+def test_a_query_takes_genders_and_ages(spark, feedmart, tmp_path):
+    profiles = [(1, "male", 20), (2, None, 30), (3, "male", 31), (4, "female", 25)]
+    write_tables(tmp_path, stg_users=[dict(zip(("user_id", "gender", "age"), p)) for p in profiles])
+    feedmart("query filter_users --data ~ --genders male null --ages 20 30 --save ~/chosen")
+    assert rows(spark.read.parquet(str(tmp_path / "chosen")), "user_id") == [(1,), (2,)]
+
+
+def test_erase_and_export_the_rest_as_a_feed(feedmart, tmp_path):
+    write_tables(tmp_path, stg_users=[{"user_id": 1}, {"user_id": 2}])
+    write_tables(tmp_path / "leavers", stg_users=[{"user_id": 1}])
+    feedmart("erase --accounts ~/leavers/stg_users.parquet --staging ~ --output ~/store")
+    feedmart("export-feed --staging ~/store --folder ~/feed")
+    (file,) = (tmp_path / "feed").glob("part-*")
+    assert [user["user_id"] for user in json.loads(file.read_text())] == [2]
 
 
 def test_the_stages_one_by_one(feedmart, feed):

@@ -5,7 +5,7 @@ import pytest
 from feedmart.dashboard import queries, users
 from feedmart.dashboard.users import UserFilter
 from feedmart.schemas import USERS
-from tests.helpers import frame, plan_of, post, rows, write_tables
+from tests.helpers import frame, plan_of, post, rows, tags, write_tables
 
 
 @pytest.mark.parametrize(
@@ -60,6 +60,13 @@ def test_empty_inputs_are_flagged(spark, tmp_path, caplog):
     assert flagged == {"user_engagement", "tag_analysis"}
 
 
+@pytest.mark.parametrize("post_id", [0, 2999, 3000])
+def test_the_tag_mart_is_empty_only_if_no_tag_has_its_post(spark, tmp_path, post_id):
+    orphans = tags(dict.fromkeys(range(3000), "a"))
+    data_dir = write_tables(tmp_path, stg_posts=[post(post_id)], stg_post_tags=orphans)
+    assert dict(rows(queries.empty_tables(spark, data_dir)))["tag_analysis"] == (post_id == 3000)
+
+
 def test_filters_reach_the_scan_and_top_lists_need_no_full_sort(spark, settings, sample_dir):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(queries.top_creators(spark, sample_dir, UserFilter(ages=(25, 44))))

@@ -13,12 +13,14 @@ from feedmart.ingest.deliveries import delivered_on
 from feedmart.ingest.staging import REFUSED_FILES, StagingArea, load_files
 from feedmart.marts import maintenance
 from feedmart.marts.catalog import MARTS, headline_rows
+from feedmart.operators import prefilter
 from feedmart.plans import daily
 from feedmart.schemas import COMMENTS, FEED_RECORDS, POST_TAGS, POSTS, STAGING_TABLES, USERS
 from feedmart.sources.store import TableStore
 from feedmart.sources.tables import Tables
 from tests.awkward_tables import AwkwardTables
 from tests.helpers import (
+    AS_IF_LARGE,
     DAY_1,
     DAY_2,
     DAY_3,
@@ -85,7 +87,7 @@ def test_stored_tags_and_comments_are_not_written_again(spark, data_dir):
 
 def test_a_seed_that_would_be_ignored_is_refused(spark, data_dir, tmp_path):
     output = str(tmp_path / "output")
-    StagingArea(spark, output, seed=data_dir, tables=[USERS]).opening_balance()
+    StagingArea(spark, output, seed=data_dir, tables=[USERS]).load(frame(spark, FEED_RECORDS, []))
     for same_history in (data_dir, output, None):
         StagingArea(spark, output, seed=same_history)
     with pytest.raises(ValueError, match="did not start from"):
@@ -100,12 +102,29 @@ def test_flattening_reads_only_the_fields_it_needs(spark, settings, data_dir):
 
 def test_an_upsert_converts_the_feed_once_and_passes_most_posts_through(spark, settings, data_dir):
     data = Tables(spark, data_dir)
-    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(merge.merged_posts(data.posts, data.records))
+    with settings(AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(merge.merged_posts(data.posts, flatten.Batch(data.records)))
     assert plan.count("posts:array<struct<post_id:bigint,post_text") == 1
     assert "Exchange" not in plan.split("FileScan")[0]
 
 
+@pytest.mark.parametrize(
+    ("name", "rule"),
+    [(USERS, merge.merged_users), (POSTS, merge.merged_posts), (COMMENTS, merge.new_comments)],
+)
+def test_a_delivery_that_outgrows_the_filter_costs_one_scan(
+    spark, settings, monkeypatch, data_dir, name, rule
+):
+    data = Tables(spark, data_dir)
+    with settings(AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        filtered = rule(data[name], flatten.Batch(data.records))
+        monkeypatch.setattr(prefilter, "_WORDS", 1)
+        plain = rule(data[name], flatten.Batch(data.records))
+        assert "Broadcast" in plan_of(filtered) and "Broadcast" not in plan_of(plain)
+        assert plan_of(plain).count(f"{name}.parquet") == 1
+        assert rows(plain) == rows(filtered)
+
+
 def test_the_daily_run_sets_bad_files_aside_and_leaves_no_scratch(
     spark, feed, tmp_path, shared_folder, caplog
 ):

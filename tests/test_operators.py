@@ -93,10 +93,10 @@ def test_the_prefilter_never_loses_a_match(spark, monkeypatch, words, most_passe
     monkeypatch.setattr(prefilter, "_WORDS", words)
     stored = spark.range(-1, 100_000).selectExpr("nullif(id, -1) AS key")
     batch = spark.range(-1, 1000).selectExpr("int(nullif(id, -1)) AS key")
-    near = prefilter.possible_matches(stored, batch, ["key"])
+    near, far = prefilter.sift(stored, batch, ["key"])
     assert batch.subtract(near).isEmpty()
     assert near.count() <= most_passed
-    assert rows(near.union(prefilter.certain_misses(stored, batch, ["key"]))) == rows(stored)
+    assert rows(near.union(far)) == rows(stored)
 
 
 def test_merges_stay_exact_when_the_prefilter_is_overfull(spark, monkeypatch):
@@ -177,15 +177,14 @@ def test_pairs_are_exact_however_baskets_are_classed(spark, monkeypatch, small):
     monkeypatch.setattr(pairs, "_TILE_SIDE", 8)
     dice = random.Random(small)
     baskets = [dice.sample(range(150), dice.choice([1, 2, 3, 4, 5, 5, 30])) for _ in range(60)]
-    shared, weight, in_small = Counter(), Counter(), set()
+    shared, weight = Counter(), Counter()
     for n, basket in enumerate(baskets):
         for pair in combinations(sorted(basket), 2):
             shared[pair] += 1
             weight[pair] += n
-            in_small |= {pair} if len(basket) <= small else set()
-    expected = [(*p, n, weight[p]) for p, n in sorted(shared.items()) if n > 1 or p in in_small]
+    expected = [(*p, n, weight[p]) for p, n in sorted(shared.items()) if n > 1]
     with Scratch(spark, "test") as scratch:
-        assert rows(pairs.related_pairs(basket_rows(spark, baskets), scratch, small)) == expected
+        assert rows(pairs.repeated_pairs(basket_rows(spark, baskets), scratch, small)) == expected
 
 
 def test_a_giant_basket_counts_without_being_paired_up(spark):

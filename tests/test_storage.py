@@ -101,11 +101,12 @@ def test_a_revised_table_shows_the_latest_rows_of_each_key(spark, store):
         [(1, "f")],
         [(3, "g"), (3, "h")],
     ]
-    for revision in revisions:
+    # Superseded rows stay until the table has doubled.
+    for revision, stored_rows in zip(revisions, (3, 5, 6, 4)):
         change = store.begin()
         table.revise(change, spark.createDataFrame(revision, "key int, value string"))
         latest = change.commit()
-        assert len(latest.folders("t")) <= 2
+        assert latest.row_count("t") == stored_rows
     assert rows(table.read(latest)) == [(1, "f"), (2, "d"), (3, "g"), (3, "h")]
     wanted = spark.createDataFrame([(2, "x"), (2, "y"), (9, "z")], "key int, value string")
     assert rows(table.read_near(latest, wanted)) == [(2, "d")]

@@ -73,11 +73,13 @@ def test_a_restart_loads_only_new_deliveries(site):
     assert site.run("load-records", "user_id", "shares", "stored_tags") == [(1, 1, 2)]
 
 
-def test_a_delivery_out_of_turn_is_reported_and_a_later_catch_up_skips_both(spark, site, caplog):
+def test_a_delivery_out_of_turn_is_backfilled_and_a_later_catch_up_skips_both(spark, site, caplog):
     for day in (DAY_2, DAY_1):
-        site.deliver(FEED_RECORDS, record(1, day=day))
-        site.run("load-records")
-    assert "the delivery of 2024-04-01 came after that of 2024-04-02" in caplog.text
+        delivered = {"post_id": 7, "shares": str(day.day), "tags": [str(day)]}
+        site.deliver(FEED_RECORDS, record(day.day, delivered, day=day))
+        merged = site.run("load-records", "user_id", "shares", "stored_tags")
+    assert merged == [(1, 2, 2)]
+    assert "the delivery of 2024-04-01 came after later ones" in caplog.text
     backlog = frame(spark, FEED_RECORDS, [record(1, day=day) for day in (DAY_1, DAY_2, DAY_3)])
     assert site.area().pending_dates(backlog) == [DAY_3]
 
