@@ -13,7 +13,7 @@ import xxhash
 
 
 class Words(NamedTuple):
-    """The words of some texts in order: which of the ``distinct`` ones each is, and in which text."""
+    """The words of some texts in order: which ``distinct`` one each is, and in which text."""
 
     distinct: pa.Array
     code: np.ndarray

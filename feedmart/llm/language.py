@@ -130,7 +130,7 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _grams(spellings: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each n, the hashed n-gram that ends at each character of the words and just after them."""
+    """For each n, the hashed n-gram that ends at each character of a word, and just after it."""
     points, bounds = code_points(spellings)
     points, offsets = np.insert(points, bounds[1:], 0), bounds + np.arange(len(bounds))
     depth = arrays.ranges(0, np.diff(offsets))[1]

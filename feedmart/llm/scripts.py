@@ -62,7 +62,7 @@ class Alphabet:
         self._script[~self._is_letter & (kind != "M")] = 0
 
     def words(self, texts: pa.Array) -> ScriptWords:
-        """Find the words. They start and end at code points, and are spelled in lower-case UTF-32."""
+        """Find the words, placed by code point and spelled in lower-case UTF-32."""
         strings = arrays.as_list(texts)
         points = np.frombuffer(" ".join(strings).encode("utf-32-le"), "<u4")
         text_starts = arrays.offsets_of(np.array([len(string) + 1 for string in strings]))

@@ -22,9 +22,9 @@ def filter_pages(
 ) -> DataFrame:
     """Give every row with ``page_id``, ``url`` and ``html`` a verdict.
 
-    ``rules`` have ``host``, ``path`` and ``verdict``, and may be of any number. A rule fits its host
-    and all subdomains if the URL's path starts with its own. The longest wins, and at equal length
-    ``allow``. Rules with a null or another verdict are ignored.
+    ``rules`` have ``host``, ``path`` and ``verdict``, and may be of any number. A rule fits its
+    host and all subdomains if the URL's path starts with its own. The longest wins, and at equal
+    length ``allow``. Rules with a null or another verdict are ignored.
 
     URLs are aliases if they differ only in scheme or fragment, or if a chain of canonical links,
     refresh tags and ``redirects`` (``source``, ``target``) connects them in either direction. A

@@ -18,7 +18,7 @@ _LEADING_URL = r"""^["']?\s*([^\s"']*)"""
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lowered; else empty."""
     written = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
     return F.translate(written, ascii_uppercase, ascii_lowercase)
 

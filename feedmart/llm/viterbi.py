@@ -12,7 +12,7 @@ def best_spans(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the label of each span, in order, that maximise every text's total.
 
-    Word ``i`` earns the integer ``scores[code[i], label]``, and ``offsets`` divide words into texts.
+    Word ``i`` earns the integer ``scores[code[i], label]``. ``offsets`` divide words into texts.
     """
     length = np.diff(offsets)
     first_lane = arrays.offsets_of(-(-length // _LANE_WORDS))

@@ -17,7 +17,7 @@ CLASHING = (
 
 
 def table(spark: SparkSession, columns: str, content: Iterable[tuple]) -> DataFrame:
-    """The rows in a few partitions, with extra columns whose names clash with the operators' own."""
+    """The rows in a few partitions, with extra columns named like the operators' own."""
     schema = arrow_schema(columns)
     given = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in content], schema)
     extra = [F.lit("clash").alias(name) for name in CLASHING if name not in schema.names]

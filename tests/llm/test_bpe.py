@@ -43,8 +43,8 @@ def test_any_mix_of_spaces_and_scripts(vocabulary, expected_ids):
 
 
 def test_odd_rows(spark, vocabulary, expected_ids):
-    content = [(1, None), (2, ""), (None, "<|endoftext|>"), (4, "ab" * 20_000), (5, "so on " * 10**6)]
-    content += [(6, "it's twice")] * 2
+    content = [(1, None), (2, ""), (None, "<|endoftext|>"), (4, "ab" * 20_000)]
+    content += [(5, "so on " * 10**6), (6, "it's twice"), (6, "it's twice")]
     result = bpe.decode(bpe.encode(documents(spark, content), vocabulary), vocabulary)
     assert rows(result.select("doc_id", id_array("ids"), "decoded")) == in_order(
         (doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in content

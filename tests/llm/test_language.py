@@ -74,7 +74,8 @@ def test_odd_rows(spark, model):
         *[(doc_id, "ru", 1) for doc_id in (5, 5, 6)],
         (None, "ja", 1),
     ]
-    assert rows(identify_languages(documents(spark, [(1, None)]), model), "language.lang") == [("und",)]
+    wordless = identify_languages(documents(spark, [(1, None)]), model)
+    assert rows(wordless, "language.lang") == [("und",)]
     assert rows(identify_languages(documents(spark, []), model)) == []
 
 

@@ -37,9 +37,10 @@ def test_the_bounds_lose_no_match(spark):
     templates = [Template(f"L{size}", " ".join(words(chance, size, 5))) for size in (2, 4, 9, 25)]
     texts = [[words(chance, chance.randint(1, 6), 6) for _ in range(9)] for _ in range(150)]
     content = [(number, "\n".join(map(" ".join, lines))) for number, lines in enumerate(texts)]
-    expected = [(n, *x) for n, lines in enumerate(texts) for x in by_every_passage(lines, templates)]
+    expected = [(n, *x) for n, text in enumerate(texts) for x in by_every_passage(text, templates)]
     assert len(expected) > 30
-    assert statements(scan_licences(documents(spark, content), templates, 0.6)) == in_order(expected)
+    scanned = scan_licences(documents(spark, content), templates, 0.6)
+    assert statements(scanned) == in_order(expected)
 
 
 def test_every_template_is_told_from_the_others(spark):

@@ -33,8 +33,8 @@ def test_the_join_is_exact(spark, threshold, counters):
     sizes = [*range(1, 25), 60, 150, 400, 900]
     originals = [words(chance, size, 30 + 3 * size) for size in sizes * 3]
     lines = [
-        " ".join(edited(chance, line, chance.randint(0, 1 + len(line) // 4))[chance.randint(0, 1) :])
-        for line in chance.choices(originals, k=700)
+        " ".join(edited(chance, one, chance.randint(0, 1 + len(one) // 4))[chance.randint(0, 1) :])
+        for one in chance.choices(originals, k=700)
     ]
     content = [(number - 20, "\n".join(lines[number::90])) for number in range(90)]
     result = remove_repeated_lines(documents(spark, content), float(threshold), counters)

@@ -85,7 +85,8 @@ def test_the_sample_corpus(spark, sample_dir, sample_documents, pieces_of, as_if
         for row in sample_documents
         for *place, ids in pieces_of(row["text"], 1024)
     ]
-    fills = fill_of_sequences([(row.sequence_id, row.offset, row.length) for row in result]).values()
+    placed = [(row.sequence_id, row.offset, row.length) for row in result]
+    fills = fill_of_sequences(placed).values()
     assert max(fills) == 1024 and sum(fills) > 0.99 * 1024 * len(fills)
 
 

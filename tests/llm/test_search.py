@@ -43,7 +43,8 @@ def test_deep_trees_in_many_shards_with_ties_and_copies(spark, as_if_large):
 
 def test_bounds_spare_most_products_on_clustered_vectors():
     chance = np.random.default_rng(13)
-    points = chance.integers(-500, 500, (40, 16)).repeat(100, 0) + chance.integers(-5, 5, (4000, 16))
+    centres = chance.integers(-500, 500, (40, 16))
+    points = centres.repeat(100, 0) + chance.integers(-5, 5, (4000, 16))
     ids = np.arange(len(points))
     entries = pa.table(mtree.bulk_load(ids, points, 64), schema=arrow_schema(mtree.ENTRY_COLUMNS))
     search = mtree.Search(entries, ids[::200], pa.array(points[::200].tolist()), 5)
@@ -54,7 +55,8 @@ def test_bounds_spare_most_products_on_clustered_vectors():
 
 def test_odd_rows(spark):
     huge = 2**24 + 1 / 64
-    usable = {1: [1.0, -0.01], 2: [], 3: [0.5], 4: [huge, 0.0, 1.0], 5: [huge, 1 / 64], 6: [0.0] * 9999}
+    usable = {1: [1.0, -0.01], 2: [], 3: [0.5], 4: [huge, 0.0, 1.0], 5: [huge, 1 / 64]}
+    usable[6] = [0.0] * 9999
     unusable = [(7, None), (8, [1.0, None]), (9, [math.nan]), (10, [-math.inf]), (11, [1e30])]
     content = [*usable.items(), *unusable, (None, [1.0]), (3, [0.5]), (3, [0.75])]
     vectors = quantise(table(spark, EMBEDDINGS, content))

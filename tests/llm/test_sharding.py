@@ -47,7 +47,8 @@ def test_tiers_offset_a_heavy_group_with_the_whole_corpus(spark, as_if_large):
 
 
 def test_odd_rows(spark):
-    content = [(1, None), (2, ""), (None, "é"), (4, "tie"), (4, "tie"), (5, "too"), (6, "x" * 10**7)]
+    content = [(1, None), (2, ""), (None, "é"), (4, "tie"), (4, "tie"), (5, "too")]
+    content.append((6, "x" * 10**7))
     placed = shard_documents(documents(spark, content)).collect()
     checked_sizes(placed, 16)
     assert in_order(row[:3] for row in placed) == in_order(

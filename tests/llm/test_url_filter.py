@@ -44,7 +44,7 @@ def test_rules_on_odd_urls(spark, rules):
         "http://A.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
-        "://example.com/de/?u=http://a.org/fr/": ("example.com", "/de/", "example.com/de/", "block"),
+        "://example.com/de/?u=http://org/fr/": ("example.com", "/de/", "example.com/de/", "block"),
         "http://example.com/de": ("example.com", "/de", None, "allow"),
         "http://É.example.org/fr/": ("É.example.org", "/fr/", "org/fr/", "allow"),
         "http://example.planet/": ("example.planet", "/", None, "allow"),
@@ -63,17 +63,19 @@ def test_rules_on_odd_urls(spark, rules):
 def test_blocks_reach_aliases_unless_they_are_allowed(spark, rules, as_if_large):
     blocked = "spam.example.net/offer?a=1&b=2"
     link = canonical("https://SPAM.example.net/offer?a=1&amp;b=2#top")
+    inert = f"<!-- {link} --><script>'{link}'</script><a href='//{blocked}'>"
     pages = [
         (1, "http://a.example/1", "<p>filler</p>" * 100_000 + link),
         (2, "http://a.example/x/2", "<META content='0; URL=../1' HTTP-EQUIV=Refresh>"),
         (3, "https://a.example/x/2#again", ""),
         (4, "http://example.org/fr/4", "<link href=//a.example/1 rel=canonical>"),
         (5, "http://b.example/5", None),
-        (6, "http://c.example/6", f"<!-- {link} --><script>'{link}'</script><a href='//{blocked}'>"),
+        (6, "http://c.example/6", inert),
         (7, "http://d.example/7", f"<link rel=next href=http://{blocked}>" + canonical("#self")),
     ]
     hops = ["http://b.example/5", "http://short.example/z", "http://example.org/fr/4"]
-    redirects = table(spark, "source string, target string", [*zip(hops, hops[1:]), (hops[0], None)])
+    moves = [*zip(hops, hops[1:]), (hops[0], None)]
+    redirects = table(spark, "source string, target string", moves)
     result = filter_pages(table(spark, PAGES, pages), rules, redirects)
     assert rows(result, "page_id", "verdict", "blocked_alias") == [
         (n, "block", blocked) if n in (1, 2, 3, 5) else (n, "allow", None) for n in range(1, 8)
