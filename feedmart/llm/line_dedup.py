@@ -104,10 +104,10 @@ class _SelfJoin:
             "doc_id", (F.col("first_line") + F.col("number")).alias("line"), "words"
         )
         lines = self._scratch.save(possible_matches(lines, wanted, _LINE).distinct())
-        # Many lines can name the same earlier one; its number is the key to look for skew in.
-        distinct, earlier = pairs.select(*_LINE, *_EARLIER).distinct(), _EARLIER[::-1]
-        texts = lookup_join(distinct, lines.toDF(*_EARLIER, "other"), earlier, skewed_like=pairs)
-        texts = texts.join(lines, _LINE)
+        # Either line of a pair can be in very many. Its number is the key to look for skew in.
+        texts = pairs.select(*_LINE, *_EARLIER).distinct()
+        for key, name in ((_EARLIER, "other"), (_LINE, "words")):
+            texts = lookup_join(texts, lines.toDF(*key, name), key[::-1], skewed_like=pairs)
 
         def similar(own: Column, other: Column) -> Column:
             overlap = F.size(F.array_intersect(own, other)).cast("long")
