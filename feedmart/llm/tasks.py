@@ -16,7 +16,7 @@ from feedmart.session import unless_configured
 from feedmart.sources.scratch import Scratch
 
 # Working on a portion of text takes some thirty times its size. No text is ever cut.
-PORTION_BYTES = 2**21
+PORTION_BYTES = 2**20
 PORTION_ROWS = 2**12
 
 _LEAN_SETTINGS = {
@@ -35,7 +35,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
 
 
 class _WithCode:
-    """Unpickles as the value itself. Unlike plain pickling, it carries the value's classes along."""
+    """Unpickles as the value itself. Unlike plain pickling, it carries its classes along."""
 
     def __init__(self, value):
         self._pickled = cloudpickle.dumps(value)
@@ -61,7 +61,10 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Cover the texts by portions that are small enough to work on at once."""
-    return portions(to_bytes(texts)[1], size, PORTION_ROWS)
+    yield from portions(to_bytes(texts)[1], size, PORTION_ROWS)
+    # A worker outlives its task, and should not sit on freed memory while the JVM needs it.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(

@@ -18,7 +18,7 @@ from feedmart.llm.tasks import text_function
 
 ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED_WORDS = 2**18
 # The last but one byte of every white space character beyond ASCII, in UTF-8, is one of these.
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _ASCII_LETTERS = tuple(ascii_letters.encode())
