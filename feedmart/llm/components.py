@@ -7,6 +7,8 @@ from feedmart.operators.frames import named
 from feedmart.operators.skew import lookup_join
 from feedmart.sources.scratch import Scratch
 
+_LINKS_PER_TASK = 50_000
+
 
 def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each linked ``vertex`` with the least vertex of its ``component``, stored in ``scratch``.
@@ -18,15 +20,19 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(named(high=F.greatest(*ends), low=F.least(*ends)))
-    links = links.where(F.col("high") != F.col("low"))
+    links = links.where(F.col("high") != F.col("low")).distinct()
     # In a forest of stars, a vertex with a lower neighbour has no other neighbour.
     misplaced = F.count_if((F.col("component") < F.col("vertex")) & (F.col("degree") > 1))
     while True:
-        links = scratch.save(links.distinct())
-        vertices, unfinished = scratch.save_measured(_neighbourhoods(links), misplaced)
+        links, count = scratch.save_measured(links, F.count("*"))
+        # Most graphs are far smaller than the table that the session's shuffles are sized for.
+        tasks = 1 + count // _LINKS_PER_TASK
+        vertices = _neighbourhoods(links).coalesce(tasks)
+        vertices, unfinished = scratch.save_measured(vertices, misplaced)
         if not unfinished:
             return vertices.drop("degree")
-        links = _small_star(scratch.save(_large_star(links, vertices)))
+        lifted = scratch.save(_large_star(links, vertices).coalesce(tasks))
+        links = _small_star(lifted).distinct().coalesce(tasks)
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
