@@ -12,8 +12,9 @@ from feedmart.llm import stages
 from feedmart.llm.language import fit_languages
 from feedmart.llm.packing import pack, token_pieces
 from feedmart.llm.queries import TOKENIZER
+from feedmart.llm.tasks import workspace
 from feedmart.llm.tokens import tokenizer_file
-from feedmart.sources.scratch import Scratch, materialize
+from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import table_path
 
 
@@ -51,7 +52,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, each to the stored result of the last."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     *cleaning, (_, last_stage) = STAGES
-    with Scratch(spark, "corpus") as scratch:
+    with workspace(spark, "corpus") as scratch:
         for _, stage in cleaning:
             docs = scratch.save(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
