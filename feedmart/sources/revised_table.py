@@ -18,20 +18,22 @@ _SMALL_PAGES = {"parquet.page.row.count.limit": "500", "parquet.dictionary.page.
 class RevisedTable:
     """Revisions are appended under their commit's number, and a key's latest ones are its rows.
 
-    Files are sorted by the first key, which may not be null, so a batch reads only the pages near
-    its own keys. Superseded rows are cleared out once ``max_revisions`` appends have piled up and
-    the table has doubled, which costs no more than writing those appends did.
+    If the table is ``looked_up``, each write is sorted by the first key, which may not be null, so
+    a batch reads only the pages near its own keys. Superseded rows are cleared out once
+    ``max_revisions`` appends have piled up and the table has doubled, which costs no more than
+    writing those appends did.
     """
 
     name: str
     keys: tuple[str, ...]
     max_revisions: int = 16
+    looked_up: bool = True
 
     def revise(self, change: Transaction, rows: DataFrame) -> None:
         """Let ``rows`` stand in for all earlier rows with their keys."""
         rows, base = rows.withColumn("commit_no", F.lit(change.version)), change.base
         note = f"compact_rows_of_{self.name}"
-        in_order = rows.sortWithinPartitions(self.keys[0])
+        in_order = rows.orderBy(self.keys[0]) if self.looked_up else rows
         if self.name not in base:
             change.notes[note] = change.replace(self.name, in_order, **_SMALL_PAGES)
             return

@@ -13,7 +13,7 @@ from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import Snapshot, Transaction
 from feedmart.streaming.job import StreamJob
 
-HOURLY_ENGAGEMENT = RevisedTable("hourly_engagement", ("hour_start", "location"))
+HOURLY_ENGAGEMENT = RevisedTable("hourly_engagement", ("hour_start", "location"), looked_up=False)
 # The day's number leads the key because Spark cannot skip Parquet pages by a zoneless time.
 TAG_PERIODS = RevisedTable("tag_periods", ("day_no", "period_start", "tag"))
 
