@@ -148,3 +148,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = share(encoded.sparkSession, vocabulary)
     to_bytes = text_function(lambda ids: shared.value.decode(ids), "binary")
     return encoded.withColumn("decoded", to_bytes("ids"))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode`, then :func:`decode`. Chaining those makes Spark encode each text twice."""
+    shared = share(documents.sparkSession, (TextEncoder(vocabulary.encode), vocabulary))
+
+    def encode_and_decode(texts):
+        encoder, decoder = shared.value
+        ids = encoder.encode(texts)
+        both = [part.cast(pa.binary()) for part in (ids, decoder.decode(ids))]
+        return pa.StructArray.from_arrays(both, ["ids", "decoded"])
+
+    result = text_function(encode_and_decode, "ids binary, decoded binary")(readable("text"))
+    return documents.withColumns({name: result[name] for name in ("ids", "decoded")})

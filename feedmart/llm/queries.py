@@ -85,7 +85,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, and give the hashes of both results."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(RANKS, tokenizer_dir))
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), vocabulary).select(
         named(
             doc_id="doc_id",
             n_tokens=(F.length("ids") / ID.itemsize).cast("long"),

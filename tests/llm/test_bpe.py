@@ -49,6 +49,8 @@ def test_odd_rows(spark, vocabulary, expected_ids):
     assert rows(result.select("doc_id", id_array("ids"), "decoded")) == in_order(
         (doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in content
     )
+    in_one_pass = bpe.round_trip(documents(spark, content), vocabulary)
+    assert rows(in_one_pass, "ids", "decoded") == rows(result, "ids", "decoded")
     assert rows(bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary)) == []
 
 
