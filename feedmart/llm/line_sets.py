@@ -12,7 +12,7 @@ from feedmart.llm.tasks import map_groups, map_texts, share, text_portions
 # Every token flips one bit of its line's bitmap, so two lines differ in at least as many tokens
 # as their bitmaps differ in bits.
 _BITMAP = ("bits_0", "bits_1", "bits_2")
-_SETS = "doc_id long, line long, size long, set_a long, set_b long, prefix array<long>, " + (
+_SETS = "doc_id long, line long, size long, set_a long, set_b long, prefix array<int>, " + (
     ", ".join(f"{name} long" for name in _BITMAP)
 )
 _WITNESSES = "doc_id long, line long, earlier_doc_id long, earlier_line long, has_others boolean"
@@ -109,7 +109,8 @@ def _describe(batch: pa.RecordBatch, counts: np.ndarray, jaccard: Jaccard) -> li
     line = members[starts] >> 32
 
     prefix_size = size - jaccard.smallest_partner(size) + 1
-    prefix = hashes[0][token[arrays.ranges(starts, prefix_size)[1]]]
+    # Tokens that agree in these 32 bits share their postings, which only adds candidates.
+    prefix = hashes[0].astype(np.int32)[token[arrays.ranges(starts, prefix_size)[1]]]
     word, bit = np.divmod(hashes[1] % (64 * len(_BITMAP)), 64)
     flips = [np.where(word == index, 1 << bit, 0) for index in range(len(_BITMAP))]
     return [
