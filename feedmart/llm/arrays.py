@@ -48,6 +48,25 @@ def digests(values: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, "<u8").reshape(-1, 2).T.copy()
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words between ASCII white space start and end in the bytes of some texts."""
+    in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[offsets] = False
+    return np.flatnonzero(in_word & ~goes_on[:-1]), np.flatnonzero(in_word & ~goes_on[1:]) + 1
+
+
+def rough_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A quick 32-bit hash of runs of bytes, from their length and their first and last eight."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), 0, (1,))
+    size = (end - start).view(np.uint64)
+    beyond = np.uint64(64) - np.minimum(size << np.uint64(3), np.uint64(64))
+    head, tail = eight_from[start] << beyond, eight_from[np.maximum(start, end - 8)] << beyond
+    both = (head >> beyond) * np.uint64(0xBF58476D1CE4E5B9) + (tail >> beyond) + size
+    return ((both * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).view(np.int64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 generator's output function."""
     mixed = values.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -47,8 +47,10 @@ def remove_repeated_lines(
     jaccard = Jaccard(threshold)
     with workspace(documents.sparkSession, "lines") as scratch:
         counts = line_sets.token_counts(texts, counters)
-        sets = scratch.save(line_sets.first_of_each_set(texts, counts, jaccard))
-        matched = _SelfJoin(sets, texts, jaccard, scratch).later_matches()
+        sets, postings = scratch.save_measured(
+            line_sets.first_of_each_set(texts, counts, jaccard), F.sum(F.size("prefix"))
+        )
+        matched = _SelfJoin(sets, texts, jaccard, scratch).later_matches(postings or 0)
         number = F.col("line").bitwiseAND(0xFFFFFFFF)
         kept = materialize(
             sets.join(matched, _LINE, "left_anti")
@@ -66,11 +68,11 @@ class _SelfJoin:
         self._postings = line_sets.postings(sets)
         self._hot = HotKeys.find(self._postings, "token")
 
-    def later_matches(self) -> DataFrame:
-        """The lines that are similar to an earlier one."""
-        pieces = self._hot.scatter(self._postings, "token")
-        lists = pieces.withColumn("token", F.col("token").bitwiseXOR(F.col(SALT))).drop(SALT)
-        likeliest = self._scratch.save(line_sets.likeliest_matches(lists, self._jaccard))
+    def later_matches(self, postings: int) -> DataFrame:
+        """The lines that are similar to an earlier one, given how many ``postings`` all have."""
+        likeliest = self._scratch.save(
+            line_sets.likeliest_matches(self._sets, postings, self._hot.pieces, self._jaccard)
+        )
         matched = self._verify(likeliest)
 
         # A line may still have a match among its other candidates, or in another piece of a list.
@@ -126,12 +128,16 @@ def _tokens(line: str) -> Column:
     return F.array_remove(F.array_distinct(F.split(line, f"[{_BLANKS}]+")), "")
 
 
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_BLANKS)) == ""
+
+
 def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", *named(first_line=_first_line("text"), row=F.struct("*")))
     rows = rows.join(kept, ["doc_id", "first_line"], "left").select(
         "row", *named(kept=F.coalesce("kept", F.array()), lines=F.split("row.text", "\n"))
     )
-    blank = F.transform("lines", lambda line, at: F.when(~line.rlike(f"[^{_BLANKS}]"), at))
+    blank = F.transform("lines", lambda line, at: F.when(_is_blank(line), at))
     rows = rows.withColumn("blank", F.array_compact(blank))
     staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda at: F.get("lines", at))
     removed = F.size("lines") - F.size("kept") - F.size("blank")

@@ -1,13 +1,17 @@
 """Lines as sets of tokens in order of rarity, and the filters of their similarity join."""
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm import arrays
 from feedmart.llm.jaccard import Jaccard
 from feedmart.llm.tasks import map_groups, map_texts, share, text_portions
+from feedmart.session import shuffle_partitions
 
 # Every token flips one bit of its line's bitmap, so two lines differ in at least as many tokens
 # as their bitmaps differ in bits.
@@ -17,6 +21,16 @@ _SETS = "doc_id long, line long, size long, set_a long, set_b long, prefix array
 )
 _WITNESSES = "doc_id long, line long, earlier_doc_id long, earlier_line long, has_others boolean"
 
+# Counters and postings are so many and so small that they cross their shuffles in packed runs.
+_COUNTER_RUNS = "first long, counts binary"
+_COUNTERS_PER_RUN = 2**9
+_POSTING = np.dtype(
+    [(name, "<i8") for name in ("doc_id", "line", *_BITMAP)]
+    + [(name, "<i4") for name in ("size", "position", "token")]
+)
+_POSTINGS_PER_LOT = 2**16
+
+_COUNTED_BYTES = 2**17
 _PAIRS_AT_ONCE = 2**17
 # The best of this many candidates is almost always a true match.
 _ENOUGH_CANDIDATES = 64
@@ -32,17 +46,26 @@ def token_counts(documents: DataFrame, counters: int) -> np.ndarray:
     def count_tokens(batches):
         counts = np.zeros(counters, np.int64)
         for batch in batches:
-            for part in text_portions(batch["text"]):
-                words = arrays.split_words(batch["text"][part])
-                counter = arrays.digests(words.distinct)[0] % counters
-                np.add.at(counts, counter, np.bincount(words.code, minlength=len(counter)))
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used, "n": counts[used]})
-
-    partial = documents.select("text").mapInArrow(count_tokens, "counter long, n long")
-    totals = partial.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+            for part in text_portions(batch["text"], _COUNTED_BYTES):
+                data, offsets = arrays.to_bytes(batch["text"][part])
+                np.add.at(counts, _counter(data, *arrays.word_bounds(data, offsets), counters), 1)
+        first = np.arange(0, counters, _COUNTERS_PER_RUN)
+        runs = arrays.from_bytes(counts, np.append(first, counters) * counts.itemsize)
+        yield pa.record_batch({"first": first, "counts": runs.cast(pa.binary())})
+
+    def add_runs(batches):
+        totals = {}
+        for batch in batches:
+            for first, run in zip(batch["first"].to_pylist(), arrays.as_list(batch["counts"])):
+                totals[first] = totals.get(first, 0) + np.frombuffer(run, np.int64)
+        if totals:
+            runs = [run.tobytes() for run in totals.values()]
+            yield pa.record_batch({"first": list(totals), "counts": runs})
+
+    partial = documents.select("text").mapInArrow(count_tokens, _COUNTER_RUNS)
     counts = np.zeros(counters, np.float32)
-    counts[totals["counter"].to_numpy()] = totals["n"].to_numpy()
+    for first, run in partial.repartition("first").mapInArrow(add_runs, _COUNTER_RUNS).collect():
+        counts[first : first + _COUNTERS_PER_RUN] = np.frombuffer(run, np.int64)
     return counts
 
 
@@ -82,25 +105,45 @@ def may_match(later: Column, earlier: Column, jaccard: Jaccard) -> Column:
     return in_order & jaccard.reached(F.least(*unread, F.shiftright(both - differing, 1)), both)
 
 
-def likeliest_matches(lists: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """For each posting, the most promising earlier line with the same ``token``, if any may match.
+def likeliest_matches(
+    sets: DataFrame, total: int, pieces: Mapping[int, int], jaccard: Jaccard
+) -> DataFrame:
+    """For each posting, the most promising earlier line with the same token, if any may match.
 
     ``has_others`` says whether more lines passed the filters. A posting stops looking once it has
     a good choice, so a crowd of near copies costs time in proportion to its size.
+
+    The ``total`` postings are dealt into small lots by their token. Those of a hot token are first
+    split into its ``pieces``, and look only within their own.
     """
+    lots = max(total // _POSTINGS_PER_LOT, 8 * shuffle_partitions(sets.sparkSession))
+    hot, parts = pa.array(list(pieces), pa.int32()), np.array([*pieces.values(), 1], np.uint64)
+
+    def deal_postings(batches):
+        return (_dealt_postings(batch, hot, parts, lots) for batch in batches)
 
     def choose_witnesses(batch):
-        yield _choose_witnesses(batch, jaccard)
+        yield _choose_witnesses(arrays.to_bytes(batch["postings"])[0].view(_POSTING), jaccard)
 
-    return map_groups(lists, "token", choose_witnesses, _WITNESSES)
+    runs = sets.mapInArrow(deal_postings, "lot long, postings binary")
+    return map_groups(runs, "lot", choose_witnesses, _WITNESSES)
+
+
+def _counter(data: np.ndarray, start: np.ndarray, end: np.ndarray, counters: int) -> np.ndarray:
+    return (arrays.rough_hashes(data, start, end) * counters) >> 32
 
 
 def _describe(batch: pa.RecordBatch, counts: np.ndarray, jaccard: Jaccard) -> list:
     lines, document, number = arrays.split_lines(batch["text"])
     words = arrays.split_words(lines)
     hashes = arrays.digests(words.distinct)
-    by_rarity = np.lexsort((hashes[0], counts[hashes[0] % len(counts)]))
-    hashes, rank = hashes[:, by_rarity].view(np.int64), np.argsort(by_rarity)
+    data, bounds = arrays.to_bytes(words.distinct)
+    uses = counts[_counter(data, bounds[:-1], bounds[1:], len(counts))]
+    # Grades of rarity, a few percent apart, sort in linear time. Hashes settle their ties.
+    grade, by_hash = (uses.view(np.uint32) >> 18).astype(np.uint16), np.argsort(hashes[0])
+    by_rarity = by_hash[np.argsort(grade[by_hash], kind="stable")]
+    hashes, rank = hashes.take(by_rarity, axis=1).view(np.int64), np.empty_like(by_rarity)
+    rank[by_rarity] = np.arange(len(rank))
 
     members = np.sort((words.owner << 32) | rank[words.code])
     members = members[arrays.starts_run(members)]
@@ -123,15 +166,40 @@ def _describe(batch: pa.RecordBatch, counts: np.ndarray, jaccard: Jaccard) -> li
     ]
 
 
-def _choose_witnesses(batch: pa.RecordBatch, jaccard: Jaccard) -> list:
+def _dealt_postings(
+    lines: pa.RecordBatch, hot: pa.Array, parts: np.ndarray, lots: int
+) -> pa.RecordBatch:
+    """The lines' postings as a run for each lot. The last of the ``parts`` is for cold tokens."""
+    heads = np.zeros(len(lines), _POSTING)
+    for name in ("doc_id", "line", "size", *_BITMAP):
+        heads[name] = lines[name].to_numpy()
+    owner, position = arrays.ranges(0, lines["prefix"].value_lengths().to_numpy())
+    token = lines["prefix"].flatten()
+    pieces = parts[pc.index_in(token, hot).fill_null(-1).to_numpy()]
+    salt = arrays.mix(heads["doc_id"] + heads["line"])[owner] % pieces
+    token = token.to_numpy() ^ salt.astype(np.int32)
+
+    lot, order = _sorted_with_order(token.view(np.uint32) % np.uint32(lots))
+    dealt, runs = heads.take(owner[order]), arrays.run_offsets(lot)
+    dealt["position"], dealt["token"] = position[order], token[order]
+    packed = arrays.from_bytes(dealt.view(np.uint8), runs * _POSTING.itemsize)
+    return pa.record_batch({"lot": lot[runs[:-1]], "postings": packed.cast(pa.binary())})
+
+
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    both = np.sort((keys.astype(np.int64) << 31) | np.arange(len(keys)))
+    return both >> 31, both & (2**31 - 1)
+
+
+def _choose_witnesses(batch: np.ndarray, jaccard: Jaccard) -> list:
     # With each token's postings in order of size, the partners that the length filter and a
     # posting's own position leave are a range.
-    base = np.cumsum(arrays.starts_run(batch["token"].to_numpy())) << 44
-    batch = batch.take(np.argsort(base + batch["size"].to_numpy()))
+    batch = batch.take(np.argsort((batch["token"].astype(np.int64) << 32) + batch["size"]))
+    base = np.cumsum(arrays.starts_run(batch["token"])) << 40
     doc_id, line, size, *bitmap = (
-        batch[name].to_numpy() for name in ("doc_id", "line", "size", *_BITMAP)
+        batch[name].astype(np.int64) for name in ("doc_id", "line", "size", *_BITMAP)
     )
-    unread = size - batch["position"].to_numpy()
+    unread = size - batch["position"]
     next_partner = np.searchsorted(base + size, base + jaccard.smallest_partner(size))
     end = np.searchsorted(base + size, base + jaccard.largest_partner(size, unread), "right")
 
