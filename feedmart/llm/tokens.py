@@ -6,6 +6,7 @@ training code maps them into memory, and Spark can measure, join and hash it wit
 
 import os
 from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 from string import ascii_letters
 
@@ -14,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from feedmart.llm import arrays
+from feedmart.llm.memo import WordMemo
 from feedmart.llm.tasks import text_function
 
 ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2**18
 # The last but one byte of every white space character beyond ASCII, in UTF-8, is one of these.
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _ASCII_LETTERS = tuple(ascii_letters.encode())
@@ -48,30 +49,26 @@ class TextEncoder:
     worker goes on using it.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
-        self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], remembered: int = 2**21):
+        self._encode_words, self._remembered = encode_words, remembered
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of every text."""
         data, offsets = arrays.to_bytes(texts)
         cuts = _cuts(data, offsets)
         words = arrays.from_bytes(data, cuts).dictionary_encode()
-        distinct = arrays.as_list(words.dictionary.cast(pa.large_string()))
-        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices)
+        ids = self._memo.lookup(words.dictionary, self._encode_new).take(words.indices)
         packed, word_offsets = arrays.to_bytes(ids)
         return arrays.from_bytes(packed, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(missing, self._encode_words([words[x] for x in missing])):
-            ids[place] = encoded
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known, missing = {}, range(len(words))
-        # Long words seldom come again, and would make the memory's size in bytes unbounded.
-        self._known.update((words[x], ids[x]) for x in missing if len(words[x]) <= 32)
-        return ids
+    @cached_property
+    def _memo(self) -> WordMemo:
+        # Made on first use, so that it is no part of the broadcast.
+        return WordMemo(self._remembered)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        spellings = arrays.as_list(words.cast(pa.large_string()))
+        return pa.array(self._encode_words(spellings), pa.large_binary())
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
