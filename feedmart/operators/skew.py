@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from feedmart.operators.frequent import frequent_values
 from feedmart.session import fits_broadcast, shuffle_partitions
@@ -61,7 +62,8 @@ class HotKeys:
         The input partition enters the salt so that even identical rows part ways. A retried task
         sees the same rows in the same partition, and so salts them as before.
         """
-        fingerprint = F.xxhash64(*facts.columns, F.spark_partition_id())
+        hashable = [field.name for field in facts.schema if _is_hashable(field.dataType)]
+        fingerprint = F.xxhash64(*hashable, F.spark_partition_id())
         return facts.withColumn(SALT, F.pmod(fingerprint, self._pieces_of(key)).cast("int"))
 
     def gather(self, rows: DataFrame, key: str, detail: str) -> DataFrame:
@@ -116,3 +118,11 @@ def lookup_join(
         return facts.join(lookup, keys, how)
     hot = HotKeys.find(facts if skewed_like is None else skewed_like, keys[0])
     return hot.join(facts, lookup, keys, how)
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))

@@ -43,6 +43,15 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how, hot):
     assert rows(salted) == rows(facts.join(lookup, "key", how))
 
 
+def test_columns_that_spark_cannot_hash_pass_through_a_salted_join(spark, as_if_large):
+    facts = skewed(spark, "7", size=6000).selectExpr(
+        "key", "array(struct(map('a', key) AS meta)) AS nested", "parse_json('[1]') AS raw"
+    )
+    salted = lookup_join(facts, spark.range(7, 8).toDF("key"), "key")
+    assert "_salt" in plan_of(salted)
+    assert rows(salted.selectExpr("nested[0].meta.a", "to_json(raw)")) == [(7, "[1]")] * 2001
+
+
 def test_a_small_lookup_is_broadcast_and_not_salted(spark):
     plan = plan_of(lookup_join(skewed(spark, "7"), spark.range(9).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan
