@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.numbering import numbered_within
@@ -21,6 +21,7 @@ from feedmart.operators.skew import lookup_join
 from feedmart.sources.scratch import materialize
 
 _BLOCK_ITEMS = 2**13
+_GROUP = ["item_hash", "item"]
 
 
 def shard_documents(
@@ -35,24 +36,32 @@ def shard_documents(
     A null text counts as empty, and length sets no limit. Every row is placed, also if it is
     repeated or has no id. Ties between equal weights are settled by the texts' hashes.
     """
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    rows = materialize(
-        documents.select(
-            named(
-                doc_id="doc_id",
-                size=F.length(content).cast("long") + 1,
-                text_crc32=F.crc32(content),
-                item=F.unhex(F.sha2(content, 256)),
-                item_hash=F.xxhash64(content),
-            )
-        )
-    )
-    groups = rows.groupBy("item").agg(*named(weight=F.sum("size"), item_hash=F.min("item_hash")))
-    placed = lookup_join(rows, balance(groups, shards, block_items), ["item_hash", "item"])
+    checksum = F.crc32(_content()).alias("text_crc32")
+    rows = materialize(documents.select("doc_id", checksum, *_weighed()))
+    placed = lookup_join(rows, _balanced_groups(rows, shards, block_items), _GROUP)
     placed = materialize(placed.select("doc_id", "size", "text_crc32", "shard"))
     return numbered_within(placed, "shard", ["doc_id", "text_crc32"], "slot")
 
 
+def write_shards(
+    documents: DataFrame, location: str, shards: int = 16, block_items: int = _BLOCK_ITEMS
+) -> DataFrame:
+    """Write whole rows as Parquet to the folders ``shard=0`` and so on of a new ``location``.
+
+    Each row goes to the shard that :func:`shard_documents` gives it, which replaces any column of
+    that name. Many tasks write to each shard, so its rows are in no order. Returns the ``rows`` and
+    ``size`` of every ``shard`` that has any. A location that exists is an error.
+    """
+    rows = documents.select("doc_id", F.struct("*").alias("row"), *_weighed())
+    with workspace(documents.sparkSession, "shard-files") as scratch:
+        sizes = scratch.save(rows.drop("row"))
+        groups = _balanced_groups(sizes, shards, block_items)
+        placed = lookup_join(rows, groups.select(*_GROUP, "shard"), _GROUP, skewed_like=sizes)
+        labelled = placed.select(F.col("row").withField("shard", F.col("shard")).alias("row"))
+        labelled.select("row.*").write.parquet(location, partitionBy="shard")
+    return groups.groupBy("shard").agg(*named(rows=F.sum("rows"), size=F.sum("weight")))
+
+
 def balance(items: DataFrame, shards: int, block_items: int = _BLOCK_ITEMS) -> DataFrame:
     """Add a ``shard`` to rows with a unique binary ``item`` and a positive ``weight``.
 
@@ -104,6 +113,24 @@ def largest_differencing(weights: Sequence[int], parts: int) -> list[int]:
     return part_of
 
 
+def _content() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _weighed() -> list[Column]:
+    """A text's ``size``, and the two hashes that name its group."""
+    return named(
+        size=F.length(_content()).cast("long") + 1,
+        item=F.unhex(F.sha2(_content(), 256)),
+        item_hash=F.xxhash64(_content()),
+    )
+
+
+def _balanced_groups(rows: DataFrame, shards: int, block_items: int) -> DataFrame:
+    totals = named(weight=F.sum("size"), rows=F.count("*"), item_hash=F.min("item_hash"))
+    return balance(rows.groupBy("item").agg(*totals), shards, block_items)
+
+
 def _united(one: tuple[int, list], other: tuple[int, list]) -> tuple[int, list]:
     fewer, more = sorted((one[1], other[1]), key=len)
     more.extend(fewer)

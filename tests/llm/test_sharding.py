@@ -4,8 +4,11 @@ import random
 from collections import Counter
 from zlib import crc32
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from feedmart.llm import queries
-from feedmart.llm.sharding import largest_differencing, shard_documents
+from feedmart.llm.sharding import largest_differencing, shard_documents, write_shards
 from tests.helpers import in_order, rows
 from tests.llm.corpus import documents
 
@@ -55,3 +58,18 @@ def test_odd_rows(spark):
         (doc_id, len(data := (text or "").encode()) + 1, crc32(data)) for doc_id, text in content
     )
     assert rows(shard_documents(documents(spark, []))) == []
+
+
+def test_written_shards_hold_whole_rows(spark, as_if_large, tmp_path):
+    texts = [None, "", "é" * 10**5, *["copy"] * 1200, *("x" * size for size in range(1, 900))]
+    table = documents(spark, [*enumerate(texts), (3, "copy"), (None, "nameless")])
+    table, location = table.selectExpr("*", "map('id', doc_id) AS meta"), str(tmp_path / "shards")
+    report = write_shards(table, location, shards=3)
+
+    written, planned = spark.read.parquet(location), shard_documents(table, shards=3).collect()
+    assert rows(written, "doc_id", "shard") == in_order((r.doc_id, r.shard) for r in planned)
+    assert rows(written, "meta.id", "text", "size") == rows(table, "doc_id", "text", "size")
+    assert sorted(row.size for row in report.collect()) == checked_sizes(planned, 3)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(documents(spark, []), location)
+    assert rows(write_shards(documents(spark, []), str(tmp_path / "none"))) == []
