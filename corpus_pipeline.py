@@ -3,17 +3,24 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return those documents' columns. The operators in :mod:`feedmart.llm` say what becomes
 of null, empty and repeated rows; an empty table stays empty.
+
+As a job: ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm import stages
 from feedmart.llm.language import fit_languages
-from feedmart.llm.packing import pack, token_pieces
+from feedmart.llm.packing import assemble, pack, token_pieces
 from feedmart.llm.queries import TOKENIZER
 from feedmart.llm.tasks import workspace
 from feedmart.llm.tokens import tokenizer_file
+from feedmart.session import build_session
+from feedmart.sources.folders import Folder
 from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import table_path
 
@@ -56,3 +63,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.save(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages and write one row for each finished sequence."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new or empty folder for the sequences")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    if Folder(spark, given.output).names():
+        parser.error(f"{given.output} is not empty")
+    assemble(run(spark, given.data)).write.parquet(given.output, mode="append")
+
+
+if __name__ == "__main__":
+    main()

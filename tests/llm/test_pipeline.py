@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from feedmart.llm.queries import TOKENIZER
@@ -47,3 +48,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_the_job_writes_sequences_and_spares_a_used_folder(spark, tmp_path):
+    content = [(1, "one two", "en"), (2, "one two", "en"), (3, "three", "en"), (4, "404", "en")]
+    table(spark, COLUMNS, content).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "sequences")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    (sequence,) = spark.read.parquet(arguments[1]).collect()
+    assert sorted(sequence.doc_ids) == [1, 3] and len(sequence.ids) == 5 * ID.itemsize
