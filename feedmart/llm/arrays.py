@@ -59,14 +59,24 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def rough_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A quick 32-bit hash of runs of bytes, from their length and their first and last eight."""
-    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), 0, (1,))
-    size = (end - start).view(np.uint64)
-    beyond = np.uint64(64) - np.minimum(size << np.uint64(3), np.uint64(64))
-    head, tail = eight_from[start] << beyond, eight_from[np.maximum(start, end - 8)] << beyond
-    both = (head >> beyond) * np.uint64(0xBF58476D1CE4E5B9) + (tail >> beyond) + size
+    head, tail, size = _both_ends(data, start, end)
+    both = head * np.uint64(0xBF58476D1CE4E5B9) + tail + size
     return ((both * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).view(np.int64)
 
 
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of all the bytes of each run. Each ``seed`` gives an independent one.
+
+    Nearly all words fit into two numbers and are hashed together. Only longer ones cost a call.
+    """
+    head, tail, size = _both_ends(data, start, end)
+    hashes = mix(mix(head + size * mix(np.array([seed], np.uint64))) + tail)
+    longer, content = np.flatnonzero(size > 16), memoryview(data)
+    bounds = zip(start[longer].tolist(), end[longer].tolist())
+    hashes[longer] = [xxhash.xxh3_64_intdigest(content[at:stop], seed) for at, stop in bounds]
+    return hashes
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 generator's output function."""
     mixed = values.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -143,3 +153,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch[last_start:])
     if held:
         yield pa.concat_batches(held)
+
+
+def _both_ends(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first and the last eight bytes of each run as numbers, and its length."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), 0, (1,))
+    size = (end - start).view(np.uint64)
+    within = ~(~np.uint64(0) << np.minimum(size << np.uint64(3), np.uint64(64)))
+    return eight_from[start] & within, eight_from[np.maximum(start, end - 8)] & within, size

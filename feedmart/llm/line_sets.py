@@ -133,19 +133,29 @@ def _counter(data: np.ndarray, start: np.ndarray, end: np.ndarray, counters: int
     return (arrays.rough_hashes(data, start, end) * counters) >> 32
 
 
-def _describe(batch: pa.RecordBatch, counts: np.ndarray, jaccard: Jaccard) -> list:
-    lines, document, number = arrays.split_lines(batch["text"])
-    words = arrays.split_words(lines)
-    hashes = arrays.digests(words.distinct)
-    data, bounds = arrays.to_bytes(words.distinct)
-    uses = counts[_counter(data, bounds[:-1], bounds[1:], len(counts))]
+def _ranked_tokens(lines: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word's line and its rank by rarity among those at hand, and two hashes of each rank."""
+    data, offsets = arrays.to_bytes(lines)
+    start, end = arrays.word_bounds(data, offsets)
+    owner = np.repeat(np.arange(len(lines)), np.diff(np.searchsorted(start, offsets)))
+    hashed = arrays.word_hashes(data, start, end)
+    by_hash = np.argsort(hashed)
+    runs = arrays.run_offsets(hashed[by_hash])
+    hashed, start, end = (column[by_hash[runs[:-1]]] for column in (hashed, start, end))
+
     # Grades of rarity, a few percent apart, sort in linear time. Hashes settle their ties.
-    grade, by_hash = (uses.view(np.uint32) >> 18).astype(np.uint16), np.argsort(hashes[0])
-    by_rarity = by_hash[np.argsort(grade[by_hash], kind="stable")]
-    hashes, rank = hashes.take(by_rarity, axis=1).view(np.int64), np.empty_like(by_rarity)
+    uses = counts[_counter(data, start, end, len(counts))]
+    by_rarity = np.argsort((uses.view(np.uint32) >> 18).astype(np.uint16), kind="stable")
+    rank = np.empty_like(by_rarity)
     rank[by_rarity] = np.arange(len(rank))
+    hashes = np.stack([hashed, arrays.word_hashes(data, start, end, seed=1)]).view(np.int64)
+    return owner[by_hash], np.repeat(rank, np.diff(runs)), hashes.take(by_rarity, axis=1)
 
-    members = np.sort((words.owner << 32) | rank[words.code])
+
+def _describe(batch: pa.RecordBatch, counts: np.ndarray, jaccard: Jaccard) -> list:
+    lines, document, number = arrays.split_lines(batch["text"])
+    owner, rank, hashes = _ranked_tokens(lines, counts)
+    members = np.sort((owner << 32) | rank)
     members = members[arrays.starts_run(members)]
     token, offsets = members & 0xFFFFFFFF, arrays.run_offsets(members >> 32)
     starts, size = offsets[:-1], np.diff(offsets)

@@ -21,6 +21,17 @@ def test_word_bounds_and_hashes_do_not_depend_on_what_surrounds_a_word():
     assert len(set(zip(found, arrays.rough_hashes(data, start, end)))) == len(set(found))
 
 
+def test_word_hashes_see_every_byte_and_differ_by_seed():
+    plain = [letter * size for letter in "a\0" for size in range(1, 40)]
+    changed = [f"{word[:at]}b{word[at + 1 :]}" for word in plain for at in range(len(word))]
+    spellings = sorted({*plain, *changed})
+    data, offsets = arrays.to_bytes(pa.array([" ".join(spellings), "\t".join(spellings)]))
+    bounds = arrays.word_bounds(data, offsets)
+    hashes = [arrays.word_hashes(data, *bounds, seed).reshape(2, -1).tolist() for seed in (0, 1)]
+    assert all(in_one == in_other for in_one, in_other in hashes)
+    assert len({*hashes[0][0], *hashes[1][0]}) == 2 * len(spellings)
+
+
 @pytest.mark.parametrize("counters", [1000, 2**16])
 def test_tokens_are_counted_over_all_partitions(spark, counters):
     texts = [None, "", "rare", *["common usual\ncommon"] * 20]
