@@ -4,7 +4,7 @@ The join follows Xiao et al. (2008): tokens are ordered by rarity, lines meet on
 tokens in their prefixes, and length and position rule out most pairs before any is verified.
 
 One earlier match is enough to remove a line. So each line first tries only its likeliest
-partners, and just the lines that this leaves undecided go on to meet all their candidates. A
+partner, and just the lines that this leaves undecided go on to meet all their candidates. A
 million variants of one sentence thus never make a million squared pairs.
 """
 
@@ -102,7 +102,8 @@ class _SelfJoin:
         """The later lines of those stored ``pairs`` that really are similar."""
         wanted = pairs.select(_LINE).union(pairs.select(_EARLIER))
         numbered = F.posexplode(F.split("text", "\n")).alias("number", "words")
-        lines = self._texts.select("doc_id", "first_line", numbered).select(
+        documents = possible_matches(self._texts, wanted, ["doc_id"])
+        lines = documents.select("doc_id", "first_line", numbered).select(
             "doc_id", (F.col("first_line") + F.col("number")).alias("line"), "words"
         )
         lines = self._scratch.save(possible_matches(lines, wanted, _LINE).distinct())

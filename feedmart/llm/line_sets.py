@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedmart.llm import arrays
 from feedmart.llm.jaccard import Jaccard
 from feedmart.llm.tasks import map_groups, map_texts, share, text_portions
+from feedmart.operators.frames import named
 from feedmart.session import shuffle_partitions
 
 # Every token flips one bit of its line's bitmap, so two lines differ in at least as many tokens
@@ -19,7 +20,10 @@ _BITMAP = ("bits_0", "bits_1", "bits_2")
 _SETS = "doc_id long, line long, size long, set_a long, set_b long, prefix array<int>, " + (
     ", ".join(f"{name} long" for name in _BITMAP)
 )
-_WITNESSES = "doc_id long, line long, earlier_doc_id long, earlier_line long, has_others boolean"
+_WITNESSES = (
+    "doc_id long, line long, differing long, earlier_doc_id long, earlier_line long, "
+    "has_others boolean"
+)
 
 # Counters and postings are so many and so small that they cross their shuffles in packed runs.
 _COUNTER_RUNS = "first long, counts binary"
@@ -108,7 +112,7 @@ def may_match(later: Column, earlier: Column, jaccard: Jaccard) -> Column:
 def likeliest_matches(
     sets: DataFrame, total: int, pieces: Mapping[int, int], jaccard: Jaccard
 ) -> DataFrame:
-    """For each posting, the most promising earlier line with the same token, if any may match.
+    """For each line, the most promising earlier one that shares a posting, if any may match.
 
     ``has_others`` says whether more lines passed the filters. A posting stops looking once it has
     a good choice, so a crowd of near copies costs time in proportion to its size.
@@ -126,7 +130,14 @@ def likeliest_matches(
         yield _choose_witnesses(arrays.to_bytes(batch["postings"])[0].view(_POSTING), jaccard)
 
     runs = sets.mapInArrow(deal_postings, "lot long, postings binary")
-    return map_groups(runs, "lot", choose_witnesses, _WITNESSES)
+    witness = F.struct("differing", "earlier_doc_id", "earlier_line")
+    has_others = F.bool_or("has_others") | (F.min(witness) != F.max(witness))
+    return (
+        map_groups(runs, "lot", choose_witnesses, _WITNESSES)
+        .groupBy("doc_id", "line")
+        .agg(*named(best=F.min(witness), has_others=has_others))
+        .select("doc_id", "line", "best.earlier_doc_id", "best.earlier_line", "has_others")
+    )
 
 
 def _counter(data: np.ndarray, start: np.ndarray, end: np.ndarray, counters: int) -> np.ndarray:
@@ -232,5 +243,5 @@ def _choose_witnesses(batch: np.ndarray, jaccard: Jaccard) -> list:
         np.minimum.at(best, own[passed], (differing[passed].astype(np.int64) << 32) | other[passed])
 
     own = np.flatnonzero(candidates)
-    other = best[own] & 0xFFFFFFFF
-    return [doc_id[own], line[own], doc_id[other], line[other], candidates[own] > 1]
+    differing, other = best[own] >> 32, best[own] & 0xFFFFFFFF
+    return [doc_id[own], line[own], differing, doc_id[other], line[other], candidates[own] > 1]
