@@ -55,14 +55,14 @@ class Bags(NamedTuple):
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """The runs of ``width`` lower-cased words in a portion of texts. A shorter text is one run."""
-    words = arrays.split_words(texts)
-    word = arrays.digests(pc.utf8_lower(words.distinct))[0][words.code]
-    length = np.bincount(words.owner, minlength=len(texts))
+    data, bounds = arrays.to_bytes(pc.utf8_lower(texts))
+    start, end = arrays.word_bounds(data, bounds)
+    length = np.diff(np.searchsorted(start, bounds))
 
     # Zeros after every text keep its shingles from reaching into the next.
     starts = arrays.offsets_of(length + width)
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[np.arange(len(word)) + width * words.owner] = word
+    padded[arrays.ranges(starts[:-1], length)[1]] = arrays.word_hashes(data, start, end)
     rolled = padded[:-width].copy()
     for shift in range(1, width):
         rolled *= np.uint64(0x9E3779B97F4A7C15)
