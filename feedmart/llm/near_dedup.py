@@ -169,10 +169,7 @@ class _Linker:
         banding = self._banding
 
         def keep_plausible(tiles):
-            has_partner = np.zeros(len(tiles), bool)
-            for first, second, _ in _plausible_pairs(tiles, banding):
-                has_partner[first] = has_partner[second] = True
-            yield tiles.filter(has_partner).columns
+            yield tiles.filter(_has_partner(tiles, banding)).columns
 
         def verify_links(tiles):
             starts = arrays.run_offsets(tiles["tile"].to_numpy())
@@ -195,10 +192,13 @@ def _every(pieces: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(pieces) - 1))
 
 
-def _plausible_pairs(tiles: pa.RecordBatch, banding: Banding) -> Iterator[np.ndarray]:
+def _plausible_pairs(
+    tiles: pa.RecordBatch, banding: Banding, settled: np.ndarray
+) -> Iterator[np.ndarray]:
     """Blocks of row numbers of pairs worth verifying, and on how many places they agree.
 
-    A pair that shares several buckets belongs to that of the first band.
+    A pair that shares several buckets belongs to that of the first band. Rows with the same number
+    in ``settled`` are not compared, and the caller may change those numbers between blocks.
     """
     tile, band, side, label, weight = (
         tiles[name].to_numpy() for name in ("tile", "band", "side", "label", "weight")
@@ -213,6 +213,8 @@ def _plausible_pairs(tiles: pa.RecordBatch, banding: Banding) -> Iterator[np.nda
     for part in arrays.portions(arrays.offsets_of(partners), _PAIRS_AT_ONCE):
         first, second = arrays.ranges(after[part], partners[part])
         first += part.start
+        unsettled = settled[first] != settled[second]
+        first, second = first[unsettled], second[unsettled]
         lighter, both = np.minimum(weight[first], weight[second]), weight[first] + weight[second]
         meet = (side[first] == -side[second]) & (label[first] != label[second])
         meet &= jaccard.reached(lighter, both)
@@ -226,6 +228,14 @@ def _plausible_pairs(tiles: pa.RecordBatch, banding: Banding) -> Iterator[np.nda
         yield np.stack([first[here], second[here], agreed[here]]).astype(np.int32)
 
 
+def _has_partner(tiles: pa.RecordBatch, banding: Banding) -> np.ndarray:
+    """Whether each row is in a pair worth verifying."""
+    seeking = np.arange(1, len(tiles) + 1)
+    for first, second, _ in _plausible_pairs(tiles, banding, seeking):
+        seeking[first] = seeking[second] = 0
+    return seeking == 0
+
+
 def _verified_links(tiles: pa.RecordBatch, banding: Banding) -> list[np.ndarray]:
     """Link labels to the least one that they turn out to be connected with, best pairs first."""
     texts = tiles["text"]
@@ -236,20 +246,22 @@ def _verified_links(tiles: pa.RecordBatch, banding: Banding) -> list[np.ndarray]
         arrays.offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])),
     )
     jaccard, weight = Jaccard(banding.threshold), tiles["weight"].to_pylist()
-    labels, label_of = np.unique(tiles["label"].to_numpy(), return_inverse=True)
-    label_of, parent = label_of.tolist(), list(range(len(labels)))
-
-    def root(label: int) -> int:
-        while parent[label] != label:
-            parent[label] = label = parent[parent[label]]
-        return label
+    labels, first_row, group = np.unique(
+        tiles["label"].to_numpy(), return_index=True, return_inverse=True
+    )
+    members: list[list[int]] = [[] for _ in labels]
+    for row, its_group in enumerate(group.tolist()):
+        members[its_group].append(row)
 
-    for pairs in _plausible_pairs(tiles, banding):
+    for pairs in _plausible_pairs(tiles, banding, group):
         for first, second, _ in pairs[:, np.argsort(-pairs[2])].T.tolist():
-            low, high = sorted((root(label_of[first]), root(label_of[second])))
-            if low != high and jaccard.reached(
+            if group[first] != group[second] and jaccard.reached(
                 bags.overlap(first, second), weight[first] + weight[second]
             ):
-                parent[high] = low
-    least = labels[[root(label) for label in range(len(labels))]]
+                fewer, more = sorted((members[group[first]], members[group[second]]), key=len)
+                group[fewer] = group[more[0]]
+                more += fewer
+    least = labels.copy()
+    np.minimum.at(least, group[first_row], labels)
+    least = least[group[first_row]]
     return [labels[labels != least], least[labels != least]]
