@@ -1,5 +1,6 @@
 """The wordings that the licence scan looks for unless it is given others."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -10,6 +11,14 @@ class Template(NamedTuple):
     text: str
 
 
+def read_templates(folder: str | Path) -> list[Template]:
+    """One template for each ``<licence>.txt`` in a local folder, as in the SPDX licence list."""
+    files = sorted(Path(folder).glob("*.txt"))
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no licence texts")
+    return [Template(file.stem, file.read_text(encoding="utf-8")) for file in files]
+
+
 # SPDX identifiers, and how a one-line notice names each licence.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],

@@ -4,13 +4,14 @@ import random
 from collections import Counter
 from itertools import combinations_with_replacement, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedmart.llm import queries
-from feedmart.llm.licence_templates import COMMON_TEMPLATES, Template
+from feedmart.llm.licence_templates import COMMON_TEMPLATES, Template, read_templates
 from feedmart.llm.licences import scan_licences
 from tests.helpers import in_order, rows
-from tests.llm.corpus import documents, words
+from tests.llm.corpus import documents, edited, words
 
 
 def statements(scanned) -> list[tuple]:
@@ -49,6 +50,25 @@ def test_every_template_is_told_from_the_others(spark):
     assert [row[1:3] for row in found] == [(licence, 1) for licence, _ in COMMON_TEMPLATES]
 
 
+def test_whole_licences_from_a_folder_are_told_from_their_revisions(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_templates(tmp_path)
+    chance = random.Random(16)
+    first = words(chance, 1500)
+    versions = {"Own-1.0": first, "Own-1.1": edited(chance, first, 60)}
+    content = [(0, " ".join(first[:700]))]
+    for number, (name, wording) in enumerate(versions.items(), 1):
+        (tmp_path / f"{name}.txt").write_text(" ".join(wording))
+        copy = edited(chance, wording, 10)
+        lines = [" ".join(["#", *copy[start : start + 15]]) for start in range(0, 1500, 15)]
+        content.append((number, "\n".join(["a title", *lines, "some code"])))
+    found = statements(scan_licences(documents(spark, content), read_templates(tmp_path)))
+    assert [(*row[:2], *row[3:]) for row in found] == [
+        (1, "Own-1.0", 1, 100),
+        (2, "Own-1.1", 1, 100),
+    ]
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_documents):
     marks = {"MIT": "MIT L", "Apache-2.0": "Apache", "GPL-3.0": "GNU", "CC-BY-NC-4.0": "BY-NC"}
     marks["all-rights-reserved"] = "rights reserved"
