@@ -29,9 +29,10 @@ _BAG = ["bag_a", "bag_b"]
 _DOCUMENT = ["doc_id", "text_hash"]
 _SIGNED = "doc_id long, text_hash long, bag_a long, bag_b long, weight long, signature binary"
 # Within a tile, documents that share a ``label`` are known to be linked already. Those on
-# ``side`` 0 meet each other, and those on side 1 meet those on side -1.
+# ``side`` 0 meet each other, and those on side 1 meet those on side -1. A pair is tried in as many
+# of the first bands that it shares as it has ``chances``.
 _TILED = (
-    "tile long, band int, side int, label long, "
+    "tile long, band int, side int, chances int, label long, "
     "doc_id long, text_hash long, weight long, signature binary"
 )
 _TILED_COLUMNS = [column.split()[0] for column in _TILED.split(", ")]
@@ -116,8 +117,14 @@ class _Linker:
         """The components of the known links and all verified ones."""
         is_split = F.col("pieces") > 1
         members, split = self._scratch.save_measured(self._members(), F.count_if(is_split))
-        own_piece = {"tile": F.xxhash64("bucket", _piece("pieces")), "label": F.col("doc_id")}
-        links = self._links(members.withColumns(own_piece | {"side": F.lit(0)}))
+        own_piece = {
+            "tile": F.xxhash64("bucket", _piece("pieces")),
+            "label": F.col("doc_id"),
+            "side": F.lit(0),
+            # Each band cuts a crowd differently, so a second one ties the pieces of the first.
+            "chances": F.when(is_split, 2).otherwise(1),
+        }
+        links = self._links(members.withColumns(own_piece))
         classes = components(known_links.union(links), self._scratch)
         if not split:
             return classes
@@ -160,7 +167,7 @@ class _Linker:
         def tiles(rows: DataFrame, side: int, piece: Column, part: Column) -> DataFrame:
             placed = lookup_join(rows, parts, "bucket").select("*", *named(piece=piece, part=part))
             tile = F.xxhash64("bucket", "piece", "part")
-            return placed.withColumns({"tile": tile, "side": F.lit(side)})
+            return placed.withColumns({"tile": tile, "side": F.lit(side), "chances": F.lit(1)})
 
         hosts = tiles(members, 1, _piece("pieces"), _every("parts"))
         return hosts.unionByName(tiles(outside, -1, _every("pieces"), _piece("parts")))
@@ -197,11 +204,11 @@ def _plausible_pairs(
 ) -> Iterator[np.ndarray]:
     """Blocks of row numbers of pairs worth verifying, and on how many places they agree.
 
-    A pair that shares several buckets belongs to that of the first band. Rows with the same number
-    in ``settled`` are not compared, and the caller may change those numbers between blocks.
+    Rows with the same number in ``settled`` are not compared, and the caller may change those
+    numbers between blocks.
     """
-    tile, band, side, label, weight = (
-        tiles[name].to_numpy() for name in ("tile", "band", "side", "label", "weight")
+    tile, band, side, chances, label, weight = (
+        tiles[name].to_numpy() for name in ("tile", "band", "side", "chances", "label", "weight")
     )
     values = arrays.to_bytes(tiles["signature"])[0].view("<u2").reshape(len(tiles), -1)
     expected = values.shape[1] * banding.threshold
@@ -224,7 +231,8 @@ def _plausible_pairs(
         agreed = np.count_nonzero(agree, axis=1)
         close = np.flatnonzero(agreed >= enough)
         shared_bands = agree[close].reshape(-1, banding.bands, banding.rows).all(axis=2)
-        here = close[shared_bands.argmax(axis=1) == band[first[close]]]
+        earlier = shared_bands & (np.arange(banding.bands) < band[first[close], None])
+        here = close[np.count_nonzero(earlier, axis=1) < chances[first[close]]]
         yield np.stack([first[here], second[here], agreed[here]]).astype(np.int32)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from feedmart.llm import near_dedup
 from feedmart.llm.bag_minhash import shingle_bags, signatures
 from feedmart.llm.near_dedup import Banding, near_duplicate_classes
 from tests.helpers import rows
@@ -73,6 +74,21 @@ def test_classes_are_those_of_all_pairs(spark, banding):
     assert rows(near_duplicate_classes(documents(spark, content), banding)) == expected
 
 
+def test_a_crowd_with_one_signature_is_not_sent_to_every_tile(spark, monkeypatch):
+    original = " ".join(f"n{number}" for number in range(20_000))
+    crowd = [(number, f"{original} x{number}") for number in range(60)]
+    map_groups, moved = near_dedup.map_groups, []
+
+    def count_texts(tiled, *arguments):
+        moved.append(tiled.count() if "text" in tiled.columns else 0)
+        return map_groups(tiled, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_groups", count_texts)
+    result = near_duplicate_classes(documents(spark, crowd), Banding(tile_documents=10))
+    assert rows(result, "class_id") == [(0,)] * len(crowd)
+    assert sum(moved) <= 3 * len(crowd)
+
+
 def test_odd_rows(spark, as_if_large):
     long_text = " ".join(f"n{number}" for number in range(400_000))
     content = [
