@@ -2,10 +2,12 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from feedmart.definitions import definition
 from feedmart.llm import mtree, queries
 from feedmart.llm.search import build_index, quantise, top_matches
 from feedmart.llm.tasks import arrow_schema
@@ -29,6 +31,9 @@ def test_the_sample_embeddings(spark, sample_dir):
     vectors = {row["vec_id"]: [math.floor(64 * x) for x in row["embedding"]] for row in stored}
     expected = by_all_products(vectors, [i for i in vectors if i % 20 == 0], 20)
     assert rows(queries.top_k_search(spark, sample_dir)) == expected
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
+        assert sorted(database.sql(definition("top_k_search")).fetchall()) == expected
 
 
 def test_deep_trees_in_many_shards_with_ties_and_copies(spark, as_if_large):
