@@ -1,8 +1,11 @@
 """Communities of items that share baskets, by local moves that raise the modularity.
 
-Two items are linked once for every basket that they share, whatever its size. Those links are
-never listed. How often each community occurs in each basket gives their sums exactly, so the work
-stays in proportion to the rows.
+Two items are linked once for every basket that they share, whatever its size. How often each
+community occurs in each basket gives the sums of those links exactly, and an item chooses among all
+communities in its baskets.
+
+That work is quadratic in the size of a basket, so large baskets avoid repeating it. Items that are
+in the same large baskets form a cohort, whose sums are taken once, in tiles spread over many tasks.
 
 This is the first phase of the Louvain method (Blondel et al., 2008) with all items deciding at
 once. Two neighbours could then swap places for ever, so a random quarter sits out each sweep.
@@ -11,37 +14,48 @@ once. Two neighbours could then swap places for ever, so a random quarter sits o
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.conversions import or_zero
 from feedmart.operators.frames import named
 from feedmart.operators.ordering import top_rows_per_group
+from feedmart.operators.pairs import SMALL_BASKET
 from feedmart.operators.skew import HotKeys, lookup_join
+from feedmart.session import shuffle_partitions
 from feedmart.sources.scratch import Scratch
 
+_TILE_SIDE = 1024
+_DIGEST_PARTS = 1024
+
 
 def find_communities(
-    rows: DataFrame, scratch: Scratch, min_gain: float = 0.01, proposals: int = 8
+    rows: DataFrame, scratch: Scratch, min_gain: float = 0.01, small: int = SMALL_BASKET
 ) -> DataFrame:
     """Each ``item`` that shares a basket, with its community's ``label``, saved in ``scratch``.
 
-    ``rows`` must be stored, with distinct ``basket`` and ``item``. In a sweep, every basket
-    proposes as many of its largest communities to its items as ``proposals`` says. The search ends
-    once a sweep has added less than ``min_gain`` to the modularity, and the best one counts.
+    ``rows`` must be stored, with distinct ``basket`` and ``item``. The search ends once a sweep has
+    added less than ``min_gain`` to the modularity, and the best one counts. Baskets of more than
+    ``small`` items are summed by cohort, which changes the plan but not the result.
     """
-    sizes = rows.groupBy("basket").count().where(F.col("count") > 1)
-    rows = scratch.save(lookup_join(rows.select("basket", "item"), sizes, "basket"))
-    strength = F.sum(F.col("count") - 1).cast("double")
+    sizes = rows.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    rows = lookup_join(rows.select("basket", "item"), sizes, "basket")
+    rows = rows.withColumn("large", F.col("size") > small)
+    rows, any_large = scratch.save_measured(rows, F.bool_or("large"))
+    strength = F.sum(F.col("size") - 1).cast("double")
     alone = rows.groupBy("item").agg(*named(strength=strength, label="item"))
     members, total = scratch.save_measured(alone, F.sum("strength"))
-    hot_items, hot_baskets = (HotKeys.find(rows, key) for key in ("item", "basket"))
+    hot_items = HotKeys.find(rows, "item")
+    if any_large:
+        rows = scratch.save(hot_items.join(rows, _cohorts(rows.where("large")), ["item"], "left"))
 
     best, best_modularity = members, -math.inf
     for sweep in count() if total else ():
         volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
         placed = lookup_join(members.drop("fit_before"), volumes, "label")
-        labelled = scratch.save(hot_items.join(rows.drop("count"), placed, ["item"]))
-        moved = _move(_options(labelled, hot_baskets, proposals), total, sweep)
+        labelled = scratch.save(hot_items.join(rows.drop("size"), placed, ["item"]))
+        options = _with_large_baskets(labelled, scratch) if any_large else _total(_links(labelled))
+        moved = _move(options, total, sweep)
         # A sweep measures the labels that it starts from.
         moved, modularity = scratch.save_measured(moved, F.sum("fit_before") / total)
         if modularity > best_modularity:
@@ -52,22 +66,82 @@ def find_communities(
     return best.select("item", "label")
 
 
-def _options(labelled: DataFrame, hot: HotKeys, proposals: int) -> DataFrame:
-    """The ``weight`` of each item's links into its ``own`` community and into proposed ones."""
-    present = labelled.groupBy("basket", "label", "volume").count()
-    largest_first = [F.desc(name) for name in ("count", "volume", "label")]
-    proposed = top_rows_per_group(present, "basket", largest_first, proposals).drop("rank_no")
-    visitors = labelled.drop("volume").withColumnRenamed("label", "home")
-    elsewhere = hot.join(visitors, proposed, ["basket"]).where(F.col("label") != F.col("home"))
-    at_home = hot.join(labelled, present, ["basket", "label", "volume"])
-    own = F.isnull("home")
+def _links(labelled: DataFrame) -> DataFrame:
+    """The ``weight`` of each item's links into every community, its ``own`` too, per basket."""
+    baskets = labelled.repartition("basket")
+    present = baskets.groupBy("basket", "label", "volume").count()
+    visitors = baskets.drop("volume").withColumnRenamed("label", "home")
+    own = F.col("label") == F.col("home")
     return (
-        elsewhere.unionByName(at_home, allowMissingColumns=True)
-        .groupBy("item", "strength", "label", "volume", own.alias("own"))
-        .agg(F.sum(F.col("count") - own.cast("int")).alias("weight"))
+        visitors.join(present, "basket")
+        .withColumns({"own": own, "weight": F.col("count") - own.cast("int")})
+        .drop("home", "count")
     )
 
 
+def _total(links: DataFrame) -> DataFrame:
+    """Sum the ``weight`` over the baskets."""
+    keys = links.drop("basket", "large", "weight").columns
+    return links.groupBy(keys).agg(F.sum("weight").alias("weight"))
+
+
+def _cohorts(rows: DataFrame) -> DataFrame:
+    """Each item's ``cohort``: a digest of its baskets, taken in parts as they can be very many."""
+
+    def digest(column: str) -> Column:
+        return F.sha2(F.to_json(F.sort_array(F.collect_list(column))), 256)
+
+    part = F.pmod(F.xxhash64("basket"), F.lit(_DIGEST_PARTS))
+    parts = rows.groupBy("item", part).agg(digest("basket").alias("part"))
+    return parts.groupBy("item").agg(digest("part").alias("cohort"))
+
+
+def _with_large_baskets(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``weight`` of each item's links into its ``own`` community and all that can fit it best.
+
+    Its own and those in its small baskets get their full weight. The others have only the weight
+    of its cohort, so those of equal weight and volume tie and the greatest label wins. Two labels
+    stand for each such tie, since one may be the item's own. If one is also in a small basket, it
+    comes twice, and the full weight prevails.
+    """
+    large = labelled.where("large")
+    present = scratch.save(large.groupBy("basket", "label", "volume").count())
+    visits = scratch.save(large.select("basket", "cohort").distinct())
+    sums = _join_in_tiles(visits, present, "basket").groupBy("cohort", "label", "volume")
+    sums = scratch.save(sums.agg(F.sum("count").alias("shared")))
+
+    # The sums of a cohort count the item itself once in every basket.
+    itself = large.withColumns({"own": F.lit(True), "weight": F.lit(-1)})
+    near = scratch.save(_total(_links(labelled.where("NOT large")).unionByName(itself)))
+    near = lookup_join(near, sums.drop("volume"), ["label", "cohort"], "left")
+    near = near.withColumn("weight", F.col("weight") + or_zero("shared")).drop("shared")
+
+    tied = sums.withColumn("tie", F.struct("cohort", "shared", "volume"))
+    leaders = top_rows_per_group(tied, "tie", [F.desc("label")], 2)
+    leaders = scratch.save(leaders.select("cohort", "label", "volume", *named(weight="shared")))
+    items = large.select("cohort", "item", "strength", *named(home="label")).distinct()
+    far = _join_in_tiles(scratch.save(items), leaders, "cohort").where("label != home")
+    return near.unionByName(far.drop("home").withColumn("own", F.lit(False)))
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join two stored tables such that no join key has much more than a tile's side of rows."""
+
+    def strips(rows: DataFrame, axis: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / _TILE_SIDE).alias(axis))
+
+    grid, tile = strips(left, "row").join(strips(right, "column"), key), [key, "row", "column"]
+
+    def side(rows: DataFrame, axis: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(*rows.columns), F.col(axis)).alias(axis)
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        placed = lookup_join(rows, grid, key).select(*rows.columns, own, every)
+        # A tile is little data but much work, so Spark may not merge these partitions by size.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    return side(left, "row", "column").join(side(right, "column", "row"), tile).drop(*tile[1:])
+
+
 def _move(options: DataFrame, total: float, sweep: int) -> DataFrame:
     """Move items to the community that they fit best."""
     own, strength, volume = F.col("own"), F.col("strength"), F.col("volume")

@@ -1,7 +1,8 @@
 """Graph algorithms on the shapes that are hardest for them."""
 
 import random
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import combinations, count, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -104,3 +105,54 @@ def test_communities_are_the_cliques_of_a_ring(spark):
         for vertex, label in rows(find_communities(baskets, scratch)):
             communities.setdefault(label, []).append(vertex)
     assert sorted(communities.values()) == [*cliques, [90, 91]]
+
+
+def communities_of(spark, baskets, **options) -> dict:
+    content = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    stored = materialize(spark.createDataFrame(content, "basket long, item long"))
+    with Scratch(spark, "test") as scratch:
+        return dict(rows(find_communities(stored, scratch, **options)))
+
+
+def communities_by_every_link(spark, baskets) -> dict:
+    links = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    strength, total = Counter(item for item, _ in links.elements()), links.total()
+    items = spark.createDataFrame([(item,) for item in strength], "item long")
+    label, best, best_modularity = {item: item for item in strength}, None, -np.inf
+    for sweep in count():
+        awake = dict(rows(items.selectExpr("item", f"pmod(xxhash64(item, {sweep}), 4) > 0")))
+        volume, weights, options = Counter(), Counter(dict.fromkeys(label.items(), 0)), {}
+        for item, home in label.items():
+            volume[home] += strength[item]
+        for (item, other), shared in links.items():
+            weights[item, label[other]] += shared
+        for (item, target), weight in weights.items():
+            own, stronger = target == label[item], (volume[target], target) > (strength[item], item)
+            fit = weight - strength[item] * (volume[target] - own * strength[item]) / total
+            if own or (awake[item] if sweep else stronger):
+                options.setdefault(item, []).append((fit, own, target))
+        modularity = sum(fit for its in options.values() for fit, own, _ in its if own) / total
+        best = label if modularity > best_modularity else best
+        if modularity <= best_modularity + 0.01:
+            return best
+        label, best_modularity = {item: max(its)[2] for item, its in options.items()}, modularity
+
+
+def test_popular_items_do_not_crowd_out_the_partners_of_rare_ones(spark):
+    popular, groups = list(range(8)), [list(range(start, start + 4)) for start in range(8, 208, 4)]
+    baskets = [popular + group for group in groups] * 10
+    found = communities_of(spark, baskets)
+    assert len(set(found.values())) == 51
+    assert found == communities_by_every_link(spark, baskets)
+
+
+def test_baskets_of_every_size_count_in_full(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("feedmart.operators.communities._TILE_SIDE", 5)
+    chance = random.Random(17)
+    themes = [range(start, start + 24) for start in range(0, 100, 20)]
+    baskets = [chance.sample(theme, size) for theme in themes for size in (1, 2, 3, 5, 6, 14, 20)]
+    baskets += [chance.sample(range(130), size) for size in [2, 3, 4] * 15 + [30]]
+    baskets += [list(range(125, 140))] * 2
+    expected = communities_by_every_link(spark, baskets)
+    assert 3 < len(set(expected.values())) < 30
+    assert communities_of(spark, baskets, small=6) == expected
