@@ -1,11 +1,12 @@
 """Finding licence statements by their Dice similarity to templates, over word bigrams.
 
-A statement is rarely a whole document, so every passage of consecutive sentences or lines is a
-candidate. Its size alone rules out most templates, since a Dice coefficient of ``t`` needs sizes
-within a factor of ``(2 - t) / t``. Counting the bigrams that a template has at all rules out nearly
-all of the rest, and only what is left is compared exactly.
+A statement is rarely a whole document, or even a whole sentence, so a passage can open at any bigram
+that a template has. Few such places are left to try, since a Dice coefficient of ``t`` needs sizes
+within a factor of ``(2 - t) / t``, and so a dense run of the template's bigrams. From each of them,
+every passage is compared exactly.
 """
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -33,6 +34,9 @@ def scan_licences(
     markers, and with "licence" spelled either way. Bigrams count as often as they occur. Of
     overlapping passages, the most similar wins, then the longest, then the first licence by name.
 
+    A passage can close inside a sentence, on the template's last two words or once it is as long as
+    the template. Closing sooner would hide the very words that may name another licence.
+
     A null or empty text has no statements, and length sets no limit. Every row is scanned by
     itself, whatever its other columns hold. A template of fewer than two words matches nothing.
     """
@@ -43,12 +47,11 @@ def scan_licences(
 
 
 class _Prose(NamedTuple):
-    """Normalised words in a row: the ``bigram`` that each starts, and where sentences lie."""
+    """Normalised words: the ``bigram`` that each starts, and if it ``ends`` a sentence."""
 
     bigram: np.ndarray
     line: np.ndarray
-    first_word: np.ndarray
-    last_word: np.ndarray
+    ends: np.ndarray
     text: np.ndarray
 
     @classmethod
@@ -62,11 +65,9 @@ class _Prose(NamedTuple):
 
         full_stop = pc.match_substring_regex(words.distinct, r"""[.!?]["')]*$""")
         ends = full_stop.to_numpy(zero_copy_only=False)[code] | np.roll(arrays.starts_run(line), -1)
-        last_word = np.flatnonzero(ends)
-        first_word = np.append(0, last_word + 1)[:-1]
         as_first, as_second = arrays.digests(plain)
         bigram = as_first[code[:-1]] + as_second[code[1:]]
-        return cls(bigram, line_number[line], first_word, last_word, text_of_line[line[last_word]])
+        return cls(bigram, line_number[line], ends, text_of_line[line])
 
 
 class _Scanner:
@@ -75,10 +76,9 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], threshold: float):
         # Dice and Jaccard similarity rise together, so either threshold can stand for the other.
         self._similar = Jaccard(threshold / (2 - threshold))
-        self._bags = [
-            (licence, Counter(_Prose.of(pa.array([text])).bigram.tolist()))
-            for licence, text in templates
-        ]
+        wordings = [(name, _Prose.of(pa.array([text])).bigram.tolist()) for name, text in templates]
+        self._bags = [(licence, Counter(bigrams)) for licence, bigrams in wordings]
+        self._endings = [bigrams[-1:] for _, bigrams in wordings]
         known = sorted({bigram for _, bag in self._bags for bigram in bag})
         self._known = np.array(known, np.uint64)
         self._members = [
@@ -91,45 +91,51 @@ class _Scanner:
         which = pc.index_in(prose.bigram, pa.array(self._known)).fill_null(-1).to_numpy()
         known = np.flatnonzero(which >= 0)
         matches = []
-        for (licence, bag), members in zip(self._bags, self._members):
-            hits = known[np.isin(which[known], members)]
-            for first, last, text in self._candidates(prose, hits, bag.total()):
-                shared = (Counter(prose.bigram[first:last].tolist()) & bag).total()
-                both = last - first + bag.total()
-                if self._similar.reached(shared, both):
-                    matches.append((-2 * shared / both, first - last, licence, first, last, text))
+        for template, ((_, bag), members) in enumerate(zip(self._bags, self._members)):
+            openings = self._openings(known[np.isin(which[known], members)], bag.total())
+            limits = np.searchsorted(prose.text, prose.text[openings], "right") - 1
+            for first, limit in zip(openings.tolist(), limits.tolist()):
+                if best := min(self._passages(prose, template, first, limit), default=None):
+                    heapq.heappush(matches, best)
 
         taken, chosen = np.zeros(len(prose.line), bool), []
-        for negative_dice, _, licence, first, last, text in sorted(matches):
-            if not taken[first : last + 1].any():
+        while matches:
+            negative_dice, _, licence, first, last, template = heapq.heappop(matches)
+            overlap = taken[first : last + 1]
+            if not overlap.any():
                 taken[first : last + 1] = True
-                chosen.append((first, text, licence, -negative_dice, *prose.line[[first, last]]))
+                chosen.append((first, licence, -negative_dice, *prose.line[[first, last]]))
+                continue
+            # A shorter passage from the same word may still fit in front of the winner.
+            limit = first + int(overlap.argmax()) - 1
+            if best := min(self._passages(prose, template, first, limit), default=None):
+                heapq.heappush(matches, best)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for _, text, *statement in sorted(chosen):
-            found[text].append(tuple(statement))
+        for first, *statement in sorted(chosen):
+            found[prose.text[first]].append(tuple(statement))
         return found
 
-    def _candidates(self, prose: _Prose, hits: np.ndarray, size: int) -> Iterator[tuple]:
-        """The first word, last word and text of the passages that the bounds leave for a template.
+    def _openings(self, hits: np.ndarray, size: int) -> np.ndarray:
+        """The words at which the bounds let a passage open for a template.
 
         ``hits`` are the places of the bigrams that the template has, of which it has ``size``.
         """
         least = max(self._similar.smallest_partner(size), 1)
         most = self._similar.largest_partner(size, size)
-        # A passage must hold ``least`` hits within ``most`` bigrams, and so start near such a run.
+        # A passage must hold ``least`` hits within ``most`` bigrams, and so start with such a run.
         run_ends = hits[least - 1 :]
-        dense = np.flatnonzero(run_ends - hits[: len(run_ends)] < most)
-        stop = np.searchsorted(prose.first_word, hits[dense], "right")
-        start = np.searchsorted(prose.first_word, run_ends[dense] + 1 - most)
-        start = np.maximum(start, np.append(0, stop)[:-1])
-        opening = arrays.ranges(start, np.maximum(stop - start, 0))[1]
-
-        start = np.searchsorted(prose.last_word, prose.first_word[opening] + least)
-        stop = np.searchsorted(prose.last_word, prose.first_word[opening] + most, "right")
-        which, closing = arrays.ranges(start, stop - start)
-        opening = opening[which]
-        first, last, text = prose.first_word[opening], prose.last_word[closing], prose.text[opening]
-        inside = np.searchsorted(hits, last) - np.searchsorted(hits, first)
-        possible = self._similar.reached(np.minimum(inside, size), last - first + size)
-        possible &= text == prose.text[closing]
-        return zip(*(column[possible].tolist() for column in (first, last, text)))
+        run_starts = hits[: len(run_ends)]
+        return run_starts[run_ends - run_starts < most]
+
+    def _passages(self, prose: _Prose, template: int, first: int, limit: int) -> Iterator[tuple]:
+        """A template's matches from word ``first`` to at most word ``limit``; the least is best."""
+        (licence, bag), ending = self._bags[template], self._endings[template]
+        size, used, shared = bag.total(), Counter(), 0
+        stop = max(first, min(limit, first + self._similar.largest_partner(size, size)))
+        bigrams, ends = prose.bigram[first:stop].tolist(), prose.ends[first + 1 : stop + 1].tolist()
+        for length, (bigram, at_end) in enumerate(zip(bigrams, ends), 1):
+            used[bigram] += 1
+            shared += used[bigram] <= bag.get(bigram, 0)
+            closes, both = at_end or bigram in ending or length >= size, length + size
+            if closes and self._similar.reached(shared, both):
+                yield -2 * shared / both, -length, licence, first, first + length, template

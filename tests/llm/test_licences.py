@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,16 +20,19 @@ def statements(scanned) -> list[tuple]:
 
 def by_every_passage(lines: list[list[str]], templates: list[Template]) -> list[tuple]:
     matches, taken, chosen = [], set(), []
-    for first, last in combinations_with_replacement(range(len(lines)), 2):
-        own = Counter(pairwise(word for line in lines[first : last + 1] for word in line))
-        for licence, text in templates:
-            other = Counter(pairwise(text.split()))
-            dice = 2 * (own & other).total() / (own.total() + other.total())
-            matches += [(-dice, -own.total(), licence, first, last)] * (dice >= 0.6)
+    prose = [word for line in lines for word in line]
+    line_of = [number for number, line in enumerate(lines) for _ in line] + [None]
+    wordings = [(licence, list(pairwise(text.split()))) for licence, text in templates]
+    for first, last in combinations(range(len(prose)), 2):
+        own, ends_line = list(pairwise(prose[first : last + 1])), line_of[last] != line_of[last + 1]
+        for licence, other in wordings:
+            if own[0] in other and (ends_line or own[-1] == other[-1] or len(own) >= len(other)):
+                dice = 2 * (Counter(own) & Counter(other)).total() / (len(own) + len(other))
+                matches += [(-dice, -len(own), licence, first, last)] * (dice >= 0.6)
     for negative_dice, _, licence, first, last in sorted(matches):
         if taken.isdisjoint(range(first, last + 1)):
             taken.update(range(first, last + 1))
-            chosen.append((licence, -negative_dice, first, last))
+            chosen.append((licence, -negative_dice, line_of[first], line_of[last]))
     return chosen
 
 
@@ -79,6 +82,26 @@ def test_the_sample_corpus(spark, sample_dir, sample_documents):
     ]
 
 
+def test_notices_inside_longer_sentences(spark):
+    # These notices are made up for the test.
+    content = [
+        (1, "This project is licensed under the MIT License."),
+        (2, "Copyright 2024 Acme, all rights reserved."),
+        (3, "Code is released under the ISC License and the art is licensed under CC BY 4.0 too"),
+        (4, "It is all licensed under the Apache License, Version 2 unless a file says otherwise."),
+        (5, "This work is licensed under the terms that its buyer has signed."),
+        (6, "They gave up all"),
+        (7, "rights reserved for members."),
+    ]
+    assert statements(scan_licences(documents(spark, content))) == [
+        (1, "MIT", 1, 0, 0),
+        (2, "all-rights-reserved", 1, 0, 0),
+        (3, "CC-BY-4.0", 1, 0, 0),
+        (3, "ISC", 1, 0, 0),
+        (4, "Apache-2.0", 5 / 6, 0, 0),
+    ]
+
+
 def test_odd_rows(spark):
     # These notices are made up for the test.
     content = [
@@ -94,7 +117,8 @@ def test_odd_rows(spark):
     assert statements(scan_licences(documents(spark, content))) == [
         (4, "MIT", 1, 1, 2),
         *[(5, "all-rights-reserved", 1, 0, 0)] * 2,
-        (7, "ISC", 8 / 9, 200_000, 200_000),
+        (6, "ISC", 1, 200_000, 200_000),
+        (7, "ISC", 1, 200_000, 200_000),
         (None, "GPL-2.0", 1, 0, 0),
     ]
     assert statements(scan_licences(documents(spark, [(1, None)]))) == []
