@@ -26,7 +26,7 @@ from feedmart.sources.tables import table_path
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that score too low."""
     return stages.keep_identified(docs, fit_languages(docs))
 
 

@@ -20,6 +20,9 @@ def keep_identified(
 
     By default that is any language of the model, and a text in two of them passes. Texts that are
     null or have no letter always go. A model without languages can reject nothing else.
+
+    The score compares the model's languages only with each other. It rejects scripts that none of
+    them uses, but seldom an unlearned language or random letters in a script that one does.
     """
     language = F.col("language")
     accepted = language["letters"] > 0
