@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.frames import named
 from feedmart.operators.skew import SALT, HotKeys, lookup_join
-from feedmart.session import fits_broadcast
+from feedmart.session import estimated_bytes, fits_broadcast
 from feedmart.sources.scratch import Scratch, materialize
 from feedmart.sources.store import TableStore, Transaction
 
@@ -22,6 +22,7 @@ EdgeJoin = Callable[[DataFrame], DataFrame]
 
 _REACHED = "reached"
 _FIRST_LAP_HOPS = 6
+_EDGE_BYTES_PER_TASK = 16 * 2**20
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -33,12 +34,19 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 @contextmanager
 def outgoing(edges: DataFrame) -> Iterator[EdgeJoin]:
-    """A way to join stored edges to one row per ``source`` many times, shuffling them only once."""
+    """A way to join stored edges to one row per ``source`` many times, shuffling them only once.
+
+    Every partition costs a task and its shuffle files in each iteration, and the smaller it is, the
+    fewer of its rows are summed before they travel. So their number follows the size of the edges.
+    """
     if fits_broadcast(edges):
         yield lambda values: edges.join(values, "source")
         return
     hot, keys = HotKeys.find(edges, "source"), ["source", SALT]
-    placed = hot.scatter(edges, "source").repartition(*keys).sortWithinPartitions(*keys).persist()
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (estimated_bytes(edges) // (cores * _EDGE_BYTES_PER_TASK) + 1)
+    placed = hot.scatter(edges, "source").repartition(tasks, *keys)
+    placed = placed.sortWithinPartitions(*keys).persist()
     try:
         placed.count()
         yield lambda values: placed.join(hot.replicate(values, "source"), keys)

@@ -60,18 +60,22 @@ def _transitions(
     """The ``share`` of its value that each ``source`` hands to each ``target`` in an iteration.
 
     What a vertex does not send along its edges goes to the base. The base is part of every rank,
-    so it hands on what all vertices together do.
+    so it hands on what all vertices together do. A vertex that no edge enters has nothing but the
+    base, so its own edges need not be followed again.
     """
-    senders = vertices.select(*named(source="vertex", sender="number"), "weight_out")
+    is_fed = (F.col("weight_in") != 0).alias("is_fed")
+    senders = vertices.select(*named(source="vertex", sender="number"), "weight_out", is_fed)
     receivers = vertices.select(named(target="vertex", receiver="number"))
     along = lookup_join(edges, senders, "source")
-    along = lookup_join(along, receivers, "target", skewed_like=edges)
     sent = damping * F.col("weight") / F.col("weight_out")
+    along = along.select("target", *named(source="sender", share=sent), "is_fed")
+    along = lookup_join(along, receivers, "target", skewed_like=edges)
     left_over = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1) * even_share
     of_vertices = scratch.save(
-        along.select(named(source="sender", target="receiver", share=sent)).unionByName(
-            vertices.select(named(source="number", target=F.lit(_BASE), share=left_over))
+        along.select("source", *named(target="receiver"), "share", "is_fed").unionByName(
+            vertices.select(*named(source="number", target=F.lit(_BASE), share=left_over), is_fed)
         )
     )
-    of_base = sum_per_key(of_vertices.withColumn("source", F.lit(_BASE)), "source", "target")
-    return of_vertices.unionByName(scratch.save(of_base))
+    from_base = of_vertices.drop("is_fed").withColumn("source", F.lit(_BASE))
+    of_base = scratch.save(sum_per_key(from_base, "source", "target"))
+    return of_vertices.where("is_fed").drop("is_fed").unionByName(of_base)

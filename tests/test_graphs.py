@@ -6,6 +6,7 @@ from itertools import combinations, count, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.operators import graphs
 from feedmart.operators.communities import find_communities
@@ -50,6 +51,14 @@ def test_large_edge_tables_are_not_shuffled_again_in_each_iteration(spark, as_if
     assert "Exchange" not in above_edges
 
 
+def test_an_iteration_has_only_as_many_tasks_as_its_edges_need(spark, as_if_large, settings):
+    edges = undirected(spark, [(0, n) for n in range(1, 2000)])
+    with settings({"spark.sql.shuffle.partitions": "50"}), graphs.outgoing(edges) as along_edges:
+        joined = along_edges(spark.range(2000).toDF("source"))
+        tasks = {task for (task,) in joined.select(F.spark_partition_id()).collect()}
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_salted_edges_are_rebuilt_when_cache_and_shuffle_files_are_lost(spark, as_if_large):
     environment = spark.sparkContext._jsc.sc().env()
     with graphs.outgoing(undirected(spark, [(0, n) for n in range(1, 2000)])) as along_edges:
