@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.conversions import entry_count, or_zero, to_int, to_utc_timestamp
@@ -29,36 +29,44 @@ def post_entries(records: DataFrame, *fields: str) -> DataFrame:
     return records.select("feed_date", "user_id", F.inline(wanted))
 
 
+def typed_profile() -> list[Column]:
+    """The stored columns of a user, from the fields of a record."""
+    return named(
+        user_id="user_id",
+        username="username",
+        email="email",
+        age=to_int(F.col("age")),
+        gender="gender",
+        name="name",
+        date_created=to_utc_timestamp(F.col("date_created")),
+    )
+
+
+def typed_post() -> list[Column]:
+    """The stored columns of a post, from ``user_id`` and the fields of a post entry."""
+    counters = {f"{kind}_reactions": or_zero(f"reactions.{kind}") for kind in REACTIONS}
+    return named(
+        post_id="post_id",
+        user_id="user_id",
+        post_text="post_text",
+        post_timestamp=to_utc_timestamp(F.col("timestamp")),
+        location="location",
+        shares=or_zero(to_int(F.col("shares"))),
+        **counters,
+        total_reactions=reduce(operator.add, counters.values()),
+        comments_count=entry_count("comments"),
+    )
+
+
 def user_copies(records: DataFrame) -> DataFrame:
     """A typed row for every record that has a user id, repeats included."""
-    return records.where(F.isnotnull("user_id")).select(
-        "feed_date",
-        "user_id",
-        "username",
-        "email",
-        to_int(F.col("age")).alias("age"),
-        "gender",
-        "name",
-        to_utc_timestamp(F.col("date_created")).alias("date_created"),
-    )
+    return records.where(F.isnotnull("user_id")).select("feed_date", *typed_profile())
 
 
 def post_copies(records: DataFrame) -> DataFrame:
     """A typed row for every post entry that has an id, repeats included. Missing counters are 0."""
-    counters = {f"{kind}_reactions": or_zero(f"reactions.{kind}") for kind in REACTIONS}
     fields = ("post_text", "timestamp", "location", "shares", "reactions", "comments")
-    return _identified_posts(records, *fields).select(
-        "feed_date",
-        "post_id",
-        "user_id",
-        "post_text",
-        to_utc_timestamp(F.col("timestamp")).alias("post_timestamp"),
-        "location",
-        or_zero(to_int(F.col("shares"))).alias("shares"),
-        *named(**counters),
-        reduce(operator.add, counters.values()).alias("total_reactions"),
-        entry_count("comments").alias("comments_count"),
-    )
+    return _identified_posts(records, *fields).select("feed_date", *typed_post())
 
 
 def users(records: DataFrame) -> DataFrame:

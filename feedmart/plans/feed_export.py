@@ -28,64 +28,81 @@ def write_feed(
     about ``record_entries`` list entries each, so no record, file or task grows with the data.
     """
     with Scratch(staging.spark, "export") as scratch:
-        posts = scratch.save(_nested_posts(staging, record_entries))
-        records = _user_records(staging.users, posts, record_entries)
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
-        records, size = scratch.save_measured(
-            records.select(as_json), F.sum(F.octet_length("record"))
+        posts, post_bytes = scratch.save_measured(
+            _nested_posts(staging, record_entries, scratch), F.sum(F.octet_length("post"))
         )
-        file = F.pmod(F.xxhash64("record"), F.lit(math.ceil((size or 1) / file_bytes)))
-        body = F.concat(F.lit("["), F.concat_ws(",\n", F.collect_list("record")), F.lit("]"))
-        files = records.groupBy(file).agg(body.alias("body")).select("body")
-        if not size:
+        profile = F.struct(*(_text(name).alias(name) for name in _PROFILE))
+        users = staging.users.select("user_id", profile.alias("profile"))
+        (user_bytes,) = users.agg(F.sum(F.octet_length(_record(F.lit(""))))).first()
+        if size := (post_bytes or 0) + (user_bytes or 0):
+            files = _documents(users, posts, record_entries, math.ceil(size / file_bytes), scratch)
+        else:
             files = staging.spark.range(1, numPartitions=1).select(F.lit("[]"))
         files.write.options(maxRecordsPerFile=1).text(folder)
 
 
 def account_totals(spark: SparkSession, folder: str, id_type: DataType = NUMERIC_IDS) -> DataFrame:
-    """What a load would find for each ``user_id`` in exported files, null included."""
-    parsed = materialize(parsing.parse_documents(read_documents(spark, folder), id_type))
-    records = parsing.accepted_records(parsed)
-    entries = flatten.post_entries(records, "tags", "comments")
-    posts = flatten.posts(records).select(
-        "user_id",
-        "total_reactions",
-        *named(total_posts=F.lit(1), total_shares="shares", text_chars=F.length("post_text")),
+    """What a load would find for each ``user_id`` in exported files, null included.
+
+    Texts are measured in the task that parses them, so only figures are shuffled or stored.
+    """
+    parsed = parsing.parse_documents(read_documents(spark, folder), id_type)
+    records = parsing.accepted_records(parsed).select(*flatten.typed_profile(), "posts")
+    # Each record gets one more entry, without a post, to carry its profile.
+    padded = F.concat(F.coalesce("posts", F.array()), F.array(F.lit(None)))
+    profile = ("username", "age", "date_created")
+    is_post = F.isnotnull("post_id")
+    has_profile = ~is_post & F.isnotnull("user_id")
+    entries = records.select("user_id", *profile, F.inline(padded)).select(
+        *flatten.typed_post(),
+        *(F.when(has_profile, F.col(name)).alias(name) for name in profile),
+        *named(
+            tag_entries=entry_count("tags"),
+            comment_chars=F.aggregate(
+                "comments.comment",
+                F.lit(0).cast("long"),
+                lambda total, text: total + or_zero(F.length(text)),
+            ),
+            latest_comment=F.array_max(F.transform("comments.timestamp", to_utc_timestamp)),
+        ),
     )
-    tags = entries.select("user_id", entry_count("tags").alias("tag_entries"))
-    comments = entries.select("user_id", F.explode("comments").alias("entry")).select(
-        named(
-            user_id="user_id",
-            comment_entries=F.lit(1),
-            text_chars=F.length("entry.comment"),
-            latest_comment=to_utc_timestamp(F.col("entry.timestamp")),
+    # The copies of a post repeat its own values and divide its lists among them.
+    posts = entries.groupBy("user_id", "post_id", *profile).agg(
+        *named(
+            total_posts=is_post.cast("int"),
+            total_shares=F.max("shares"),
+            total_reactions=F.max("total_reactions"),
+            tag_entries=F.sum("tag_entries"),
+            comment_entries=F.sum("comments_count"),
+            text_chars=or_zero(F.max(F.length("post_text"))) + or_zero(F.sum("comment_chars")),
+            latest_comment=F.max("latest_comment"),
         )
     )
-    facts = flatten.user_copies(records)
-    for more in (posts, tags, comments):
-        facts = facts.unionByName(more, allowMissingColumns=True)
     sums = "total_posts total_shares total_reactions tag_entries comment_entries text_chars".split()
-    return facts.groupBy("user_id").agg(
-        *(F.max(name).alias(name) for name in ("username", "age", "date_created")),
-        *(or_zero(F.sum(name)).alias(name) for name in sums),
+    totals = posts.groupBy("user_id").agg(
+        *(F.max(name).alias(name) for name in profile),
+        *(F.sum(name).alias(name) for name in sums),
         F.max("latest_comment").alias("latest_comment"),
     )
+    return materialize(totals)
 
 
-def _nested_posts(staging: Tables, limit: int) -> DataFrame:
+def _nested_posts(staging: Tables, limit: int, scratch: Scratch) -> DataFrame:
+    """Each copy of a ``post`` as JSON, with its ``user_id`` and its number of list ``entries``."""
     comment = named(
         user_id="comment_user_id", comment="comment_text", timestamp=_text("comment_timestamp")
     )
     children = staging.post_tags.unionByName(
-        staging.comments.select("post_id", F.struct(comment).alias("comment")),
+        staging.comments.select("post_id", _json(*comment).alias("comment")),
         allowMissingColumns=True,
     )
+    posts, children = _paged(staging.posts, children, "post_id", F.lit(1), limit, scratch)
     lists = (
-        _paged(children, "post_id", F.lit(1), limit)
+        children.repartition("post_id", "page")
         .groupBy("post_id", "page")
         .agg(*named(tags=F.collect_list("tag"), comments=F.collect_list("comment")))
     )
-    post = named(
+    fields = named(
         post_id="post_id",
         post_text="post_text",
         timestamp=_text("post_timestamp"),
@@ -93,35 +110,71 @@ def _nested_posts(staging: Tables, limit: int) -> DataFrame:
         shares=_text("shares"),
         reactions=F.struct(named(**{kind: f"{kind}_reactions" for kind in REACTIONS})),
         tags=F.coalesce("tags", F.array()),
-        comments=F.coalesce("comments", F.array()),
     )
-    bare = staging.posts.join(children.select("post_id").distinct(), "post_id", "left_anti")
-    filled = lookup_join(lists, staging.posts, "post_id", skewed_like=children)
+    post = _with_list(_json(*fields), "comments", F.concat_ws(",", "comments"))
     entries = 1 + entry_count("tags") + entry_count("comments")
-    copies = filled.unionByName(bare, allowMissingColumns=True)
-    return copies.select("user_id", *named(entries=entries, post=F.struct(post)))
-
-
-def _user_records(users: DataFrame, posts: DataFrame, limit: int) -> DataFrame:
-    pages = _paged(posts, "user_id", F.col("entries"), limit).groupBy("user_id", "page")
-    lists = pages.agg(F.collect_list("post").alias("posts"))
-    silent = users.join(posts.select("user_id").distinct(), "user_id", "left_anti")
-    authors = lookup_join(lists, users, "user_id", "left", skewed_like=posts)
-    return authors.unionByName(silent, allowMissingColumns=True).select(
-        "user_id",
-        *(_text(name).alias(name) for name in _PROFILE),
-        F.coalesce("posts", F.array()).alias("posts"),
+    copies = posts.join(lists, ["post_id", "page"], "left")
+    return copies.select("user_id", *named(entries=entries, post=post))
+
+
+def _documents(
+    users: DataFrame, posts: DataFrame, limit: int, files: int, scratch: Scratch
+) -> DataFrame:
+    """The ``body`` of each file. One shuffle takes the parts of a record straight to its file."""
+    users, posts = _paged(users, posts, "user_id", F.col("entries"), limit, scratch)
+    body = F.concat(F.lit("["), F.concat_ws(",\n", F.collect_list("record")), F.lit("]"))
+    return (
+        users.unionByName(posts, allowMissingColumns=True)
+        .withColumn("file", F.pmod(F.xxhash64("user_id", "page"), F.lit(files)))
+        .repartition("file")
+        .groupBy("file", "user_id", "page")
+        .agg(*named(profile=F.collect_list("profile"), posts=F.collect_list("post")))
+        .withColumn("profile", F.explode_outer("profile"))
+        .select("file", _record(F.concat_ws(",", "posts")).alias("record"))
+        .groupBy("file")
+        .agg(body.alias("body"))
+        .select("body")
     )
 
 
-def _paged(rows: DataFrame, owner: str, entries: Column, limit: int) -> DataFrame:
-    """Deal the rows of each ``owner``, null included, over pages of about ``limit`` entries."""
+def _paged(
+    owners: DataFrame, rows: DataFrame, key: str, entries: Column, limit: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the ``rows`` of each ``key``, null included, over pages of about ``limit`` entries.
+
+    Returns both tables with a ``page``; an owner comes once for each of its pages.
+    """
+    owner = F.xxhash64(key).alias("owner")
+    counts = rows.groupBy(owner).agg(F.ceil(F.sum(entries) / limit).alias("pages"))
+    long_lists = scratch.save(counts.where(F.col("pages") > 1))
+    pages = F.coalesce("pages", F.lit(1))
+
+    def with_page(table: DataFrame, page: Column) -> DataFrame:
+        counted = lookup_join(table.select("*", owner), long_lists, "owner", "left")
+        return counted.select(*table.columns, page.alias("page"))
+
     # The input partition enters the draw so that even identical rows part ways.
-    draw = F.xxhash64(*rows.columns, F.spark_partition_id())
-    rows = rows.withColumns({"owner": F.xxhash64(owner), "draw": draw})
-    pages = rows.groupBy("owner").agg(F.ceil(F.sum(entries) / limit).alias("pages"))
-    counted = lookup_join(rows, materialize(pages.where(F.col("pages") > 1)), "owner", "left")
-    return counted.withColumn("page", F.pmod("draw", "pages"))
+    drawn = rows.withColumn("draw", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    return (
+        with_page(owners, F.explode(F.sequence(F.lit(0), pages - 1))),
+        with_page(drawn, F.pmod("draw", pages)).drop("draw"),
+    )
+
+
+def _record(posts: Column) -> Column:
+    """A user's JSON object, from ``user_id``, ``profile`` and the JSON of the listed posts."""
+    profile = named(**{name: f"profile.{name}" for name in _PROFILE})
+    return _with_list(_json(F.col("user_id"), *profile), "posts", posts)
+
+
+def _with_list(json_object: Column, name: str, entries: Column) -> Column:
+    """Add a list of ready JSON ``entries`` to an object whose last value is not itself one."""
+    opened = F.rtrim(json_object, F.lit("}"))
+    return F.concat(opened, F.lit(f',"{name}":['), entries, F.lit("]}"))
+
+
+def _json(*fields: Column) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def _text(column: str) -> Column:
