@@ -8,6 +8,7 @@ has. Widely used tags fill any places that are left.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.conversions import or_zero
 from feedmart.marts.build import tagged_posts
 from feedmart.operators.communities import find_communities
 from feedmart.operators.frames import named
@@ -35,7 +36,7 @@ def suggest_tags(
     # All tags together are one more topic, whose suggestions have no votes and so come last.
     overall = habits.withColumns({"topic": F.lit("all"), "uses": F.lit(0)})
     by_topic = scratch.save(lookup_join(habits, topics, "tag").unionByName(overall))
-    candidates = _leading_tags(by_topic, limit, prior_authors)
+    candidates = _leading_tags(by_topic, limit, prior_authors, scratch)
     # With an author's candidates in one place, all but the best are gone before the next shuffle.
     unused = (
         HotKeys.find(habits, "user_id")
@@ -48,27 +49,42 @@ def suggest_tags(
     return best.select("user_id", "rank_no", "tag")
 
 
-def _leading_tags(habits: DataFrame, limit: int, prior_authors: int) -> DataFrame:
+def _leading_tags(habits: DataFrame, limit: int, prior_authors: int, scratch: Scratch) -> DataFrame:
     """From each topic of each author, enough leading tags to hold ``limit`` that are new to them.
 
-    That is ``limit`` more than they have used. A long list is made in pieces by many tasks.
+    That is ``limit`` more than they have used. The last tag of such a list sets a floor: ``limit``
+    new tags have at least its votes, so no tag with fewer can be suggested, from whichever topic.
+    A long list is made in pieces by many tasks.
     """
-    tags = habits.groupBy("topic", "tag").agg(F.count("*").alias("authors"))
-    ranking = with_position(tags, ["topic", F.desc("authors"), "tag"], "place")
+    tags = scratch.save(habits.groupBy("topic", "tag").agg(F.count("*").alias("authors")))
+    ranking = scratch.save(with_position(tags, ["topic", F.desc("authors"), "tag"], "place"))
     topics = ranking.groupBy("topic").agg(
-        *named(start=F.min("place"), end=F.max("place"), all_authors=F.sum("authors"))
+        *named(start=F.min("place"), end=F.max("place")),
+        *named(all_authors=F.sum("authors"), most_authors=F.max("authors")),
     )
     interests = habits.groupBy("user_id", "topic").agg(*named(n=F.count("*"), uses=F.sum("uses")))
-    first, last = F.col("first"), F.least(F.col("start") + F.col("n") + limit - 1, "end")
+    lists = scratch.save(
+        lookup_join(interests, topics, "topic", skewed_like=habits).select(
+            *("user_id", "start", "end", "most_authors"),
+            (F.col("start") + F.col("n") + limit - 1).alias("place"),
+            (F.col("uses") / (F.col("all_authors") + prior_authors)).alias("vote"),
+        )
+    )
+    votes, floor = F.col("vote") * F.col("authors"), or_zero("floor")
+    full = lists.where("place <= end AND vote > 0").select("user_id", "place", "vote")
+    floors = lookup_join(full, ranking, "place").groupBy("user_id").agg(F.max(votes).alias("floor"))
+    contending = lookup_join(lists, scratch.save(floors), "user_id", "left").where(
+        F.col("vote") * F.col("most_authors") >= floor
+    )
+    first, last = F.col("first"), F.least("place", "end")
     places = (
-        lookup_join(interests, topics, "topic", skewed_like=habits)
+        scratch.save(contending)
         .withColumn("first", F.explode(F.sequence("start", last, F.lit(_PLACES_PER_ROW))))
         .repartition("user_id", "first")
         .select(
-            "user_id",
-            (F.col("uses") / (F.col("all_authors") + prior_authors)).alias("vote"),
+            *("user_id", "vote", "floor"),
             F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))).alias("place"),
         )
     )
-    votes = (F.col("vote") * F.col("authors")).alias("votes")
-    return lookup_join(places, ranking, "place").select("user_id", "tag", "authors", votes)
+    offered = lookup_join(places, ranking, "place").where(votes >= floor)
+    return offered.select("user_id", "tag", "authors", votes.alias("votes"))

@@ -1,11 +1,12 @@
 """Communities of items that share baskets, by local moves that raise the modularity.
 
-Two items are linked once for every basket that they share, whatever its size. How often each
-community occurs in each basket gives the sums of those links exactly, and an item chooses among all
-communities in its baskets.
+Two items are linked once for every basket that they share, whatever its size, and an item chooses
+among all communities in its baskets. The links of small baskets are counted once and stay in place,
+so that a sweep only has to send the labels to them.
 
-That work is quadratic in the size of a basket, so large baskets avoid repeating it. Items that are
-in the same large baskets form a cohort, whose sums are taken once, in tiles spread over many tasks.
+Links are quadratic in the size of a basket, so those of large baskets are never listed. How often
+each community occurs in each of them gives the sums of those links exactly. Items that are in the
+same large baskets form a cohort, whose sums are taken once, in tiles spread over many tasks.
 
 This is the first phase of the Louvain method (Blondel et al., 2008) with all items deciding at
 once. Two neighbours could then swap places for ever, so a random quarter sits out each sweep.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.conversions import or_zero
 from feedmart.operators.frames import named
+from feedmart.operators.graphs import outgoing
 from feedmart.operators.ordering import top_rows_per_group
 from feedmart.operators.pairs import SMALL_BASKET
 from feedmart.operators.skew import HotKeys, lookup_join
@@ -45,44 +47,53 @@ def find_communities(
     strength = F.sum(F.col("size") - 1).cast("double")
     alone = rows.groupBy("item").agg(*named(strength=strength, label="item"))
     members, total = scratch.save_measured(alone, F.sum("strength"))
-    hot_items = HotKeys.find(rows, "item")
+    if not total:
+        return members.select("item", "label")
+    traits = members.drop("label")
     if any_large:
-        rows = scratch.save(hot_items.join(rows, _cohorts(rows.where("large")), ["item"], "left"))
+        traits = scratch.save(traits.join(_cohorts(rows.where("large")), "item", "left"))
+        large = scratch.save(lookup_join(rows.where("large").drop("size", "large"), traits, "item"))
+        hot_items = HotKeys.find(large, "item")
+    small_rows = rows.where("NOT large").select("basket", "item")
+    pairs = scratch.save(lookup_join(_pairs(small_rows), traits, "item", skewed_like=small_rows))
 
     best, best_modularity = members, -math.inf
-    for sweep in count() if total else ():
-        volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
-        placed = lookup_join(members.drop("fit_before"), volumes, "label")
-        labelled = scratch.save(hot_items.join(rows.drop("size"), placed, ["item"]))
-        options = _with_large_baskets(labelled, scratch) if any_large else _total(_links(labelled))
-        moved = _move(options, total, sweep)
-        # A sweep measures the labels that it starts from.
-        moved, modularity = scratch.save_measured(moved, F.sum("fit_before") / total)
-        if modularity > best_modularity:
-            best = members
-        if modularity <= best_modularity + min_gain:
-            break
-        members, best_modularity = moved, modularity
+    with outgoing(pairs) as along_pairs:
+        for sweep in count():
+            volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
+            placed = lookup_join(members.select("item", "label"), volumes, "label")
+            links = along_pairs(placed.withColumnRenamed("item", "source"))
+            links = links.select(*traits.columns, "label", "volume", "own", "weight")
+            if any_large:
+                labelled = scratch.save(hot_items.join(large, placed, ["item"]))
+                options = _with_large_baskets(links, labelled, scratch)
+            else:
+                options = _total(links)
+            moved = _move(options, total, sweep)
+            # A sweep measures the labels that it starts from.
+            moved, modularity = scratch.save_measured(moved, F.sum("fit_before") / total)
+            if modularity > best_modularity:
+                best = members
+            if modularity <= best_modularity + min_gain:
+                break
+            members, best_modularity = moved, modularity
     return best.select("item", "label")
 
 
-def _links(labelled: DataFrame) -> DataFrame:
-    """The ``weight`` of each item's links into every community, its ``own`` too, per basket."""
-    baskets = labelled.repartition("basket")
-    present = baskets.groupBy("basket", "label", "volume").count()
-    visitors = baskets.drop("volume").withColumnRenamed("label", "home")
-    own = F.col("label") == F.col("home")
-    return (
-        visitors.join(present, "basket")
-        .withColumns({"own": own, "weight": F.col("count") - own.cast("int")})
-        .drop("home", "count")
-    )
+def _pairs(rows: DataFrame) -> DataFrame:
+    """The ``weight`` of the link from each ``source`` to each ``item``.
+
+    An item's ``own`` link, from itself, weighs nothing but keeps its community among its options.
+    """
+    met = rows.join(rows.withColumnRenamed("item", "source"), "basket").groupBy("item", "source")
+    own = F.col("item") == F.col("source")
+    return met.agg(*named(own=own, weight=F.count_if(~own)))
 
 
 def _total(links: DataFrame) -> DataFrame:
-    """Sum the ``weight`` over the baskets."""
-    keys = links.drop("basket", "large", "weight").columns
-    return links.groupBy(keys).agg(F.sum("weight").alias("weight"))
+    """The ``weight`` of each item's links into every community, its ``own`` too."""
+    keys = links.drop("own", "weight").columns
+    return links.groupBy(keys).agg(*named(own=F.bool_or("own"), weight=F.sum("weight")))
 
 
 def _cohorts(rows: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def _cohorts(rows: DataFrame) -> DataFrame:
     return parts.groupBy("item").agg(digest("part").alias("cohort"))
 
 
-def _with_large_baskets(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_large_baskets(links: DataFrame, large: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``weight`` of each item's links into its ``own`` community and all that can fit it best.
 
     Its own and those in its small baskets get their full weight. The others have only the weight
@@ -104,7 +115,6 @@ def _with_large_baskets(labelled: DataFrame, scratch: Scratch) -> DataFrame:
     stand for each such tie, since one may be the item's own. If one is also in a small basket, it
     comes twice, and the full weight prevails.
     """
-    large = labelled.where("large")
     present = scratch.save(large.groupBy("basket", "label", "volume").count())
     visits = scratch.save(large.select("basket", "cohort").distinct())
     sums = _join_in_tiles(visits, present, "basket").groupBy("cohort", "label", "volume")
@@ -112,7 +122,7 @@ def _with_large_baskets(labelled: DataFrame, scratch: Scratch) -> DataFrame:
 
     # The sums of a cohort count the item itself once in every basket.
     itself = large.withColumns({"own": F.lit(True), "weight": F.lit(-1)})
-    near = scratch.save(_total(_links(labelled.where("NOT large")).unionByName(itself)))
+    near = scratch.save(_total(links.unionByName(itself.drop("basket"))))
     near = lookup_join(near, sums.drop("volume"), ["label", "cohort"], "left")
     near = near.withColumn("weight", F.col("weight") + or_zero("shared")).drop("shared")
 

@@ -190,3 +190,22 @@ def test_two_posts_with_the_same_20000_tags_need_no_pairs(spark):
         frame(spark, POST_TAGS, tags({1: shared, 2: [*shared, "extra"]})),
     )
     assert rows(suggested) == [(1, 1, "extra")]
+
+
+def test_tags_that_cannot_make_an_authors_list_are_never_ranked(spark, monkeypatch):
+    ranked, top_rows_per_group = [], suggestions.top_rows_per_group
+
+    def noting(candidates, *arguments):
+        ranked.extend(tag for (tag,) in rows(candidates.where("user_id = 1"), "tag"))
+        return top_rows_per_group(candidates, *arguments)
+
+    monkeypatch.setattr(suggestions, "top_rows_per_group", noting)
+    own = {n: ["a0"] for n in range(9)} | {9: ["b0"]}
+    others = {10: [f"a{n}" for n in range(6)], 11: [f"b{n}" for n in range(6)]}
+    suggested = suggestions.suggest_tags(
+        frame(spark, POSTS, [post(n, 1 if n in own else 2) for n in own | others]),
+        frame(spark, POST_TAGS, tags(own | others)),
+        limit=2,
+    )
+    assert rows(suggested) == [(1, 1, "a1"), (1, 2, "a2")]
+    assert ranked == ["a1", "a2"]
