@@ -47,8 +47,14 @@ def start_tag_mart(store: TableStore, post_tags: DataFrame, posts: DataFrame) ->
     """Store the tag mart of the given tables together with what it is made of."""
     counters = posts.select("post_id", *signed_post_totals(+1))
     change = store.begin()
-    _CONTRIBUTIONS.revise(change, lookup_join(post_tags, counters, "post_id", "left").distinct())
-    _write_mart(change, change[_CONTRIBUTIONS.name])
+    with Scratch(store.spark, "tag-contributions") as scratch:
+        # Sorting samples its input first, which would run the join a second time.
+        parts = scratch.save(lookup_join(post_tags, counters, "post_id", "left").distinct())
+        run_together(
+            store.spark,
+            lambda: _CONTRIBUTIONS.revise(change, parts),
+            lambda: _write_mart(change, parts),
+        )
     return change.commit()
 
 
@@ -64,8 +70,9 @@ def apply_delivery(store: TableStore, records: DataFrame, day: date | None = Non
     with Scratch(store.spark, "tag-changes") as scratch:
         as_of = F.lit(day or max(applied, default=None)).cast("date").alias("as_of")
         totals = F.struct(signed_post_totals(+1)).alias("now")
-        delivered = scratch.save(flatten.posts(records).select("post_id", as_of, totals))
-        posts = scratch.save(_newest_totals(change.base, delivered))
+        posts = scratch.save(flatten.posts(records).select("post_id", as_of, totals))
+        if day and any(other > day for other in applied):
+            posts = scratch.save(_newest_totals(change.base, posts))
         changes = scratch.save(_changed_contributions(change.base, records, posts))
         gains = [(F.col(f"now.{total}") - or_zero(total)).alias(total) for total in POST_TOTALS]
         terms = _totals(change.base).unionByName(changes.select("tag", *gains))

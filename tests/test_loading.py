@@ -16,6 +16,7 @@ from feedmart.marts.catalog import MARTS, headline_rows
 from feedmart.operators import prefilter
 from feedmart.plans import daily
 from feedmart.schemas import COMMENTS, FEED_RECORDS, POST_TAGS, POSTS, STAGING_TABLES, USERS
+from feedmart.sources.revised_table import RevisedTable
 from feedmart.sources.store import TableStore
 from feedmart.sources.tables import Tables
 from tests.awkward_tables import AwkwardTables
@@ -228,3 +229,20 @@ def test_the_maintained_tag_mart_follows_posts_and_counts_a_replay_once(spark):
             ("early", 1, 7),
             ("kept", 2, 3),
         ]
+
+
+def test_only_a_late_delivery_looks_for_newer_counters(spark, monkeypatch):
+    lookups, read_near = [], RevisedTable.read_near
+
+    def noting(table, *arguments):
+        lookups.append(table.name)
+        return read_near(table, *arguments)
+
+    monkeypatch.setattr(RevisedTable, "read_near", noting)
+    store = TableStore(spark)
+    maintenance.start_tag_mart(store, frame(spark, POST_TAGS, []), frame(spark, POSTS, []))
+    for day, shares_after, lookups_after in ((DAY_1, 1, 0), (DAY_3, 3, 0), (DAY_2, 3, 1)):
+        delivered = record(1, {"post_id": 7, "shares": str(day.day), "tags": ["a"]}, day=day)
+        stored = maintenance.apply_delivery(store, frame(spark, FEED_RECORDS, [delivered]), day)
+        assert rows(stored["tag_analysis"], "tag", "total_shares") == [("a", shares_after)]
+        assert lookups.count("delivered_post_totals") == lookups_after
