@@ -77,6 +77,12 @@ class StagingArea:
         """The date of the newest delivery in any of the tables, as of a commit."""
         return max((day for name in self.tables for day in Ledger(name).dates(state)), default=None)
 
+    def dated(self, state: Snapshot, name: str) -> DataFrame:
+        """The table as of a commit, with the dates of the deliveries that wrote each row."""
+        stored = state.with_bookkeeping(name) if name in state else self._as_of(state, name)
+        undated = [column for column in merge.DATE_COLUMNS[name] if column not in stored.columns]
+        return stored.withColumns(dict.fromkeys(undated, F.lit(None).cast("date")))
+
     def merge(
         self,
         change: Transaction,
@@ -84,10 +90,12 @@ class StagingArea:
         tables: Iterable[str] | None = None,
         days: Sequence[date] | None = None,
         flattened: Mapping[str, DataFrame] | None = None,
+        posts: DataFrame | None = None,
     ) -> None:
         """Write what ``records`` do to the given tables, by default to all, side by side.
 
         A caller who has the records' ``days`` or their ``flattened`` rows at hand can pass them.
+        One who passes the :meth:`dated` ``posts`` to merge onto has to add all other posts itself.
         """
         days = delivery_dates(records) if days is None else days
         if newest := self.last_day(change.base):
@@ -95,7 +103,7 @@ class StagingArea:
         batch = Batch(records, flattened or {})
 
         def merge_table(name: str) -> None:
-            self._merge_table(change, name, batch, min(days, default=date.max))
+            self._merge_table(change, name, batch, min(days, default=date.max), posts)
             Ledger(name).record(change, days)
 
         change.notes.setdefault("seed", self.seed)
@@ -135,16 +143,16 @@ class StagingArea:
         self.merge_documents(change, documents)
         return change.commit()
 
-    def _merge_table(self, change: Transaction, name: str, batch: Batch, first_day: date) -> None:
+    def _merge_table(
+        self, change: Transaction, name: str, batch: Batch, first_day: date, posts: DataFrame | None
+    ) -> None:
         base = change.base
-        stored = base.with_bookkeeping(name) if name in base else self._as_of(base, name)
-        undated = [column for column in merge.DATE_COLUMNS[name] if column not in stored.columns]
-        stored = stored.withColumns(dict.fromkeys(undated, F.lit(None).cast("date")))
+        stored = self.dated(base, name)
 
         if name == schemas.USERS:
             change.replace(name, merge.merged_users(stored, batch))
         elif name == schemas.POSTS:
-            change.replace(name, merge.merged_posts(stored, batch))
+            change.replace(name, merge.merged_posts(stored if posts is None else posts, batch))
         elif name == schemas.POST_TAGS and not (name in base or self._keep_seed_repeats):
             change.replace(name, _by_post(merge.merged_post_tags(stored, batch)))
         elif name == schemas.COMMENTS and any(day > first_day for day in Ledger(name).dates(base)):
@@ -154,7 +162,7 @@ class StagingArea:
             # Tags and comments, the bulk of the data, only grow and need not be written again.
             find_new = merge.new_comments if name == schemas.COMMENTS else merge.new_post_tags
             added = _by_post(find_new(stored, batch))
-            if name in base and not undated:
+            if name in base and base.with_bookkeeping(name).columns == stored.columns:
                 change.append(name, added)
             else:
                 change.replace(name, stored.unionByName(added))

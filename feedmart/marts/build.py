@@ -18,7 +18,16 @@ def user_engagement(users: DataFrame, posts: DataFrame) -> DataFrame:
 
     Posts are totalled before the join, so a prolific author is one row by then.
     """
-    totals = posts.groupBy("user_id").agg(*engagement.post_totals(), *engagement.reaction_totals())
+    return users_with_totals(users, author_totals(posts))
+
+
+def author_totals(posts: DataFrame) -> DataFrame:
+    """Per author: the number of their posts and the sum of each counter."""
+    return posts.groupBy("user_id").agg(*engagement.post_totals(), *engagement.reaction_totals())
+
+
+def users_with_totals(users: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`user_engagement` from the :func:`author_totals` of all posts."""
     counted = "posts shares like love haha wow sad angry reactions comments".split()
     profiles = users.select("user_id", "username", "name", "age", "gender")
     return (

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from feedmart.dashboard import snapshot
 from feedmart.dashboard.users import UserFilter
-from feedmart.ingest.deliveries import Ledger, delivered_on
+from feedmart.ingest.deliveries import Ledger
 from feedmart.ingest.staging import StagingArea
-from feedmart.marts.catalog import write_marts
 from feedmart.operators.frames import literal_rows
+from feedmart.plans.backlog import Backlog
+from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import TableStore, UnsuitableStore
 
 HISTORY = "dashboard_history"
@@ -32,17 +33,20 @@ def record_deliveries(area: StagingArea, records: DataFrame, user_filter: UserFi
     if (earlier := area.store.latest().notes.get("history_audience", audience)) != audience:
         raise UnsuitableStore(f"the history at {area.store.location} is of the users {earlier}")
 
-    for day in area.pending_dates(records):
-        change = area.store.begin()
-        area.merge(change, delivered_on(records, day), days=[day])
-        write_marts(change, change, snapshot.MARTS_SHOWN)
-        if day < (area.last_day(change.base) or day):
-            log.warning("the delivery of %s came after later ones and gets no figures", day)
-        else:
-            figures = snapshot.figures(change, user_filter)
-            change.append(HISTORY, figures.select(F.lit(day).alias("feed_date"), "*"))
-            _RECORDED.record(change, [day])
-        change.commit(history_audience=audience)
+    if not (days := area.pending_dates(records)):
+        return
+    with Scratch(area.spark, "backlog") as scratch:
+        backlog = Backlog(area, records.where(F.col("feed_date").isin(days)), scratch)
+        for day in days:
+            change = area.store.begin()
+            backlog.load(change, day)
+            if day < (area.last_day(change.base) or day):
+                log.warning("the delivery of %s came after later ones and gets no figures", day)
+            else:
+                figures = snapshot.figures(change, user_filter)
+                change.append(HISTORY, figures.select(F.lit(day).alias("feed_date"), "*"))
+                _RECORDED.record(change, [day])
+            change.commit(history_audience=audience)
 
 
 def figures_by_day(store: TableStore) -> DataFrame:

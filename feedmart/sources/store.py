@@ -173,6 +173,10 @@ class Transaction:
         """The table as it will be after the commit."""
         return self._tables[name].read(self._root)
 
+    def with_bookkeeping(self, name: str) -> DataFrame:
+        """The table as it will be after the commit, with its hidden columns."""
+        return self._tables[name].read(self._root, bookkeeping=True)
+
     def replace(self, name: str, rows: DataFrame, **options: str) -> int:
         """Make ``rows`` the whole table, with ``options`` for the writer. Returns their number."""
         self._tables[name] = self._write(name, rows, options)
@@ -195,6 +199,11 @@ class Transaction:
         self._tables[name] = _Table(folders, stored.schema)
         return added.rows
 
+    def include(self, name: str, other: Transaction) -> None:
+        """Add the rows that a table has in another change to this store, by sharing their files."""
+        own = self._tables[name]
+        self._tables[name] = _Table(other._tables[name].folders | own.folders, own.schema)
+
     def commit(self, **notes: Any) -> Snapshot:
         """Make all writes visible at once, with some more notes.
 
