@@ -31,7 +31,8 @@ DATE_COLUMNS = {
 def merged_users(stored: DataFrame, batch: Batch) -> DataFrame:
     """All users afterwards. The latest profile replaces the stored one, nulls and all."""
     latest = greatest_per_key(batch[USERS], ["user_id"], first=["feed_date", "date_created"])
-    return upsert(stored, latest.withColumnRenamed("feed_date", REVISED_ON), ["user_id"])
+    latest = latest.withColumnRenamed("feed_date", REVISED_ON)
+    return upsert(stored, latest, ["user_id"], batch_keys=batch[USERS])
 
 
 def merged_posts(stored: DataFrame, batch: Batch) -> DataFrame:

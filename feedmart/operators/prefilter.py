@@ -37,7 +37,8 @@ def sift(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     batch = batch.select([F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys])
     digest = f"xxhash64(`{'`, `'.join(keys)}`)"
     capacity = _WORDS * _KEYS_PER_WORD
-    if estimated_bytes(batch) > capacity:
+    # Counting rows spares the conversion and hashing of the keys, and mostly settles the matter.
+    if estimated_bytes(batch) > capacity and batch.count() > capacity:
         (distinct_keys,) = batch.agg(F.approx_count_distinct(F.expr(digest))).first()
         if distinct_keys > capacity:
             return rows, rows.where(F.lit(False))

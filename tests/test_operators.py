@@ -108,6 +108,14 @@ def test_the_prefilter_never_loses_a_match(spark, monkeypatch, words, most_passe
     assert rows(near.union(far)) == rows(stored)
 
 
+def test_sizing_up_a_batch_of_few_rows_does_not_compute_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(prefilter, "_WORDS", 16)
+    batch = spark.range(100).selectExpr("if(id < 0, id, raise_error('computed')) AS key")
+    near, _ = prefilter.sift(spark.range(1000).toDF("key"), batch, ["key"])
+    with pytest.raises(Exception, match="computed"):
+        near.collect()
+
+
 def test_merges_stay_exact_when_the_prefilter_is_overfull(spark, monkeypatch):
     monkeypatch.setattr(prefilter, "_WORDS", 4)
     stored = spark.range(1000).selectExpr("id", "'stored' AS origin")
