@@ -11,10 +11,11 @@ from feedmart.ingest import flatten
 from feedmart.ingest.deliveries import delivered_on
 from feedmart.ingest.staging import StagingArea
 from feedmart.operators.frames import literal_rows, named, union_all
+from feedmart.operators.prefilter import possible_matches, sift
 from feedmart.operators.skew import lookup_join
 from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, STAGING_TABLES, USERS
 from feedmart.session import run_concurrently
-from feedmart.sources.scratch import Scratch
+from feedmart.sources.scratch import Scratch, materialize
 from feedmart.sources.tables import TableSource
 
 
@@ -54,19 +55,31 @@ def all_rows(staging: TableSource) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def changed_rows(before: TableSource, after: TableSource, flag: str) -> DataFrame:
-    """:func:`all_rows` of ``after``, with a ``flag`` on those to which ``before`` had no equal."""
+def changed_rows(
+    before: TableSource, after: TableSource, records: DataFrame, flag: str
+) -> DataFrame:
+    """:func:`all_rows` of ``after``, with a ``flag`` on those to which ``before`` had no equal.
+
+    ``after`` is ``before`` with ``records`` loaded. A load changes only rows of the users and posts
+    that it names, so the bulk of the others needs no shuffle to find its equal.
+    """
 
     def flagged(name: str) -> DataFrame:
+        key, named_in = "post_id", flatten.post_entries(records)
+        if name == USERS:
+            key, named_in = "user_id", records
+        near, far = sift(after[name], named_in, [key])
         now, earlier = (
-            side[name].select(named(digest=F.xxhash64("*"), row=F.struct("*")))
-            for side in (after, before)
+            side.select(named(digest=F.xxhash64("*"), row=F.struct("*")))
+            for side in (materialize(near), possible_matches(before[name], named_in, [key]))
         )
         known = earlier.distinct().withColumn("known", F.lit(True))
         compared = lookup_join(now, known, ["digest", "row"], "left")
-        return compared.select("row.*", F.isnull("known").alias(flag))
+        compared = compared.select("row.*", F.isnull("known").alias(flag))
+        return compared.unionByName(far.withColumn(flag, F.lit(False)))
 
-    rows = all_rows({name: flagged(name) for name in STAGING_TABLES})
+    tables = run_concurrently(records.sparkSession, flagged, STAGING_TABLES)
+    rows = all_rows(dict(zip(STAGING_TABLES, tables)))
     return rows.select(*rows.drop(flag).columns, flag)
 
 

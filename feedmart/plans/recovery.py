@@ -52,8 +52,9 @@ def backfill_drill(open_area: Callable[[], StagingArea], records: DataFrame) ->
     on_time.catch_up(records.where(~is_missed))
     before = {name: on_time[name] for name in on_time.tables}
 
-    open_area().catch_up(records.where(is_missed))
-    return changed_rows(before, open_area(), "backfilled")
+    missed = records.where(is_missed)
+    open_area().catch_up(missed)
+    return changed_rows(before, open_area(), missed, "backfilled")
 
 
 def _require_unused(area: StagingArea) -> None:
