@@ -6,15 +6,28 @@ from pyspark.sql import functions as F
 from feedmart.functions import engagement
 from feedmart.functions.conversions import or_zero
 from feedmart.functions.times import weekday_name
+from feedmart.marts import subtotals
 from feedmart.operators.frames import named
 from feedmart.operators.ordering import top_rows
 
 INTERACTIONS = (*engagement.REPORTED_REACTION_COLUMNS, "shares", "comments_count")
+_DERIVED_COUNTERS = ("total_reactions", "engagement_score")
+
+
+def summed(content_mart: DataFrame) -> DataFrame:
+    """Subtotals per length class and hour of the day, each with the time of its first post.
+
+    They can stand in for the posts in :func:`by_length`, :func:`interaction_totals` and
+    :func:`by_hour`.
+    """
+    first = F.min("post_timestamp").alias("post_timestamp")
+    groups = content_mart.groupBy("post_length_category", F.hour("post_timestamp").alias("hour"))
+    return groups.agg(first, *subtotals.sums([*INTERACTIONS, *_DERIVED_COUNTERS])).drop("hour")
 
 
 def by_length(content_mart: DataFrame) -> DataFrame:
     """The number and unrounded mean score of short, medium and long posts."""
-    posts = F.count("*")
+    posts = subtotals.post_count(content_mart)
     return content_mart.groupBy("post_length_category").agg(
         *named(total_posts=posts, avg_engagement_score=F.sum("engagement_score") / posts)
     )
@@ -50,7 +63,7 @@ def by_hour(posts: DataFrame) -> DataFrame:
     """
     hours = posts.groupBy(F.hour("post_timestamp").alias("posting_hour"))
     return (
-        hours.agg(*engagement.post_totals())
+        hours.agg(*subtotals.post_totals(posts))
         .withColumn("avg_engagement", engagement.score_per_post())
         .drop("total_comments")
         .orderBy(F.asc_nulls_last("posting_hour"))

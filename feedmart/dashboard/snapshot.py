@@ -11,7 +11,7 @@ from feedmart.marts.catalog import CONTENT_MART, LOCATION_MART, TAG_MART, USER_M
 from feedmart.operators.frames import literal_rows, named, union_all
 from feedmart.schemas import POSTS
 from feedmart.session import run_concurrently
-from feedmart.sources.store import TableStore
+from feedmart.sources.store import TableStore, Transaction
 from feedmart.sources.tables import Tables, TableSource
 
 MARTS_SHOWN = (USER_MART, CONTENT_MART, TAG_MART, LOCATION_MART)
@@ -36,27 +36,36 @@ def input_status(data: Tables) -> DataFrame:
     return literal_rows(data.spark, flags, "table_name string, is_empty boolean")
 
 
-def figures(inputs: TableSource, user_filter: users.UserFilter = users.DEFAULT_FILTER) -> DataFrame:
+def figures(
+    inputs: TableSource,
+    user_filter: users.UserFilter = users.DEFAULT_FILTER,
+    summed_posts: DataFrame | None = None,
+    best_posts: DataFrame | None = None,
+) -> DataFrame:
     """``panel``, ``label`` and ``figure`` for everything the dashboard shows.
 
     An empty input would pass for a quiet day, so each one is logged as a warning.
+
+    To spare the passes over all posts, pass :func:`content.summed` rows as ``summed_posts``, and
+    any part of the content mart that holds its top posts as ``best_posts``.
     """
-    empty = run_concurrently(inputs[POSTS].sparkSession, lambda x: inputs[x].isEmpty(), INPUTS)
-    for name in compress(INPUTS, empty):
+    for name in _empty_inputs(inputs):
         log.warning("%s has no rows; its dashboard panels are blank", name)
 
     chosen = user_filter.apply(inputs[USER_MART.name])
     posts, tags = inputs[CONTENT_MART.name], inputs[TAG_MART.name]
-    hours = content.by_hour(inputs[POSTS])
+    summed = posts if summed_posts is None else summed_posts
+    best = posts if best_posts is None else best_posts
+    hours = content.by_hour(inputs[POSTS] if summed_posts is None else summed_posts)
     mean = "avg_engagement_per_post"
     panels = {
         "user_kpis": users.kpis(chosen).unpivot([], None, "kpi", "value"),
         "sentiment_distribution": users.sentiment_shares(chosen).drop("user_share"),
         "top_creators": users.top_creators(chosen).select("user_id", "total_engagement_score"),
         "age_vs_engagement": users.age_points(chosen).select("user_id", mean),
-        "engagement_by_length": content.by_length(posts).drop("total_posts"),
-        "interaction_totals": content.interaction_totals(posts),
-        "top_posts": content.top_posts(posts).select("post_id", "engagement_score"),
+        "engagement_by_length": content.by_length(summed).drop("total_posts"),
+        "interaction_totals": content.interaction_totals(summed),
+        "top_posts": content.top_posts(best).select("post_id", "engagement_score"),
         "top_tags_by_volume": rankings.most_used_tags(tags).select("tag", "total_posts"),
         "top_tags_by_engagement": rankings.most_engaging_tags(tags).select("tag", mean),
         "location_leaderboard": inputs[LOCATION_MART.name].select("location", "total_posts"),
@@ -65,6 +74,13 @@ def figures(inputs: TableSource, user_filter: users.UserFilter = users.DEFAULT_F
     return union_all(_as_figures(panel, rows) for panel, rows in panels.items())
 
 
+def _empty_inputs(inputs: TableSource) -> list[str]:
+    if isinstance(inputs, Transaction):
+        return [name for name in INPUTS if not inputs.row_count(name)]
+    empty = run_concurrently(inputs[POSTS].sparkSession, lambda x: inputs[x].isEmpty(), INPUTS)
+    return list(compress(INPUTS, empty))
+
+
 def _is_empty(mart: Mart, data: Tables) -> bool:
     if mart.is_current(data):
         return not data.committed.row_count(mart.name)

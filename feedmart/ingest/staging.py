@@ -90,12 +90,13 @@ class StagingArea:
         tables: Iterable[str] | None = None,
         days: Sequence[date] | None = None,
         flattened: Mapping[str, DataFrame] | None = None,
-        posts: DataFrame | None = None,
+        onto: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Write what ``records`` do to the given tables, by default to all, side by side.
 
         A caller who has the records' ``days`` or their ``flattened`` rows at hand can pass them.
-        One who passes the :meth:`dated` ``posts`` to merge onto has to add all other posts itself.
+        One who knows which :meth:`dated` rows of a table they can concern may merge ``onto`` just
+        those, but has to add the others itself if the table is rewritten.
         """
         days = delivery_dates(records) if days is None else days
         if newest := self.last_day(change.base):
@@ -103,12 +104,18 @@ class StagingArea:
         batch = Batch(records, flattened or {})
 
         def merge_table(name: str) -> None:
-            self._merge_table(change, name, batch, min(days, default=date.max), posts)
+            stored = onto[name] if onto and name in onto else self.dated(change.base, name)
+            self._merge_table(change, name, stored, batch, min(days, default=date.max))
             Ledger(name).record(change, days)
 
         change.notes.setdefault("seed", self.seed)
         run_concurrently(self.spark, merge_table, self.tables if tables is None else tables)
 
+    def carry_over(self, change: Transaction, name: str, rows: DataFrame) -> None:
+        """Write stored ``rows`` that no delivery concerns, as a load would leave them."""
+        folds_repeats = self._folds_repeats(change.base, name)
+        change.replace(name, _by_post(rows.distinct()) if folds_repeats else rows)
+
     def merge_documents(self, change: Transaction, documents: DataFrame) -> None:
         """Merge JSON documents as one delivery, and add the refused ones to ``refused_files``.
 
@@ -144,16 +151,14 @@ class StagingArea:
         return change.commit()
 
     def _merge_table(
-        self, change: Transaction, name: str, batch: Batch, first_day: date, posts: DataFrame | None
+        self, change: Transaction, name: str, stored: DataFrame, batch: Batch, first_day: date
     ) -> None:
         base = change.base
-        stored = self.dated(base, name)
-
         if name == schemas.USERS:
             change.replace(name, merge.merged_users(stored, batch))
         elif name == schemas.POSTS:
-            change.replace(name, merge.merged_posts(stored if posts is None else posts, batch))
-        elif name == schemas.POST_TAGS and not (name in base or self._keep_seed_repeats):
+            change.replace(name, merge.merged_posts(stored, batch))
+        elif self._folds_repeats(base, name):
             change.replace(name, _by_post(merge.merged_post_tags(stored, batch)))
         elif name == schemas.COMMENTS and any(day > first_day for day in Ledger(name).dates(base)):
             log.warning("the delivery of %s came after later ones and is backfilled", first_day)
@@ -167,6 +172,9 @@ class StagingArea:
             else:
                 change.replace(name, stored.unionByName(added))
 
+    def _folds_repeats(self, base: Snapshot, name: str) -> bool:
+        return name == schemas.POST_TAGS and not (name in base or self._keep_seed_repeats)
+
     def _as_of(self, snapshot: Snapshot, name: str) -> DataFrame:
         if name in snapshot:
             return snapshot[name]

@@ -1,7 +1,7 @@
 """Loading deliveries one by one, each with the dashboard's marts, without redoing settled posts.
 
-Most stored posts come in none of the waiting deliveries. These are written and totalled once, and
-all commits share their files. Each delivery then rewrites and totals only the other posts.
+Most stored posts come in none of the waiting deliveries. These and their tags are written and
+totalled once, and all commits share their files. Each delivery then reads only the other posts.
 """
 
 from collections.abc import Callable
@@ -9,65 +9,87 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from feedmart.dashboard import content, snapshot
+from feedmart.dashboard.users import UserFilter
 from feedmart.functions.engagement import POST_TOTALS
 from feedmart.ingest import flatten
 from feedmart.ingest.deliveries import delivered_on
+from feedmart.ingest.open_rows import OpenRows
 from feedmart.ingest.staging import StagingArea
-from feedmart.marts import build
+from feedmart.marts import build, subtotals
 from feedmart.marts.catalog import CONTENT_MART, LOCATION_MART, TAG_MART, USER_MART, write_marts
 from feedmart.operators.keyed import sum_per_key
-from feedmart.operators.prefilter import possible_matches, sift
 from feedmart.schemas import POST_TAGS, POSTS, USERS
 from feedmart.session import run_together
 from feedmart.sources.scratch import Scratch
 from feedmart.sources.store import Transaction
 
+Summary = Callable[[DataFrame], DataFrame]
+
 
 class Backlog:
     """The waiting ``records`` of an area, to which nothing else writes until they are loaded."""
 
     def __init__(self, area: StagingArea, records: DataFrame, scratch: Scratch):
-        self._area, self._records, self._scratch = area, records, scratch
-        self._post_ids = scratch.save(flatten.post_entries(records).select("post_id"))
-        self._settled_totals: dict[str, DataFrame] = {}
-        # This change is never committed; its files become visible through those that include them.
-        self._settled = area.store.begin()
-        stored = area.dated(self._settled.base, POSTS)
-        self._open_posts, settled_posts = sift(stored, self._post_ids, ["post_id"])
-        self._settled.replace(POSTS, settled_posts)
-        write_marts(self._settled, self._settled, [CONTENT_MART])
+        self._records, self._scratch = records, scratch
+        post_ids = scratch.save(flatten.post_entries(records).select("post_id"))
+        self._open = OpenRows(area, post_ids, scratch)
+        self._open_content: DataFrame | None = None
+        self._settled = self._open.settled
+        self._summaries: dict[str, DataFrame] = {}
 
     def load(self, change: Transaction, day: date) -> None:
         """Write one delivery and the marts after it. Commit ``change`` before loading the next."""
-        delivery = delivered_on(self._records, day)
-        self._area.merge(change, delivery, days=[day], posts=self._open_posts)
-        self._open_posts = change.with_bookkeeping(POSTS)
-        change.include(POSTS, self._settled)
+        self._open.merge(change, delivered_on(self._records, day), days=[day])
         run_together(
             change.spark,
             lambda: change.replace(TAG_MART.name, self._tag_mart(change[POST_TAGS])),
             lambda: change.replace(USER_MART.name, self._user_mart(change[USERS])),
-            lambda: write_marts({POSTS: self._open_posts}, change, [CONTENT_MART]),
-            lambda: write_marts(change, change, [LOCATION_MART]),
+            lambda: self._write_content_mart(change),
+            lambda: self._write_location_mart(change),
+        )
+
+    def figures(self, change: Transaction, user_filter: UserFilter) -> DataFrame:
+        """The dashboard's figures after the delivery that was just loaded into ``change``."""
+        summed = self._of_settled("content", content.summed, CONTENT_MART.name)
+        best = self._of_settled("top posts", content.top_posts, CONTENT_MART.name)
+        return snapshot.figures(
+            change,
+            user_filter,
+            summed_posts=subtotals.with_posts(summed, self._open_content),
+            best_posts=best.drop("rank_no").unionByName(self._open_content),
         )
+
+    def _write_content_mart(self, change: Transaction) -> None:
+        if self._open_content is None:
+            write_marts(self._settled, self._settled, [CONTENT_MART])
+        write_marts(self._open, change, [CONTENT_MART])
+        self._open_content = change[CONTENT_MART.name]
         change.include(CONTENT_MART.name, self._settled)
 
+    def _write_location_mart(self, change: Transaction) -> None:
+        summed = self._of_settled("location", build.summed_by_location_and_author)
+        posts = subtotals.with_posts(summed, self._open[POSTS])
+        write_marts({POSTS: posts}, change, [LOCATION_MART])
+
     def _user_mart(self, users: DataFrame) -> DataFrame:
-        totals = self._totals("user_id", build.author_totals(self._open_posts), build.author_totals)
+        of_open_posts = build.author_totals(self._open[POSTS])
+        totals = self._totals("user_id", of_open_posts, build.author_totals)
         return build.users_with_totals(users, totals)
 
     def _tag_mart(self, post_tags: DataFrame) -> DataFrame:
         def by_tag(posts: DataFrame, tags: DataFrame = post_tags) -> DataFrame:
             return build.tag_analysis(tags, posts).select("tag", *POST_TOTALS)
 
-        open_tags = self._scratch.save(possible_matches(post_tags, self._post_ids, ["post_id"]))
-        totals = self._totals("tag", by_tag(self._open_posts, open_tags), by_tag)
+        totals = self._totals("tag", by_tag(self._open[POSTS], self._open[POST_TAGS]), by_tag)
         return build.with_mean_score(totals)
 
-    def _totals(
-        self, key: str, of_open_posts: DataFrame, total: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Add the ``total`` of the settled posts, which is taken only the first time."""
-        if key not in self._settled_totals:
-            self._settled_totals[key] = self._scratch.save(total(self._settled[POSTS]))
-        return sum_per_key(self._settled_totals[key].unionByName(of_open_posts), key)
+    def _totals(self, key: str, of_open_posts: DataFrame, total: Summary) -> DataFrame:
+        """Add the ``total`` of the settled posts."""
+        return sum_per_key(self._of_settled(key, total).unionByName(of_open_posts), key)
+
+    def _of_settled(self, name: str, summary: Summary, table: str = POSTS) -> DataFrame:
+        """A ``summary`` of a table's settled rows, which is taken only the first time."""
+        if name not in self._summaries:
+            self._summaries[name] = self._scratch.save(summary(self._settled[table]))
+        return self._summaries[name]

@@ -6,7 +6,6 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.dashboard import snapshot
 from feedmart.dashboard.users import UserFilter
 from feedmart.ingest.deliveries import Ledger
 from feedmart.ingest.staging import StagingArea
@@ -43,7 +42,7 @@ def record_deliveries(area: StagingArea, records: DataFrame, user_filter: UserFi
             if day < (area.last_day(change.base) or day):
                 log.warning("the delivery of %s came after later ones and gets no figures", day)
             else:
-                figures = snapshot.figures(change, user_filter)
+                figures = backlog.figures(change, user_filter)
                 change.append(HISTORY, figures.select(F.lit(day).alias("feed_date"), "*"))
                 _RECORDED.record(change, [day])
             change.commit(history_audience=audience)

@@ -1,8 +1,10 @@
 """Building small tables and comparing results. All people, posts and comments are made up."""
 
 import math
+from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -111,6 +113,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that the jobs of an action read from files."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # Skipped stages read nothing, and are the first that a long session forgets.
+    known = [stage for stage in stages if context.statusTracker().getStageInfo(stage)]
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-11)

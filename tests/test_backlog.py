@@ -1,13 +1,18 @@
-"""A run of deliveries writes the posts that none of them names only once."""
+"""A run of deliveries writes and totals the posts that none of them names only once."""
 
-from feedmart.dashboard.snapshot import MARTS_SHOWN
+import pytest
+
+from feedmart.dashboard.queries import CORE_AUDIENCE
+from feedmart.dashboard.snapshot import MARTS_SHOWN, figures
+from feedmart.ingest.deliveries import delivered_on
 from feedmart.ingest.staging import StagingArea
 from feedmart.marts.catalog import CONTENT_MART
 from feedmart.plans import queries as plans
-from feedmart.schemas import POSTS
+from feedmart.schemas import POST_TAGS, POSTS, USERS
+from feedmart.sources import store
 from feedmart.sources.store import TableStore
 from feedmart.sources.tables import Tables
-from tests.helpers import DAY_1, DAY_2, post, record, rows, tags, write_tables
+from tests.helpers import DAY_1, DAY_2, DAY_3, post, record, rows, rows_read, tags, write_tables
 
 
 def test_commits_share_the_settled_posts_and_their_marts_are_whole(spark, tmp_path):
@@ -35,3 +40,63 @@ def test_commits_share_the_settled_posts_and_their_marts_are_whole(spark, tmp_pa
         assert stored.committed.row_count(name) == 101
         assert unused.isdisjoint(stored.committed.folders(name))
         assert spark.read.parquet(f"{output}/{name}", recursiveFileLookup=True).count() == 103
+
+
+def test_further_deliveries_do_not_read_the_settled_posts_and_tags_again(spark, tmp_path):
+    size = 5000
+
+    def cost(*days) -> int:
+        data_dir = write_tables(
+            tmp_path / str(len(days)),
+            stg_posts=[post(n, n % 3, shares=n) for n in range(size)],
+            stg_post_tags=tags({n: ["old"] for n in range(size)}),
+            feed_records=[record(1, {"post_id": d.day, "tags": ["new"]}, day=d) for d in days],
+        )
+        return rows_read(spark, lambda: plans.dashboard_history(spark, data_dir))
+
+    assert 0 < cost(DAY_1, DAY_2, DAY_3) - cost(DAY_1) < size
+
+
+@pytest.mark.parametrize("used_store", [False, True])
+def test_odd_rows_give_the_figures_of_marts_that_are_built_anew(
+    spark, tmp_path, monkeypatch, used_store
+):
+    posts = [
+        post(n, n % 3 or None, f"2024-03-{n:02} 0{n % 2}:30", shares=n % 5, location="Oslo")
+        for n in range(1, 16)
+    ]
+    posts += [{"post_id": 20}, {"post_id": None}, post(21, 1, location="Unknown", post_text="")]
+    stored_tags = tags({n: ["a", None] for n in (None, 1, 2, 3, 4, 20, 30, 31)})
+    data_dir = write_tables(
+        tmp_path / "data",
+        stg_users=[{"user_id": n, "age": 30} for n in (1, 2, 2)],
+        stg_posts=posts + posts[::3],
+        stg_post_tags=stored_tags * 2,
+        feed_records=[
+            record(1, {"post_id": 4, "tags": ["b"]}, {"post_id": 9}, None, day=DAY_1, age="30"),
+            record(2, {"post_id": 30, "shares": "9", "location": "Oslo", "tags": ["b"]}, day=DAY_2),
+            record(None, {"post_id": 30, "tags": ["a", "b"]}, {"post_id": None}, day=DAY_3),
+        ],
+    )
+    records, names = Tables(spark, data_dir).records, [USERS, POSTS, POST_TAGS]
+    output = str(tmp_path / "store")
+    if used_store:
+        StagingArea(spark, output, data_dir, names).load(records.limit(0))
+        monkeypatch.setattr(store, "_MAX_FOLDERS", 2)
+    history = plans.dashboard_history(spark, data_dir, output)
+
+    area = StagingArea(spark, seed=data_dir, tables=names)
+    for day in (DAY_1, DAY_2, DAY_3):
+        loaded = area.load(delivered_on(records, day))
+        anew = dict(loaded) | {mart.name: mart.compute(loaded) for mart in MARTS_SHOWN}
+        recorded = rows(delivered_on(history, day), "panel", "label", "figure")
+        assert recorded == rows(figures(anew, CORE_AUDIENCE))
+    for name, expected in anew.items():
+        assert rows(Tables(spark, output)[name]) == rows(expected)
+
+
+def test_the_history_flags_empty_inputs(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, stg_posts=[post(1)], feed_records=[record(None)])
+    plans.dashboard_history(spark, data_dir)
+    flagged = {message.split()[0] for message in caplog.messages if "has no rows" in message}
+    assert flagged == {"user_engagement", "tag_analysis"}
