backfill_missed_delivery: skip older comments by their delivery date

Symptom: The job read the whole comments table ten times, five of them only to find the few comments that a late delivery can change.
Evidence: On 1.5 million stored comments, the profiler counted 28,538,027 rows read; a coalesce kept the date filter from the Parquet reader, and the comparison of old and new rows did not use the dates.
Fix: Select contested and changed comments with plain date filters that skip older files, and look up only the delivered comments among the older ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 775 s, shuffle 1.36 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 7.12 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2856 -> 2232 s, shuffle 8.23 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 56.89 -> 43.76 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 745 -> 723 s, shuffle 1.34 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 7.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,5 +1,7 @@
 """What a load brought and what it left behind, for the people who have to sign it off."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,8 @@ from feedmart.functions.engagement import SCORED_COUNTERS
 from feedmart.ingest import flatten
 from feedmart.ingest.deliveries import delivered_on
 from feedmart.ingest.staging import StagingArea
-from feedmart.operators.frames import literal_rows, named, union_all
+from feedmart.operators.frames import literal_rows, named, split_rows, union_all
+from feedmart.operators.keyed import ADDED_ON
 from feedmart.operators.prefilter import possible_matches, sift
 from feedmart.operators.skew import lookup_join
 from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, STAGING_TABLES, USERS
@@ -56,22 +59,36 @@ def all_rows(staging: TableSource) -> DataFrame:
 
 
 def changed_rows(
-    before: TableSource, after: TableSource, records: DataFrame, flag: str
+    before: TableSource,
+    after: TableSource,
+    records: DataFrame,
+    flag: str,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
     """:func:`all_rows` of ``after``, with a ``flag`` on those to which ``before`` had no equal.
 
     ``after`` is ``before`` with ``records`` loaded. A load changes only rows of the users and posts
     that it names, so the bulk of the others needs no shuffle to find its equal.
+
+    If both comment tables are :meth:`StagingArea.dated`, pass the records' ``days``. Only comments
+    with such a date can have changed, and the search for them skips the files of older ones.
     """
 
     def flagged(name: str) -> DataFrame:
         key, named_in = "post_id", flatten.post_entries(records)
         if name == USERS:
             key, named_in = "user_id", records
-        near, far = sift(after[name], named_in, [key])
+        if name == COMMENTS and days is not None:
+            added_on = F.col(ADDED_ON)
+            parts = split_rows(after[name], added_on.isin(*days))
+            near, far = (part.drop(ADDED_ON) for part in parts)
+            rivals = before[name].where(added_on >= min(days, default=date.max)).drop(ADDED_ON)
+        else:
+            near, far = sift(after[name], named_in, [key])
+            rivals = before[name]
         now, earlier = (
             side.select(named(digest=F.xxhash64("*"), row=F.struct("*")))
-            for side in (materialize(near), possible_matches(before[name], named_in, [key]))
+            for side in (materialize(near), possible_matches(rivals, named_in, [key]))
         )
         known = earlier.distinct().withColumn("known", F.lit(True))
         compared = lookup_join(now, known, ["digest", "row"], "left")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.ingest.flatten import Batch
+from feedmart.operators.frames import split_rows
 from feedmart.operators.keyed import ADDED_ON, REVISED_ON, greatest_per_key, unseen_rows, upsert
 from feedmart.operators.prefilter import possible_matches
 from feedmart.schemas import COMMENTS, POST_TAGS, POSTS, USERS
@@ -72,10 +73,11 @@ def new_comments(stored: DataFrame, batch: Batch) -> DataFrame:
 
 def backfilled_comments(stored: DataFrame, batch: Batch, first_day: date) -> DataFrame:
     """All comments afterwards, where those added after ``first_day`` may yield to an older text."""
-    contested = F.coalesce(F.col(ADDED_ON) > first_day, F.lit(False))
-    settled = stored.where(~contested)
-    reopened = stored.where(contested).withColumnRenamed(ADDED_ON, "feed_date")
-    return settled.unionByName(_unseen_comments(settled, batch[COMMENTS].unionByName(reopened)))
+    contested, settled = split_rows(stored, F.col(ADDED_ON) > first_day)
+    delivered = batch[COMMENTS]
+    copies = delivered.unionByName(contested.withColumnRenamed(ADDED_ON, "feed_date"))
+    # A load adds only comments that the table lacks, so no contested one is also settled.
+    return settled.unionByName(_unseen_comments(settled, copies, maybe_seen=delivered))
 
 
 def post_versions(copies: DataFrame) -> DataFrame:
@@ -104,8 +106,10 @@ def earliness() -> Column:
     return (-F.unix_date("feed_date")).alias("earliness")
 
 
-def _unseen_comments(stored: DataFrame, copies: DataFrame) -> DataFrame:
+def _unseen_comments(
+    stored: DataFrame, copies: DataFrame, maybe_seen: DataFrame | None = None
+) -> DataFrame:
     incomplete = F.isnull("comment_user_id") | F.isnull("comment_timestamp")
     identity = [*map(F.col, COMMENT_KEY), F.when(incomplete, F.col("comment_text"))]
     dated = copies.withColumn(ADDED_ON, F.col("feed_date"))
-    return unseen_rows(stored, dated, identity, prefer=[earliness()])
+    return unseen_rows(stored, dated, identity, prefer=[earliness()], maybe_seen=maybe_seen)

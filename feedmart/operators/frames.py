@@ -21,6 +21,14 @@ def named(**columns: Column | str) -> list[Column]:
     ]
 
 
+def split_rows(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows for which ``condition`` is true, and those for which it is false or null.
+
+    The first filter is the bare condition, so that it can reach the file reader.
+    """
+    return rows.where(condition), rows.where(~F.coalesce(condition, F.lit(False)))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -72,15 +72,19 @@ def unseen_rows(
     batch: DataFrame,
     identity: Sequence[Column],
     prefer: Sequence[Column] = (),
+    maybe_seen: DataFrame | None = None,
 ) -> DataFrame:
     """One row of ``batch`` for each identity that ``stored`` lacks, with the stored columns.
 
     In an identity null equals null. Among rows that share one, the greatest by ``prefer`` and
     then by the columns in order is taken. Only the stored rows near the batch are shuffled, and
     both sides are first reduced to one row per identity, so any number of copies is harmless.
+
+    If ``stored`` is known to lack all but some rows of the batch, pass those as ``maybe_seen``.
     """
     key = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(identity))).alias("_identity")
     ranked_row = F.struct(*prefer, F.struct(*stored.columns).alias("row"))
     candidates = batch.groupBy(key).agg(F.max(ranked_row).alias("_winner"))
-    known = possible_matches(stored.select(key), batch.select(key), ["_identity"]).distinct()
+    sought = batch if maybe_seen is None else maybe_seen
+    known = possible_matches(stored.select(key), sought.select(key), ["_identity"]).distinct()
     return candidates.join(known, "_identity", "left_anti").select("_winner.row.*")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.conversions import or_zero
 from feedmart.ingest.accounting import changed_rows
-from feedmart.ingest.deliveries import delivered_on, delivery_dates
+from feedmart.ingest.deliveries import Ledger, delivered_on, delivery_dates
 from feedmart.ingest.staging import StagingArea
 from feedmart.operators.frames import named, union_all
-from feedmart.schemas import POSTS, USERS
+from feedmart.schemas import COMMENTS, POSTS, USERS
 from feedmart.sources.store import UnsuitableStore
 
 
@@ -50,11 +50,18 @@ def backfill_drill(open_area: Callable[[], StagingArea], records: DataFrame) ->
     is_missed = F.col("feed_date").isin(days[1:2] if len(days) >= 3 else days[:1])
     on_time = open_area()
     on_time.catch_up(records.where(~is_missed))
-    before = {name: on_time[name] for name in on_time.tables}
+    before = _with_dated_comments(on_time)
+    late_days = sorted(set(days) - set(Ledger(COMMENTS).dates(on_time.store.latest())))
 
     missed = records.where(is_missed)
     open_area().catch_up(missed)
-    return changed_rows(before, open_area(), missed, "backfilled")
+    return changed_rows(before, _with_dated_comments(open_area()), missed, "backfilled", late_days)
+
+
+def _with_dated_comments(area: StagingArea) -> dict[str, DataFrame]:
+    """The tables as committed right now, and on each comment the date of its delivery."""
+    tables = {name: area[name] for name in area.tables}
+    return tables | {COMMENTS: area.dated(area.store.latest(), COMMENTS)}
 
 
 def _require_unused(area: StagingArea) -> None:

@@ -1,9 +1,25 @@
 """Telling what a late delivery changed costs no shuffle of the rows that it does not name."""
 
+import pytest
+
 from feedmart.ingest import accounting
+from feedmart.ingest.staging import StagingArea
 from feedmart.plans import queries as plans
 from feedmart.schemas import POST_TAGS, POSTS
-from tests.helpers import DAY_1, DAY_2, post, record, rows, tags, write_tables
+from feedmart.sources.tables import Tables
+from tests.helpers import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    comment,
+    in_order,
+    post,
+    record,
+    rows,
+    rows_read,
+    tags,
+    write_tables,
+)
 
 
 def test_only_rows_near_the_missed_delivery_are_joined(spark, tmp_path, monkeypatch):
@@ -28,3 +44,46 @@ def test_only_rows_near_the_missed_delivery_are_joined(spark, tmp_path, monkeypa
     changed = rows(result.where("backfilled"), "table_name", "post_id", "tag")
     assert changed == [(POST_TAGS, 5, "new"), (POSTS, 5, None)]
     assert sum(joined) == 1 + 2 + 3
+
+
+def commented(day, *entries) -> dict:
+    """A delivery of post 1 with made-up comments, each a commenter, a time and a text, or None."""
+    fields = ("user_id", "timestamp", "comment")
+    comments = [entry and dict(zip(fields, entry)) for entry in entries]
+    return record(1, {"post_id": 1, "comments": comments}, day=day)
+
+
+def test_the_search_for_contested_and_changed_comments_skips_the_older_ones(spark, tmp_path):
+    size = 5000
+    data_dir = write_tables(
+        tmp_path,
+        stg_comments=[comment(n % 10, n, "2024-03-01") for n in range(size)],
+        feed_records=[commented(day, (1, "2024-04-01", str(day))) for day in (DAY_1, DAY_2, DAY_3)],
+    )
+    read = rows_read(spark, lambda: plans.backfill_missed_delivery(spark, data_dir).collect())
+    # Each of the two loads copies and searches the stored comments, and the result lists them.
+    assert read // size == 2 + 2 + 1
+
+
+@pytest.mark.parametrize(("deliveries", "missed"), [(1, DAY_1), (3, DAY_2)])
+def test_null_and_repeated_comments_are_flagged_only_if_they_had_no_equal(
+    spark, tmp_path, deliveries, missed
+):
+    time = "2024-04-01"
+    stored = [comment(1, 1, time, "stored"), comment(1, None, time), comment(None)]
+    alike = [(3, time, "alike"), (None, None, "anonymous"), (None, time, None), None]
+    late = [(1, time, "late"), (2, time, "late"), (4, time, None), (5, None, "late"), *alike]
+    records = [
+        commented(DAY_1, (2, time, "early"), (1, time, "early")),
+        commented(DAY_2, *late, *late),
+        commented(DAY_3, (4, time, "newer"), (5, None, "newer"), (6, time, "newer"), *alike),
+    ]
+    data_dir = write_tables(tmp_path, stg_comments=stored * 2, feed_records=records[:deliveries])
+    feed = Tables(spark, data_dir).records
+
+    def loaded(delivered) -> list[tuple]:
+        return rows(accounting.all_rows(StagingArea(spark, seed=data_dir).load(delivered)))
+
+    before = loaded(feed.where(feed.feed_date != missed))
+    expected = in_order((*row, row not in before) for row in loaded(feed))
+    assert rows(plans.backfill_missed_delivery(spark, data_dir)) == expected
