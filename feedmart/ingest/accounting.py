incremental_load: merge each delivery onto the rows it can concern

Symptom: Every delivery read all posts twice and all tags and comments once, and wrote every post again.
Evidence: On 498,000 posts and five deliveries, the profiler counted 28,542,458 rows read; its event log shows 25 scans of the whole posts, tags or comments.
Fix: Copy out the rows of the posts that the waiting deliveries name in one job, merge onto those, and let all commits share the other files; tags are prefiltered by post, and row counts come from the seed copy and one shared job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 693 -> 580 s, shuffle 1.15 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 3.91 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 2241 -> 1604 s, shuffle 6.78 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 52.02 -> 23.63 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 704 -> 739 s, shuffle 1.14 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 3.85 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -11,6 +11,7 @@ from feedmart.functions.conversions import or_zero
 from feedmart.functions.engagement import SCORED_COUNTERS
 from feedmart.ingest import flatten
 from feedmart.ingest.deliveries import delivered_on
+from feedmart.ingest.open_rows import OpenRows
 from feedmart.ingest.staging import StagingArea
 from feedmart.operators.frames import literal_rows, named, split_rows, union_all
 from feedmart.operators.keyed import ADDED_ON
@@ -32,19 +33,24 @@ def load_one_by_one(area: StagingArea, records: DataFrame) -> DataFrame:
     pending = records.where(F.col("feed_date").isin(days))
     with Scratch(area.spark, "deliveries") as scratch:
 
-        def prepare(name: str) -> tuple:
-            rows = scratch.save(flatten.BY_TABLE[name](pending), "feed_date")
-            return rows, dict(rows.groupBy("feed_date").count().collect()), area.row_count(name)
-
-        prepared = zip(*run_concurrently(area.spark, prepare, area.tables))
-        flattened, brought, before = (dict(zip(area.tables, values)) for values in prepared)
+        def prepare(name: str) -> DataFrame:
+            return scratch.save(flatten.BY_TABLE[name](pending), "feed_date")
+
+        flattened = dict(zip(area.tables, run_concurrently(area.spark, prepare, area.tables)))
+        brought = _rows_per_delivery(flattened)
+        merge, row_count = area.merge, area.row_count
+        # Splitting the tables takes a pass over them, which pays from the second delivery on.
+        if len(days) > 1:
+            open_rows = OpenRows(area, flatten.Batch(pending, flattened).post_ids(), scratch)
+            merge, row_count = open_rows.merge, partial(area.row_count, change=open_rows.settled)
+        before = dict(zip(area.tables, run_concurrently(area.spark, row_count, area.tables)))
         for day in days:
             change = area.store.begin()
             its_rows = {name: delivered_on(rows, day) for name, rows in flattened.items()}
-            area.merge(change, delivered_on(records, day), days=[day], flattened=its_rows)
+            merge(change, delivered_on(records, day), days=[day], flattened=its_rows)
             after = dict(zip(area.tables, map(change.commit().row_count, area.tables)))
             growth += [
-                (day, name, brought[name].get(day, 0), after[name] - before[name], after[name])
+                (day, name, brought.get((day, name), 0), after[name] - before[name], after[name])
                 for name in area.tables
             ]
             before = after
@@ -122,3 +128,12 @@ def post_overview(staging: TableSource) -> DataFrame:
             *named(stored_tags=or_zero("tags"), stored_comments=or_zero("comments")),
         )
     )
+
+
+def _rows_per_delivery(flattened: dict[str, DataFrame]) -> dict[tuple[date, str], int]:
+    labelled = union_all(
+        rows.select("feed_date", F.lit(name).alias("table_name"))
+        for name, rows in flattened.items()
+    )
+    counts = labelled.groupBy("feed_date", "table_name").count().collect()
+    return {(day, name): count for day, name, count in counts}

@@ -58,7 +58,8 @@ def merged_post_tags(stored: DataFrame, batch: Batch) -> DataFrame:
 def new_post_tags(stored: DataFrame, batch: Batch) -> DataFrame:
     """The pairs of post and tag to add."""
     delivered = batch[POST_TAGS].select(stored.columns)
-    known = possible_matches(stored, delivered, stored.columns)
+    # A filter of posts is smaller than one of pairs.
+    known = possible_matches(stored, delivered, ["post_id"])
     return delivered.distinct().join(known, stored.columns, "left_anti")
 
 

@@ -9,15 +9,16 @@ the settled ones.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmart.ingest.staging import StagingArea
 from feedmart.operators.prefilter import sift
-from feedmart.schemas import USERS
-from feedmart.session import run_concurrently
+from feedmart.schemas import POSTS, USERS
 from feedmart.sources.scratch import Scratch
-from feedmart.sources.store import Snapshot, Transaction
+from feedmart.sources.store import Transaction
 
 
 @dataclass(frozen=True)
@@ -41,17 +42,18 @@ class OpenRows:
 
     def __init__(self, area: StagingArea, post_ids: DataFrame, scratch: Scratch):
         self._area, self._post_ids, self._scratch = area, post_ids, scratch
-        self._names = [name for name in area.tables if name != USERS]
         self._open: dict[str, DataFrame] = {}
         self._splits: dict[str, _Split] = {}
         # This change is never committed; its files become visible through those that include them.
+        # Until the first merge, the tables that it holds are whole.
         self.settled = area.store.begin()
         base = self.settled.base
-        run_concurrently(
-            area.spark,
-            lambda name: self._split(name, area.dated(base, name), _folders(base, name)),
-            self._names,
-        )
+        stored = {name: area.dated(base, name) for name in area.tables if name != USERS}
+        for name, rows in stored.items():
+            only_grows = name != POSTS and not area.folds_repeats(base, name)
+            if only_grows and name not in base:
+                area.carry_over(self.settled, name, rows)
+        self._split(self.settled, stored)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open[name]
@@ -64,33 +66,52 @@ class OpenRows:
         flattened: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Like :meth:`StagingArea.merge`. Commit ``change`` before merging the next delivery."""
+        for name in self._open:
+            if name in self.settled and name not in change:
+                change.include(name, self.settled)
+        earlier_folders = {name: _folders(change, name) for name in self._open}
         self._area.merge(change, records, days=days, flattened=flattened, onto=self._open)
-        run_concurrently(change.spark, lambda name: self._complete(change, name), self._names)
+        for name, folders in earlier_folders.items():
+            if folders.isdisjoint(change.folders(name)):
+                self._add_settled_rows(change, name)
+            self._find_open_rows(change, name)
 
-    def _split(self, name: str, stored: DataFrame, folders: set[str]) -> None:
-        near, far = sift(stored, self._post_ids, ["post_id"])
+    def _split(self, change: Transaction, tables: dict[str, DataFrame]) -> None:
+        parts = {name: sift(rows, self._post_ids, ["post_id"]) for name, rows in tables.items()}
         # With too many posts for a filter all rows are open, and a copy would save nothing.
-        self._open[name] = stored if near is stored else self._scratch.save(near)
-        self._splits[name] = _Split(folders, self._open[name], far)
-
-    def _complete(self, change: Transaction, name: str) -> None:
-        """Give a rewritten table its settled rows back, and find the open ones after the merge."""
-        split = self._splits[name]
-        rewritten = _folders(change.base, name).isdisjoint(change.folders(name))
-        if rewritten:
-            if split.far is not None:
-                self._area.carry_over(self.settled, name, split.far)
-                split = self._splits[name] = _Split(set(self.settled.folders(name)))
-            change.include(name, self.settled)
-
-        folders = set(change.folders(name))
+        filtered = {name: near for name, (near, _) in parts.items() if near is not tables[name]}
+        self._open |= tables | _saved_together(filtered, self._scratch)
+        for name, (_, far) in parts.items():
+            self._splits[name] = _Split(_folders(change, name), self._open[name], far)
+
+    def _add_settled_rows(self, change: Transaction, name: str) -> None:
+        """Make a rewritten table whole again. Its settled rows are written only the first time."""
+        if (unwritten := self._splits[name].far) is not None:
+            self._area.carry_over(self.settled, name, unwritten)
+            self._splits[name] = _Split(_folders(self.settled, name))
+        change.include(name, self.settled)
+
+    def _find_open_rows(self, change: Transaction, name: str) -> None:
+        split, folders = self._splits[name], _folders(change, name)
         if split.folders <= folders:
             written = change.rows_in(name, folders - split.folders)
             self._open[name] = written if split.near is None else split.near.unionByName(written)
         else:
             # The store has merged small folders, which mixes settled rows with open ones.
-            self._split(name, change.with_bookkeeping(name), folders)
+            self._split(change, {name: change.with_bookkeeping(name)})
 
 
-def _folders(state: Snapshot, name: str) -> set[str]:
-    return set(state.folders(name)) if name in state else set()
+def _folders(change: Transaction, name: str) -> set[str]:
+    return set(change.folders(name)) if name in change else set()
+
+
+def _saved_together(tables: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
+    """Save the tables in one job, so that a filter which they share is built only once."""
+    if not tables:
+        return {}
+    labelled = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    saved = scratch.save(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled))
+    return {
+        name: saved.where(F.col("table_name") == name).select(rows.columns)
+        for name, rows in tables.items()
+    }

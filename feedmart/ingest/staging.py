@@ -62,10 +62,10 @@ class StagingArea:
         """The table as a reader sees it now."""
         return self._as_of(self.store.latest(), name)
 
-    def row_count(self, name: str) -> int:
-        """The table's number of rows now, for which only a seed table has to be opened."""
-        latest = self.store.latest()
-        return latest.row_count(name) if name in latest else self._as_of(latest, name).count()
+    def row_count(self, name: str, change: Transaction | None = None) -> int:
+        """The table's number of rows, now or in a ``change``. Only a seed has to be opened."""
+        state = self.store.latest() if change is None else change
+        return state.row_count(name) if name in state else self._as_of(state, name).count()
 
     def pending_dates(self, records: DataFrame) -> list[date]:
         """The dates of the deliveries that some table still lacks, oldest first."""
@@ -113,9 +113,13 @@ class StagingArea:
 
     def carry_over(self, change: Transaction, name: str, rows: DataFrame) -> None:
         """Write stored ``rows`` that no delivery concerns, as a load would leave them."""
-        folds_repeats = self._folds_repeats(change.base, name)
+        folds_repeats = self.folds_repeats(change.base, name)
         change.replace(name, _by_post(rows.distinct()) if folds_repeats else rows)
 
+    def folds_repeats(self, state: Snapshot, name: str) -> bool:
+        """Whether the load after a commit keeps just one of the table's repeated rows."""
+        return name == schemas.POST_TAGS and not (name in state or self._keep_seed_repeats)
+
     def merge_documents(self, change: Transaction, documents: DataFrame) -> None:
         """Merge JSON documents as one delivery, and add the refused ones to ``refused_files``.
 
@@ -158,7 +162,7 @@ class StagingArea:
             change.replace(name, merge.merged_users(stored, batch))
         elif name == schemas.POSTS:
             change.replace(name, merge.merged_posts(stored, batch))
-        elif self._folds_repeats(base, name):
+        elif self.folds_repeats(base, name):
             change.replace(name, _by_post(merge.merged_post_tags(stored, batch)))
         elif name == schemas.COMMENTS and any(day > first_day for day in Ledger(name).dates(base)):
             log.warning("the delivery of %s came after later ones and is backfilled", first_day)
@@ -167,15 +171,12 @@ class StagingArea:
             # Tags and comments, the bulk of the data, only grow and need not be written again.
             find_new = merge.new_comments if name == schemas.COMMENTS else merge.new_post_tags
             added = _by_post(find_new(stored, batch))
-            if name in base and base.with_bookkeeping(name).columns == stored.columns:
+            if name in change and change.with_bookkeeping(name).columns == stored.columns:
                 change.append(name, added)
             else:
                 change.replace(name, stored.unionByName(added))
 
-    def _folds_repeats(self, base: Snapshot, name: str) -> bool:
-        return name == schemas.POST_TAGS and not (name in base or self._keep_seed_repeats)
-
-    def _as_of(self, snapshot: Snapshot, name: str) -> DataFrame:
+    def _as_of(self, snapshot: Snapshot | Transaction, name: str) -> DataFrame:
         if name in snapshot:
             return snapshot[name]
         if self.seed:

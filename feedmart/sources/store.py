@@ -174,6 +174,9 @@ class Transaction:
         """The table as it will be after the commit."""
         return self._tables[name].read(self._root)
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._tables
+
     def with_bookkeeping(self, name: str) -> DataFrame:
         """The table as it will be after the commit, with its hidden columns."""
         return self._tables[name].read(self._root, bookkeeping=True)
@@ -217,7 +220,7 @@ class Transaction:
 
     def include(self, name: str, other: Transaction) -> None:
         """Add the rows that a table has in another change to this store, by sharing their files."""
-        own = self._tables[name]
+        own = self._tables.get(name, other._tables[name])
         self._tables[name] = _Table(other._tables[name].folders | own.folders, own.schema)
 
     def commit(self, **notes: Any) -> Snapshot:
